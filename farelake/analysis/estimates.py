@@ -17,7 +17,7 @@ from farelake.scratch import output_folder
 from farelake.sources.tables import read_flights
 from farelake.sources.versioned import save_table
 
-# 2^13 registers: at most about 4 KB per sketch, and a standard error near 1.2%.
+# 2^13 registers of one byte: at most 8 KB per sketch, and a standard error near 1.2%.
 SKETCH_BITS = 13
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 1000

@@ -54,7 +54,7 @@ def forecast_levels(levels: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -
     if pairs:
         move = clamp(F.log(F.col("later_level") / F.col("level")), -MAX_MOVE, MAX_MOVE)
         examples = states.select("*", F.inline("later")).withColumn("observed_move", move)
-        regression = training.ridge_regression("observed_move", "move", penalty=1e-2)
+        regression = training.ridge_regression("observed_move", "move")
         targets = training.fit_pipeline(examples, FEATURES, regression).transform(targets)
     else:
         targets = targets.withColumn("move", F.lit(0.0))

@@ -26,9 +26,13 @@ def indicators(name: str, expression: str, values: range) -> dict[str, str]:
     return {f"{name}_{value}": f"({expression}) <=> {value}" for value in values}
 
 
-def ridge_regression(label: str, prediction: str, penalty: float = 1e-3) -> LinearRegression:
-    """Least squares by normal equations, which takes one pass. The penalty tames overlapping features."""
-    return LinearRegression(labelCol=label, predictionCol=prediction, solver="normal", regParam=penalty)
+def ridge_regression(label: str, prediction: str) -> LinearRegression:
+    """Least squares by normal equations, which takes one pass. A slight penalty tames overlapping features.
+
+    Features are not standardised: that would blow up one that varies only by floating-point error.
+    """
+    regression = LinearRegression(labelCol=label, predictionCol=prediction, solver="normal")
+    return regression.setRegParam(1e-5).setStandardization(False)
 
 
 def fit_pipeline(rows: DataFrame, features: Mapping[str, str], learner: Estimator) -> PipelineModel:

@@ -58,6 +58,7 @@ def page_rank(
             return scores.withColumn("score", F.col("score") / F.lit(total))
         passed = lookup_join(crossing, scores, ["node"], "inner").select("target", F.col("score") * F.col("share"))
         inflow = base.union(passed).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+        previous = total
 
 
 def _solve_block(members: pd.DataFrame, links: pd.DataFrame, tolerance: float) -> pd.DataFrame:

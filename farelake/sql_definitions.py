@@ -9,10 +9,13 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def sql_definitions() -> dict[str, str]:
-    """A self-contained statement over the input tables for each job that has one, by job name."""
+def self_contained(statement: str) -> str:
+    """The statement together with the shared table expressions, so that it needs only the input tables."""
     shared = (_PACKAGE / "sql" / "shared.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
-    }
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
+def sql_definitions() -> dict[str, str]:
+    """A self-contained statement for each job that has one, by job name."""
+    paths = sorted(_PACKAGE.glob("*/sql/*.sql"))
+    return {path.stem: self_contained(path.read_text(encoding="utf-8")) for path in paths}

@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from farelake.schemas import INPUT_TABLES
+from farelake.sql_definitions import self_contained
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -23,6 +24,11 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+def select(data_dir: str, rest: str) -> list[dict]:
+    """Run `SELECT <rest>`, which may use the shared table expressions."""
+    return run_sql(data_dir, self_contained(f"SELECT {rest}"))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
     """Both sides have the same columns and the same rows, each equally often."""
     actual, expected = (

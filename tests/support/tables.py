@@ -107,3 +107,23 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def load(data_dir: str, name: str) -> list[dict]:
     """The rows of an input table, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def as_snapshots(landing_files: list[dict]) -> list[dict]:
+    """The usable landing files as rows of the snapshot table, parsed without Spark."""
+
+    def typed(found: dict) -> dict:
+        flags = {"true": True, "false": False}
+        return found | {"is_direct": flags.get(json.dumps(found.get("is_direct")).strip('"'))}
+
+    snapshots = []
+    for file in landing_files:
+        try:
+            content = json.loads(file["body"] or "", parse_float=str, parse_int=str)
+        except ValueError:
+            continue
+        is_considered = len(file["folder"]) > 2 and file["folder"][:3].isalpha() and file["file_name"].endswith(".json")
+        if is_considered and isinstance(content, dict) and isinstance(content.get("flights"), list):
+            offers = [typed(found) if isinstance(found, dict) else None for found in content["flights"]]
+            snapshots.append(content | file | {"snapshot_id": file["file_id"], "flights": offers})
+    return snapshots
