@@ -39,11 +39,13 @@ def correlations(flights: DataFrame) -> DataFrame:
     """
     pair = ("destination", "var_x", "var_y")
     x, y, rows = F.col("x"), F.col("y"), F.col("rows")
+    up_to_x = F.slice("variables", 1, F.col("i") + 1)
+    complete_rows = F.when(x["mean"].isNotNull() & y["mean"].isNotNull(), rows)
     pairs = (
         _moment_cells(flights)
-        .select("destination", "rows", "variables", F.posexplode("variables").alias("i", "x"))
-        .select("destination", "rows", "i", "x", F.posexplode(F.slice("variables", 1, F.col("i") + 1)).alias("j", "y"))
-        .withColumns({"var_x": x["name"], "var_y": y["name"], "rows": F.when((x["mean"] + y["mean"]).isNotNull(), rows)})
+        .select("*", F.posexplode("variables").alias("i", "x"))
+        .select("destination", "rows", "i", "x", F.posexplode(up_to_x).alias("j", "y"))
+        .withColumns({"var_x": x["name"], "var_y": y["name"], "rows": complete_rows})
     )
 
     def offset(variable: Column) -> Column:
@@ -100,18 +102,14 @@ def explained_shares(flights: DataFrame) -> DataFrame:
         .groupBy("factor", "category")
         .agg(F.count("*").alias("rows"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
     )
-    rows, factor = F.col("rows"), Window.partitionBy("factor")
-    overall = F.sum(rows * F.col("mean")).over(factor) / F.sum(rows).over(factor)
-    between = F.sum(rows * F.col("offset") ** 2)
+    # The values are centred on zero, so subtracting these sums loses no precision.
+    rows, mean = F.col("rows"), F.col("mean")
+    between = F.greatest(F.sum(rows * mean * mean) - F.sum(rows * mean) ** 2 / F.sum(rows), F.lit(0.0))
     total = between + F.sum(rows * F.col("variance"))
-    shares = (
-        categories.withColumn("offset", F.col("mean") - overall)
-        .groupBy("factor")
-        .agg(
-            F.sum(rows).alias("offers"),
-            F.count("*").alias("categories"),
-            F.when(total > F.sum(rows) * NOISE**2, between / total).alias("explained_share"),
-        )
+    shares = categories.groupBy("factor").agg(
+        F.sum(rows).alias("offers"),
+        F.count("*").alias("categories"),
+        F.when(total > F.sum(rows) * NOISE**2, between / total).alias("explained_share"),
     )
     factors = local_rows(flights.sparkSession, [(name,) for name in EXPLAINING_FACTORS], "factor string")
     return factors.join(shares, "factor", "left").fillna(0, ["offers", "categories"])

@@ -10,6 +10,7 @@ from farelake.analysis.selection import priced
 from farelake.functions.numbers import bin_start
 from farelake.functions.schedule import leading_hour
 from farelake.functions.text import mark_missing
+from farelake.operators.frames import named
 from farelake.operators.joins import lookup_join
 from farelake.operators.quantiles import quantile, ranked_values, value_counts
 from farelake.operators.ranking import top_per_group
@@ -30,18 +31,13 @@ SAMPLE_SIZE = 200
 
 def box_statistics(flights: DataFrame) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers per destination and category."""
-    categories = by_factor(priced(flights), BOX_FACTORS)
-    box = ("q1", "median_price", "q3")
-    quartiles = (
-        ranked_values(categories, CATEGORY, "price")
-        .groupBy(*CATEGORY)
-        .agg(*(quantile(q).alias(name) for q, name in zip((0.25, 0.5, 0.75), box, strict=True)))
-    )
+    ranked = ranked_values(by_factor(priced(flights), BOX_FACTORS), CATEGORY, "price")
+    box = {"q1": quantile(0.25), "median_price": quantile(0.5), "q3": quantile(0.75)}
+    quartiles = ranked.groupBy(*CATEGORY).agg(*named(box))
     price, reach = F.col("value"), WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = price.between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        value_counts(categories, CATEGORY, "price")
-        .join(quartiles, list(CATEGORY))
+        lookup_join(ranked.select(*CATEGORY, "value", "weight"), quartiles, CATEGORY, "inner")
         .groupBy(*CATEGORY)
         .agg(
             F.sum("weight").alias("n"),

@@ -19,7 +19,7 @@ from farelake.collection import cards, coverage, documents, frontier, pages
 from farelake.ingest import csv_exports, drift, landing, metrics, offers, places, terciles
 from farelake.models import backtest, fare_model, forecast, price_rise, price_structure, route_clusters
 from farelake.plans import collect, combine, refresh, report
-from farelake.quality import data_tests, profiles
+from farelake.quality import data_tests, parsing, profiles
 from farelake.streaming import alerts, arrivals, monitors
 from farelake.warehouse import coordinates, load, marts, staging, store
 
@@ -61,6 +61,8 @@ _ALL = (
     store.dedupe_with_backup,
     data_tests.data_test_report,
     data_tests.failing_flight_rows,
+    parsing.unreadable_value_report,
+    parsing.unlocated_city_report,
     profiles.null_profile,
     profiles.numeric_profile,
     associations.correlation_matrix,

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from farelake.functions.binding import with_column_once
 from farelake.functions.numbers import finite
 from farelake.functions.text import NOT_FOUND, is_blank, is_present
+from farelake.operators.frames import spread
+from farelake.operators.ranking import last_per_group
 from farelake.schemas import CLEAN_OFFER, OFFER, TEXT, TRIP
-from farelake.scratch import materialize, output_folder
+from farelake.scratch import output_folder
 from farelake.sources.json_documents import read_documents, write_documents
 from farelake.sources.tables import read_flights, read_snapshots
 from farelake.sources.versioned import VersionLog, save_table
@@ -69,12 +71,13 @@ def nest_offers(flights: DataFrame) -> DataFrame:
 def drop_empty_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove offers in which nothing was found, and report which offers each snapshot keeps.
 
-    The remaining snapshots are written, still nested and once each, to the table `fare_snapshots`.
+    The remaining snapshots are written, still nested and once each, to the table `pruned_snapshots`.
     """
     snapshots = read_snapshots(spark, data_dir)
-    pruned = materialize(without_empty_offers(snapshots.dropDuplicates(["snapshot_id"])))
-    save_table(pruned.select(*snapshots.columns), output_folder(spark, output_dir), "fare_snapshots")
-    return pruned.select("snapshot_id", "kept_offers", "dropped")
+    pruned = without_empty_offers(spread(snapshots))
+    once_each = last_per_group(pruned.select(*snapshots.columns), ["snapshot_id"], ["landed_at"])
+    save_table(once_each, output_folder(spark, output_dir), "pruned_snapshots")
+    return pruned.select("snapshot_id", "kept_offers", "dropped").distinct()
 
 
 def nest_snapshots(

@@ -2,9 +2,10 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.identity import snapshot_file_name
 from farelake.home import HOME_ORIGIN
 from farelake.scratch import output_folder
 from farelake.sources.tables import read_landing, read_table
@@ -17,11 +18,6 @@ SEASON = (date(2024, 12, 16), date(2025, 5, 1))
 DEFAULT_DAYS = 30
 
 
-def snapshot_file_name() -> Column:
-    """The name under which the snapshot of `flight_date` lands in its destination's folder."""
-    return F.concat(F.lit("flights_"), F.col("flight_date").cast("string"), F.lit(".json"))
-
-
 def watched_places(destinations: DataFrame) -> DataFrame:
     """The destinations table under the column names that snapshots use."""
     return destinations.select(F.col("code").alias("destination"), F.col("city").alias("destination_city"))
@@ -31,7 +27,7 @@ def landed_searches(landing: DataFrame) -> DataFrame:
     """The distinct `destination` and `flight_date` pairs whose own file has landed, whatever it holds."""
     day = F.regexp_extract("file_name", r"^flights_(.*)\.json\z", 1).try_cast("date")
     files = landing.select(F.col("folder").alias("destination"), day.alias("flight_date"), "file_name")
-    return files.where(F.col("file_name") == snapshot_file_name()).drop("file_name").distinct()
+    return files.where(F.col("file_name") == snapshot_file_name("flight_date")).drop("file_name").distinct()
 
 
 def planning_period(start: date | None, end: date | None, days: int | None) -> tuple[date, date]:
@@ -53,7 +49,7 @@ def pending_searches(destinations: DataFrame, landing: DataFrame, first: date, l
     wanted = watched_places(destinations).withColumn("flight_date", days)
     url = F.format_string(SEARCH_URL, F.lit(HOME_ORIGIN), "destination", F.col("flight_date").cast("string"))
     pending = wanted.join(landed_searches(landing), ["destination", "flight_date"], "left_anti")
-    return pending.withColumns({"file_name": snapshot_file_name(), "url": url})
+    return pending.withColumns({"file_name": snapshot_file_name("flight_date"), "url": url})
 
 
 def crawl_frontier(

@@ -1,9 +1,9 @@
-"""Stable names for flights and for the tables that hold them."""
+"""Stable names for flights and for the files and tables that hold them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.functions.binding import ColumnOrName
+from farelake.functions.binding import ColumnOrName, as_column
 from farelake.functions.text import mark_missing, or_not_found
 from farelake.schemas import FLIGHT_KEY
 
@@ -28,3 +28,8 @@ def flight_id() -> Column:
 def table_name(folder: ColumnOrName) -> Column:
     """The name under which a landing folder's flights are exported and loaded."""
     return F.concat(F.lit("vols_"), F.lower(folder), F.lit("_combines"))
+
+
+def snapshot_file_name(flight_date: ColumnOrName) -> Column:
+    """The name under which the snapshot of a flight date lands in its destination's folder."""
+    return F.concat(F.lit("flights_"), as_column(flight_date).cast("string"), F.lit(".json"))

@@ -73,9 +73,14 @@ def _depths(tags: Column) -> Column:
     return F.transform(F.sort_array(F.concat(opening, closing)), lambda packed: packed % _DEPTH_RANGE)
 
 
+def _element(tag: str, class_token: str | None) -> str:
+    """Matches an element as group 1. It consumes only the '<', so nested matches are found too."""
+    return rf"<(?=((\d++):{_opening(tag, class_token)}(?:[^<]++|<(?!\2:/))*+))"
+
+
 def find_all(markup: ColumnOrName, tag: str, class_token: str | None = None) -> Column:
     """All matching elements inside `markup` in page order, nested ones included."""
-    return F.regexp_extract_all(markup, F.lit(rf"(?s)<(?=((\d++):{_opening(tag, class_token)}.*?)<\2:/)"), 1)
+    return F.regexp_extract_all(markup, F.lit(_element(tag, class_token)), 1)
 
 
 def find(markup: ColumnOrName, tag: str, class_token: str | None = None) -> Column:
@@ -85,8 +90,8 @@ def find(markup: ColumnOrName, tag: str, class_token: str | None = None) -> Colu
 
 def only(markup: ColumnOrName, tag: str, class_token: str) -> Column:
     """`markup` without everything that lies outside the matching elements."""
-    outermost = F.regexp_extract_all(markup, F.lit(rf"(?s)<(\d++):{_opening(tag, class_token)}.*?<\1:/.*?>"), 0)
-    return F.array_join(outermost, "")
+    outermost = rf"(?s)<(\d++):{_opening(tag, class_token)}.*?<\1:/.*?>"
+    return F.array_join(F.regexp_extract_all(markup, F.lit(outermost), 0), "")
 
 
 def children(element: ColumnOrName, tag: str) -> Column:

@@ -26,12 +26,17 @@ def split_time_range(text: ColumnOrName) -> tuple[Column, Column]:
     return departure, arrival
 
 
-def clock_on_day(day: ColumnOrName, clock: ColumnOrName) -> Column:
-    """The timestamp of an hour:minute text on `day`, a day later if marked '+1'. Other marks give null."""
+def parse_clock(clock: ColumnOrName) -> Column:
+    """Minutes since midnight from an hour:minute text, a day more if marked '+1'. Other marks give null."""
     clock = as_column(clock)
-    plain = F.regexp_extract(strip(F.replace(clock, F.lit(NEXT_DAY))), CLOCK, 0)
-    date = F.date_add(day, clock.contains(NEXT_DAY).cast("int")).cast("string")
-    return F.concat(date, F.lit(" "), plain, F.lit(":00")).try_cast("timestamp_ntz")
+    plain = strip(F.replace(clock, F.lit(NEXT_DAY)))
+    hour, minute = (F.substring_index(plain, ":", side).try_cast("int") for side in (1, -1))
+    return F.when(plain.rlike(CLOCK), (24 * clock.contains(NEXT_DAY).cast("int") + hour) * 60 + minute)
+
+
+def clock_on_day(day: ColumnOrName, clock: ColumnOrName) -> Column:
+    """The timestamp of a clock text on `day`."""
+    return F.timestamp_add("MINUTE", parse_clock(clock), as_column(day).cast("timestamp_ntz"))
 
 
 def leading_hour(clock: ColumnOrName) -> Column:

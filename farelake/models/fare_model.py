@@ -8,13 +8,13 @@ weighs these effects together with timing and service.
 import json
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from typing import Self
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.analysis.selection import bookable
-from farelake.functions.numbers import clamp
 from farelake.functions.text import mark_missing
 from farelake.models import training
 from farelake.operators.joins import Lookup, lookup_join
@@ -71,12 +71,12 @@ class FareModel:
     """A fitted model, with the number of offers it learned from and their mean log price."""
 
     effects: dict[str, Lookup]
-    pipeline: PipelineModel
+    regression: training.LinearModel
     offers: int
     mean_log_price: float
 
     @classmethod
-    def fit(cls, offers: DataFrame) -> "FareModel | None":
+    def fit(cls, offers: DataFrame) -> Self | None:
         """Learn from offers with the `INPUTS` and a `price` above zero. None if there are no offers."""
         offers = _with_keys(offers).withColumn("log_price", F.log("price"))
         all_keys = [key for keys in EFFECT_KEYS.values() for key in keys]
@@ -93,52 +93,47 @@ class FareModel:
             unexplained -= F.col("offers") * F.col(f"{name}_effect")
 
         features = {name: sql for group in FEATURES.values() for name, sql in group.items()}
-        regression = training.ridge_regression("log_price", "log_prediction")
-        pipeline = training.fit_pipeline(_with_effects(offers, effects), features, regression)
-        return cls(effects, pipeline, int(count), total / count)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the effect tables, the feature SQL and the regression below `path`."""
-        tables = (
-            lambda name=name: self.effects[name].rows.write.parquet(files.join(path, "effects", name))
-            for name in self.effects
-        )
-        run_together(spark, lambda: self.pipeline.save(files.join(path, "regression")), *tables)
-        summary = {"offers": self.offers, "mean_log_price": self.mean_log_price}
-        files.create_text(spark, files.join(path, "summary.json"), json.dumps(summary))
+        regression = training.LinearModel.ridge(_with_effects(offers, effects), features, F.col("log_price"))
+        return cls(effects, regression, int(count), total / count)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FareModel":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
 
-        def read_effects() -> dict[str, Lookup]:
-            return {
-                name: Lookup(spark.read.parquet(files.join(path, "effects", name)), keys)
-                for name, keys in EFFECT_KEYS.items()
-            }
+        def read_effects(name: str) -> Lookup:
+            return Lookup(spark.read.parquet(files.join(folder, "effects", name)), EFFECT_KEYS[name])
+
+        lookups = run_together(spark, *(partial(read_effects, name) for name in EFFECT_KEYS))
+        summary = json.loads(files.read_text(spark, files.join(folder, "summary.json")))
+        return cls(dict(zip(EFFECT_KEYS, lookups, strict=True)), training.LinearModel.load(spark, folder), **summary)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the effect tables, the feature SQL and the weights to `folder`."""
 
-        parts = run_together(spark, read_effects, lambda: PipelineModel.load(files.join(path, "regression")))
-        return cls(*parts, **json.loads(files.read_text(spark, files.join(path, "summary.json"))))
+        def write_effects(name: str) -> None:
+            self.effects[name].rows.write.parquet(files.join(folder, "effects", name))
+
+        run_together(spark, *(partial(write_effects, name) for name in self.effects))
+        self.regression.save(spark, folder)
+        summary = {"offers": self.offers, "mean_log_price": self.mean_log_price}
+        files.create_text(spark, files.join(folder, "summary.json"), json.dumps(summary))
 
     def predict(self, offers: DataFrame) -> DataFrame:
         """Add `predicted_price`. A route, carrier or fare class that was never seen counts as average."""
-        return self._score(offers).select(*offers.columns, "predicted_price")
+        return self._prepared(offers).select(*offers.columns, self._predicted_price())
 
     def explain(self, offers: DataFrame) -> DataFrame:
         """Add `predicted_price`, and the `base_price` and one `<part>_factor` per part that multiply to it."""
-        _, assembler, regression = self.pipeline.stages
-        weights = dict(zip(assembler.getInputCols(), regression.coefficients.toArray().tolist(), strict=True))
-        factors = (
-            F.exp(sum(weights[name] * F.col(name) for name in names)).alias(f"{part}_factor")
-            for part, names in FEATURES.items()
-        )
-        base_price = F.exp(F.lit(regression.intercept)).alias("base_price")
-        return self._score(offers).select(*offers.columns, "predicted_price", base_price, *factors)
+        base_price = F.exp(F.lit(self.regression.intercept)).alias("base_price")
+        factors = (F.exp(self.regression.contribution(FEATURES[part])).alias(f"{part}_factor") for part in FEATURES)
+        return self._prepared(offers).select(*offers.columns, self._predicted_price(), base_price, *factors)
+
+    def _prepared(self, offers: DataFrame) -> DataFrame:
+        return _with_effects(_with_keys(offers), self.effects)
 
-    def _score(self, offers: DataFrame) -> DataFrame:
-        scored = self.pipeline.transform(_with_effects(_with_keys(offers), self.effects))
-        log_price = clamp(F.col("log_prediction"), -MAX_LOG_PRICE, MAX_LOG_PRICE)
-        return scored.withColumn("predicted_price", F.exp(log_price))
+    def _predicted_price(self) -> Column:
+        log_price = F.greatest(F.least(self.regression.score(), F.lit(MAX_LOG_PRICE)), F.lit(-MAX_LOG_PRICE))
+        return F.exp(log_price).alias("predicted_price")
 
 
 def _with_keys(offers: DataFrame) -> DataFrame:
@@ -158,7 +153,7 @@ def publish_model(models: VersionLog, offers: DataFrame) -> FareModel | None:
     model = FareModel.fit(offers)
     if model is None:
         return None
-    return FareModel.load(models.spark, models.publish(lambda path: model.save(models.spark, path)))
+    return FareModel.load(models.spark, models.publish(partial(model.save, models.spark)))
 
 
 def log_error(estimate: str, actual: str) -> Column:

@@ -51,14 +51,11 @@ def forecast_levels(levels: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -
         .withColumn("forecast_date", F.explode(horizon))
         .where(F.col("forecast_date") <= F.col("flight_date"))
     )
+    move = F.lit(0.0)
     if pairs:
-        move = clamp(F.log(F.col("later_level") / F.col("level")), -MAX_MOVE, MAX_MOVE)
-        examples = states.select("*", F.inline("later")).withColumn("observed_move", move)
-        regression = training.ridge_regression("observed_move", "move")
-        targets = training.fit_pipeline(examples, FEATURES, regression).transform(targets)
-    else:
-        targets = targets.withColumn("move", F.lit(0.0))
-    forecast = F.col("level") * F.exp(clamp(F.col("move"), -MAX_MOVE, MAX_MOVE))
+        observed = clamp(F.log(F.col("later_level") / F.col("level")), -MAX_MOVE, MAX_MOVE)
+        move = training.LinearModel.ridge(states.select("*", F.inline("later")), FEATURES, observed).score()
+    forecast = F.col("level") * F.exp(clamp(move, -MAX_MOVE, MAX_MOVE))
     return targets.select(*TRIP, "forecast_date", F.col("level").alias("last_price"), forecast.alias("forecast_price"))
 
 

@@ -1,10 +1,8 @@
 """Buy now or wait: will a flight cost more at its next search?"""
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from farelake.operators.frames import local_rows
 from farelake.schemas import FLIGHT
 from farelake.scratch import materialize, output_folder
 from farelake.sources.tables import read_flights
-from farelake.sources.versioned import save_table
+from farelake.sources.versioned import VersionLog, save_table
 
 SIGNALS = ("last_change", "above_recent", "mean_gap", "lead_days", "weekday")
 RECENT_SEARCHES = 8
@@ -37,10 +35,11 @@ def price_signals(flights: DataFrame) -> DataFrame:
     """Each flight's day prices with the `SIGNALS`, which look only backwards, and whether the price `rose`."""
     by_day = Window.partitionBy(*FLIGHT).orderBy("search_date")
     recent, log_price = by_day.rowsBetween(-RECENT_SEARCHES, -1), F.log("price")
+    recent_days = F.datediff("search_date", F.min("search_date").over(recent))
     signals = {
         "last_change": log_price - F.lag(log_price).over(by_day),
         "above_recent": log_price - F.avg(log_price).over(recent),
-        "mean_gap": F.try_divide(F.datediff("search_date", F.min("search_date").over(recent)), F.count("*").over(recent)),
+        "mean_gap": F.try_divide(recent_days, F.count("*").over(recent)),
         "lead_days": F.datediff("flight_date", "search_date").cast("double"),
         "weekday": F.weekday("search_date").cast("double"),
         "rose": F.lead("price").over(by_day) > F.col("price"),
@@ -49,13 +48,13 @@ def price_signals(flights: DataFrame) -> DataFrame:
     return day_prices(flights).withColumns(signals).fillna(0.0, list(SIGNALS))
 
 
-def fit_rise_model(signals: DataFrame, cutoff: date) -> PipelineModel:
+def fit_rise_model(signals: DataFrame, cutoff: date) -> training.LinearModel:
     """A logistic regression on the outcomes that were known before `cutoff`."""
-    known = signals.where(F.col("known_on") < cutoff).select(*SIGNALS, F.col("rose").cast("double").alias("label"))
+    known = signals.where(F.col("known_on") < cutoff).select(*SIGNALS, "rose")
     # One neutral example of each outcome keeps the fit defined when the history has only one, or none.
-    neutral = [(*[0.0] * len(SIGNALS), label) for label in (0.0, 1.0)]
+    neutral = [(*[0.0] * len(SIGNALS), rose) for rose in (False, True)]
     examples = known.union(local_rows(signals.sparkSession, neutral, known.schema.toDDL()))
-    return training.fit_pipeline(examples, FEATURES, LogisticRegression(regParam=1e-3, tol=1e-4))
+    return training.LinearModel.logistic(examples, FEATURES, F.col("rose"))
 
 
 def ranking_quality(predictions: DataFrame) -> DataFrame:
@@ -94,10 +93,10 @@ def predict_price_rise(
     """
     output_dir = output_folder(spark, output_dir)
     signals = materialize(price_signals(read_flights(spark, data_dir)))
-    model = training.save_and_reload(spark, fit_rise_model(signals, cutoff), output_dir, "rise_model")
-    scored = model.transform(signals.where(F.col("search_date") >= cutoff)).select(
-        *FLIGHT, "search_date", "price", "rose", vector_to_array(F.col("probability"))[1].alias("rise_probability")
-    )
+    saved = VersionLog(spark, output_dir, "rise_model").publish(partial(fit_rise_model(signals, cutoff).save, spark))
+    probability = 1 / (1 + F.exp(-training.LinearModel.load(spark, saved).score()))
+    later = signals.where(F.col("search_date") >= cutoff)
+    scored = later.select(*FLIGHT, "search_date", "price", "rose", probability.alias("rise_probability"))
     predictions = save_table(scored, output_dir, "rise_predictions")
     save_table(ranking_quality(predictions), output_dir, "rise_model_quality")
     return predictions

@@ -1,14 +1,18 @@
-"""What the predictive models share: the split in time, and pipelines that carry their own features."""
+"""What the predictive models share: the split in time, and linear models that carry their own features."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass
 from datetime import date
+from typing import Self
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelake.sources.versioned import VersionLog
+from farelake.sources import files
 
 # Unless told otherwise, models learn from searches before this day and are assessed on the rest.
 DEFAULT_CUTOFF = date(2024, 11, 1)
@@ -26,23 +30,57 @@ def indicators(name: str, expression: str, values: range) -> dict[str, str]:
     return {f"{name}_{value}": f"({expression}) <=> {value}" for value in values}
 
 
-def ridge_regression(label: str, prediction: str) -> LinearRegression:
-    """Least squares by normal equations, which takes one pass. A slight penalty tames overlapping features.
+@dataclass(frozen=True)
+class LinearModel:
+    """Features as SQL expressions, by name, with the weights that Spark ML has fitted to them.
 
-    Features are not standardised: that would blow up one that varies only by floating-point error.
+    Scoring is a plain column expression, and a saved model prepares its features as it did in training
+    even if the library's definitions have changed since.
     """
-    regression = LinearRegression(labelCol=label, predictionCol=prediction, solver="normal")
-    return regression.setRegParam(1e-5).setStandardization(False)
 
+    features: dict[str, str]
+    weights: dict[str, float]
+    intercept: float
 
-def fit_pipeline(rows: DataFrame, features: Mapping[str, str], learner: Estimator) -> PipelineModel:
-    """Fit `learner` on features given as SQL. The SQL is a stage of the model and is saved with it."""
-    selected = ", ".join(f"double({sql}) AS {name}" for name, sql in features.items())
-    prepare = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
-    assemble = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[prepare, assemble, learner]).fit(rows)
+    @classmethod
+    def ridge(cls, rows: DataFrame, features: Mapping[str, str], target: Column) -> Self:
+        """Least squares by normal equations. A slight penalty tames features that overlap.
 
+        They are not standardised: that would blow up one that varies only by floating-point error.
+        """
+        return cls._fit(rows, features, target, LinearRegression(solver="normal", regParam=1e-5, standardization=False))
 
-def save_and_reload(spark: SparkSession, model: PipelineModel, *path: str) -> PipelineModel:
-    """Publish the model as a new version and load it again, so that what scores is what was saved."""
-    return PipelineModel.load(VersionLog(spark, *path).publish(model.save))
+    @classmethod
+    def logistic(cls, rows: DataFrame, features: Mapping[str, str], outcome: Column) -> Self:
+        """Logistic regression; `score` then gives the log odds of the outcome."""
+        return cls._fit(rows, features, outcome, LogisticRegression(regParam=1e-3, tol=1e-3))
+
+    @classmethod
+    def _fit(
+        cls, rows: DataFrame, features: Mapping[str, str], label: Column, learner: LinearRegression | LogisticRegression
+    ) -> Self:
+        vector = array_to_vector(F.array(*map(_as_number, features.values())))
+        fitted = learner.fit(rows.select(vector.alias("features"), label.cast("double").alias("label")))
+        weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+        return cls(dict(features), weights, fitted.intercept)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what `save` wrote."""
+        return cls(**json.loads(files.read_text(spark, files.join(folder, "model.json"))))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the features and weights to a JSON file in `folder`."""
+        files.create_text(spark, files.join(folder, "model.json"), json.dumps(asdict(self), indent=2))
+
+    def contribution(self, names: Iterable[str]) -> Column:
+        """The weighted sum of some of the features."""
+        return sum(self.weights[name] * _as_number(self.features[name]) for name in names)
+
+    def score(self) -> Column:
+        """The intercept plus the weighted sum of all features."""
+        return self.intercept + self.contribution(self.features)
+
+
+def _as_number(sql: str) -> Column:
+    return F.expr(f"double({sql})")

@@ -74,11 +74,14 @@ def _finish_in_tasks(counts: DataFrame, keys: Sequence[str], reach: float, passe
     def clip(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_clip_counts(*group, reach) for group in zip(values, weights, strict=True)])
 
-    groups = counts.groupBy(*keys, "gone").agg(F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("counts"))
-    clipped = groups.select(*keys, "gone", clip("counts.value", "counts.weight").alias("result"))
-    return clipped.select(*keys, "gone", "result.*").withColumns(
-        {"passes": F.col("passes") + passes, "removed": F.col("removed") + F.col("gone")}
-    ).drop("gone")
+    return (
+        counts.groupBy(*keys, "gone")
+        .agg(F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("counts"))
+        .withColumn("result", clip("counts.value", "counts.weight"))
+        .select(*keys, "gone", "result.*")
+        .withColumns({"passes": F.col("passes") + passes, "removed": F.col("removed") + F.col("gone")})
+        .drop("gone")
+    )
 
 
 def _clip_counts(values: np.ndarray, weights: np.ndarray, reach: float) -> tuple:

@@ -24,21 +24,22 @@ class LinearFit:
 def least_squares(rows: DataFrame, terms: Sequence[str], target: str) -> LinearFit | None:
     """Fit `target` on an intercept and the `terms`, none of which may be null.
 
-    Spark aggregates the means and covariances; only that small matrix is collected. Returns None if there
+    Spark aggregates sums and sums of products; only that small matrix is collected. Returns None if there
     is no unique fit to assess: too few rows, a constant target, or linearly dependent terms.
     """
     names = [*terms, target]
-    covariances = (F.array(*(F.covar_pop(*sorted((a, b))) for b in names)) for a in names)
-    n, means, varies, covariance = rows.agg(
-        F.count("*"),
-        F.array(*map(F.avg, names)),
-        F.array(*(F.min(name) < F.max(name) for name in names)),
-        F.array(*covariances),
-    ).first()
-    if n <= len(names) or not all(varies):
+    # Measuring from one of the rows avoids cancellation, and makes a constant column exactly zero.
+    anchor = rows.select(*names).first()
+    if anchor is None:
         return None
+    shifted = rows.select(*((F.col(name) - anchor[name]).alias(name) for name in names))
+    products = (F.array(*(F.sum(F.col(min(a, b)) * F.col(max(a, b))) for b in names)) for a in names)
+    n, sums, products = shifted.agg(F.count("*"), F.array(*map(F.sum, names)), F.array(*products)).first()
 
-    means, covariance = np.array(means), np.array(covariance)
+    offsets = np.array(sums) / n
+    means, covariance = offsets + anchor, np.array(products) / n - np.outer(offsets, offsets)
+    if n <= len(names) or np.diag(covariance).min() <= 0:
+        return None
     scale = np.sqrt(np.diag(covariance)[:-1])
     correlation = covariance[:-1, :-1] / np.outer(scale, scale)
     if np.linalg.eigvalsh(correlation)[0] < SINGULAR:

@@ -1,8 +1,9 @@
 """Exact quantiles of groups of any size.
 
 Spark's `percentile` gathers all values of a group in the memory of one task. Here equal values are
-counted first, and the counts are ranked in narrow bands of the value range, each on its own. Only one
-total per band is ever brought together for a group.
+counted first, which is all the work that grows with the rows: prices repeat. If there are few enough
+distinct values, each group's counts are then ranked by a plain window. Otherwise they are ranked in narrow
+bands of the value range, and only one total per band is ever brought together for a group.
 
 Use the aggregates below on `ranked_values(...).groupBy(*keys)`.
 """
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions.binding import ColumnOrName, as_column
 from farelake.operators.frames import named
+from farelake.scratch import materialize_measuring
 
+WINDOW_VALUES_SETTING = "spark.farelake.windowValues"
+DEFAULT_WINDOW_VALUES = 1_000_000
 # Bands are about 6% wide. All doubles fit in 23,000 of them, and one band holds at most a million floats.
 BANDS_PER_LOG_UNIT = 16
 
@@ -28,49 +32,43 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> D
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
     """`value_counts` plus the number of values `below` each, and the group's size `n` and `mean`.
 
-    Keys must not be null, and values must be finite or null.
+    Keys must not be null, and values must be finite or null. The rows are read once.
     """
+    counts, distinct = materialize_measuring(value_counts(rows, keys, value), F.approx_count_distinct("value"))
     number, weight = F.col("value"), F.col("weight")
-    band = F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT), F.lit(0))
-    counts = value_counts(rows, keys, value).withColumn("_band", band)
-
-    group = Window.partitionBy(*keys)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    bands = (
-        counts.groupBy(*keys, "_band")
-        .agg(F.sum(weight).alias("weight"), F.sum(number * weight).alias("_total"))
-        .select(
-            *keys,
-            "_band",
-            (F.sum(weight).over(group.orderBy("_band").rowsBetween(*so_far)) - weight).alias("_before"),
-            F.sum(weight).over(group).alias("n"),
-            F.try_divide(F.sum("_total").over(group), F.sum(weight).over(group)).alias("mean"),
-        )
-    )
-    in_band = Window.partitionBy(*keys, "_band").orderBy(number).rowsBetween(*so_far)
-    below = F.col("_before") + F.sum(weight).over(in_band) - weight
-    return counts.join(bands, [*keys, "_band"]).select(*keys, number, weight, below.alias("below"), "n", "mean")
-
-
-def neighbours(q: float) -> tuple[Column, Column, Column]:
-    """Aggregates: the two sorted values around position q × (n − 1), and how far between them it lies."""
-    position = (F.col("n") - 1) * q
-    rank = F.floor(position)
-    lower, upper = (F.max(F.when(F.col("below") <= rank + step, F.col("value"))) for step in (0, 1))
-    return lower, upper, F.max(position - rank)
+    if distinct <= int(rows.sparkSession.conf.get(WINDOW_VALUES_SETTING, str(DEFAULT_WINDOW_VALUES))):
+        return counts.select("*", *named(_running_totals(keys, "value", number * weight)))
+
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT)
+    counts, in_band = counts.withColumn("_band", F.coalesce(band, F.lit(0))), [*keys, "_band"]
+    bands = counts.groupBy(*in_band).agg(F.sum(weight).alias("weight"), F.sum(number * weight).alias("_total"))
+    bands = bands.select(*in_band, *named(_running_totals(keys, "_band", F.col("_total"))))
+    below = F.col("below") + _running_totals(in_band, "value", number * weight)["below"]
+    return counts.join(bands, in_band).withColumn("below", below).drop("_band")
+
+
+def _running_totals(keys: Sequence[str], order: str, total: Column) -> dict[str, Column]:
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.sum("weight").over(whole)
+    below = F.sum("weight").over(so_far) - F.col("weight")
+    return {"below": below, "n": size, "mean": F.try_divide(F.sum(total).over(whole), size)}
 
 
 def quantile(q: float) -> Column:
-    """Aggregate: the exact quantile, interpolated linearly from the nearer of its two neighbours."""
-    lower, upper, fraction = neighbours(q)
-    gap = upper - lower
+    """Aggregate: the value at position q × (n − 1), interpolated linearly from the nearer neighbour."""
+    position = (F.col("n") - 1) * q
+    rank = F.floor(position)
+    lower, upper = (F.max(F.when(F.col("below") <= rank + step, F.col("value"))) for step in (0, 1))
+    gap, fraction = upper - lower, F.max(position - rank)
     return F.when(fraction >= 0.5, upper - gap * (1 - fraction)).otherwise(lower + gap * fraction)
 
 
 def sample_deviation() -> Column:
     """Aggregate: the sample standard deviation; null below two values, exactly 0 if all are equal."""
-    squares = F.sum(F.col("weight") * (F.col("value") - F.col("mean")) ** 2)
-    size = F.sum("weight")
+    offset, size = F.col("value") - F.col("mean"), F.sum("weight")
+    squares = F.sum(F.col("weight") * offset * offset)
     return F.when(F.min("value") < F.max("value"), F.sqrt(squares / (size - 1))).when(size > 1, 0.0)
 
 

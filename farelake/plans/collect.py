@@ -12,7 +12,7 @@ from farelake.operators.joins import lookup_join
 from farelake.operators.ranking import top_per_group
 from farelake.scratch import materialize, output_folder
 from farelake.sources import files
-from farelake.sources.json_documents import read_documents, write_documents
+from farelake.sources.json_documents import holds_documents, read_documents, write_documents
 from farelake.sources.tables import read_landing, read_table
 from farelake.sources.versioned import save_table
 
@@ -63,7 +63,7 @@ def collect_snapshots(
     output_dir = output_folder(spark, output_dir)
     target = files.join(output_dir, "snapshots")
     done = landed_searches(read_landing(spark, data_dir, landing_dir))
-    if files.exists(spark, target):
+    if holds_documents(spark, target):
         written = read_documents(spark, target).select("destination", F.col("flight_date").cast("date"))
         done = done.unionByName(written)
 

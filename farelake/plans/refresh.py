@@ -15,9 +15,9 @@ from farelake.session import run_together
 from farelake.sources import files
 from farelake.sources.quoted_csv import read_quoted_csv, write_quoted_csv
 from farelake.sources.tables import has_table, read_landing
-from farelake.sources.versioned import Version, VersionLog, save_table
+from farelake.sources.versioned import Version, VersionedTable, VersionLog, save_table
 from farelake.warehouse.load import LOADED_FLIGHT, open_warehouse, replace_tables
-from farelake.warehouse.store import merge_documents, open_store
+from farelake.warehouse.store import Batch, Merge, merge_batch, open_store, prepare_batch
 
 log = logging.getLogger(__name__)
 
@@ -44,45 +44,54 @@ def check_settings(spark: SparkSession, data_dir: str, output_dir: str, landing_
         raise SettingsError("; ".join(problems))
 
 
+def reload_warehouse(store: VersionedTable, merge: Merge, output_dir: str) -> DataFrame:
+    """Export the store's current version as CSV per folder, load the files, and return the warehouse.
+
+    If the merge is all that the warehouse lacks, only the tables that it changed are exported and loaded.
+    """
+    spark, current = store.spark, store.current()
+    warehouse, label = open_warehouse(spark, output_dir), _load_label(current)
+    flights = store.read(current).withColumn("table_name", table_name("folder"))
+    last_load = warehouse.current()
+    if current == merge.merged and last_load and last_load.label == _load_label(merge.backup):
+        changed = merge.report.where(F.col("new_rows") > 0).select(table_name("folder").alias("table_name"))
+        flights = lookup_join(flights, changed.distinct(), ["table_name"], "left_semi")
+
+    def export(path: str) -> None:
+        write_quoted_csv(with_derived_columns(flights), path, LOADED_FLIGHT.names, F.col("table_name"))
+
+    exported = VersionLog(spark, output_dir, "exports").publish(export, label)
+    log.info("Loading %s into the warehouse.", exported)
+    rows = read_quoted_csv(spark, exported, LOADED_FLIGHT, verbatim=["folder"])
+    expected = flights.groupBy("table_name").agg(F.count("*").alias("rows_loaded"))
+    loaded = replace_tables(warehouse, rows.withColumn("table_name", table_name("folder")), expected, label)
+    return warehouse.read(loaded)
+
+
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Clean the landing files, merge them into the flight store, export CSV and reload the warehouse.
 
-    Writes `quarantine`, `combined_flights`, `merge_report`, `exports` and `warehouse`, in that order; a
-    stage that fails stops the run, and a restart skips the stages that were committed. A warehouse that
-    was current before the merge gets only the changed folders. Returns each folder's row counts.
+    Writes `quarantine`, `combined_flights`, `merge_report`, `exports` and `warehouse`, in that order. A
+    stage that fails stops the run, and a restart repeats no merge, export or load that was committed.
+    Returns each folder's row counts.
     """
     output_dir = output_folder(spark, output_dir)
     check_settings(spark, data_dir, output_dir, landing_dir)
 
-    def clean() -> DataFrame:
+    def clean() -> Batch:
         parsed = materialize(landing.parse_files(read_landing(spark, data_dir, landing_dir)))
         save_table(landing.rejects(parsed), output_dir, "quarantine")
-        return landing.usable_documents(parsed).withColumnRenamed("file_id", "document_id")
-
-    documents, store = run_together(spark, clean, lambda: open_store(spark, data_dir, output_dir, for_merging=True))
-    merge = merge_documents(store, documents, read_city_points(spark, data_dir))
-    folders = save_table(merge.report, output_dir, "merge_report").withColumn("table_name", table_name("folder"))
-
-    warehouse, label = open_warehouse(spark, output_dir), _load_label(merge.merged)
-    was_current = warehouse.current() and warehouse.current().label == _load_label(merge.backup)
-    changed_tables = folders.where(F.col("new_rows") > 0).select("table_name")
-    due = folders.join(changed_tables, "table_name", "left_semi") if was_current else folders
-
-    def export(path: str) -> None:
-        rows = store.read(merge.merged)
-        if was_current:
-            rows = lookup_join(rows, due.select("folder"), ["folder"], "left_semi")
-        write_quoted_csv(with_derived_columns(rows), path, LOADED_FLIGHT.names, table_name("folder"))
+        documents = landing.usable_documents(parsed).withColumnRenamed("file_id", "document_id")
+        return prepare_batch(documents, read_city_points(spark, data_dir))
 
-    exported = VersionLog(spark, output_dir, "exports").publish(export, label)
-    log.info("Loading %s into the warehouse.", exported)
-    rows = read_quoted_csv(spark, exported, LOADED_FLIGHT, verbatim=["folder"])
-    rows = rows.withColumn("table_name", table_name("folder"))
-    loaded = replace_tables(warehouse, rows, due.withColumnRenamed("merged_rows", "rows_loaded"), label)
+    batch, store = run_together(spark, clean, lambda: open_store(spark, data_dir, output_dir, for_merging=True))
+    merge = merge_batch(store, batch)
+    folders = save_table(merge.report, output_dir, "merge_report")
 
-    counts = warehouse.read(loaded).groupBy("folder").agg(F.count("*").alias("rows_loaded"))
+    loaded = reload_warehouse(store, merge, output_dir)
+    counts = loaded.groupBy("folder", "table_name").agg(F.count("*").alias("rows_loaded"))
     return folders.join(counts, "folder").select("folder", "table_name", "stored_rows", "new_rows", "rows_loaded")
 
 

@@ -8,17 +8,27 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from farelake.sources import files
+
 SQL_DEFAULTS = {
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join partition even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches and short lists are small, so many groups fit in memory before sorting pays.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # The JVM never compiles a longer method, so such a stage is faster without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Several stages do much work on few bytes; keep them parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+# Streaming state grows with the ids seen, so on a cluster it is kept on disk rather than in the heap.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit decides."""
@@ -34,6 +44,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
+    if is_local(spark):
+        files.skip_local_checksums(spark)
     return spark
 
 
@@ -44,11 +56,12 @@ def is_local(spark: SparkSession) -> bool:
 
 def apply_defaults(spark: SparkSession) -> None:
     """Fill in the library's SQL settings. A setting that the user has chosen is left alone."""
-    defaults = dict(SQL_DEFAULTS)
-    if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        defaults["spark.sql.shuffle.partitions"] = cores
-        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+    cores = str(spark.sparkContext.defaultParallelism)
+    local_defaults = {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    defaults = SQL_DEFAULTS | (local_defaults if is_local(spark) else CLUSTER_DEFAULTS)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -26,6 +26,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def skip_local_checksums(spark: SparkSession) -> None:
+    """Write no `.crc` twin beside each local file. Twins clutter the exports and double the cost of a file."""
+    system, _ = _locate(spark, "file:///")
+    system.setWriteChecksum(False)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _locate(spark, path)
@@ -46,7 +52,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path of the entry of `folder` that sorts last among those matching the glob `pattern`."""
-    system, location = _locate(spark, join(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder), pattern))
+    system, location = _locate(spark, join(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder)), pattern))
     found = system.globStatus(location)
     return found[len(found) - 1].getPath().toString() if found else None
 

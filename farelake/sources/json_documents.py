@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.functions.identity import snapshot_file_name
 from farelake.schemas import DOCUMENT, TEXT, amended
 from farelake.sources import files
 
@@ -46,3 +47,20 @@ def read_documents(
         day = flight_date.isoformat()
         documents = documents.where(F.col("day").isin(day, ALL_DAYS) & (F.col("flight_date") == day))
     return documents.select(*schema.names)
+
+
+def holds_documents(spark: SparkSession, path: str) -> bool:
+    """Whether `write_documents` has put any documents at `path`."""
+    return files.last_match(spark, path, "to=*") is not None
+
+
+def as_landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each document as if it had landed as a file of its own, so that the ingest jobs can read it."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.select(
+        F.xxhash64("value").alias("file_id"),
+        F.get_json_object("value", "$.destination").alias("folder"),
+        snapshot_file_name(F.get_json_object("value", "$.flight_date")).alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("body"),
+    )

@@ -1,30 +1,30 @@
 """The input tables of a data folder, and plain files presented in the shape of those tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.schemas import INPUT_TABLES
 from farelake.session import apply_defaults
-from farelake.sources import files
+from farelake.sources import files, json_documents
 from farelake.sources.versioned import VersionedTable
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether `read_table` will find the table."""
-    return _is_plain(spark, data_dir, name) or VersionedTable(spark, data_dir, name).current() is not None
+    is_versioned = VersionedTable(spark, data_dir, name).current() is not None
+    return is_versioned or files.exists(spark, files.join(data_dir, f"{name}.parquet"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, or else the versioned table `<data_dir>/<name>`.
+    """Read the versioned table `<data_dir>/<name>` if there is one, else `<data_dir>/<name>.parquet`.
 
-    The second form lets one job's output folder serve as another job's data folder.
+    So once a merge has written its store into a folder, every job that reads that folder sees the result.
     """
     apply_defaults(spark)
-    if _is_plain(spark, data_dir, name):
-        return spark.read.schema(INPUT_TABLES[name]).parquet(files.join(data_dir, f"{name}.parquet"))
-    if not has_table(spark, data_dir, name):
-        raise FileNotFoundError(f"{data_dir} holds no table {name}.")
-    return VersionedTable(spark, data_dir, name).read()
+    table = VersionedTable(spark, data_dir, name)
+    if version := table.current():
+        return table.read(version)
+    return spark.read.schema(INPUT_TABLES[name]).parquet(files.join(data_dir, f"{name}.parquet"))
 
 
 def read_flights(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -39,39 +39,39 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """The landing files: the table in `data_dir`, or the tree `<landing_dir>/<folder>/<file>`."""
+    """The landing files: the table in `data_dir`, or else the files in `landing_dir`.
+
+    That is either a tree `<folder>/<file>` with one document per file, or the `snapshots` folder that
+    `collect_snapshots` writes.
+    """
     if landing_dir is None:
         return read_table(spark, data_dir, "landing_files")
-    return _whole_files(spark, files.join(landing_dir, "*", "*")).select(
-        "file_id", "folder", "file_name", F.col("modified_at").alias("landed_at"), "body"
-    )
+    apply_defaults(spark)
+    if json_documents.holds_documents(spark, landing_dir):
+        return json_documents.as_landing_files(spark, landing_dir)
+    return _whole_files(spark, landing_dir, depth=2)
 
 
 def read_exports(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """The exported CSV files: the table in `data_dir`, or the files in `csv_dir`."""
     if csv_dir is None:
         return read_table(spark, data_dir, "csv_exports")
-    return _whole_files(spark, csv_dir).select(
-        F.col("file_id").alias("export_id"), "file_name", F.col("modified_at").alias("written_at"), "body"
-    )
-
-
-def _is_plain(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return files.exists(spark, files.join(data_dir, f"{name}.parquet"))
-
+    apply_defaults(spark)
+    found = _whole_files(spark, csv_dir, depth=1).drop("folder")
+    return found.withColumnsRenamed({"file_id": "export_id", "landed_at": "written_at"})
 
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file. Its id stays until it is rewritten; a body that is not UTF-8 is null."""
 
-    def path_part(position: int) -> Column:
-        return F.element_at(F.split("path", "/"), position)
+def _whole_files(spark: SparkSession, root: str, depth: int) -> DataFrame:
+    """One row per non-empty file that lies `depth` levels below `root`.
 
-    apply_defaults(spark)
-    found = spark.read.format("binaryFile").load(str(path))
-    return found.select(
+    A file keeps its id until it is rewritten. A body that is not UTF-8 is null.
+    """
+    found = spark.read.format("binaryFile").load(str(root), recursiveFileLookup=True)
+    parts = F.split(F.substr("path", F.lit(len(files.qualified(spark, root)) + 2)), "/")
+    return found.where(F.size(parts) == depth).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        path_part(-2).alias("folder"),
-        path_part(-1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        parts[0].alias("folder"),
+        parts[depth - 1].alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )

@@ -24,19 +24,11 @@ def find_corrections(flights: DataFrame, points: DataFrame) -> DataFrame:
     A city is stale if its point differs from that of its first stored row. The flights are reduced to
     their distinct journeys first, so the geodesic is computed once for each.
     """
-    distance = F.col("distance_km")
-    variants = (
+    variants = materialize(
         flights.where(is_present("destination_city"))
         .groupBy(*JOURNEY, "destination_coordinates")
-        .agg(
-            F.min("row_id").alias("row_id"),
-            F.when(F.every(distance.isNotNull()) & (F.min(distance) == F.max(distance)), F.min(distance)).alias(
-                "only_distance"
-            ),
-            F.every(distance.isNull()).alias("unmeasured"),
-        )
+        .agg(F.min("row_id").alias("row_id"), F.min_by("distance_km", "row_id").alias("old_distance"))
     )
-    variants = materialize(variants)
     stale = (
         variants.groupBy("destination_city")
         .agg(F.min_by("destination_coordinates", "row_id").alias("old_coordinates"))
@@ -48,11 +40,9 @@ def find_corrections(flights: DataFrame, points: DataFrame) -> DataFrame:
         .withColumn("start", parse_point("origin_coordinates"))
         .withColumns({"new_coordinates": format_point("point"), "new_distance": geodesic_km("start", "point")})
     )
-    new_distance = F.col("new_distance")
-    agrees = F.when(new_distance.isNull(), F.col("unmeasured")).otherwise(new_distance.eqNullSafe(F.col("only_distance")))
-    return measured.groupBy(*JOURNEY, "old_coordinates", "new_coordinates", "new_distance").agg(
-        F.bool_or(F.col("point").isNotNull() & ~agrees).alias("distance_changed")
-    )
+    differs = F.col("point").isNotNull() & ~F.col("new_distance").eqNullSafe(F.col("old_distance"))
+    journeys = measured.groupBy(*JOURNEY, "old_coordinates", "new_coordinates", "new_distance")
+    return journeys.agg(F.bool_or(differs).alias("distance_changed"))
 
 
 def apply_corrections(flights: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from farelake.operators.ordering import with_row_number
 from farelake.operators.ranking import last_per_group
 from farelake.schemas import DOUBLE, INPUT_TABLES, LONG, TEXT, amended, types_of
 from farelake.scratch import materialize_measuring, output_folder
+from farelake.session import run_together
 from farelake.sources.tables import read_flights, read_snapshots
 from farelake.sources.versioned import Version, VersionedTable, save_table
 
@@ -33,6 +34,16 @@ STORED_FLIGHT = amended(
     batch=TEXT,
     document_id=LONG,
 )
+# New offers are stored in this order, so of two for the same flight the greater one wins.
+ARRIVAL_ORDER = ("landed_at", "document_id", "offer_no")
+
+
+@dataclass(frozen=True)
+class Batch:
+    """New offers, cleaned and numbered from 1. The `label` is the same whenever the same offers arrive."""
+
+    label: str
+    rows: DataFrame
 
 
 @dataclass(frozen=True)
@@ -56,27 +67,37 @@ def open_store(spark: SparkSession, data_dir: str, output_dir: str, for_merging:
     return store
 
 
-def merge_documents(store: VersionedTable, documents: DataFrame, points: DataFrame) -> Merge:
-    """Merge the offers of `documents` into the store; folders that get none are not rewritten.
+def prepare_batch(documents: DataFrame, points: DataFrame) -> Batch:
+    """Turn snapshots with a `document_id`, `folder` and `landed_at` into rows for the store."""
+    offers = flight_rows(documents, points, ["document_id", "landed_at"])
+    offers = offers.select(*(name for name in offers.columns if name in (*STORED_FLIGHT.names, *ARRIVAL_ORDER)))
+    fingerprint = F.sum(F.xxhash64("folder", *ARRIVAL_ORDER, "flight_id", "price").cast("decimal(38, 0)"))
+    offers, checksum = materialize_measuring(offers, fingerprint)
+    label = f"batch-{int(checksum or 0) % 2**64:016x}"
+    numbered = with_row_number(offers, ARRIVAL_ORDER, "row_id").withColumn("batch", F.lit(label))
+    return Batch(label, numbered.select(*STORED_FLIGHT.names))
 
-    `documents` are snapshots with a `document_id`, `folder` and `landed_at`. The merge is labelled with a
-    fingerprint of their ids and arrival times, so running it again changes nothing.
-    """
-    batch = _fingerprint(documents)
-    merged = store.labelled(batch)
+
+def merge_batch(store: VersionedTable, batch: Batch) -> Merge:
+    """Merge a batch into the store, unless that was done before. Folders without new rows are not rewritten."""
+    merged = store.labelled(batch.label)
     backup = store.version(merged.number - 1) if merged else store.current()
-    stored = conform(store.read(backup), STORED_FLIGHT)
-    folders, last_row_id = materialize_measuring(_folder_sizes(stored, documents), F.max("last_row_id"))
+    stored = store.read(backup).select(*STORED_FLIGHT.names)
+
+    sides = stored.withColumn("is_new", F.lit(False)).unionByName(batch.rows.withColumn("is_new", F.lit(True)))
+    folders = sides.groupBy("folder").agg(
+        F.count_if(~F.col("is_new")).alias("stored_rows"),
+        F.count_if("is_new").alias("new_rows"),
+        F.max(F.when(~F.col("is_new"), F.col("row_id"))).alias("last_row_id"),
+    )
+    folders, last_row_id = materialize_measuring(folders, F.max("last_row_id"))
 
     if merged is None:
-        log.info("Merging %s; version %d of %s is the backup.", batch, backup.number, store.root)
-        new = flight_rows(documents, points, ["document_id", "landed_at"]).withColumn("batch", F.lit(batch))
-        new = new.select("landed_at", "offer_no", *(name for name in STORED_FLIGHT.names if name != "row_id"))
-        new = with_row_number(new, ["landed_at", "document_id", "offer_no"], "row_id", (last_row_id or 0) + 1)
+        log.info("Merging %s; version %d of %s is the backup.", batch.label, backup.number, store.root)
+        new = batch.rows.withColumn("row_id", F.col("row_id") + (last_row_id or 0))
         touched = folders.where(F.col("new_rows") > 0)
-        shared = touched.where(F.col("stored_rows") > 0).select("folder")
-        rows = merge_rows(stored, new.select(*stored.columns), shared)
-        merged = store.replace_keys(rows.sortWithinPartitions("folder"), ["folder"], touched, label=batch)
+        rows = merge_rows(stored, new, touched.where(F.col("stored_rows") > 0).select("folder"))
+        merged = store.replace_keys(rows, ["folder"], touched, batch.label)
 
     after = store.read(merged).groupBy("folder").agg(F.count("*").alias("merged_rows"))
     report = folders.drop("last_row_id").join(after, "folder").withColumn("backup_version", F.lit(backup.number))
@@ -105,18 +126,6 @@ def without_superseded(flights: DataFrame) -> DataFrame:
     return groups.select("last.*", "superseded")
 
 
-def _fingerprint(documents: DataFrame) -> str:
-    checksum = F.sum(F.xxhash64("document_id", "folder", "landed_at").cast("decimal(38, 0)"))
-    count, total = documents.agg(F.count("*"), checksum).first()
-    return f"batch-{count}-{int(total or 0) % 2**64:016x}"
-
-
-def _folder_sizes(stored: DataFrame, documents: DataFrame) -> DataFrame:
-    before = stored.groupBy("folder").agg(F.count("*").alias("stored_rows"), F.max("row_id").alias("last_row_id"))
-    arriving = documents.groupBy("folder").agg(F.sum(F.array_size(F.array_compact("flights"))).alias("new_rows"))
-    return before.join(arriving, "folder", "full").fillna(0, ["stored_rows", "new_rows"])
-
-
 def merge_into_combined(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the collected snapshots into the flight store, the latest row of each flight winning.
 
@@ -126,11 +135,15 @@ def merge_into_combined(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output_dir = output_folder(spark, output_dir)
     documents = spread(read_snapshots(spark, data_dir)).withColumnRenamed("snapshot_id", "document_id")
-    store = open_store(spark, data_dir, output_dir, for_merging=True)
-    merge = merge_documents(store, documents, read_city_points(spark, data_dir))
+    store, batch = run_together(
+        spark,
+        lambda: open_store(spark, data_dir, output_dir, for_merging=True),
+        lambda: prepare_batch(documents, read_city_points(spark, data_dir)),
+    )
+    merge = merge_batch(store, batch)
     save_table(merge.report, output_dir, "merge_report")
 
-    is_new = F.col("batch").eqNullSafe(merge.merged.label)
+    is_new = F.col("batch").eqNullSafe(batch.label)
     return store.read(merge.merged).select(
         "folder",
         *KEY_DATES,

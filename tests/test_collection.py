@@ -11,7 +11,6 @@ from farelake.collection.frontier import crawl_frontier, planning_period
 from farelake.plans.collect import collect_snapshots
 from farelake.schemas import INPUT_TABLES
 from farelake.sources.json_documents import read_documents
-from farelake.sources.tables import read_snapshots
 from farelake.sources.versioned import VersionedTable, VersionLog
 from tests.support.brute_force import grouped, read_cards
 from tests.support.compare import assert_same_rows, records
@@ -96,7 +95,7 @@ def test_documents_can_be_found_by_destination_and_date(spark, tmp_path, output_
 def test_pruned_snapshots_keep_their_schema(spark, tmp_path, output_dir):
     rows = [snapshot(1, None, offer(price="1 €"), {"price": " "}, offer(price="2 €")), snapshot(2, {})] * 2
     drop_empty_offers(spark, write_tables(tmp_path, fare_snapshots=rows), output_dir)
-    pruned = read_snapshots(spark, output_dir)
+    pruned = VersionedTable(spark, output_dir, "pruned_snapshots").read()
     assert pruned.schema == INPUT_TABLES["fare_snapshots"]
     assert records(pruned.select("snapshot_id", "flights.price")) == [{"snapshot_id": 1, "price": ["1 €", "2 €"]}]
 

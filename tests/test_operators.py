@@ -15,7 +15,7 @@ from farelake.operators.frames import local_rows
 from farelake.operators.graph import connected_components, page_rank
 from farelake.operators.least_squares import least_squares
 from farelake.operators.ordering import as_of_join, with_previous, with_row_number
-from farelake.operators.quantiles import describe
+from farelake.operators.quantiles import WINDOW_VALUES_SETTING, describe
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, records
 
@@ -48,7 +48,9 @@ def test_a_lookup_over_the_limit_is_not_broadcast_and_splits_a_key_of_copies(spa
     assert max(per_task.values()) < 6400 / 3
 
 
-def test_quantiles_are_exact(spark, rng):
+@pytest.mark.parametrize("window_values", ["1000000", "0"], ids=["one window", "bands"])
+def test_quantiles_are_exact(spark, rng, settings, window_values):
+    settings({WINDOW_VALUES_SETTING: window_values})
     groups = {
         "spread": [rng.lognormvariate(0, 8) * rng.choice([-1, 1]) for _ in range(1500)],
         "tight": [1e6 + rng.random() for _ in range(500)],
