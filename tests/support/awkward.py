@@ -226,7 +226,8 @@ def _exports(rng: random.Random) -> list[dict]:
         )
 
     def draw_body() -> str | None:
-        header, quote_all, end = rng.sample(list(cells), rng.randint(2, 8)), rng.random() < 0.6, rng.choice(["\n", "\r\n"])
+        header = rng.sample(list(cells), rng.randint(2, 8))
+        quote_all, end = rng.random() < 0.6, rng.choice(["\n", "\r\n"])
         rows = [[rng.choice(cells[name]) for name in header][: rng.choice([0, 1, 9, 9, 9, 9])] for _ in range(6)]
         text = end.join(line(row, quote_all) for row in [header, *rows[: rng.randrange(7)]])
         odd = [None, "", end, f" {end}{text}", end + text, f'{text}{end}"cut""', f"{text}{end}{',' * 9}"]

@@ -4,10 +4,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.collection import cards
 from farelake.collection.documents import drop_empty_offers, nest_snapshots
 from farelake.collection.frontier import crawl_frontier, planning_period
+from farelake.ingest.landing import read_landing_offers
 from farelake.plans.collect import collect_snapshots
 from farelake.schemas import INPUT_TABLES
 from farelake.sources.json_documents import read_documents
@@ -80,6 +82,13 @@ def test_a_stopped_collection_writes_only_what_is_missing(spark, awkward_dir, ou
     assert before and before == {path: path.read_bytes() for path in before}
 
 
+def test_collected_snapshots_can_be_ingested(spark, awkward_dir, output_dir):
+    collected = collect_snapshots(spark, awkward_dir, output_dir)
+    offers = read_landing_offers(spark, awkward_dir, landing_dir=f"{output_dir}/snapshots")
+    expected = collected.select(F.col("destination").alias("folder"), "flight_date", F.explode("prices").alias("price"))
+    assert_same_rows(offers.select(*expected.columns), expected)
+
+
 @pytest.mark.parametrize("day_folders", [False, True])
 def test_documents_can_be_found_by_destination_and_date(spark, tmp_path, output_dir, day_folders):
     days = date(2024, 12, 20), date(2024, 12, 21)

@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 from statistics import fmean, stdev
 
 import pytest
@@ -72,10 +73,11 @@ def test_terciles(spark, any_dir):
 def test_rolling_flight_counts_come_from_small_summaries(spark, any_dir, output_dir):
     rows = select(any_dir, f"{', '.join(FLIGHT)}, search_date FROM routed")
     days = grouped((row for row in rows if None not in row.values()), "destination", "search_date")
+    seen = {key: set(grouped(offers, *FLIGHT)) for key, offers in days.items()}
 
     def exact(row, length: int) -> int:
-        within = (key for key in days if key[0] == row.destination and 0 <= (row.search_date - key[1]).days < length)
-        return len(grouped((offer for key in within for offer in days[key]), *FLIGHT))
+        period = (row.search_date - timedelta(back) for back in range(length))
+        return len(set().union(*(seen.get((row.destination, day), ()) for day in period)))
 
     found = estimates.rolling_distinct_flights(spark, any_dir, output_dir).collect()
     assert {row[:2]: row.offers for row in found} == {key: len(offers) for key, offers in days.items()}

@@ -83,8 +83,8 @@ def test_the_whole_transform_agrees_with_its_single_steps(spark, any_dir, tmp_pa
     steps_dir = write_tables(tmp_path, fare_snapshots=as_snapshots(load(any_dir, "landing_files")), **places)
     steps = ["flatten_offers", "parse_offer_durations", "parse_offer_times", "price_terciles", "flight_keys"]
     pieces = [row for step in steps for row in run_sql(steps_dir, sql_definitions()[step])]
-    searches = run_sql(steps_dir, sql_definitions()["parse_offer_dates"]) + records(snapshot_distances(spark, steps_dir))
-    searches = grouped(searches, "snapshot_id")
+    dated = run_sql(steps_dir, sql_definitions()["parse_offer_dates"])
+    searches = grouped(dated + records(snapshot_distances(spark, steps_dir)), "snapshot_id")
 
     result = combine_landing_folders(spark, any_dir).drop("is_direct")
     expected = []

@@ -141,7 +141,7 @@ def test_fare_predictions_beat_the_baseline_and_can_be_explained(spark, data_dir
 
 def test_later_prices_change_no_fare_prediction(spark, awkward_dir, tmp_path):
     changed_dir = with_other_prices_from(DEFAULT_CUTOFF, awkward_dir, tmp_path)
-    before, after = (fare_model.predict_fare_price(spark, folder).drop("price") for folder in (awkward_dir, changed_dir))
+    before, after = (fare_model.predict_fare_price(spark, path).drop("price") for path in (awkward_dir, changed_dir))
     assert_same_rows(after, before)
     assert all(0 < row.predicted_price < math.inf for row in before.collect())
 
@@ -173,7 +173,8 @@ def test_rise_probabilities_rank_well_and_are_calibrated(spark, data_dir, output
 
 
 def test_later_searches_change_no_rise_probability(spark, awkward_dir, tmp_path):
-    so_far = [row for row in load(awkward_dir, "combined_flights") if (row["search_date"] or date.max) <= DEFAULT_CUTOFF]
+    flights = load(awkward_dir, "combined_flights")
+    so_far = [row for row in flights if (row["search_date"] or date.max) <= DEFAULT_CUTOFF]
     early = predict_price_rise(spark, write_tables(tmp_path, combined_flights=so_far)).drop("rose")
     late = predict_price_rise(spark, awkward_dir).drop("rose")
     assert early.where("rise_probability BETWEEN 0 AND 1").count() == early.count() > 0

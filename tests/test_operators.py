@@ -57,7 +57,7 @@ def test_quantiles_are_exact(spark, rng, settings, window_values):
         "ties": [float(rng.randrange(-2, 3)) for _ in range(101)],
         "pair": [-0.0, 1e30],
     }
-    rows = local_rows(spark, [(key, v) for key, values in groups.items() for v in [*values, None]], "k string, v double")
+    rows = local_rows(spark, [(key, v) for key in groups for v in [*groups[key], None]], "k string, v double")
     expected = [
         {"k": key, "n": len(v), "mean_v": np.mean(v), "std_v": np.std(v, ddof=1), "min_v": min(v), "max_v": max(v)}
         | dict(zip(("q1", "median_v", "q3"), np.quantile(v, [0.25, 0.5, 0.75]), strict=True))
