@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.identity import snapshot_file_name
+from farelake.functions.text import captured
 from farelake.home import HOME_ORIGIN
 from farelake.scratch import output_folder
 from farelake.sources.tables import read_landing, read_table
@@ -25,7 +26,7 @@ def watched_places(destinations: DataFrame) -> DataFrame:
 
 def landed_searches(landing: DataFrame) -> DataFrame:
     """The distinct `destination` and `flight_date` pairs whose own file has landed, whatever it holds."""
-    day = F.regexp_extract("file_name", r"^flights_(.*)\.json\z", 1).try_cast("date")
+    day = captured("file_name", r"^flights_(.*)\.json\z").try_cast("date")
     files = landing.select(F.col("folder").alias("destination"), day.alias("flight_date"), "file_name")
     return files.where(F.col("file_name") == snapshot_file_name("flight_date")).drop("file_name").distinct()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.binding import ColumnOrName, as_column, let
 from farelake.functions.numbers import DECIMAL_NUMBER
+from farelake.functions.text import captured
 
 # The WGS-84 ellipsoid.
 EQUATOR_RADIUS_KM = 6378.137
@@ -27,7 +28,7 @@ def point(lat: ColumnOrName, lon: ColumnOrName) -> Column:
 
 def parse_point(text: ColumnOrName) -> Column:
     """The point written as 'lat, lon', or null."""
-    return point(*(F.regexp_extract(text, POINT_TEXT, group).try_cast("double") for group in (1, 2)))
+    return point(*(captured(text, POINT_TEXT, group).try_cast("double") for group in (1, 2)))
 
 
 def format_point(place: ColumnOrName) -> Column:

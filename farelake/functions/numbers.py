@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farelake.functions.binding import ColumnOrName, as_column
-from farelake.functions.text import strip
+from farelake.functions.text import captured, strip
 
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
@@ -34,7 +34,7 @@ def finite(number: ColumnOrName) -> Column:
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """A finite number written with an optional sign, point and exponent, else null."""
-    return finite(F.regexp_extract(text, rf"^{DECIMAL_NUMBER}\z", 0).try_cast("double"))
+    return finite(captured(text, rf"^({DECIMAL_NUMBER})\z").try_cast("double"))
 
 
 def parse_price(text: ColumnOrName) -> Column:

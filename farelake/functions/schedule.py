@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farelake.functions.binding import ColumnOrName, as_column
-from farelake.functions.text import NOT_FOUND, WHITE_SPACE_CLASS, strip
+from farelake.functions.text import NOT_FOUND, WHITE_SPACE_CLASS, captured, strip
 
 DASHES = "[-–—]"
 NEXT_DAY = "+1"
@@ -41,7 +41,7 @@ def clock_on_day(day: ColumnOrName, clock: ColumnOrName) -> Column:
 
 def leading_hour(clock: ColumnOrName) -> Column:
     """The number made by the one or two digits before the first ':'."""
-    return F.regexp_extract(clock, r"^(\d\d?):", 1).try_cast("int")
+    return captured(clock, r"^(\d\d?):").try_cast("int")
 
 
 def parse_minutes(text: ColumnOrName) -> Column:
@@ -50,8 +50,8 @@ def parse_minutes(text: ColumnOrName) -> Column:
     Pages always display the hours first, so a lone number counts as hours whatever its unit.
     """
     tokens = F.replace(F.replace(F.lower(text), F.lit("h"), F.lit(" ")), F.lit("min"))
-    hours, minutes = (F.regexp_extract(tokens, HOURS_AND_MINUTES, group) for group in (1, 2))
-    extra = F.when(minutes == "", 0).otherwise(minutes.try_cast("bigint"))
+    hours, minutes = (captured(tokens, HOURS_AND_MINUTES, group) for group in (1, 2))
+    extra = F.coalesce(minutes, F.lit("0")).try_cast("bigint")
     return F.try_add(F.try_multiply(hours.try_cast("bigint"), F.lit(60)), extra).try_cast("int")
 
 

@@ -45,6 +45,11 @@ def is_blank(text: ColumnOrName) -> Column:
     return text.isNull() | text.rlike(rf"^{WHITE_SPACE_CLASS}*+\z")
 
 
+def captured(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of the first match, or null if there is none. Unlike an empty text, null is cheap to cast."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def parse_flag(value: ColumnOrName, yes: str = "true", no: str = "false") -> Column:
     """A boolean from exactly the two given spellings, else null."""
     text = as_column(value).cast("string")

@@ -51,7 +51,7 @@ FRAGILE_COLUMNS = (
 
 def split_files(exports: DataFrame) -> DataFrame:
     """Cut each '.csv' file into `records` of fields, header included, and name its `damage`, if any."""
-    rows = spread(exports.where(F.col("file_name").endswith(".csv")))
+    rows = exports.where(F.col("file_name").endswith(".csv"))
     rows = with_column_once(rows, "lines", csv_text.split_records("body"))
     rows = with_column_once(rows, "records", F.transform("lines", csv_text.split_fields))
     widths = F.transform("records", F.size)
@@ -101,7 +101,7 @@ def read_csv_exports(
     Gives the key facts of each record, with the numeric id of earlier runs; with `all_columns`, all 33
     columns with the id as text, and any unknown columns.
     """
-    readable = split_files(read_exports(spark, data_dir, csv_dir)).where(F.col("damage").isNull())
+    readable = split_files(spread(read_exports(spark, data_dir, csv_dir))).where(F.col("damage").isNull())
     if all_columns:
         return typed_records(readable, EXPORTED_FLIGHT, "export_id")
     numbered = amended(EXPORTED_FLIGHT, flight_id=LONG)
@@ -116,7 +116,7 @@ def count_export_rows(
 
     Files that cannot be read are left out and listed in the table `unreadable_files`.
     """
-    versions = split_files(read_exports(spark, data_dir, csv_dir)).drop("body", "records")
+    versions = split_files(spread(read_exports(spark, data_dir, csv_dir))).drop("body", "records")
     latest = materialize(last_per_group(versions, ["file_name"], ["written_at", "export_id"]))
     unreadable = latest.where(F.col("damage").isNotNull()).drop("record_count")
     save_table(unreadable, output_folder(spark, output_dir), "unreadable_files")

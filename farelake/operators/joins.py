@@ -65,10 +65,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     hot = F.broadcast(materialize(hot.select(*keys, F.ceil(4 * F.col("_rows") / even_share).alias("_salts"))))
 
     salts = F.coalesce("_salts", F.lit(1))
-    # The input partition separates rows that are exact copies, and is the same when a task is retried.
-    salted_facts = join_on_keys(facts, hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts)
-    )
+    # Salting by input partition also splits a run of exact copies, and comes out the same when a task is retried.
+    salted_facts = join_on_keys(facts, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
     copies = join_on_keys(lookup, hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
     )

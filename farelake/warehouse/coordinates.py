@@ -10,7 +10,7 @@ from farelake.functions.text import is_present
 from farelake.ingest.places import read_city_points
 from farelake.operators.joins import lookup_join
 from farelake.scratch import materialize, output_folder
-from farelake.sources.tables import read_flights
+from farelake.sources.tables import has_table, read_flights
 from farelake.sources.versioned import save_table
 
 log = logging.getLogger(__name__)
@@ -64,11 +64,11 @@ def apply_corrections(flights: DataFrame, corrections: DataFrame) -> DataFrame:
 def correct_coordinates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correct stored destination coordinates and distances wherever the geocoder now answers differently.
 
-    Writes the whole corrected table as `combined_flights`, and each corrected city's old and new point
-    to `correction_log`.
+    Works on the flight store in `output_dir` if there is one. Writes the whole corrected table as its next
+    version, and each corrected city's old and new point to `correction_log`.
     """
     output_dir = output_folder(spark, output_dir)
-    flights = read_flights(spark, data_dir)
+    flights = read_flights(spark, output_dir if has_table(spark, output_dir, "combined_flights") else data_dir)
     corrections = materialize(find_corrections(flights, read_city_points(spark, data_dir)))
 
     cities = corrections.groupBy("destination_city", "old_coordinates", "new_coordinates").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.text import is_blank
 from farelake.ingest.csv_exports import EXPORTED_FLIGHT, split_files, typed_records
-from farelake.operators.frames import conform
+from farelake.operators.frames import conform, spread
 from farelake.operators.joins import lookup_join
 from farelake.operators.ranking import last_per_group
 from farelake.schemas import TEXT, TEXT_MAP, struct, types_of
@@ -87,7 +87,7 @@ def load_warehouse(
     `load_report`. With `fail_on_error`, damaged files raise `LoadError` once the rest is loaded.
     """
     output_dir = output_folder(spark, output_dir)
-    exports = read_exports(spark, data_dir, csv_dir)
+    exports = spread(read_exports(spark, data_dir, csv_dir))
     checked, failed = materialize_measuring(validate_files(exports), F.count("error"))
     loadable = checked.where(F.col("status") == "loaded")
     current = last_per_group(loadable, ["table_name"], ["written_at", "export_id"])
