@@ -10,7 +10,7 @@ from farelake.operators.graph import connected_components, page_rank
 from farelake.operators.joins import Lookup, lookup_join
 from farelake.operators.ranking import top_per_group
 from farelake.schemas import MARKET, TRIP
-from farelake.scratch import materialize
+from farelake.scratch import carry_over, materialize
 from farelake.sources.tables import read_flights
 
 JOURNEY_DAYS = 7
@@ -46,7 +46,7 @@ def cheapest_journeys(flights: DataFrame, home: str = HOME_ORIGIN, days: int = J
     for day in range(1, days + 1):
         reached = _after_moves(moves.attach(reached.withColumn("flight_date", F.date_add("start_date", day))))
         if not moves.fits_in_memory:
-            reached = materialize(reached)
+            reached = carry_over(reached)
     return reached.where(F.col("destination") != home)
 
 

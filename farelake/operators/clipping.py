@@ -11,13 +11,13 @@ from farelake.functions.numbers import weighted_mean
 from farelake.operators.frames import union_all
 from farelake.operators.joins import Lookup
 from farelake.operators.quantiles import sample_deviation, value_counts
-from farelake.scratch import materialize
+from farelake.scratch import carry_over, materialize
 from farelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A group with at most this many distinct values is finished inside one task.
-TASK_VALUES = 20_000
+TASK_VALUES = 250_000
 # Keeps a value that lies exactly on the limit from being lost to floating-point error.
 _ALLOWANCE = 1 + 1e-12
 _RESULT = "passes int, kept bigint, removed bigint, mean double, lowest double, highest double"
@@ -34,18 +34,17 @@ def sigma_clip(
     are clipped by distributed passes until they settle or have become small enough.
     """
     reach = deviations * _ALLOWANCE
-    pending = value_counts(rows.where(F.col(value).isNotNull()), keys, value).withColumn("gone", F.lit(0))
+    pending = materialize(value_counts(rows.where(F.col(value).isNotNull()), keys, value).withColumn("gone", F.lit(0)))
     finished, passes = [], 0
     while True:
-        pending = materialize(pending)
         sizes = pending.groupBy(*keys).agg(F.count("*").alias("values"), weighted_mean("value", "weight").alias("mean"))
         large = Lookup(sizes.where(F.col("values") > task_values), keys)
         finished.append(_finish_in_tasks(large.attach(pending, "left_anti"), keys, reach, passes))
         if large.is_empty:
             return union_all(finished)
-        settled, pending = _clip_once(large.attach(pending, "inner"), keys, reach)
+        settled, remaining = _clip_once(large.attach(pending, "inner"), keys, reach)
         finished.append(settled.withColumn("passes", F.lit(passes)))
-        passes += 1
+        pending, passes = carry_over(remaining), passes + 1
 
 
 def _clip_once(counts: DataFrame, keys: Sequence[str], reach: float) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.frames import local_rows
 from farelake.operators.joins import lookup_join
-from farelake.scratch import materialize, materialize_measuring
+from farelake.scratch import carry_over, materialize, materialize_measuring
 from farelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -90,7 +90,7 @@ def _solve_by_gradients(cells: DataFrame, members: DataFrame, group: Sequence[st
         pulled = lookup_join(cells, means, group, "inner")
         pulled = pulled.groupBy("member").agg(F.sum(F.col("weight") * F.col("mean")).alias("pull"))
         state = state.join(pulled, "member").withColumn("image", (F.col("rows") + 1) * direction - F.col("pull"))
-        state, curvature = materialize_measuring(state.drop("pull"), F.sum(direction * image))
+        state, curvature = materialize_measuring(state.drop("pull"), F.sum(direction * image), carry_over)
 
         step = error / curvature
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import Lookup, lookup_join
-from farelake.scratch import materialize, materialize_measuring
+from farelake.scratch import carry_over, materialize, materialize_measuring
 from farelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,7 +53,7 @@ def page_rank(
     schema, previous = base.withColumnRenamed("inflow", "score").schema, 0.0
     while True:
         solved = inflow.withColumn("block", block_of("node")).groupBy("block").cogroup(inner)
-        scores, total = materialize_measuring(solved.applyInPandas(solve, schema), F.sum("score"))
+        scores, total = materialize_measuring(solved.applyInPandas(solve, schema), F.sum("score"), carry_over)
         if blocks == 1 or total - previous <= tolerance * total:
             return scores.withColumn("score", F.col("score") / F.lit(total))
         passed = lookup_join(crossing, scores, ["node"], "inner").select("target", F.col("score") * F.col("share"))
@@ -86,8 +86,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         toss += 1
         merges = _random_mates(edges, toss)
         edges = _undirected(_renamed(_renamed(edges, "source", merges), "target", merges))
-        edges, count = materialize_measuring(edges, F.count("*"))
-        labels = materialize(_renamed(labels, "component", merges))
+        edges, count = materialize_measuring(edges, F.count("*"), carry_over)
+        labels = carry_over(_renamed(labels, "component", merges))
     roots = edges.groupBy(F.lit(True)).applyInPandas(_union_find, labels.schema)
     return _renamed(labels, "component", Lookup(roots.toDF("_old", "_new"), ["_old"])) if toss else roots
 

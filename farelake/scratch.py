@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,8 +38,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like `materialize`, and evaluate the aggregate `measure` over the rows in the same pass."""
+def carry_over(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for the state that a loop hands to its next pass.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop that number
+    soon has millions of digits and planning stalls. A written table starts from its true size.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(
+    rows: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, Any]:
+    """Store `rows`, and evaluate the aggregate `measure` over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = store(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]

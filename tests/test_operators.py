@@ -134,6 +134,14 @@ def test_sigma_clipping(spark, rng, task_values):
     assert_same_rows(sigma_clip(rows, ["k"], "v", task_values=task_values), expected)
 
 
+def test_many_distributed_passes_do_not_stall_the_planner(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    values = [float(i % 5) for i in range(40)] + [1000.0**power for power in range(1, 11)]
+    rows = local_rows(spark, [("a", value) for value in values], "k string, v double")
+    clipped = sigma_clip(rows, ["k"], "v", task_values=1).first()
+    assert (clipped.passes, clipped.kept, clipped.removed, clipped.highest) == (10, 40, 10, 4.0)
+
+
 @pytest.mark.parametrize("direct_members", [100, 0], ids=["direct", "conjugate gradients"])
 def test_effects_minimise_the_penalised_squares(spark, rng, direct_members):
     rows = [(rng.randrange(5), rng.randrange(4), rng.gauss(0, 1)) for _ in range(60)] + [(5, 4, 9.0)]
