@@ -14,6 +14,8 @@ from farelake.catalog import JOBS
 from farelake.operators.joins import BROADCAST_SETTING
 from farelake.operators.quantiles import WINDOW_VALUES_SETTING
 from farelake.session import CLUSTER_DEFAULTS, SQL_DEFAULTS, apply_defaults
+from farelake.sources.json_documents import write_documents
+from farelake.sources.quoted_csv import write_quoted_csv
 from farelake.sources.tables import read_flights
 from farelake.sql_definitions import sql_definitions
 from farelake.warehouse.staging import stage_flights
@@ -66,6 +68,19 @@ def test_rows_per_group_are_limited_before_the_shuffle(spark, data_dir, plan_of,
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(transform(read_flights(spark, data_dir))))
 
 
+def test_a_hot_folder_is_written_by_several_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    rows = spark.range(0, 20_000, numPartitions=16).selectExpr(
+        "if(id % 100 = 0, 'cold', 'hot') AS destination", "'2024-12-20' AS flight_date", "sha1(string(id)) AS url"
+    )
+    write_quoted_csv(rows, str(tmp_path / "csv"), rows.columns, rows["destination"])
+    write_documents(rows, str(tmp_path / "json"))
+    for kind in ("csv", "json"):
+        cold, hot = (len(list(tmp_path.glob(f"{kind}/*={name}/**/*.{kind}"))) for name in ("cold", "hot"))
+        assert cold == 1
+        assert hot >= 8
+
+
 def test_a_landing_file_is_parsed_once_and_in_the_jvm(spark, data_dir, plan_of):
     plan = plan_of(JOBS["read_landing_offers"](spark, data_dir))
     assert plan.count("parseJson") == 1
