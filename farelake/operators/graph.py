@@ -71,25 +71,25 @@ def _solve_block(members: pd.DataFrame, links: pd.DataFrame, tolerance: float) -
     return pd.DataFrame({"node": members["node"], "score": score})
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with a `component` that names one node of its group.
 
-    While there are too many edges for a task, the graph is contracted by random mating: every node
-    tosses a coin, and tails merge into a neighbouring head. A pass removes a quarter of the linked
-    nodes or more on average, however long the chains are.
+    The graph is contracted until no edge is left: in a fresh random order, every node takes the name of the
+    first among itself and its neighbours. A pass removes a quarter of the linked nodes or more on average,
+    however long the chains are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges, count = materialize_measuring(_undirected(edges), F.count("*"))
-    labels = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    labels = labels.withColumn("component", F.col("node"))
-    toss = 0
-    while count > task_edges:
-        toss += 1
-        merges = _random_mates(edges, toss)
-        edges = _undirected(_renamed(_renamed(edges, "source", merges), "target", merges))
-        edges, count = materialize_measuring(edges, F.count("*"), carry_over)
-        labels = carry_over(_renamed(labels, "component", merges))
-    roots = edges.groupBy(F.lit(True)).applyInPandas(_union_find, labels.schema)
-    return _renamed(labels, "component", Lookup(roots.toDF("_old", "_new"), ["_old"])) if toss else roots
+    passes = []
+    while True:
+        edges, count = materialize_measuring(_undirected(edges), F.count("*"), carry_over)
+        if not count:
+            break
+        passes.append(_first_neighbours(edges, seed=len(passes)))
+        edges = _renamed(_renamed(edges, "source", passes[-1]), "target", passes[-1])
+    # The late passes are the small ones, so the names are put together from the end.
+    names = passes.pop() if passes else None
+    for earlier in reversed(passes):
+        names = Lookup(_renamed(earlier.rows.toDF("node", "name"), "name", names).toDF("_old", "_new"), ["_old"])
+    return (names.rows if names else edges).toDF("node", "component")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -97,30 +97,12 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
 
 
-def _random_mates(edges: DataFrame, toss: int) -> Lookup:
-    def is_head(node: str) -> Column:
-        return F.xxhash64(node, F.lit(toss)) > 0
-
-    both_ways = edges.union(edges.select("target", "source"))
-    mates = both_ways.where(~is_head("source") & is_head("target")).groupBy("source").agg(F.min("target"))
-    return Lookup(mates.toDF("_old", "_new"), ["_old"])
+def _first_neighbours(edges: DataFrame, seed: int) -> Lookup:
+    first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in edges.columns))
+    offers = edges.select(F.explode(F.array("source", "target")).alias("_old"), first.alias("first"))
+    return Lookup(offers.groupBy("_old").agg(F.min("first")["name"].alias("_new")), ["_old"])
 
 
-def _renamed(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
-    joined = merges.attach(rows.withColumn("_old", F.col(column)))
+def _renamed(rows: DataFrame, column: str, names: Lookup) -> DataFrame:
+    joined = names.attach(rows.withColumn("_old", F.col(column)))
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
-
-
-def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for ends in zip(edges["source"], edges["target"], strict=True):
-        first, second = sorted(map(root, ends))
-        parent[second] = first
-    return pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})

@@ -105,11 +105,10 @@ def test_page_rank_solves_its_equation(spark, rng, task_edges):
     assert scores == pytest.approx(dict(zip(nodes, exact, strict=True)), abs=1e-7)
 
 
-@pytest.mark.parametrize("task_edges", [1000, 25], ids=["one task", "contracted first"])
-def test_components_follow_long_chains(spark, rng, task_edges):
+def test_components_follow_long_chains(spark, rng):
     chain, star = rng.sample(range(60), 60), range(100, 130)
     edges = [*zip(chain, chain[1:], strict=False), *((115, leaf) for leaf in star), (200, 201), (201, 200), (300, 300)]
-    found = records(connected_components(local_rows(spark, edges, "source int, target int"), task_edges))
+    found = records(connected_components(local_rows(spark, edges, "source int, target int")))
     groups = sorted(sorted(row["node"] for row in rows) for rows in grouped(found, "component").values())
     assert groups == [list(range(60)), list(star), [200, 201]]
 
