@@ -3,13 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import bpe, licences, quality, secret_scan, token_counts
-from farelake.llm.corpus import fold, read_corpus_table, read_documents, tokenizer_file
+from farelake.llm import (
+    bpe,
+    decontamination,
+    language_model,
+    licences,
+    near_duplicates,
+    neighbours,
+    quality,
+    secret_scan,
+    token_counts,
+    warc,
+)
+from farelake.llm.corpus import fold, read_corpus_table, read_documents, share_out, tokenizer_file
 from farelake.llm.rule_ensemble import RuleEnsemble
+from farelake.scratch import output_folder
 
 BPE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 QUALITY_FOLDS = 5
+LANGUAGE_FOLDS, HELD_OUT_LANGUAGE_FOLD = 7, 2
+QUERY_SPACING = 100
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -29,12 +43,48 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with models learnt from six sevenths of them; the others are `held_out`."""
+    docs, held_out = read_documents(spark, data_dir), fold(LANGUAGE_FOLDS) == HELD_OUT_LANGUAGE_FOLD
+    model = language_model.train_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.words.total).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the id of its class of exact and near copies."""
+    return near_duplicates.near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive every page in ZIP packages, and describe the records that are read back from them."""
+    pages = share_out(read_corpus_table(spark, data_dir, "pages"))
+    packages = warc.write_packages(pages, output_folder(spark, output_dir))
+    records = warc.read_records(warc.locate_records(warc.list_members(packages)))
+    resolved = warc.resolve_revisits(records.drop("payload"))
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's tokens, reading the pieces and scores of `PIECE_FILE` as a unigram vocabulary."""
     counter = token_counts.UnigramCounter.from_file(tokenizer_file(PIECE_FILE, tokenizer_dir))
     return token_counts.count_tokens(read_documents(spark, data_dir), counter)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the benchmark items that occur in each document."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_benchmark_items(read_documents(spark, data_dir), benchmark)
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's secrets as `kind:start:end`, with counts and a digest of the base findings.
 
@@ -58,6 +108,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the ten nearest of each one whose id is a multiple of `QUERY_SPACING`."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_SPACING == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), queries)
+
+
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that every document states."""
     docs = read_documents(spark, data_dir)

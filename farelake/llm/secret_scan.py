@@ -95,7 +95,7 @@ def spans_by_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, findings: DataFrame, mask: str = MASK) -> DataFrame:
     """The rows of `docs` with `mask` in place of each of the findings. Spans that overlap or touch share a mask.
 
-    Texts without findings, null ones too, and all other columns stay as they are.
+    Rows without findings stay as they are. In the others only `text` changes, and `n_chars` if there is one.
     """
     earlier = Window.partitionBy(*_TEXT_KEY).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     covered = findings.withColumn("covered", F.max("end").over(earlier))
@@ -108,7 +108,11 @@ def redact(docs: DataFrame, findings: DataFrame, mask: str = MASK) -> DataFrame:
     kept = F.transform("gaps", lambda each: F.substr(text, each["start"] + 1, each["end"] - each["start"]))
     masked = F.array_join(F.array_append(kept, F.substr(text, F.col("tail") + 1)), mask)
     joined = lookup_join(texts(docs, _text_hash(), F.struct("*").alias("row")).drop("text"), gaps, _TEXT_KEY)
-    return joined.select(F.col("row").withField("text", F.coalesce(masked, text)).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.coalesce("masked", text))
+    if "n_chars" in docs.columns:
+        length = F.length("masked").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    return joined.withColumn("masked", masked).select(row.alias("row")).select("row.*")
 
 
 def _text_hash() -> Column:

@@ -3,13 +3,16 @@
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sized
 from itertools import pairwise
+from operator import length_hint
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2**20
 MEMO_ENTRIES = 400_000
@@ -26,6 +29,36 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
                 yield batch.slice(start, end - start)
 
 
+def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """Stream each partition through `function`, as dictionaries. They travel in Arrow batches of bounded size."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return to_batches(function(_to_rows(batches)), arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of about `CHUNK_BYTES` values, bytes or characters."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(length_hint(value, 8) for value in row.values())
+        if size >= CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def _to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        step = max(1, batch.num_rows * CHUNK_BYTES // (batch.nbytes + 1))
+        for start in range(0, batch.num_rows, step):
+            yield from batch.slice(start, step).to_pylist()
+
+
 class WordMemo(dict):
     """`memo[word]` is `compute(word)`. Short words are remembered, and all are forgotten when it is full."""
 
