@@ -1,26 +1,24 @@
 """Bootstrap confidence intervals for the means of groups of any size."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.numbers import clamp, weighted_mean
-from farelake.operators.joins import Lookup
-from farelake.operators.quantiles import value_counts
-from farelake.scratch import materialize
+from farelake.functions.numbers import clamp
+from farelake.operators.quantiles import ranked_values
 from farelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 RESAMPLES = 1000
-# About this many distinct values are resampled together.
+# At most this many distinct values are resampled together.
 CHUNK_VALUES = 4096
-# From this many rows per distinct value on, drawing counts is cheaper than drawing rows.
-ROWS_PER_VALUE = 16
-DRAWS_IN_MEMORY = 1 << 17
 
 
 def bootstrap_means(
@@ -34,66 +32,60 @@ def bootstrap_means(
 ) -> DataFrame:
     """Each group's `n`, `mean` and percentile interval from `ci_low` to `ci_high`, null for one value.
 
-    Resampling works on counts of distinct values, so its cost stops growing once values repeat. A group
-    with many distinct values is split into chunks. Each draws a Poisson number of rows, independently of
-    the others, and their sums are added up per resample. Results are repeatable for a given `seed`.
+    Every resample draws exactly n rows with replacement. A group is cut into chunks of neighbouring ranks; each
+    works out how many of the draws fall on it and shares them among its distinct values, so the cost stops
+    growing once values repeat. Results are repeatable for a given `seed`.
     """
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-    counts = materialize(value_counts(rows.where(F.col(value).isNotNull()), keys, value))
-    groups = counts.groupBy(*keys).agg(
-        F.sum("weight").alias("n"),
-        weighted_mean("value", "weight").alias("mean"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-        F.ceil(F.count("*") / chunk_values).alias("chunks"),
-    )
-    chunks = (
-        Lookup(groups, keys)
-        .attach(counts, "inner")
-        .groupBy(*groups.columns, F.pmod(F.xxhash64("value"), "chunks").alias("chunk"))
-        .agg(F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("counts"))
-    )
-    chunk = "counts.value", "counts.weight", F.xxhash64(*keys, "chunk", F.lit(seed))
 
     @F.pandas_udf("array<double>")
-    def interval(values: pd.Series, weights: pd.Series, seeds: pd.Series) -> pd.Series:
-        drawn = _resample_chunks(values, weights, seeds, resamples, fixed_size=True)
-        return pd.Series([np.quantile(sums / sizes, tails) for sums, sizes in drawn])
-
-    @F.pandas_udf("sums array<double>, sizes array<bigint>")
-    def partial_sums(values: pd.Series, weights: pd.Series, seeds: pd.Series) -> pd.DataFrame:
-        drawn = _resample_chunks(values, weights, seeds, resamples, fixed_size=False)
-        return pd.DataFrame(list(drawn), columns=["sums", "sizes"])
-
-    whole = chunks.where(F.col("chunks") == 1).select(*groups.columns, interval(*chunk).alias("interval"))
-    split = (
-        chunks.where(F.col("chunks") > 1)
-        .select(*groups.columns, partial_sums(*chunk).alias("drawn"))
-        .select(*groups.columns, F.posexplode(F.arrays_zip("drawn.sums", "drawn.sizes")).alias("resample", "part"))
-        .groupBy(*groups.columns, "resample")
-        .agg(F.try_divide(F.sum("part.sums"), F.sum("part.sizes")).alias("resampled_mean"))
-        .groupBy(*groups.columns)
-        .agg(F.percentile("resampled_mean", tails).alias("interval"))
+    def drawn_sums(*columns: pd.Series) -> pd.Series:
+        return pd.Series([_drawn_sums(*chunk, resamples) for chunk in zip(*columns, strict=True)])
+
+    chunks = (
+        ranked_values(rows.where(F.col(value).isNotNull()), keys, value)
+        .groupBy(*keys, "n", "mean", F.floor(F.col("below") / chunk_values))
+        .agg(F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("counts"), F.min("below").alias("below"))
     )
-    low, high = (
-        F.when(F.col("n") > 1, clamp(F.col("interval")[end], F.col("lowest"), F.col("highest"))) for end in (0, 1)
+    sums = drawn_sums("counts.value", "counts.weight", "below", "n", F.xxhash64(*keys, F.lit(seed)))
+    groups = (
+        chunks.repartition(*keys, "below")
+        .withColumn("sums", sums)
+        .groupBy(*keys, "n", "mean")
+        .agg(
+            F.sort_array(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))).alias("sums"),
+            F.min(F.array_min("counts.value")).alias("lowest"),
+            F.max(F.array_max("counts.value")).alias("highest"),
+        )
     )
-    return whole.unionByName(split).select(*keys, "n", "mean", low.alias("ci_low"), high.alias("ci_high"))
-
-
-def _resample_chunks(
-    values: pd.Series, weights: pd.Series, seeds: pd.Series, resamples: int, fixed_size: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each chunk, the sum and the number of the rows drawn in every resample."""
-    for distinct, counts, seed in zip(values, weights, seeds, strict=True):
-        generator, size = np.random.default_rng(int(seed) % 2**64), int(counts.sum())
-        if not fixed_size:
-            drawn = generator.poisson(counts, (resamples, len(counts)))
-            yield drawn @ distinct, drawn.sum(axis=1)
-        elif size >= ROWS_PER_VALUE * len(counts):
-            yield generator.multinomial(size, counts / size, resamples) @ distinct, np.full(resamples, size)
+
+    def end(share: float) -> Column:
+        position = share * (resamples - 1)
+        lower, upper = F.col("sums")[math.floor(position)], F.col("sums")[math.ceil(position)]
+        mean = (lower + (upper - lower) * (position % 1)) / F.col("n")
+        return F.when(F.col("n") > 1, clamp(mean, F.col("lowest"), F.col("highest")))
+
+    tail = (1 - confidence) / 2
+    return groups.select(*keys, "n", "mean", end(tail).alias("ci_low"), end(1 - tail).alias("ci_high"))
+
+
+def _drawn_sums(values: np.ndarray, weights: np.ndarray, below: int, n: int, seed: int, resamples: int) -> np.ndarray:
+    """What a chunk adds to the sum of each resample."""
+    seed, size = int(seed) % 2**64, int(weights.sum())
+    draws = _draws_below(below + size, n, seed, resamples) - _draws_below(below, n, seed, resamples)
+    return np.random.default_rng([seed, below]).multinomial(draws, weights / size) @ values
+
+
+def _draws_below(rank: int, n: int, seed: int, resamples: int) -> np.ndarray:
+    """How many of each resample's n draws fall below `rank`.
+
+    The ranks are halved again and again, each split with a seed of its own, so all chunks of a group agree.
+    """
+    low, high, before, inside = 0, n, np.zeros(resamples, int), np.full(resamples, n)
+    while low < rank < high:
+        middle = (low + high) // 2
+        left = np.random.default_rng([seed, low, high]).binomial(inside, (middle - low) / (high - low))
+        if rank <= middle:
+            high, inside = middle, left
         else:
-            rows, step = np.repeat(distinct, counts), max(1, DRAWS_IN_MEMORY // size)
-            shapes = ((min(step, resamples - done), size) for done in range(0, resamples, step))
-            sums = [rows.take(generator.integers(size, size=shape)).sum(axis=1) for shape in shapes]
-            yield np.concatenate(sums), np.full(resamples, size)
+            low, before, inside = middle, before + left, inside - left
+    return before + inside if rank == high else before

@@ -1,94 +1,61 @@
 """Sigma clipping: removing far-off values again and again until none is left."""
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.numbers import weighted_mean
+from farelake.functions.numbers import clamp, weighted_mean
 from farelake.operators.frames import union_all
 from farelake.operators.joins import Lookup
-from farelake.operators.quantiles import sample_deviation, value_counts
-from farelake.scratch import carry_over, materialize
-from farelake.session import ship_with_tasks
+from farelake.operators.quantiles import quantile, ranked_values
+from farelake.scratch import carry_over, materialize_measuring
 
-ship_with_tasks(__name__)
-
-# A group with at most this many distinct values is finished inside one task.
-TASK_VALUES = 250_000
 # Keeps a value that lies exactly on the limit from being lost to floating-point error.
 _ALLOWANCE = 1 + 1e-12
-_RESULT = "passes int, kept bigint, removed bigint, mean double, lowest double, highest double"
 
 
-def sigma_clip(
-    rows: DataFrame, keys: Sequence[str], value: str, deviations: float = 3.0, task_values: int = TASK_VALUES
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: float = 3.0) -> DataFrame:
     """Per group: the `passes` that removed something, the numbers `kept` and `removed`, and the `mean`,
     `lowest` and `highest` of what is kept.
 
-    A pass removes all values more than `deviations` sample standard deviations from the mean. The rows
-    are read once and reduced to counts of distinct values. Groups with too many of these for one task
-    are clipped by distributed passes until they settle or have become small enough.
+    A pass removes all values more than `deviations` sample standard deviations from the mean. The rows are
+    read once and reduced to counts of distinct values. What is kept is always a range, so a pass hands on
+    only two bounds for each group that is still losing values.
     """
-    reach = deviations * _ALLOWANCE
-    pending = materialize(value_counts(rows.where(F.col(value).isNotNull()), keys, value).withColumn("gone", F.lit(0)))
-    finished, passes = [], 0
+    ranked = ranked_values(rows.where(F.col(value).isNotNull()), keys, value)
+    counts = ranked.select(*keys, "value", "weight")
+    ranges = ranked.groupBy(*keys, "n").agg(quantile(0.5).alias("centre"))
+    ranges = ranges.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    loses = (F.col("lowest") < F.col("low")) | (F.col("highest") > F.col("high"))
+    settled = []
     while True:
-        sizes = pending.groupBy(*keys).agg(F.count("*").alias("values"), weighted_mean("value", "weight").alias("mean"))
-        large = Lookup(sizes.where(F.col("values") > task_values), keys)
-        finished.append(_finish_in_tasks(large.attach(pending, "left_anti"), keys, reach, passes))
-        if large.is_empty:
-            return union_all(finished)
-        settled, remaining = _clip_once(large.attach(pending, "inner"), keys, reach)
-        finished.append(settled.withColumn("passes", F.lit(passes)))
-        pending, passes = carry_over(remaining), passes + 1
+        kept = Lookup(ranges, keys).attach(counts, "inner").where(F.col("value").between(F.col("low"), F.col("high")))
+        limits = _limits(kept, keys, deviations * _ALLOWANCE)
+        limits, losing = materialize_measuring(limits, F.count_if(loses), carry_over)
+        settled.append(limits.where(~loses).withColumn("passes", F.lit(len(settled))))
+        if not losing:
+            removed = (F.col("n") - F.col("kept")).alias("removed")
+            return union_all(settled).select(*keys, "passes", "kept", removed, "mean", "lowest", "highest")
+        centre = clamp(F.col("centre"), F.col("low"), F.col("high")).alias("centre")
+        ranges = limits.where(loses).select(*keys, "n", centre, "low", "high")
+
 
+def _limits(kept: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
+    """Describe what each group has kept, and give the `low` and `high` bound of what it keeps next.
 
-def _clip_once(counts: DataFrame, keys: Sequence[str], reach: float) -> tuple[DataFrame, DataFrame]:
-    """The results of the groups that lose nothing, and the remaining counts of the others."""
-    limits = Lookup(counts.groupBy(*keys).agg((reach * sample_deviation()).alias("limit")), keys)
-    is_far = F.abs(F.col("value") - F.col("mean")) > F.col("limit")
-    judged = limits.attach(counts, "inner")
-    outcomes = judged.groupBy(*keys).agg(
-        F.sum(F.when(is_far, F.col("weight")).otherwise(0)).alias("lost"),
-        F.sum("weight").alias("kept"),
-        F.max("gone").cast("bigint").alias("removed"),
-        F.max("mean").alias("mean"),
+    Moments are taken about the `centre`, a value near the median, so that subtracting them loses no precision.
+    """
+    offset, weight = F.col("value") - F.col("centre"), F.col("weight")
+    squares = F.sum(weight * offset * offset) - F.sum(weight * offset) ** 2 / F.sum(weight)
+    is_varied = (F.min("value") < F.max("value")) & (squares > 0)
+    mean, reach = weighted_mean("value", weight), F.when(is_varied, deviations * F.sqrt(squares / (F.sum(weight) - 1)))
+    return kept.groupBy(*keys, "n", "centre").agg(
+        F.sum(weight).alias("kept"),
+        mean.alias("mean"),
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
+        F.greatest(F.min("value"), mean - reach).alias("low"),
+        F.least(F.max("value"), mean + reach).alias("high"),
     )
-    outcomes = Lookup(outcomes, keys)
-    remaining = outcomes.attach(judged.where(~is_far).drop("mean"), "inner").where(F.col("lost") > 0)
-    return (
-        outcomes.rows.where(F.col("lost") == 0).drop("lost"),
-        remaining.select(*keys, "value", "weight", (F.col("gone") + F.col("lost")).alias("gone")),
-    )
-
-
-def _finish_in_tasks(counts: DataFrame, keys: Sequence[str], reach: float, passes: int) -> DataFrame:
-    @F.pandas_udf(_RESULT)
-    def clip(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip_counts(*group, reach) for group in zip(values, weights, strict=True)])
-
-    return (
-        counts.groupBy(*keys, "gone")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("counts"))
-        .withColumn("result", clip("counts.value", "counts.weight"))
-        .select(*keys, "gone", "result.*")
-        .withColumns({"passes": F.col("passes") + passes, "removed": F.col("removed") + F.col("gone")})
-        .drop("gone")
-    )
-
-
-def _clip_counts(values: np.ndarray, weights: np.ndarray, reach: float) -> tuple:
-    total, passes = weights.sum(), 0
-    while True:
-        kept, mean = weights.sum(), np.average(values, weights=weights)
-        squares = (values - mean) ** 2
-        near = squares * (kept - 1) <= reach**2 * (weights @ squares)
-        if near.all():
-            return passes, kept, total - kept, mean, values.min(), values.max()
-        values, weights, passes = values[near], weights[near], passes + 1

@@ -5,33 +5,23 @@ D holds the members' row counts, w a group's row counts by member, W their sum,
 deviation from its groups' means. The number of groups is never limited.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import local_rows
 from farelake.operators.joins import lookup_join
 from farelake.scratch import carry_over, materialize, materialize_measuring
-from farelake.session import ship_with_tasks
 
-ship_with_tasks(__name__)
+TOLERANCE = 1e-10
 
-# Up to this many members the system's matrix, 8 MB at most, is built and solved directly.
-DIRECT_MEMBERS = 1024
-TOLERANCE = 1e-11
 
-
-def member_effects(
-    rows: DataFrame, group: Sequence[str], member: str, value: str, direct_members: int = DIRECT_MEMBERS
-) -> DataFrame:
+def member_effects(rows: DataFrame, group: Sequence[str], member: str, value: str) -> DataFrame:
     """Each member's number of `rows` and of `groups`, and its `effect`."""
     cells = rows.groupBy(*group, F.col(member).alias("member"))
     cells = materialize(cells.agg(F.count("*").alias("weight"), F.sum(value).alias("total")))
     groups = cells.groupBy(*group).agg(F.sum("weight").alias("group_weight"), F.sum("total").alias("group_total"))
-    cells = lookup_join(cells, groups, group, "inner")
+    cells = carry_over(lookup_join(cells, groups, group, "inner"))
 
     part = F.col("weight") / F.col("group_weight")
     members = cells.groupBy("member").agg(
@@ -40,60 +30,32 @@ def member_effects(
         F.sum(F.col("total") - part * F.col("group_total")).alias("deviation"),
         (1 + F.sum(F.col("weight") * (1 - part))).alias("diagonal"),
     )
-    members, count = materialize_measuring(members, F.count("*"))
-    solve = _solve_directly if count <= direct_members else _solve_by_gradients
-    return solve(cells, members, group).select(F.col("member").alias(member), "rows", "groups", "effect")
-
-
-def _solve_directly(cells: DataFrame, members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Let each task add up the matrix of its own groups, and solve the summed system."""
-    spark, listed = cells.sparkSession, members.collect()
-    size, member_type = len(listed), members.schema["member"].dataType.simpleString()
-    slots = local_rows(spark, ((row.member, i) for i, row in enumerate(listed)), f"member {member_type}, slot int")
+    return _solve(cells, members, group).select(F.col("member").alias(member), "rows", "groups", "effect")
 
-    def overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matrix = np.zeros((size, size))
-        for batch in batches:
-            for present, weights in zip(batch["slot"], batch["weight"], strict=True):
-                matrix[np.ix_(present, present)] += np.outer(weights, weights / weights.sum())
-        filled = np.flatnonzero(matrix)
-        yield pd.DataFrame({"entry": filled, "overlap": matrix.flat[filled]})
-
-    entries = (
-        cells.join(F.broadcast(slots), "member")
-        .groupBy(*group)
-        .agg(F.collect_list(F.struct("slot", "weight")).alias("cells"))
-        .select("cells.slot", "cells.weight")
-        .mapInPandas(overlaps, "entry bigint, overlap double")
-        .groupBy("entry")
-        .agg(F.sum("overlap").alias("overlap"))
-        .toArrow()
-    )
-    system = np.diag([row.rows + 1.0 for row in listed])
-    system.flat[entries["entry"].to_numpy()] -= entries["overlap"].to_numpy()
-    effects = np.linalg.solve(system, [row.deviation for row in listed])
-    solved = ((row.member, row.rows, row.groups, effect) for row, effect in zip(listed, effects, strict=True))
-    return local_rows(spark, solved, f"member {member_type}, rows bigint, groups bigint, effect double")
 
+def _solve(cells: DataFrame, members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Conjugate gradients, preconditioned by the diagonal, with every vector held as a DataFrame.
 
-def _solve_by_gradients(cells: DataFrame, members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Conjugate gradients, preconditioned by the diagonal, with every vector held as a DataFrame."""
+    An iteration is one query. It also measures the products from which the next residual's size follows.
+    """
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scaled = residual / F.col("diagonal")
-    cells = materialize(cells)
+    terms = residual * scaled, direction * image, image * scaled, image**2 / F.col("diagonal")
+    products = F.struct(*map(F.sum, terms))
     state = members.withColumns({"effect": F.lit(0.0), "residual": F.col("deviation")})
-    state, error = materialize_measuring(state.withColumn("direction", scaled), F.sum(residual * scaled))
-    goal = error * TOLERANCE**2
-    while error > goal:
-        pushed = lookup_join(cells, state.select("member", "direction"), ["member"], "inner")
+    state, error = materialize_measuring(state.withColumn("direction", scaled), F.sum(residual * scaled), carry_over)
+    goal = (error or 0) * TOLERANCE**2
+    while error and error > goal:
+        pushed = cells.join(state.select("member", "direction"), "member")
         means = pushed.groupBy(*group).agg(F.sum(F.col("weight") * direction / F.col("group_weight")).alias("mean"))
-        pulled = lookup_join(cells, means, group, "inner")
-        pulled = pulled.groupBy("member").agg(F.sum(F.col("weight") * F.col("mean")).alias("pull"))
-        state = state.join(pulled, "member").withColumn("image", (F.col("rows") + 1) * direction - F.col("pull"))
-        state, curvature = materialize_measuring(state.drop("pull"), F.sum(direction * image), carry_over)
-
-        step = error / curvature
+        pulls = cells.join(means, list(group)).groupBy("member").agg(F.expr("sum(weight * mean) AS pull"))
+        state = state.join(pulls, "member").withColumn("image", (F.col("rows") + 1) * direction - F.col("pull"))
+        state, measured = materialize_measuring(state.drop("pull"), products, carry_over)
+        before, curvature, overlap, image_size = measured
+        if before <= goal:
+            break
+        step = before / curvature
+        error = abs(before - 2 * step * overlap + step**2 * image_size)
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
-        previous, error = error, state.agg(F.sum(residual * scaled)).first()[0]
-        state = state.withColumn("direction", scaled + error / previous * direction)
+        state = state.withColumn("direction", scaled + error / before * direction)
     return state

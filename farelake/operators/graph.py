@@ -1,74 +1,43 @@
-"""PageRank and connected components on a table of edges from `source` to `target`.
+"""PageRank and connected components on a table of edges from `source` to `target`, as joins and aggregations."""
 
-A Spark job per iteration is slow, and a whole graph in one task is unsafe. Both algorithms therefore
-measure the graph, let Spark split or shrink it until a piece has about `task_edges` edges, and iterate
-inside the tasks on those pieces.
-"""
-
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import Lookup, lookup_join
-from farelake.scratch import carry_over, materialize, materialize_measuring
-from farelake.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from farelake.scratch import carry_over, materialize_measuring
 
-TASK_EDGES = 1_000_000
-TOLERANCE = 1e-12
+TOLERANCE = 1e-9
+# Scores are stored, and tested for convergence, once in this many steps.
+STEPS_PER_PASS = 6
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE) -> DataFrame:
     """The PageRank `score` of each `node`, for edges with a `weight`. Dead ends share theirs among all nodes.
 
-    The scores are the normalised solution of x = 1 + damping × Pᵀx, found by block Jacobi iteration: nodes
-    are hashed into blocks, each task solves its block given the inflow from the others, and Spark sums up
-    the next inflow. All x grow towards the solution, so the growth of their total measures the change.
+    The scores are the normalised solution of x = 1 + damping × Pᵀx, found by iteration. The steps of a pass
+    share one shuffle of the edges. After it the scores are scaled so that as much leaves the graph as enters,
+    which removes the slowest part of the error. It ends when a pass moves less than `tolerance` of the total.
     """
-    blocks = max(1, math.ceil(edges.count() / task_edges))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = damping * F.col("weight") / F.col("outgoing")
-    shares = lookup_join(edges, outgoing, ["source"], "inner").select("source", "target", share.alias("share"))
-    shares = shares.withColumn("block", block_of("target"))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    if blocks > 1:
-        shares, nodes = materialize(shares), materialize(nodes)
-    inner = shares.where(block_of("source") == F.col("block")).groupBy("block")
-    crossing = shares.where(block_of("source") != F.col("block")).withColumnRenamed("source", "node")
-
-    def solve(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        return _solve_block(members, links, tolerance)
-
-    inflow = base = nodes.withColumn("inflow", F.lit(1.0))
-    schema, previous = base.withColumnRenamed("inflow", "score").schema, 0.0
+    edges = carry_over(edges)
+    ends = edges.select(F.col("source").alias("node"), "weight").union(edges.select("target", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    scores = carry_over(nodes.withColumn("score", F.lit(1.0)))
+    shares = lookup_join(edges.withColumnRenamed("source", "node"), scores, ["node"], "inner")
+    shares = carry_over(shares.select("node", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")))
+
+    score = F.col("score")
+    leaving = F.sum(score * F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1))
+    measures = F.struct(F.sum(F.abs(score - F.col("before"))), F.sum(score), F.count("*") / leaving)
     while True:
-        solved = inflow.withColumn("block", block_of("node")).groupBy("block").cogroup(inner)
-        scores, total = materialize_measuring(solved.applyInPandas(solve, schema), F.sum("score"), carry_over)
-        if blocks == 1 or total - previous <= tolerance * total:
-            return scores.withColumn("score", F.col("score") / F.lit(total))
-        passed = lookup_join(crossing, scores, ["node"], "inner").select("target", F.col("score") * F.col("share"))
-        inflow = base.union(passed).groupBy("node").agg(F.sum("inflow").alias("inflow"))
-        previous = total
-
-
-def _solve_block(members: pd.DataFrame, links: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    index = pd.Index(members["node"])
-    source, target = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-    share, inflow = links["share"].to_numpy(float), members["inflow"].to_numpy()
-    previous, score = np.zeros_like(inflow), inflow
-    while (score - previous).sum() > tolerance * score.sum():
-        previous, score = score, inflow + np.bincount(target, share * score[source], len(index))
-    return pd.DataFrame({"node": members["node"], "score": score})
+        start = scores.withColumns({"before": score, "score": F.lit(1.0)})
+        for _ in range(STEPS_PER_PASS):
+            passed = shares.join(scores.hint("shuffle_hash"), "node").select("target", score * F.col("share"))
+            inflow = start.unionByName(passed.toDF("node", "score"), allowMissingColumns=True)
+            scores = inflow.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("outgoing", "score", "before")))
+        scores, (change, total, scale) = materialize_measuring(scores, measures, carry_over)
+        if not total or change <= tolerance * total:
+            return scores.select("node", (score / F.lit(total)).alias("score"))
+        scores = scores.withColumn("score", score * scale)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

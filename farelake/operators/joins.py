@@ -65,8 +65,11 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     hot = F.broadcast(materialize(hot.select(*keys, F.ceil(4 * F.col("_rows") / even_share).alias("_salts"))))
 
     salts = F.coalesce("_salts", F.lit(1))
-    # Salting by input partition also splits a run of exact copies, and comes out the same when a task is retried.
-    salted_facts = join_on_keys(facts, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    # The row's values split facts that are already partitioned by the key, and the input partition splits a
+    # run of exact copies. Both come out the same when a task is retried.
+    values = [field.name for field in facts.schema if _is_plain(field.dataType)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), salts)
+    salted_facts = join_on_keys(facts, hot, keys, "left").withColumn("_salt", salt)
     copies = join_on_keys(lookup, hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
     )
@@ -74,9 +77,13 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return joined.drop("_salt")
 
 
+def _is_plain(kind: T.DataType) -> bool:
+    return isinstance(kind, T.AtomicType) and not isinstance(kind, T.VariantType)
+
+
 def _bytes_of(field: T.StructField) -> Column:
     """A generous estimate of the memory that one value takes in a hash table."""
     slot = F.lit(16).cast("bigint")
-    if isinstance(field.dataType, T.StringType | T.ArrayType | T.MapType | T.StructType):
+    if isinstance(field.dataType, T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.StructType):
         return slot + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return slot

@@ -34,9 +34,14 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) ->
 
     Keys must not be null, and values must be finite or null. The rows are read once.
     """
-    counts, distinct = materialize_measuring(value_counts(rows, keys, value), F.approx_count_distinct("value"))
+    return ranked_counts(value_counts(rows, keys, value), keys)
+
+
+def ranked_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`ranked_values` for a table that already has one `weight` per group and `value`."""
+    counts, distinct = materialize_measuring(counts, F.approx_count_distinct("value"))
     number, weight = F.col("value"), F.col("weight")
-    if distinct <= int(rows.sparkSession.conf.get(WINDOW_VALUES_SETTING, str(DEFAULT_WINDOW_VALUES))):
+    if distinct <= int(counts.sparkSession.conf.get(WINDOW_VALUES_SETTING, str(DEFAULT_WINDOW_VALUES))):
         return counts.select("*", *named(_running_totals(keys, "value", number * weight)))
 
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT)
@@ -74,6 +79,11 @@ def sample_deviation() -> Column:
 
 def describe(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, noun: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles per group, in columns such as `mean_<noun>`."""
+    return describe_ranked(ranked_values(rows, keys, value), keys, noun)
+
+
+def describe_ranked(ranked: DataFrame, keys: Sequence[str], noun: str) -> DataFrame:
+    """`describe` for values that are already ranked."""
     statistics = {
         "n": F.sum("weight"),
         f"mean_{noun}": F.max("mean"),
@@ -84,4 +94,4 @@ def describe(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, noun: st
         "q3": quantile(0.75),
         f"max_{noun}": F.max("value"),
     }
-    return ranked_values(rows, keys, value).groupBy(*keys).agg(*named(statistics))
+    return ranked.groupBy(*keys).agg(*named(statistics))

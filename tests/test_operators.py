@@ -1,4 +1,4 @@
-"""The general operators against brute force, on both their small-input and their large-input path."""
+"""The general operators against brute force."""
 
 import random
 from collections import Counter
@@ -48,6 +48,14 @@ def test_a_lookup_over_the_limit_is_not_broadcast_and_splits_a_key_of_copies(spa
     assert max(per_task.values()) < 6400 / 3
 
 
+def test_salting_splits_facts_that_are_already_partitioned_by_the_key(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = spark.range(6400).withColumn("key", F.greatest("id", F.lit(6000))).repartition("key")
+    joined = joins.salted_join(facts, facts.groupBy("key").count(), ["key"])
+    per_task = Counter(row["task"] for row in records(joined.select("count", F.spark_partition_id().alias("task"))))
+    assert max(per_task.values()) < 6400 / 3
+
+
 @pytest.mark.parametrize("window_values", ["1000000", "0"], ids=["one window", "bands"])
 def test_quantiles_are_exact(spark, rng, settings, window_values):
     settings({WINDOW_VALUES_SETTING: window_values})
@@ -91,18 +99,17 @@ def test_as_of_join_includes_the_same_moment(spark):
     assert [row.v for row in joined] == [None, "early", "early", "early", "late", None]
 
 
-@pytest.mark.parametrize("task_edges", [1000, 8], ids=["one block", "several blocks"])
-def test_page_rank_solves_its_equation(spark, rng, task_edges):
+def test_page_rank_solves_its_equation(spark, rng):
     edges = {(rng.randrange(6), rng.randrange(8)): rng.randint(1, 9) for _ in range(20)}
     nodes = sorted({node for edge in edges for node in edge})
     weights = np.array([[edges.get((a, b), 0) for b in nodes] for a in nodes], dtype=float)
     weights[weights.sum(axis=1) == 0] = 1
-    moves, damping = weights / weights.sum(axis=1, keepdims=True), 0.3
+    moves, damping = weights / weights.sum(axis=1, keepdims=True), 0.85
     exact = np.linalg.solve(np.eye(len(nodes)) - damping * moves.T, np.full(len(nodes), (1 - damping) / len(nodes)))
 
     frame = local_rows(spark, [(*edge, w) for edge, w in edges.items()], "source int, target int, weight int")
-    scores = dict(page_rank(frame, damping, tolerance=1e-7, task_edges=task_edges).collect())
-    assert scores == pytest.approx(dict(zip(nodes, exact, strict=True)), abs=1e-7)
+    scores = dict(page_rank(frame).collect())
+    assert scores == pytest.approx(dict(zip(nodes, exact, strict=True)), abs=1e-10)
 
 
 def test_components_follow_long_chains(spark, rng):
@@ -113,11 +120,11 @@ def test_components_follow_long_chains(spark, rng):
     assert groups == [list(range(60)), list(star), [200, 201]]
 
 
-@pytest.mark.parametrize("task_values", [1000, 42], ids=["in tasks", "distributed first"])
-def test_sigma_clipping(spark, rng, task_values):
+def test_sigma_clipping(spark, rng):
     groups = {
         "shrinks": [rng.gauss(100, 5) for _ in range(40)] + [1e3, 1e4, 1e5, 1e30],
         "stays large": [rng.uniform(90, 110) for _ in range(80)] + [-500.0] * 2,
+        "far from zero": [1e9 + rng.gauss(0, 1) for _ in range(60)] + [1e9 + 9],
         "equal": [0.1] * 7,
         "single": [5.0],
         "on the limit": [0.0] * 17 + [-1.0, 1.0],
@@ -130,24 +137,23 @@ def test_sigma_clipping(spark, rng, task_values):
         counts = {"passes": passes, "kept": len(kept), "removed": len(values) - len(kept)}
         expected.append({"k": key, "mean": kept.mean(), "lowest": kept.min(), "highest": kept.max()} | counts)
     rows = local_rows(spark, [(key, v) for key, values in groups.items() for v in values], "k string, v double")
-    assert_same_rows(sigma_clip(rows, ["k"], "v", task_values=task_values), expected)
+    assert_same_rows(sigma_clip(rows, ["k"], "v"), expected)
 
 
 def test_many_distributed_passes_do_not_stall_the_planner(spark, settings):
     settings({"spark.sql.shuffle.partitions": "2"})
     values = [float(i % 5) for i in range(40)] + [1000.0**power for power in range(1, 11)]
     rows = local_rows(spark, [("a", value) for value in values], "k string, v double")
-    clipped = sigma_clip(rows, ["k"], "v", task_values=1).first()
+    clipped = sigma_clip(rows, ["k"], "v").first()
     assert (clipped.passes, clipped.kept, clipped.removed, clipped.highest) == (10, 40, 10, 4.0)
 
 
-@pytest.mark.parametrize("direct_members", [100, 0], ids=["direct", "conjugate gradients"])
-def test_effects_minimise_the_penalised_squares(spark, rng, direct_members):
+def test_effects_minimise_the_penalised_squares(spark, rng):
     rows = [(rng.randrange(5), rng.randrange(4), rng.gauss(0, 1)) for _ in range(60)] + [(5, 4, 9.0)]
     design = np.array([np.append(np.eye(6)[group], np.eye(5)[member]) for group, member, _ in rows])
     solution = np.linalg.lstsq(np.vstack([design, np.eye(11)[6:]]), [row[2] for row in rows] + [0] * 5)[0]
 
-    effects = member_effects(local_rows(spark, rows, "g int, m int, v double"), ["g"], "m", "v", direct_members)
+    effects = member_effects(local_rows(spark, rows, "g int, m int, v double"), ["g"], "m", "v")
     assert [row.effect for row in effects.orderBy("m").collect()] == pytest.approx(solution[6:], abs=1e-9)
 
 
@@ -170,6 +176,12 @@ def test_bootstrap_intervals_are_near_normal_theory_and_repeatable(spark, rng, c
         assert ends == pytest.approx([-1.96, 1.96], abs=0.3)
 
 
+def test_chunks_together_draw_exactly_as_many_rows_as_the_group_has(spark):
+    rows = local_rows(spark, [("k", 1e9 + step % 100) for step in range(1000)], "k string, v double")
+    found = bootstrap_means(rows, ["k"], "v", chunk_values=7).first()
+    assert (found.ci_low - 1e9, found.ci_high - 1e9) == pytest.approx((47.7, 51.3), abs=0.3)
+
+
 @pytest.mark.parametrize(
     "rows",
     [
