@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.analysis.selection import bookable
-from farelake.functions.numbers import clamp
 from farelake.models import training
 from farelake.operators.quantiles import quantile, ranked_values
 from farelake.schemas import MARKET, TRIP
@@ -22,8 +21,8 @@ HORIZON_DAYS = 14
 STEPS_AHEAD = (1, 2, 4, 8)
 # The numbers of recent search days with which the last level is compared.
 MEMORIES = (3, 12)
-# Larger moves of the log level come from misread prices; they are cut to this size.
-MAX_MOVE = 0.7
+# Misses of the log level beyond this count only linearly, so misread prices cannot dominate the fit.
+ORDINARY_ERROR = 0.2
 
 FEATURES = {
     **{f"pull_{days}": f"tanh(below_last_{days})" for days in MEMORIES},
@@ -53,9 +52,9 @@ def forecast_levels(levels: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -
     )
     move = F.lit(0.0)
     if pairs:
-        observed = clamp(F.log(F.col("later_level") / F.col("level")), -MAX_MOVE, MAX_MOVE)
-        move = training.LinearModel.ridge(states.select("*", F.inline("later")), FEATURES, observed).score()
-    forecast = F.col("level") * F.exp(clamp(move, -MAX_MOVE, MAX_MOVE))
+        examples, observed = states.select("*", F.inline("later")), F.log(F.col("later_level") / F.col("level"))
+        move = training.LinearModel.robust(examples, FEATURES, observed, ORDINARY_ERROR).score()
+    forecast = F.col("level") * F.exp(move)
     return targets.select(*TRIP, "forecast_date", F.col("level").alias("last_price"), forecast.alias("forecast_price"))
 
 

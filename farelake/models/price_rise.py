@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.analysis.selection import day_prices
+from farelake.functions.numbers import weighted_mean
 from farelake.models import training
 from farelake.operators.frames import local_rows
+from farelake.operators.ordering import with_row_number
 from farelake.schemas import FLIGHT
 from farelake.scratch import materialize, output_folder
 from farelake.sources.tables import read_flights
@@ -27,8 +29,6 @@ FEATURES = {
     **{f"urgency_{scale}": training.urgency("lead_days", scale) for scale in training.LEAD_SCALES},
     **training.indicators("searched_on", "weekday", range(1, 7)),
 }
-# The quality report ranks probabilities in this many steps.
-PROBABILITY_STEPS = 10_000
 
 
 def price_signals(flights: DataFrame) -> DataFrame:
@@ -58,29 +58,20 @@ def fit_rise_model(signals: DataFrame, cutoff: date) -> training.LinearModel:
 
 
 def ranking_quality(predictions: DataFrame) -> DataFrame:
-    """One row: the known outcomes, the share that rose, the mean probability and the area under the ROC curve."""
-    rises, falls = F.col("rises"), F.col("falls")
-    steps = (
-        predictions.where(F.col("rose").isNotNull())
-        .groupBy(F.floor(F.col("rise_probability") * PROBABILITY_STEPS).alias("step"))
-        .agg(
-            F.count_if("rose").cast("double").alias("rises"),
-            F.count_if(~F.col("rose")).cast("double").alias("falls"),
-            F.sum("rise_probability").alias("expected"),
-        )
-    )
-    ranked = F.sort_array(F.collect_list(F.struct("step", "rises", "falls")))
-    ordered_pairs = F.aggregate(
-        ranked,
-        F.array(F.lit(0.0), F.lit(0.0)),
-        lambda seen, step: F.array(seen[0] + step["falls"], seen[1] + step["rises"] * (seen[0] + step["falls"] / 2)),
-    )[1]
-    outcomes = F.sum(rises + falls)
-    return steps.agg(
-        F.coalesce(outcomes.cast("bigint"), F.lit(0)).alias("outcomes"),
-        (F.sum(rises) / outcomes).alias("rise_share"),
-        (F.sum("expected") / outcomes).alias("mean_probability"),
-        F.try_divide(ordered_pairs, F.sum(rises) * F.sum(falls)).alias("area_under_roc"),
+    """One row: the known outcomes, the share that rose, the mean probability and the area under the ROC curve.
+
+    The area is exact: it follows from the sum of the ranks of the rises, equal probabilities sharing their ranks.
+    """
+    known = predictions.where(F.col("rose").isNotNull()).select("rise_probability", "rose")
+    ties = with_row_number(known, ["rise_probability"], "rank").groupBy("rise_probability")
+    ties = ties.agg(F.count("*").alias("rows"), F.count_if("rose").alias("rises"), F.avg("rank").alias("rank"))
+    outcomes, rises = F.sum("rows"), F.sum("rises").cast("double")
+    ordered_pairs = F.sum(F.col("rises") * F.col("rank")) - rises * (rises + 1) / 2
+    return ties.agg(
+        F.coalesce(outcomes, F.lit(0)).alias("outcomes"),
+        (rises / outcomes).alias("rise_share"),
+        weighted_mean("rise_probability", "rows").alias("mean_probability"),
+        F.try_divide(ordered_pairs, rises * (outcomes - rises)).alias("area_under_roc"),
     )
 
 

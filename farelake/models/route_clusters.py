@@ -29,7 +29,10 @@ def lead_profiles(flights: DataFrame) -> DataFrame:
 
 
 def with_cluster(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Add `cluster_no` by k-means. A start that leaves a cluster empty is followed by a more thorough one."""
+    """Add `cluster_no` by k-means.
+
+    A start that leaves a cluster empty is followed by a more thorough one; if all do, RuntimeError is raised.
+    """
     profiles = materialize(profiles)
     clusters = min(clusters, profiles.select(*LEAD_BANDS).distinct().count())
     if clusters < 2:
@@ -40,8 +43,8 @@ def with_cluster(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         search = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=300, tol=1e-6)
         model = search.setPredictionCol("cluster_no").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"k-means left one of {clusters} clusters empty in each of {RESTARTS} starts.")
 
 
 def cluster_routes(

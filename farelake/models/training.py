@@ -18,6 +18,7 @@ from farelake.sources import files
 DEFAULT_CUTOFF = date(2024, 11, 1)
 # Fares climb as departure nears. Curves that fade over these numbers of days can follow the climb.
 LEAD_SCALES = (5, 15, 45)
+REWEIGHTINGS = 3
 
 
 def urgency(lead_days: str, scale: int) -> str:
@@ -43,12 +44,22 @@ class LinearModel:
     intercept: float
 
     @classmethod
-    def ridge(cls, rows: DataFrame, features: Mapping[str, str], target: Column) -> Self:
+    def ridge(cls, rows: DataFrame, features: Mapping[str, str], target: Column, weight: Column | None = None) -> Self:
         """Least squares by normal equations. A slight penalty tames features that overlap.
 
         They are not standardised: that would blow up one that varies only by floating-point error.
         """
-        return cls._fit(rows, features, target, LinearRegression(solver="normal", regParam=1e-5, standardization=False))
+        learner = LinearRegression(solver="normal", regParam=1e-5, standardization=False)
+        return cls._fit(rows, features, target, learner, weight)
+
+    @classmethod
+    def robust(cls, rows: DataFrame, features: Mapping[str, str], target: Column, ordinary_error: float) -> Self:
+        """Ridge regression under Huber's loss, by reweighting: no row pulls harder than an `ordinary_error`."""
+        model = cls(dict(features), dict.fromkeys(features, 0.0), 0.0)
+        for _ in range(REWEIGHTINGS):
+            error = F.greatest(F.abs(target - model.score()), F.lit(ordinary_error))
+            model = cls.ridge(rows, features, target, ordinary_error / error)
+        return model
 
     @classmethod
     def logistic(cls, rows: DataFrame, features: Mapping[str, str], outcome: Column) -> Self:
@@ -57,10 +68,16 @@ class LinearModel:
 
     @classmethod
     def _fit(
-        cls, rows: DataFrame, features: Mapping[str, str], label: Column, learner: LinearRegression | LogisticRegression
+        cls,
+        rows: DataFrame,
+        features: Mapping[str, str],
+        label: Column,
+        learner: LinearRegression | LogisticRegression,
+        weight: Column | None = None,
     ) -> Self:
         vector = array_to_vector(F.array(*map(_as_number, features.values())))
-        fitted = learner.fit(rows.select(vector.alias("features"), label.cast("double").alias("label")))
+        examples = rows.select(vector, label.cast("double"), F.lit(1.0) if weight is None else weight)
+        fitted = learner.setWeightCol("weight").fit(examples.toDF("features", "label", "weight"))
         weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
         return cls(dict(features), weights, fitted.intercept)
 

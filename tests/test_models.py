@@ -169,7 +169,7 @@ def test_rise_probabilities_rank_well_and_are_calibrated(spark, data_dir, output
     assert area >= 0.57
     assert known["rise_probability"].mean() == pytest.approx(known["rose"].mean(), abs=0.05)
     quality = VersionedTable(spark, output_dir, "rise_model_quality").read().first()
-    assert (quality.outcomes, quality.area_under_roc) == (len(known), pytest.approx(area, abs=1e-3))
+    assert (quality.outcomes, quality.area_under_roc) == (len(known), pytest.approx(area, abs=1e-12))
 
 
 def test_later_searches_change_no_rise_probability(spark, awkward_dir, tmp_path):
