@@ -26,6 +26,9 @@ CARRIER_LOGOS = "c5iUd-leg-carrier"
 LAYOVER = "c_cgF"
 AIRPORT = "jLhY-airport-info"
 
+# The word by which a schedule line announces a layover.
+STOP = "escale"
+
 # The standard spelling of each known fare name, by its upper-case form.
 FARE_CLASSES = {
     "BASIC": "Basic",
@@ -85,7 +88,7 @@ def layover_fields(card: Column) -> dict[str, Column]:
 def offer_of(card: Column) -> Column:
     """The card as an offer of a snapshot document."""
     fields = flight_fields(card) | fare_fields(card) | layover_fields(card)
-    fields["origin_airport"] = F.lit(HOME_ORIGIN)
+    fields |= {"origin_airport": F.lit(HOME_ORIGIN), "arrival_time": _raw_arrival(card)}
     return F.struct(*(fields[name].alias(name) for name in OFFER.names if name in fields))
 
 
@@ -95,9 +98,18 @@ def explode_cards(pages: DataFrame) -> DataFrame:
     return cards.select("page_id", (F.col("position") + 1).alias("card_no"), "card")
 
 
+def _raw_arrival(card: Column) -> Column:
+    """What landing files hold as `arrival_time`: a later schedule line, which seldom is a time at all."""
+    last_line = strip(text_of(markup.find_last_sibling(card, "div", SCHEDULE_LINE)))
+    return let(_stops_line(card), lambda stops: or_not_found(F.when(stops.contains(STOP), last_line).otherwise(stops)))
+
+
+def _stops_line(card: Column) -> Column:
+    return text_of(F.get(find_all(card, "div", SCHEDULE_LINE), 1))
+
+
 def _has_stop(card: Column) -> Column:
-    stops_line = text_of(F.get(find_all(card, "div", SCHEDULE_LINE), 1))
-    return F.coalesce(stops_line.contains("escale"), F.lit(False))
+    return F.coalesce(_stops_line(card).contains(STOP), F.lit(False))
 
 
 def _card_table(spark: SparkSession, data_dir: str, fields: dict[str, Column]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 `number_tags` writes each tag's nesting depth into it: `<p><b>x</b></p>` becomes
 `<1:p><2:b>x<2:/b><1:/p>`. An element then ends at the next tag of the same depth, which a regular
-expression can find however deep the nesting. Tags must be balanced and attributes double-quoted, as
+expression can find however deep the nesting. Tags must be balanced and attributes quoted, as
 they are in a page that a browser has serialised.
 
 An *element* below is its numbered markup from after the opening '<' up to its closing tag.
 """
 
 import re
+from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +18,14 @@ from farelake.functions.binding import ColumnOrName, as_column, let
 
 # The HTML elements that have no closing tag.
 VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
-# The entities that browsers write. The ampersand comes last, so that nothing is decoded twice.
-ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&nbsp;": "\N{NO-BREAK SPACE}", "&amp;": "&"}
+# The named character references of HTML 4 and XML, as 'name:code point' pairs.
+NAMED_REFERENCES = ",".join(f"{name}:{number}" for name, number in (name2codepoint | {"apos": ord("'")}).items())
 
-_TAG_REST = '(?:[^>"]++|"[^"]*+")*+>'
+_REFERENCE = r"^&(#\d{1,7}|#[xX]\p{XDigit}{1,6}|\w{2,8});"
+_TAG_REST = """(?:[^>"=]++|"[^"]*+"|=(?:'[^']*+')?+)*+>"""
 _NAME_END = r"(?=[\s/>])"
-_OTHER_ATTRIBUTES = r'(?:\s++[^\s=>]++(?:="[^"]*+")?+)*?'
+_OTHER_ATTRIBUTES = r"""(?:\s++[^\s=>]++(?:="[^"]*+"|='[^']*+')?+)*?"""
+_VALUE = """["']((?<=")[^"]++|(?<=')[^']++)"""
 _INVISIBLE = rf"(?s)<(?:!--.*?-->|(?i:(script|style){_NAME_END}.*?</\1\s*>))"
 _UNPAIRED_TAG = rf"</?(?i:{VOID_ELEMENTS}){_NAME_END}{_TAG_REST}|<[A-Za-z]{_TAG_REST}(?<=/>)"
 _PAIRED_TAG_AND_TEXT = rf"<(/?[A-Za-z]{_TAG_REST}(?:[^<]++|<(?!/?[A-Za-z])|{_UNPAIRED_TAG})*+)"
@@ -33,7 +36,8 @@ def _opening(tag: str, class_token: str | None = None) -> str:
     name = rf"(?i:{tag}){_NAME_END}"
     if class_token is None:
         return name
-    return rf'{name}{_OTHER_ATTRIBUTES}\s++(?i:class)="(?:[^"]*\s)?{re.escape(class_token)}[\s"]'
+    quoted = "|".join(rf"{quote}(?:[^{quote}]*\s)?{re.escape(class_token)}[\s{quote}]" for quote in "\"'")
+    return rf"{name}{_OTHER_ATTRIBUTES}\s++(?i:class)=(?:{quoted})"
 
 
 def _visible(html: ColumnOrName) -> Column:
@@ -88,6 +92,14 @@ def find(markup: ColumnOrName, tag: str, class_token: str | None = None) -> Colu
     return F.get(find_all(markup, tag, class_token), 0)
 
 
+def find_last_sibling(markup: ColumnOrName, tag: str, class_token: str) -> Column:
+    """The first matching element inside `markup` that has no later matching sibling, or null."""
+    opening, content = _opening(tag, class_token), r"(?:[^<]++|<(?!\2:/))*+"
+    other_siblings = rf"(?:[^<]++|<(?!\d++:)|<\2:(?!{opening}){content}<\2:/)*+"
+    pattern = rf"<((\d++):{opening}{content})<\2:/(?!{other_siblings}<\2:{opening})"
+    return F.get(F.regexp_extract_all(markup, F.lit(pattern), 1), 0)
+
+
 def only(markup: ColumnOrName, tag: str, class_token: str) -> Column:
     """`markup` without everything that lies outside the matching elements."""
     outermost = rf"(?s)<(\d++):{_opening(tag, class_token)}.*?<\1:/.*?>"
@@ -117,17 +129,33 @@ def text_of(element: ColumnOrName) -> Column:
 
 def attribute_of(element: ColumnOrName, name: str) -> Column:
     """The decoded value of the element's attribute; empty if it has none."""
-    return _decode(F.regexp_extract(element, rf'^[^\s>]++{_OTHER_ATTRIBUTES}\s++(?i:{name})="([^"]*+)"', 1))
+    return _decode(F.regexp_extract(element, rf"^[^\s>]++{_OTHER_ATTRIBUTES}\s++(?i:{name})={_VALUE}", 1))
 
 
 def attribute_values(markup: ColumnOrName, tag: str, name: str) -> Column:
     """The decoded, non-empty values of an attribute on all elements with this tag, in page order."""
-    pattern = rf'<(?:\d++:)?{_opening(tag)}{_OTHER_ATTRIBUTES}\s++(?i:{name})="([^"]++)"'
+    pattern = rf"<(?:\d++:)?{_opening(tag)}{_OTHER_ATTRIBUTES}\s++(?i:{name})={_VALUE}"
     return F.transform(F.regexp_extract_all(markup, F.lit(pattern), 1), _decode)
 
 
 def _decode(text: ColumnOrName) -> Column:
-    text = as_column(text)
-    for entity, character in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+    """Replace each character reference once. One that names no character stays as it is."""
+
+    def decode_all(text: Column) -> Column:
+        pieces = F.transform(F.split(text, "(?=&)"), _decode_leading_reference)
+        return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
+
+    return let(as_column(text), decode_all)
+
+
+def _decode_leading_reference(piece: Column) -> Column:
+    def code_point(name: Column) -> Column:
+        numeric = F.when(name.ilike("#x%"), F.conv(F.substring(name, 3, 6), 16, 10)).otherwise(F.substring(name, 2, 7))
+        return F.when(name.startswith("#"), numeric).otherwise(F.str_to_map(F.lit(NAMED_REFERENCES))[name]).cast("int")
+
+    def replaced(number: Column) -> Column:
+        character = F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")
+        is_valid = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+        return F.when(is_valid, F.concat(character, F.regexp_replace(piece, _REFERENCE, ""))).otherwise(piece)
+
+    return let(code_point(F.regexp_extract(piece, _REFERENCE, 1)), replaced)

@@ -67,8 +67,11 @@ def _read_card(card: Element) -> dict:
         stops += [span for span in box.iter("span") if span in nested]
     title = stops[0].get("title", "") if stops else ""
     _, marker, rest = title.partition("escale de ")
+    last_of_parent = [[child for child in parent if child in lines][-1:] for parent in card.iter()]
+    last_lines = [line for line in lines if [line] in last_of_parent]
     return {
         "departure_time": _text(lines),
+        "arrival_time": _text(last_lines, 0, str.strip) if has_stop else _text(lines, 1),
         "duration": _text(_select(card, "div", "xdW8")),
         "price": _text(_select(card, "div", "f8F1")),
         "destination_airport": _text(_select(airports[-1], "span") if airports else [], 0, str.strip),
