@@ -187,7 +187,7 @@ def _ranges(character_class: str) -> str:
 def _is_plain_byte_bpe(config: dict) -> bool:
     model, splitter = config["model"], config.get("pre_tokenizer") or {}
     extras = [config.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += [model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     extras += [token[key] for token in config["added_tokens"] for key in ("single_word", "lstrip", "rstrip")]
     return model.get("type") == "BPE" and splitter.get("type") == "ByteLevel" and not any(extras)
 

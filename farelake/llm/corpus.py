@@ -49,6 +49,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def text_hash() -> Column:
+    """With `doc_id`, this tells apart different texts that share an id."""
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
 def texts(docs: DataFrame, *more: ColumnOrName) -> DataFrame:
     """Only `doc_id`, a `text` that is never null, and the columns asked for."""
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text(), *more)

@@ -61,9 +61,9 @@ def find_benchmark_items(
     probes = probes.withColumn("key", F.explode(F.array(*_block_keys(blocks))))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius
     part = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
-    hits = union_all(probes.join(F.broadcast(index.where(part == each)), "key").where(is_near) for each in range(passes))
+    hits = union_all(probes.join(F.broadcast(index.where(part == each)), "key") for each in range(passes))
 
-    passages = _verified(docs, hits, _shingle_shares(wordings, total))
+    passages = _verified(docs, hits.where(is_near), _shingle_shares(wordings, total))
     matches = passages.where(F.col("similarity") >= min_similarity)
     named = lookup_join(matches, items.select("item", "item_id").distinct(), ["item"], "inner")
     return named.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
@@ -80,7 +80,7 @@ def _block_bounds(blocks: int) -> list[tuple[int, int]]:
 def _block_keys(blocks: int) -> list[Column]:
     """Each block of the `fingerprint`, mixed with its number and the window `size` into one join key."""
     return [
-        F.expr(f"shiftrightunsigned(fingerprint << {64 - high}, {64 - high + low}) ^ (bigint(size << 6 | {block}) << 32)")
+        F.expr(f"((fingerprint << {64 - high}) >>> {64 - high + low}) ^ (bigint((size << 6) | {block}) << 32)")
         for block, (low, high) in enumerate(_block_bounds(blocks))
     ]
 
@@ -90,7 +90,8 @@ def _index(wordings: DataFrame, sizes: Sequence[int], blocks: int) -> DataFrame:
     windows = carry_over(_fingerprints(wordings, sizes).where(F.col("size") == F.col("item_size")))
 
     def variants(key: Column, bounds: tuple[int, int]) -> Column:
-        flipped = F.transform(F.expr(f"transform(sequence(0, {bounds[1] - bounds[0] - 1}), bit -> 1L << bit)"), key.bitwiseXOR)
+        bits = F.expr(f"transform(sequence(0, {bounds[1] - bounds[0] - 1}), bit -> 1L << bit)")
+        flipped = F.transform(bits, key.bitwiseXOR)
         return F.array_append(flipped, key)
 
     keys = F.concat(*map(variants, _block_keys(blocks), _block_bounds(blocks)))

@@ -25,6 +25,22 @@ QUALITY_FOLDS = 5
 LANGUAGE_FOLDS, HELD_OUT_LANGUAGE_FOLD = 7, 2
 QUERY_SPACING = 100
 
+# What `archive_round_trip` reads back, stated on the `pages` table in DuckDB's dialect.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(html) AS payload_bytes, unhex(sha1(html))::BIT::VARCHAR AS bits,
+           min(page_id) OVER (PARTITION BY html) AS response_id
+    FROM (SELECT page_id, coalesce(html, '') AS html FROM pages)
+)
+SELECT page_id, payload_bytes,
+       array_to_string(
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, place, 5))::INTEGER + 1]
+            FOR place IN range(1, 160, 5)], ''
+       ) AS payload_digest,
+       if(page_id = response_id, 'response', 'revisit') AS record_type, nullif(response_id, page_id) AS refers_to
+FROM payloads
+"""
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and SHA-256 digests of the ids and the decoded text."""
@@ -96,7 +112,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return secret_scan.spans_by_document(docs, secret_scan.find_secrets(docs)).select(
         "doc_id",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from farelake.llm import order_minhash
-from farelake.llm.corpus import texts, whole_text
+from farelake.llm.corpus import text_hash, texts
 from farelake.llm.tasks import map_rows
 from farelake.operators.graph import connected_components
 from farelake.operators.joins import Lookup, lookup_join
@@ -59,17 +59,13 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     key = ["doc_id", "text_hash"]
     crowded = _classified(docs, likeness).where(F.col("class_size") > 1)
     verdicts = crowded.groupBy(*key, (F.struct(*key) == F.col("first")).alias("stays")).count()
-    judged = lookup_join(texts(docs, _text_hash(), F.struct("*").alias("row")).drop("text"), verdicts, key)
+    judged = lookup_join(texts(docs, text_hash(), F.struct("*").alias("row")).drop("text"), verdicts, key)
     single = judged.where(F.col("stays").isNull() | (F.col("stays") & (F.col("count") == 1)))
     repeated = judged.where(F.col("stays") & (F.col("count") > 1))
     once = top_per_group(repeated, key, [F.col("row").cast("string")], 1, "rank")
     return single.select("row.*").union(once.select("row.*"))
 
 
-def _text_hash():
-    return F.xxhash64(whole_text()).alias("text_hash")
-
-
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row's `doc_id` and `text_hash`, those of the `first` row of its class, and the `class_size`."""
     sketches = carry_over(_sketches(docs, likeness).withColumn("row", F.monotonically_increasing_id()))
@@ -95,7 +91,8 @@ def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
             kmers = order_minhash.labelled_kmers(order_minhash.hash_words(words), likeness.kmer_words)
             yield row | {"digest": xxh3_128_digest(b" ".join(words)), "buckets": sketcher.sketch(kmers)}
 
-    return map_rows(texts(docs, _text_hash()), sketch, "doc_id bigint, text_hash bigint, digest binary, buckets array<bigint>")
+    schema = "doc_id bigint, text_hash bigint, digest binary, buckets array<bigint>"
+    return map_rows(texts(docs, text_hash()), sketch, schema)
 
 
 def _class_names(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -104,7 +101,7 @@ def _class_names(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
     shared = listed.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     members = carry_over(lookup_join(listed, shared, ["bucket"], "left_semi"))
     suspects = nodes.select("node", "doc_id", "text_hash").join(members.select("node").distinct(), "node")
-    words = carry_over(_words(lookup_join(texts(docs, _text_hash()), suspects, ["doc_id", "text_hash"], "inner")))
+    words = carry_over(_words(lookup_join(texts(docs, text_hash()), suspects, ["doc_id", "text_hash"], "inner")))
 
     states = Lookup(_slack(words, likeness).withColumn("class", F.col("node")), ["node"])
     pivot_count = 1
@@ -125,7 +122,8 @@ def _class_names(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
 def _words(rows: DataFrame) -> DataFrame:
     def hashed(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            yield {"node": row["node"], "words": order_minhash.hash_words(order_minhash.words_of(row["text"])).tobytes()}
+            words = order_minhash.hash_words(order_minhash.words_of(row["text"]))
+            yield {"node": row["node"], "words": words.tobytes()}
 
     return map_rows(rows.select("node", "text"), hashed, "node bigint, words binary")
 
@@ -143,7 +141,7 @@ def _slack(words: DataFrame, likeness: Likeness) -> DataFrame:
             kmers = order_minhash.labelled_kmers(np.frombuffer(row["words"], np.uint64), likeness.kmer_words)
             yield {"node": row["node"], "kmers": kmers.view(np.int64)}
 
-    kmers = map_rows(words, kmers_of, "node bigint, kmers array<bigint>").select("node", F.explode("kmers").alias("kmer"))
+    kmers = map_rows(words, kmers_of, "node bigint, kmers array<bigint>").withColumn("kmer", F.explode("kmers"))
     holders = kmers.groupBy("kmer").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     private = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
     size = F.greatest(F.octet_length("words") / 8 - likeness.kmer_words + 1, F.lit(1))
@@ -175,13 +173,15 @@ def _links(meetings: DataFrame, words: DataFrame, likeness: Likeness) -> DataFra
             both = [np.frombuffer(pair.pop(side), np.uint64) for side in ("words", "other_words")]
             kmers = (order_minhash.labelled_kmers(each, likeness.kmer_words) for each in both)
             band = math.floor((1 - likeness.similarity + _ROUNDING) * max(map(len, both)))
-            if order_minhash.jaccard(*kmers) >= likeness.similarity and order_minhash.banded_distance(*both, band) is not None:
+            shares_kmers = order_minhash.jaccard(*kmers) >= likeness.similarity
+            if shares_kmers and order_minhash.banded_distance(*both, band) is not None:
                 yield pair
 
     is_open = (F.col("class") != F.col("pivot.class")) & (F.col("slack") + F.col("pivot.slack") >= 0)
     ends = F.struct("node", "class"), F.struct("pivot.node", "pivot.class")
     pairs = meetings.where(is_open).select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
     pairs = carry_over(pairs.select("one.*", "other.*").toDF("node", "source", "other", "target").distinct())
-    needed = lookup_join(words, pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct(), ["node"], "left_semi")
+    paired = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    needed = lookup_join(words, paired, ["node"], "left_semi")
     pairs = pairs.join(needed, "node").join(needed.toDF("other", "other_words"), "other")
     return map_rows(pairs, verify, "source bigint, target bigint")

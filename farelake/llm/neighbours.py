@@ -97,7 +97,8 @@ def build_index(
     for number, size in assigned.groupBy("list").count().collect():
         sizes[number] = size
     parts = local_rows(spark, enumerate(np.ceil(sizes / cell_vectors).astype(int).tolist()), "list int, parts int")
-    cells = assigned.join(F.broadcast(parts), "list").groupBy("list", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"))
+    part = F.pmod(F.xxhash64("vec_id"), "parts").alias("part")
+    cells = assigned.join(F.broadcast(parts), "list").groupBy("list", part)
     cells = cells.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("members"))
     cells = carry_over(cells.mapInArrow(lay_out, cells.withColumn("columns", F.lit(None).cast("binary")).schema))
     index = VectorIndex(shared, dimensions, sizes, cells)
@@ -117,7 +118,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = NEIGHBOU
     return _best(near.drop("rank").unionByName(far), k).select("query_id", "rank", "vec_id", "score")
 
 
-def surviving_pairs(queries: np.ndarray, columns: np.ndarray, radii: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def surviving_pairs(queries: np.ndarray, columns: np.ndarray, radii: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The (query, vector) positions that pass every test, for rotated queries and a cell's rotated `columns`."""
     dimensions, size = columns.shape
     partial = _squared_distances(queries[:, :BLOCK_DIMENSIONS], columns[:BLOCK_DIMENSIONS].T.astype(float))
@@ -191,7 +192,8 @@ def _tuned_probes(index: VectorIndex, quantizer: Quantizer, queries: np.ndarray,
         scores, lists = np.empty((len(queries), 0)), np.empty((len(queries), 0), int)
         for cell in _slices(batches, 1):
             found = _squared_distances(queries, _matrix(cell["members"].flatten().field("embedding"), queries.shape[1]))
-            scores, lists = np.hstack([scores, found]), np.hstack([lists, np.full(found.shape, cell["list"][0].as_py())])
+            scores = np.hstack([scores, found])
+            lists = np.hstack([lists, np.full(found.shape, cell["list"][0].as_py())])
             best = np.argpartition(scores, min(k, scores.shape[1] - 1), axis=1)[:, : k + 1]
             scores, lists = (np.take_along_axis(values, best, axis=1) for values in (scores, lists))
         numbers = np.arange(len(queries)).repeat(scores.shape[1])

@@ -50,7 +50,11 @@ def keep_good_documents(docs: DataFrame, model: RuleEnsemble, threshold: float =
 
 def with_statistics(rows: DataFrame) -> DataFrame:
     """Add the struct `statistics` of the `text`."""
-    parts = {"words": F.regexp_extract_all("text", F.lit(r"\S+"), 0), "lines": F.array_remove(F.split("text", "\n"), "")}
+    parts = {
+        "words": F.regexp_extract_all("text", F.lit(r"\S+"), 0),
+        "lines": F.array_remove(F.split("text", "\n"), ""),
+        "marks": F.regexp_replace("text", r"[\p{Ll} ]+", ""),
+    }
     counts = {
         "characters": F.length("text"),
         "words": F.size("words"),
@@ -58,10 +62,10 @@ def with_statistics(rows: DataFrame) -> DataFrame:
         "echoes": F.size(F.filter("words", lambda word, index: word == F.get("words", index + 1))),
         "lines": F.size("lines"),
         "distinct_lines": F.size(F.array_distinct("lines")),
-        "capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "digits": F.regexp_count("text", F.lit(r"\d")),
-        "stops": F.regexp_count("text", F.lit(r"[.,]")),
-        "symbols": F.regexp_count("text", F.lit(r"[!#$%&*+<=>@^_`{|}~\\]")),
+        "capitals": F.regexp_count("marks", F.lit(r"\p{Lu}")),
+        "digits": F.regexp_count("marks", F.lit(r"\d")),
+        "stops": F.regexp_count("marks", F.lit(r"[.,]")),
+        "symbols": F.regexp_count("marks", F.lit(r"[!#$%&*+<=>@^_`{|}~\\]")),
     }
     counted = with_column_once(rows.withColumns(parts), "counts", F.struct(*named(counts)))
     count = F.col("counts").getField

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.binding import let
-from farelake.llm.corpus import texts, whole_text
+from farelake.llm.corpus import text_hash, texts
 from farelake.operators.joins import lookup_join
 from farelake.scratch import carry_over
 
@@ -63,10 +63,11 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     `doc_id` and `text_hash` identify the text. Null and empty texts hold nothing, and repeated rows count once.
     """
     holders = (F.col(getattr(ownership, role)).cast("string").alias(role) for role in ("owner", "repository"))
-    found = carry_over(_candidates(texts(docs, _text_hash(), *holders)))
+    found = carry_over(_candidates(texts(docs, text_hash(), *holders)))
     by_owner = found.select("digest", "owner", "repository").distinct().groupBy("digest", "owner").count()
     spread = by_owner.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
-    is_example = (F.col("owners") >= ownership.example_owners) & (F.col("repositories") >= ownership.example_repositories)
+    has_many_owners = F.col("owners") >= ownership.example_owners
+    is_example = has_many_owners & (F.col("repositories") >= ownership.example_repositories)
     verdict = F.when(is_example, "example").when(F.col("looks_random"), "live").otherwise("placeholder")
     judged = lookup_join(found.drop("owner", "repository").distinct(), spread, ["digest"], "inner")
     judged = judged.withColumn("verdict", verdict).drop("looks_random")
@@ -87,7 +88,7 @@ def spans_by_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(span)).alias("spans"), F.count_if(F.col("verdict") == "example").alias("n_examples")
     )
     spans = F.transform("spans", lambda each: F.struct(*(each[name].alias(name) for name in ("kind", "start", "end"))))
-    return lookup_join(texts(docs, _text_hash()).drop("text"), gathered, _TEXT_KEY).select(
+    return lookup_join(texts(docs, text_hash()).drop("text"), gathered, _TEXT_KEY).select(
         "doc_id", F.coalesce(spans, F.array()).alias("spans"), F.coalesce("n_examples", F.lit(0)).alias("n_examples")
     )
 
@@ -107,7 +108,7 @@ def redact(docs: DataFrame, findings: DataFrame, mask: str = MASK) -> DataFrame:
     text = F.col("row.text")
     kept = F.transform("gaps", lambda each: F.substr(text, each["start"] + 1, each["end"] - each["start"]))
     masked = F.array_join(F.array_append(kept, F.substr(text, F.col("tail") + 1)), mask)
-    joined = lookup_join(texts(docs, _text_hash(), F.struct("*").alias("row")).drop("text"), gaps, _TEXT_KEY)
+    joined = lookup_join(texts(docs, text_hash(), F.struct("*").alias("row")).drop("text"), gaps, _TEXT_KEY)
     row = F.col("row").withField("text", F.coalesce("masked", text))
     if "n_chars" in docs.columns:
         length = F.length("masked").cast(docs.schema["n_chars"].dataType)
@@ -115,10 +116,6 @@ def redact(docs: DataFrame, findings: DataFrame, mask: str = MASK) -> DataFrame:
     return joined.withColumn("masked", masked).select(row.alias("row")).select("row.*")
 
 
-def _text_hash() -> Column:
-    return F.xxhash64(whole_text()).alias("text_hash")
-
-
 def _candidates(rows: DataFrame) -> DataFrame:
     """Spark reports no positions for repeated matches, so they are running sums of gap and match lengths."""
     matches = F.concat(*map(_matches, (*BASE_DETECTORS, OPAQUE)))
@@ -126,7 +123,8 @@ def _candidates(rows: DataFrame) -> DataFrame:
     listed = rows.select(*row_key, F.inline(matches)).distinct()
     end = F.sum("advance").over(Window.partitionBy(*row_key, "kind").orderBy("number"))
     placed = listed.withColumn("end", end).where("is_long_enough")
-    return placed.select(*row_key, "kind", (F.col("end") - F.col("length")).alias("start"), "end", "digest", "looks_random")
+    start = (F.col("end") - F.col("length")).alias("start")
+    return placed.select(*row_key, "kind", start, "end", "digest", "looks_random")
 
 
 def _matches(detector: Detector) -> Column:

@@ -78,7 +78,8 @@ def count_keys(docs: DataFrame, scheme: Scheme, shards: int) -> ShardedCounts:
 
     schema = "shard bigint, keys binary, values binary"
     partial = texts(docs).select("text").mapInArrow(count_in_task, schema)
-    merged = map_rows(partial.repartition("shard").sortWithinPartitions("shard"), merge, f"{schema}, total bigint, distinct bigint")
+    by_shard = partial.repartition("shard").sortWithinPartitions("shard")
+    merged = map_rows(by_shard, merge, f"{schema}, total bigint, distinct bigint")
     merged = carry_over(merged)
     total, distinct = merged.agg(F.sum("total"), F.sum("distinct")).first()
     return ShardedCounts(scheme, shards, merged.drop("total", "distinct"), total or 0, distinct or 0)
@@ -130,7 +131,7 @@ def score_texts(docs: DataFrame, models: Sequence[tuple[ShardedCounts, Scorer]],
     by_block = rows.repartition(partitions, "block").groupBy("block")
     questions = by_block.applyInArrow(ask, "model bigint, block bigint, shard bigint, keys binary")
     known = (
-        counts.rows.withColumns({"model": F.lit(model), "block": F.lit(None)}) for model, (counts, _) in enumerate(models)
+        counts.rows.selectExpr("*", f"{model} AS model", "NULL AS block") for model, (counts, _) in enumerate(models)
     )
     both = union_all([questions.withColumn("values", F.lit(None).cast("binary")), *known])
     both = both.repartition("model", "shard").sortWithinPartitions("model", "shard", F.asc_nulls_first("block"))

@@ -104,7 +104,8 @@ def locate_records(members: DataFrame) -> DataFrame:
     entry = F.from_json(F.substr("line", F.instr("line", " {")), INDEX_ENTRY)
     entries = lines.select("package", entry.alias("entry")).withColumn("filename", F.col("entry.filename"))
     archives = members.where(F.col("name").rlike(ARCHIVE_NAME))
-    joined = entries.join(archives.withColumn("filename", F.substring_index("name", "/", -1)), ["package", "filename"], "full")
+    archives = archives.withColumn("filename", F.substring_index("name", "/", -1))
+    joined = entries.join(archives, ["package", "filename"], "full")
 
     offset = F.when(F.col("entry").isNull(), 0).otherwise(F.col("entry.offset").try_cast("bigint"))
     length = F.when(F.col("entry").isNull(), F.col("length")).otherwise(F.col("entry.length").try_cast("bigint"))
@@ -127,7 +128,8 @@ def read_records(locations: DataFrame) -> DataFrame:
                     stored = zip_directory.open_range(file, row["position"], row["length"])
                     yield from warc_records.parse_records(_unpacked(stored))
 
-    ranges = _deal(locations.select("package", "position", "length"), "package", F.floor(F.col("position") / TASK_RANGE_BYTES))
+    stretch = F.floor(F.col("position") / TASK_RANGE_BYTES)
+    ranges = _deal(locations.select("package", "position", "length"), "package", stretch)
     records = map_rows(ranges.sortWithinPartitions("package", "position"), read_ranges, RECORD)
     return records.withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
 
@@ -140,7 +142,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     records = carry_over(records)
     shared = [name for name in records.columns if name.startswith("payload")]
     revisited = records.where(F.col("record_type") == "revisit").select("refers_to_record").distinct()
-    originals = records.select(F.col("record_id").alias("refers_to_record"), F.struct("page_id", *shared).alias("original"))
+    original = F.struct("page_id", *shared).alias("original")
+    originals = records.select(F.col("record_id").alias("refers_to_record"), original)
     originals = originals.distinct().join(revisited, "refers_to_record").withColumn("record_type", F.lit("revisit"))
     filled = {name: F.coalesce(F.col("original")[name], name) for name in shared}
     joined = lookup_join(records, originals, ["refers_to_record", "record_type"])
@@ -191,7 +194,8 @@ def _write_archive(archive: BinaryIO, name: str, pages: Iterable[dict], now: dat
         uri = warc_records.target_uri(page["url"])
         record = warc_records.format_record(page["page_id"], uri, date, page["html"], page["refers_to"])
         length = archive.write(gzip.compress(record, compresslevel=3, mtime=0))
-        yield f"{uri.lower()} {stamp} {json.dumps({'url': uri, 'filename': name, 'offset': offset, 'length': length})}\n"
+        entry = {"url": uri, "filename": name, "offset": offset, "length": length}
+        yield f"{uri.lower()} {stamp} {json.dumps(entry)}\n"
         offset += length
         if offset >= limit:
             return

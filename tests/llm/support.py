@@ -26,7 +26,8 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     words = text.split(" ")
     for _ in range(edits):
         at = rng.randrange(len(words))
-        words[at : at + 1] = rng.choice([[], [f"new{rng.randrange(10**6)}"], [words[at], f"more{rng.randrange(10**6)}"]])
+        new = f"new{rng.randrange(10**6)}"
+        words[at : at + 1] = rng.choice([[], [new], [words[at], new]])
     return " ".join(words)
 
 

@@ -43,8 +43,9 @@ def test_files_headers_and_notices_are_recognised_among_odd_rows(spark, rng):
     docs = documents(spark, [*odd_rows(), *stated, stated[0]])
     report = licences_by_document(docs, match_licences(docs))
     reserved = "LicenseRef-All-Rights-Reserved"
-    expected = {1: ("BSD-3-Clause", 1, ["BSD-3-Clause"]), 2: ("MPL-2.0", 1, ["MPL-2.0"]), 3: (reserved, 1, [reserved, "MIT"])}
-    assert {row.doc_id: row[1:] for row in report.collect()} == dict.fromkeys([*dict(odd_rows()), 4], (None, None, [])) | expected
+    expected = {key: (name, 1, [name]) for key, name in {1: "BSD-3-Clause", 2: "MPL-2.0"}.items()}
+    expected |= {3: (reserved, 1, [reserved, "MIT"])} | dict.fromkeys([*dict(odd_rows()), 4], (None, None, []))
+    assert {row.doc_id: row[1:] for row in report.collect()} == expected
     assert_native(report)
 
 

@@ -24,7 +24,8 @@ def all_pairs_classes(texts: list[str]) -> dict[int, int]:
     kmers = [Counter(tuple(each[at : at + 5]) for at in range(len(each) - 4)) for each in words]
     classes = dict(enumerate(range(len(texts))))
     for one, other in itertools.combinations(classes, 2):
-        if classes[one] != classes[other] and (kmers[one] & kmers[other]).total() >= 0.8 * (kmers[one] | kmers[other]).total():
+        shared, either = (kmers[one] & kmers[other]).total(), (kmers[one] | kmers[other]).total()
+        if classes[one] != classes[other] and 5 * shared >= 4 * either:
             if 5 * edit_distance(words[one], words[other]) <= max(len(words[one]), len(words[other])):
                 low, high = sorted((classes[one], classes[other]))
                 classes = {key: low if name == high else name for key, name in classes.items()}
@@ -76,7 +77,7 @@ def test_classes_equal_those_of_all_pairs(spark, rng):
 def test_one_row_of_each_class_stays_among_odd_rows(spark, rng):
     rows = odd_rows()
     long, nameless = rows[4][1], rows[5][1]
-    rows += [(1, edited(rng, long, 200)), (2, nameless.upper()), (3, "Hi there!"), (4, "hi, there"), (5, "hi"), (6, "?!")]
+    rows += enumerate([edited(rng, long, 200), nameless.upper(), "Hi there!", "hi, there", "hi", "?!"], start=1)
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -23,7 +23,7 @@ def read_back(packages):
 
 
 def record(number: int) -> bytes:
-    return warc_records.format_record(number, f"https://example.org/{number}", "2024-01-01T00:00:00Z", b"x" * number, None)
+    return warc_records.format_record(number, "https://example.org/", "2024-01-01T00:00:00Z", b"x" * number, None)
 
 
 @pytest.mark.parametrize("zip64_from", [2**31, 10], ids=["classic", "zip64"])
@@ -47,14 +47,15 @@ def test_damage_is_reported():
     for data in (b"", b"PK\x05\x06", b"not a package" * 9):
         with pytest.raises(ValueError, match="missing"):
             list(zip_directory.members(io.BytesIO(data)))
-    for data, complaint in ((record(9)[:-8], "cut off"), (record(9).replace(b"xxx", b"xyx"), "digest"), (b"?", "No WARC")):
+    damaged = {"cut off": record(9)[:-8], "digest": record(9).replace(b"xxx", b"xyx"), "No WARC": b"?"}
+    for complaint, data in damaged.items():
         with pytest.raises(ValueError, match=complaint):
             list(warc_records.parse_records(io.BytesIO(data)))
 
 
 def test_odd_pages_make_the_round_trip(spark, rng, tmp_path):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00"
-    rows = [(9, "https://example.org/a b\r\nX: {y}", tricky), (3, None, tricky), (None, "u", tricky), (None, "u", "alone")]
+    rows = [(9, "https://example.org/a b\r\nX: {y}", tricky), (3, None, tricky), (None, "u", tricky), (None, "u", "1")]
     rows += [(5, "u", None), (4, "u", ""), (6, "u", "twice"), (6, "u", "twice"), (6, "u", prose(rng, 100_000))]
     rows += [(key, f"https://example.org/{key}", "hot" if key % 3 else prose(rng, 30)) for key in range(100, 400)]
     folder = str(tmp_path / "web archive 100%")
@@ -92,4 +93,5 @@ def test_foreign_packages_are_read_with_or_without_an_index(spark, tmp_path):
 
 
 def test_no_pages_make_no_packages(spark, output_dir):
-    assert warc.resolve_revisits(read_back(warc.write_packages(local_rows(spark, [], PAGE), output_dir))).collect() == []
+    packages = warc.write_packages(local_rows(spark, [], PAGE), output_dir)
+    assert warc.resolve_revisits(read_back(packages)).collect() == []
