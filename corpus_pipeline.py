@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, de-duplicate, decontaminate, redact and encode.
 
 Every stage reads all that the stage before it kept, from a Parquet table in the cluster's shared folder.
+Columns other than `doc_id`, `text` and `source` pass through until the last stage, whatever their names. A null
+text is read as an empty one and a null id is an id like any other; texts are never cut, however long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +18,21 @@ from farelake.scratch import carry_over
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learnt from the `labels` table rejects."""
+    """Drop the documents that a classifier learnt from the `labels` table rejects. Without labels, all stay."""
     docs = share_out(docs)
     return keep_good_documents(docs, quality_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
+    """Keep the document with the smallest id of each class of exact and near copies.
+
+    A repeated row stays once, and all null, empty and blank texts are one class.
+    """
     return drop_near_duplicates(share_out(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the `benchmark` table."""
+    """Drop the documents that hold an item of the `benchmark` table, and any rows that share their id."""
     docs = share_out(docs)
     return without_documents(docs, find_benchmark_items(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
