@@ -15,6 +15,7 @@ from farelake.sources.tables import read_flights
 
 CORRELATED = ("price", "duration", "days_until_flight", "route_competition", "route_frequency", "distance_km")
 OFFER_MEASURES = ("price", "duration", "days_until_flight", "distance_km")
+ROUTE_MEASURES = ("route_competition", "route_frequency")
 
 EXPLAINING_FACTORS = (
     "airlines",
@@ -35,7 +36,8 @@ def correlations(flights: DataFrame) -> DataFrame:
 
     One pass reduces the offers to moments per route and pattern of missing values. Within such a cell
     the route features are constant and every pair is either complete or absent, so all 21 coefficients
-    follow from the cells, and no route feature is ever joined to an offer.
+    follow from the cells, and no route feature is ever joined to an offer. If `flights` has the route
+    features already, those are used.
     """
     pair = ("destination", "var_x", "var_y")
     x, y, rows = F.col("x"), F.col("y"), F.col("rows")
@@ -70,7 +72,8 @@ def correlations(flights: DataFrame) -> DataFrame:
 def _moment_cells(flights: DataFrame) -> DataFrame:
     """Per route and missing-value pattern: `rows`, and the mean, range and covariances of all variables."""
     offers = routed(flights).withColumn("days_until_flight", lead_days())
-    offers = offers.select(*ROUTE, *(finite(name).alias(name) for name in OFFER_MEASURES))
+    given = ROUTE_MEASURES if set(ROUTE_MEASURES) <= set(flights.columns) else ()
+    offers = offers.select(*ROUTE, *given, *(finite(name).alias(name) for name in OFFER_MEASURES))
 
     def variable(name: str, mean: Column, low: Column, high: Column) -> Column:
         covariances = (
@@ -80,7 +83,7 @@ def _moment_cells(flights: DataFrame) -> DataFrame:
         fields = {"name": F.lit(name), "mean": mean, "low": low, "high": high, "covariances": F.array(*covariances)}
         return F.struct(*named(fields))
 
-    cells = offers.groupBy(*ROUTE, *(F.isnull(name).alias(f"lacks_{name}") for name in OFFER_MEASURES)).agg(
+    cells = offers.groupBy(*ROUTE, *given, *(F.isnull(name).alias(f"lacks_{name}") for name in OFFER_MEASURES)).agg(
         F.count("*").alias("rows"),
         *(variable(name, F.avg(name), F.min(name), F.max(name)).alias(name) for name in OFFER_MEASURES),
     )
@@ -88,7 +91,7 @@ def _moment_cells(flights: DataFrame) -> DataFrame:
         F.col(name) if name in OFFER_MEASURES else variable(name, *[F.col(name).cast("double")] * 3)
         for name in CORRELATED
     )
-    cells = cells.join(route_statistics(flights), list(ROUTE))
+    cells = cells if given else cells.join(route_statistics(flights), list(ROUTE))
     return cells.select("destination", "rows", F.array(*variables).alias("variables"))
 
 

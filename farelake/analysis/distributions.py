@@ -5,14 +5,13 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.analysis.factors import CATEGORY, by_factor
+from farelake.analysis.factors import CATEGORY, price_counts, prices_under, ranked_prices
 from farelake.analysis.selection import priced
 from farelake.functions.numbers import bin_start
-from farelake.functions.schedule import leading_hour
 from farelake.functions.text import mark_missing
 from farelake.operators.frames import named
 from farelake.operators.joins import lookup_join
-from farelake.operators.quantiles import quantile, ranked_values, value_counts
+from farelake.operators.quantiles import quantile, sample_deviation
 from farelake.operators.ranking import top_per_group
 from farelake.sources.tables import read_flights
 
@@ -29,9 +28,9 @@ POINTS_PER_ROW = 20
 SAMPLE_SIZE = 200
 
 
-def box_statistics(flights: DataFrame) -> DataFrame:
-    """Exact quartiles, whiskers and the number of outliers per destination and category."""
-    ranked = ranked_values(by_factor(priced(flights), BOX_FACTORS), CATEGORY, "price")
+def box_statistics(ranked: DataFrame) -> DataFrame:
+    """From `ranked_prices`: exact quartiles, whiskers and the number of outliers per destination and category."""
+    ranked = prices_under(ranked, BOX_FACTORS)
     box = {"q1": quantile(0.25), "median_price": quantile(0.5), "q3": quantile(0.75)}
     quartiles = ranked.groupBy(*CATEGORY).agg(*named(box))
     price, reach = F.col("value"), WHISKER_REACH * (F.col("q3") - F.col("q1"))
@@ -49,21 +48,21 @@ def box_statistics(flights: DataFrame) -> DataFrame:
     )
 
 
-def density_curves(flights: DataFrame) -> DataFrame:
-    """A Gaussian kernel density of price, with Scott's bandwidth, per destination and category.
+def density_curves(ranked: DataFrame) -> DataFrame:
+    """From `ranked_prices`: a Gaussian kernel density, with Scott's bandwidth, per destination and category.
 
     Each distinct price is evaluated once and weighted by its count. A row serves a run of grid points,
     which keeps the aggregation from hashing its keys once per point.
     """
-    categories = by_factor(priced(flights), DENSITY_FACTORS)
-    bandwidth = F.stddev_samp("price") * F.count("*") ** -0.2
-    span = F.max("price") - F.min("price") + 2 * GRID_MARGIN * bandwidth
+    categories = prices_under(ranked, DENSITY_FACTORS)
+    bandwidth = sample_deviation() * F.sum("weight") ** -0.2
+    span = F.max("value") - F.min("value") + 2 * GRID_MARGIN * bandwidth
     grids = (
         categories.groupBy(*CATEGORY)
         .agg(
-            F.count("*").alias("n"),
-            F.when(F.min("price") < F.max("price"), bandwidth).alias("bandwidth"),
-            (F.min("price") - GRID_MARGIN * bandwidth).alias("start"),
+            F.sum("weight").alias("n"),
+            bandwidth.alias("bandwidth"),
+            (F.min("value") - GRID_MARGIN * bandwidth).alias("start"),
             (span / (GRID_POINTS - 1)).alias("step"),
         )
         .where(F.col("bandwidth") > 0)
@@ -79,7 +78,7 @@ def density_curves(flights: DataFrame) -> DataFrame:
     runs = F.explode(F.lit(list(range(0, GRID_POINTS, POINTS_PER_ROW))))
     scale = F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi)
     return (
-        lookup_join(value_counts(categories, CATEGORY, "price"), grids, CATEGORY, "inner")
+        lookup_join(categories.select(*CATEGORY, "value", "weight"), grids, CATEGORY, "inner")
         .withColumn("first_point", runs)
         .groupBy(*grids.columns, "first_point")
         .agg(F.array(*map(mass, range(POINTS_PER_ROW))).alias("masses"))
@@ -93,15 +92,14 @@ def density_curves(flights: DataFrame) -> DataFrame:
     )
 
 
-def hourly_histograms(flights: DataFrame, width: int = 25) -> DataFrame:
-    """Offers per price bin for each destination and departure hour, and their share of that hour."""
+def hourly_histograms(counts: DataFrame, width: int = 25) -> DataFrame:
+    """From `price_counts`: offers per price bin, destination and departure hour, and their share of that hour."""
     hour = ["destination", "departure_hour"]
     bins = (
-        priced(flights)
-        .withColumn("departure_hour", leading_hour("departure_time"))
-        .where(F.col("departure_hour").isNotNull())
-        .groupBy(*hour, bin_start("price", width).alias("price_from"))
-        .agg(F.count("*").alias("offers"))
+        prices_under(counts, ["hour"])
+        .withColumn("departure_hour", F.col("category").try_cast("int"))
+        .groupBy(*hour, bin_start("value", width).alias("price_from"))
+        .agg(F.sum("weight").alias("offers"))
     )
     totals = bins.groupBy(*hour).agg(F.sum("offers").alias("total"))
     return bins.join(totals, hour).withColumn("share", F.col("offers") / F.col("total")).drop("total")
@@ -153,17 +151,17 @@ def _timed(flights: DataFrame) -> DataFrame:
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute box plots of price by carrier, baggage, stops and month, for each destination."""
-    return box_statistics(read_flights(spark, data_dir))
+    return box_statistics(ranked_prices(read_flights(spark, data_dir), BOX_FACTORS))
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute smooth price distributions by departure hour and fare class, for each destination."""
-    return density_curves(read_flights(spark, data_dir))
+    return density_curves(ranked_prices(read_flights(spark, data_dir), DENSITY_FACTORS))
 
 
 def price_histogram_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count offers in price bins of 25 euros per departure hour, for each destination."""
-    return hourly_histograms(read_flights(spark, data_dir))
+    return hourly_histograms(price_counts(read_flights(spark, data_dir), ["hour"]))
 
 
 def price_duration_bins(spark: SparkSession, data_dir: str) -> DataFrame:

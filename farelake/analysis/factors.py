@@ -5,9 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.analysis.selection import routed
 from farelake.functions.dates import lead_days, lead_week, weekday_name
 from farelake.functions.schedule import leading_hour
 from farelake.functions.text import present
+from farelake.operators.quantiles import ranked_counts, value_counts
 
 # How to find a row's category under each factor; null where the row has none.
 FACTORS: dict[str, Callable[[], Column]] = {
@@ -31,3 +33,18 @@ def by_factor(rows: DataFrame, factors: Sequence[str], keep: Sequence[str] = ("d
     categories = rows.select(*keep, *(FACTORS[name]().cast("string").alias(name) for name in factors))
     stacked = categories.unpivot(list(keep), list(factors), "factor", "category")
     return stacked.where(F.col("category").isNotNull())
+
+
+def price_counts(flights: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """How often each price occurs in each `CATEGORY`. This small table stands in for the offers in most charts."""
+    return value_counts(by_factor(routed(flights), factors), CATEGORY, "price")
+
+
+def ranked_prices(flights: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """`price_counts`, computed once and ranked within each category."""
+    return ranked_counts(price_counts(flights, factors), CATEGORY)
+
+
+def prices_under(counts: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The counts of some factors, without the offers that have no price."""
+    return counts.where(F.col("factor").isin(*factors) & F.col("value").isNotNull())

@@ -1,14 +1,17 @@
 """The feature table: each stored flight set against its route and the calendar."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.analysis.selection import routed
 from farelake.functions.dates import is_weekend, season
 from farelake.functions.text import present
+from farelake.ingest.csv_exports import EXPORTED_FLIGHT, read_exported_flights
 from farelake.operators.joins import lookup_join
 from farelake.schemas import ROUTE
-from farelake.scratch import output_folder
+from farelake.scratch import carry_over, output_folder
 from farelake.sources.tables import read_flights
 from farelake.sources.versioned import save_table
 
@@ -30,11 +33,11 @@ def volatility(price: Column) -> Column:
     return F.try_divide(F.stddev_samp(price), F.avg(price))
 
 
-def route_statistics(flights: DataFrame) -> DataFrame:
+def route_statistics(flights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each route's number of offers and of carriers, mean price and volatility."""
     return (
         routed(flights)
-        .groupBy(*ROUTE)
+        .groupBy(*within, *ROUTE)
         .agg(
             F.count("*").alias("route_frequency"),
             F.count_distinct(present("airlines")).alias("route_competition"),
@@ -44,13 +47,13 @@ def route_statistics(flights: DataFrame) -> DataFrame:
     )
 
 
-def with_features(flights: DataFrame) -> DataFrame:
-    """The routed flights with all their columns and the nine `FEATURES`.
+def with_features(flights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The routed flights with all their columns and the nine `FEATURES`. No route spans values of `within`.
 
     The route statistics are aggregated and joined back. A window over the route would shuffle every row
     and send the busiest route to a single task.
     """
-    rows = lookup_join(routed(flights), route_statistics(flights), ROUTE, "inner")
+    rows = lookup_join(routed(flights), route_statistics(flights, within), [*within, *ROUTE], "inner")
     derived = {
         "price_vs_route_avg": F.try_divide("price", "route_mean"),
         "price_per_minute": F.try_divide("price", "duration"),
@@ -62,10 +65,27 @@ def with_features(flights: DataFrame) -> DataFrame:
     return rows.withColumns(derived).select(*flights.columns, *FEATURES)
 
 
+def read_features(spark: SparkSession, data_dir: str, destination: str | None, csv_dir: str | None) -> DataFrame:
+    """The features of the stored flights, or else of the exports in `csv_dir`, each table on its own."""
+    if csv_dir is None:
+        return with_features(read_flights(spark, data_dir, destination))
+    flights = read_exported_flights(spark, data_dir, csv_dir, EXPORTED_FLIGHT, "table_name")
+    if destination is not None:
+        flights = flights.where(F.col("destination") == destination)
+    return with_features(carry_over(flights), within=["table_name"])
+
+
 def build_flight_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, destination: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    destination: str | None = None,
+    csv_dir: str | None = None,
 ) -> DataFrame:
-    """Write the table `flight_features`, for all destinations or one, and return the features by row."""
-    features = with_features(read_flights(spark, data_dir, destination))
+    """Write the table `flight_features`, for all destinations or one, and return the features by row.
+
+    With `csv_dir` the rows come from the exports there, and are known by `table_name` and `record_no`.
+    """
+    features = read_features(spark, data_dir, destination, csv_dir)
     stored = save_table(features, output_folder(spark, output_dir), "flight_features")
-    return stored.select("row_id", *ROUTE, *FEATURES)
+    return stored.select(*(["row_id"] if csv_dir is None else ["table_name", "record_no"]), *ROUTE, *FEATURES)

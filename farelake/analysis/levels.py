@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.analysis.factors import CATEGORY, by_factor
+from farelake.analysis.factors import CATEGORY, by_factor, prices_under, ranked_prices
 from farelake.analysis.selection import bookable, priced, routed
 from farelake.functions.dates import is_weekend, lead_days, season, weekday_name
 from farelake.functions.numbers import is_positive
@@ -11,7 +11,7 @@ from farelake.functions.schedule import flight_type
 from farelake.functions.text import is_present, present
 from farelake.ingest.places import with_country
 from farelake.operators.bootstrap import bootstrap_means
-from farelake.operators.quantiles import describe
+from farelake.operators.quantiles import describe_ranked
 from farelake.sources.tables import read_flights, read_table
 
 ALL = "(all)"
@@ -29,15 +29,16 @@ OVERVIEW_FACTORS = (
 )
 
 
-def price_overview(flights: DataFrame) -> DataFrame:
-    """Offers, mean and exact median price for each destination under every overview factor."""
-    described = describe(by_factor(priced(flights), OVERVIEW_FACTORS), CATEGORY, "price", "price")
+def price_overview(ranked: DataFrame) -> DataFrame:
+    """From `ranked_prices`: offers, mean and exact median for each destination under every overview factor."""
+    described = describe_ranked(prices_under(ranked, OVERVIEW_FACTORS), CATEGORY, "price")
     return described.select(*CATEGORY, F.col("n").alias("offers"), "mean_price", "median_price")
 
 
-def carrier_statistics(flights: DataFrame) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of price per destination and carrier."""
-    return describe(routed(flights).where(is_present("airlines")), ["destination", "airlines"], "price", "price")
+def carrier_statistics(ranked: DataFrame) -> DataFrame:
+    """From `ranked_prices`: count, mean, deviation, extremes and exact quartiles per destination and carrier."""
+    described = describe_ranked(ranked.where(F.col("factor") == "airlines"), CATEGORY, "price")
+    return described.drop("factor").withColumnRenamed("category", "airlines")
 
 
 def lead_time_means(flights: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def unit_prices(flights: DataFrame, city_countries: DataFrame) -> DataFrame:
 
 def describe_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the prices of each carrier at each destination."""
-    return carrier_statistics(read_flights(spark, data_dir))
+    return carrier_statistics(ranked_prices(read_flights(spark, data_dir), ["airlines"]))
 
 
 def lead_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,16 +14,19 @@ from farelake.analysis import (
     levels,
     markets,
     network,
+    survival,
 )
 from farelake.collection import cards, coverage, documents, frontier, pages
 from farelake.ingest import csv_exports, drift, landing, metrics, offers, places, terciles
 from farelake.models import backtest, fare_model, forecast, price_rise, price_structure, route_clusters
-from farelake.plans import collect, combine, refresh, report
-from farelake.quality import data_tests, parsing, profiles
-from farelake.streaming import alerts, arrivals, monitors
-from farelake.warehouse import coordinates, load, marts, staging, store
+from farelake.plans import analyse, backfill, collect, combine, refresh, report
+from farelake.quality import data_tests, fare_drift, parsing, profiles
+from farelake.streaming import alerts, arrivals, monitors, sync
+from farelake.warehouse import compaction, coordinates, load, marts, staging, store
 
 _ALL = (
+    analyse.analyse_landed_exports,
+    backfill.backfill_from_pages,
     collect.collect_snapshots,
     combine.combine_landing_folders,
     refresh.refresh_warehouse,
@@ -53,6 +56,7 @@ _ALL = (
     offers.flight_keys,
     places.snapshot_distances,
     terciles.price_terciles,
+    compaction.compact_flight_store,
     coordinates.correct_coordinates,
     load.load_warehouse,
     marts.route_summary_mart,
@@ -61,6 +65,7 @@ _ALL = (
     store.dedupe_with_backup,
     data_tests.data_test_report,
     data_tests.failing_flight_rows,
+    fare_drift.fare_drift_report,
     parsing.unreadable_value_report,
     parsing.unlocated_city_report,
     profiles.null_profile,
@@ -97,6 +102,7 @@ _ALL = (
     network.cheapest_connections,
     network.layover_hub_rank,
     network.carrier_partner_groups,
+    survival.fare_survival_curve,
     backtest.backtest_price_models,
     fare_model.predict_fare_price,
     fare_model.explain_fare_predictions,
@@ -115,6 +121,7 @@ _ALL = (
     monitors.stream_price_trend,
     monitors.stream_route_features,
     monitors.stream_block_rate,
+    sync.stream_sync_landing,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _ALL}

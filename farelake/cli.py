@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.catalog import JOBS
 from farelake.operators.frames import local_rows
+from farelake.plans.analyse import analyse_exports
 from farelake.session import build_session
 from farelake.sources.versioned import VersionedTable, VersionLog, save_table
 
@@ -38,7 +39,7 @@ def restore(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
     return versions(spark, table_dir)
 
 
-COMMANDS = JOBS | {command.__name__: command for command in (show, versions, restore)}
+COMMANDS = JOBS | {command.__name__: command for command in (analyse_exports, show, versions, restore)}
 
 
 def build_parser() -> argparse.ArgumentParser:

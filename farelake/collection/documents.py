@@ -13,7 +13,7 @@ from farelake.operators.frames import spread
 from farelake.operators.ranking import last_per_group
 from farelake.schemas import CLEAN_OFFER, OFFER, TEXT, TRIP
 from farelake.scratch import output_folder
-from farelake.sources.json_documents import read_documents, write_documents
+from farelake.sources.json_documents import mark_as_cleaned, read_documents, write_documents
 from farelake.sources.tables import read_flights, read_snapshots
 from farelake.sources.versioned import VersionLog, save_table
 
@@ -50,20 +50,21 @@ def nest_offers(flights: DataFrame) -> DataFrame:
     """
     dated = F.col("flight_date").isNotNull() & F.col("search_date_with_hour").isNotNull()
     rows = flights.where(is_present("origin") & is_present("destination") & dated)
-    entry = F.struct("row_id", "destination_city", "url", F.struct(*CLEAN_OFFER.names).alias("offer"))
+    entry = F.struct("row_id", F.struct(*CLEAN_OFFER.names).alias("offer"))
     searches = (
         rows.withColumn("price", finite("price"))
         .groupBy(*TRIP, "search_date_with_hour")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.min_by(F.struct("destination_city", "url"), "row_id").alias("first"),
+        )
     )
-    first = F.col("entries")[0]
     return searches.select(
         F.col("search_date_with_hour").cast("string").alias("search_date"),
         F.col("flight_date").cast("string"),
         "origin",
         "destination",
-        first["destination_city"].alias("destination_city"),
-        first["url"].alias("url"),
+        "first.*",
         F.col("entries.offer").alias("flights"),
     )
 
@@ -86,11 +87,15 @@ def nest_snapshots(
     """Rebuild snapshot documents from the stored flights, write them as JSON, and summarise the files.
 
     They are the current version of `snapshots`; `json_documents.read_documents` finds those of one
-    destination and flight date.
+    destination and flight date. Their values are cleaned, so the landing jobs refuse them.
     """
     documents = nest_offers(read_flights(spark, data_dir))
-    log = VersionLog(spark, output_folder(spark, output_dir), "snapshots")
-    written = log.publish(lambda path: write_documents(documents, path, day_folders))
+
+    def write(path: str) -> None:
+        write_documents(documents, path, day_folders)
+        mark_as_cleaned(spark, path)
+
+    written = VersionLog(spark, output_folder(spark, output_dir), "snapshots").publish(write)
     return read_documents(spark, written, documents.schema).select(
         "origin",
         "destination",

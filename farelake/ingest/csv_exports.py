@@ -1,17 +1,20 @@
 """Reading the CSV files that earlier runs left: their headers differ, and some are damaged."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.functions import csv_text
 from farelake.functions.binding import with_column_once
+from farelake.functions.text import is_blank
 from farelake.operators.frames import spread
+from farelake.operators.joins import lookup_join
 from farelake.operators.ranking import last_per_group
 from farelake.schemas import DOUBLE, FLIGHT_TABLE, LONG, amended
 from farelake.scratch import materialize, output_folder
+from farelake.sources.export_folders import read_exports
 from farelake.sources.quoted_csv import read_quoted_csv, write_quoted_csv
-from farelake.sources.tables import read_exports, read_flights
+from farelake.sources.tables import read_flights
 from farelake.sources.versioned import VersionLog, save_table
 
 # What can be read from any export. The id is text, which holds both numeric ids and digests.
@@ -93,6 +96,48 @@ def typed_records(split: DataFrame, schema: StructType, *keep: str) -> DataFrame
     return records.select(*keep, "record_no", *values, other_columns.alias("other_columns"))
 
 
+def describe_exports(exports: DataFrame) -> DataFrame:
+    """One row per '.csv' export: its `table_name`, `record_count`, any `damage`, and whether it `starts_blank`.
+
+    `parts` lists its files, each with the number of `earlier_records` in those before it. One damaged part
+    makes the whole export damaged.
+    """
+    export = ["export_id", "file_name", "written_at"]
+    starts_blank = is_blank(F.substring_index("body", "\n", 1)).alias("starts_blank")
+    parts = split_files(exports).select(*export, "part", "record_count", "damage", starts_blank)
+    earlier = F.sum("record_count").over(Window.partitionBy(*export).orderBy("part")) - F.col("record_count")
+    described = parts.withColumn("earlier_records", earlier).groupBy(*export)
+    return described.agg(
+        F.regexp_replace("file_name", r"\.csv\z", "").alias("table_name"),
+        F.sum("record_count").alias("record_count"),
+        F.min("damage").alias("damage"),
+        F.bool_and("starts_blank").alias("starts_blank"),
+        F.collect_list(F.struct("part", "earlier_records")).alias("parts"),
+    )
+
+
+def records_of(exports: DataFrame, chosen: DataFrame, schema: StructType, *keep: str) -> DataFrame:
+    """The `typed_records` of the `chosen` rows of `describe_exports`, numbered on from part to part."""
+    parts = chosen.select("export_id", "table_name", F.inline("parts"))
+    split = split_files(lookup_join(exports, parts, ["export_id", "part"], "inner"))
+    records = typed_records(split, schema, *keep, "earlier_records")
+    return records.withColumn("record_no", F.expr("int(earlier_records + record_no)")).drop("earlier_records")
+
+
+def row_counts(described: DataFrame) -> DataFrame:
+    """The `row_count` of each undamaged export by `file_name`, and their 'TOTAL'."""
+    counts = described.where(F.col("damage").isNull()).select("file_name", F.col("record_count").alias("row_count"))
+    return counts.union(counts.agg(F.lit("TOTAL"), F.coalesce(F.sum("row_count"), F.lit(0))))
+
+
+def read_exported_flights(
+    spark: SparkSession, data_dir: str, csv_dir: str | None, schema: StructType, *keep: str
+) -> DataFrame:
+    """The records of all undamaged exports, with their `export_id` or `table_name` if these are to be kept."""
+    exports = spread(read_exports(spark, data_dir, csv_dir))
+    return records_of(exports, describe_exports(exports).where(F.col("damage").isNull()), schema, *keep)
+
+
 def read_csv_exports(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None, all_columns: bool = False
 ) -> DataFrame:
@@ -101,12 +146,11 @@ def read_csv_exports(
     Gives the key facts of each record, with the numeric id of earlier runs; with `all_columns`, all 33
     columns with the id as text, and any unknown columns.
     """
-    readable = split_files(spread(read_exports(spark, data_dir, csv_dir))).where(F.col("damage").isNull())
     if all_columns:
-        return typed_records(readable, EXPORTED_FLIGHT, "export_id")
+        return read_exported_flights(spark, data_dir, csv_dir, EXPORTED_FLIGHT, "export_id")
     numbered = amended(EXPORTED_FLIGHT, flight_id=LONG)
     schema = StructType([numbered[name] for name in KEY_FACTS])
-    return typed_records(readable, schema, "export_id").drop("other_columns")
+    return read_exported_flights(spark, data_dir, csv_dir, schema, "export_id").drop("other_columns")
 
 
 def count_export_rows(
@@ -116,14 +160,12 @@ def count_export_rows(
 
     Files that cannot be read are left out and listed in the table `unreadable_files`.
     """
-    versions = split_files(spread(read_exports(spark, data_dir, csv_dir))).drop("body", "records")
-    latest = materialize(last_per_group(versions, ["file_name"], ["written_at", "export_id"]))
-    unreadable = latest.where(F.col("damage").isNotNull()).drop("record_count")
+    exports = read_exports(spark, data_dir, csv_dir)
+    newest = last_per_group(exports.drop("body"), ["file_name"], ["written_at", "export_id"]).select("export_id")
+    latest = materialize(describe_exports(lookup_join(spread(exports), newest, ["export_id"], "left_semi")))
+    unreadable = latest.where(F.col("damage").isNotNull()).select("export_id", "file_name", "written_at", "damage")
     save_table(unreadable, output_folder(spark, output_dir), "unreadable_files")
-
-    counts = latest.where(F.col("damage").isNull()).select("file_name", F.col("record_count").alias("row_count"))
-    total = counts.agg(F.lit("TOTAL"), F.coalesce(F.sum("row_count"), F.lit(0)))
-    return counts.union(total)
+    return row_counts(latest)
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,19 +1,7 @@
-WITH tokenized AS (
-    SELECT *, [regexp_extract_all(replace(replace(lower(t), 'h', ' '), 'min', ''), '[^\s\pZ]+')
-               FOR t IN [offer.duration, offer.layover_duration]] AS texts
-    FROM offers
-), counted AS (
-    SELECT *, [
-        CASE WHEN regexp_full_match(t[1], '[+-]?\d+') AND regexp_full_match(coalesce(t[2], '0'), '[+-]?\d+')
-             THEN try_cast(60 * try_cast(t[1] AS DOUBLE) + try_cast(coalesce(t[2], '0') AS DOUBLE) AS INTEGER) END
-        FOR t IN texts
-    ] AS minutes
-    FROM tokenized
-)
 SELECT snapshot_id, offer_no, minutes[1] AS duration, minutes[2] AS layover_duration,
        CASE WHEN offer.is_direct IS NOT TRUE AND minutes[1] >= minutes[2]
             THEN minutes[1] - minutes[2] END AS second_flight_duration,
        CASE WHEN duration <= 90 THEN 'très_court' WHEN duration <= 180 THEN 'court'
             WHEN duration <= 360 THEN 'moyen' WHEN duration <= 720 THEN 'long'
             WHEN duration > 720 THEN 'très_long' END AS flight_type
-FROM counted
+FROM timed_offers

@@ -23,20 +23,25 @@ def pages_still_needed(pages: DataFrame, destinations: DataFrame, done: DataFram
     return lookup_join(spread(pages), wanted.join(done, list(SEARCH), "left_anti"), SEARCH, "inner")
 
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """In place of its `html`, each page's `outcome` and, if it is usable, its `flights`."""
+    offers = F.when(F.col("outcome") == "ok", F.transform(cards_of(F.col("html")), offer_of))
+    return with_outcome(pages).withColumn("flights", offers).drop("html")
+
+
 def best_pages(pages: DataFrame) -> DataFrame:
     """Each search's earliest usable page with its `flights`, or its earliest page if none is usable.
 
     Pages are parsed where they are read, so the shuffle moves offers instead of markup.
     """
     usable = F.col("outcome") == "ok"
-    offers = F.when(usable, F.transform(cards_of(F.col("html")), offer_of))
-    parsed = with_outcome(pages).withColumn("flights", offers).drop("html")
-    return top_per_group(parsed, SEARCH, [usable.desc(), "fetched_at", "page_id"], 1, "rank").drop("rank")
+    return top_per_group(parse_pages(pages), SEARCH, [usable.desc(), "fetched_at", "page_id"], 1, "rank").drop("rank")
 
 
-def as_documents(pages: DataFrame) -> DataFrame:
+def as_documents(pages: DataFrame, *keep: str) -> DataFrame:
     """Parsed pages in the layout of a landing file."""
     return pages.select(
+        *keep,
         F.substring_index(F.col("fetched_at").cast("string"), ".", 1).alias("search_date"),
         F.col("flight_date").cast("string"),
         F.lit(HOME_ORIGIN).alias("origin"),

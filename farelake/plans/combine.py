@@ -18,6 +18,18 @@ from farelake.sources.versioned import VersionLog, save_table
 PROFILED_NUMBERS = (*MEASURES, "second_flight_duration", "days_until_flight")
 
 
+def landed_flights(parsed: DataFrame, data_dir: str) -> DataFrame:
+    """The rows of the flight table for the offers of parsed landing files."""
+    rows = flight_rows(landing.usable_documents(parsed), read_city_points(parsed.sparkSession, data_dir), ["file_id"])
+    return rows.withColumn("price", F.col("price").cast("float"))
+
+
+def export_flights(flights: DataFrame, output_dir: str) -> str:
+    """Write each folder's 33 columns as CSV to a new version of `combined`, and return its path."""
+    log = VersionLog(flights.sparkSession, output_dir, "combined")
+    return log.publish(lambda path: write_quoted_csv(flights, path, FLIGHT_TABLE.names, table_name("folder")))
+
+
 def combine_landing_folders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
@@ -29,15 +41,10 @@ def combine_landing_folders(
     """
     output_dir = output_folder(spark, output_dir)
     parsed = materialize(landing.parse_files(read_landing(spark, data_dir, landing_dir)))
-    rows = flight_rows(landing.usable_documents(parsed), read_city_points(spark, data_dir), ["file_id"])
-    flights = save_table(rows.withColumn("price", F.col("price").cast("float")), output_dir, "flights")
-
-    def export(path: str) -> None:
-        write_quoted_csv(flights, path, FLIGHT_TABLE.names, table_name("folder"))
-
+    flights = save_table(landed_flights(parsed, data_dir), output_dir, "flights")
     run_together(
         spark,
-        lambda: VersionLog(spark, output_dir, "combined").publish(export),
+        lambda: export_flights(flights, output_dir),
         lambda: save_table(landing.rejects(parsed), output_dir, "quarantine"),
         lambda: save_table(missing_counts(flights, FLIGHT_TABLE.names), output_dir, "missing_values"),
         lambda: save_table(numeric_statistics(flights, PROFILED_NUMBERS), output_dir, "numeric_statistics"),

@@ -1,9 +1,9 @@
 """The automated run from landing files to the warehouse."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelake.functions.identity import table_name
 from farelake.ingest import landing
@@ -15,7 +15,7 @@ from farelake.session import run_together
 from farelake.sources import files
 from farelake.sources.quoted_csv import read_quoted_csv, write_quoted_csv
 from farelake.sources.tables import has_table, read_landing
-from farelake.sources.versioned import Version, VersionedTable, VersionLog, save_table
+from farelake.sources.versioned import MAX_FOLDERS, Version, VersionedTable, VersionLog, save_table
 from farelake.warehouse.load import LOADED_FLIGHT, open_warehouse, replace_tables
 from farelake.warehouse.store import Batch, Merge, merge_batch, open_store, prepare_batch
 
@@ -45,27 +45,33 @@ def check_settings(spark: SparkSession, data_dir: str, output_dir: str, landing_
 
 
 def reload_warehouse(store: VersionedTable, merge: Merge, output_dir: str) -> DataFrame:
-    """Export the store's current version as CSV per folder, load the files, and return the warehouse.
+    """Export the store's current version as CSV per folder and load the files. Returns each folder's `rows_loaded`.
 
-    If the merge is all that the warehouse lacks, only the tables that it changed are exported and loaded.
+    If the merge is all that the outputs lack, only the tables that it changed are exported and loaded. The new
+    version of `exports` then also names the earlier files, so it always holds every folder.
     """
     spark, current = store.spark, store.current()
-    warehouse, label = open_warehouse(spark, output_dir), _load_label(current)
-    flights = store.read(current).withColumn("table_name", table_name("folder"))
-    last_load = warehouse.current()
-    if current == merge.merged and last_load and last_load.label == _load_label(merge.backup):
-        changed = merge.report.where(F.col("new_rows") > 0).select(table_name("folder").alias("table_name"))
-        flights = lookup_join(flights, changed.distinct(), ["table_name"], "left_semi")
+    exports, warehouse = VersionLog(spark, output_dir, "exports"), open_warehouse(spark, output_dir)
+    flights, label = store.read(current), _load_label(current)
+    is_merge_current = current == merge.merged
+    sizes = merge.report.select("folder", "merged_rows") if is_merge_current else flights.groupBy("folder").count()
+    sizes = expected = sizes.toDF("folder", "rows_loaded").withColumn("table_name", table_name("folder"))
+
+    earlier = exports.labelled(_load_label(merge.backup)) if warehouse.labelled(_load_label(merge.backup)) else None
+    amends = is_merge_current and earlier is not None and len(earlier.folders) < MAX_FOLDERS
+    if amends:
+        changed = merge.changed.select(table_name("folder").alias("table_name"))
+        expected = sizes.join(changed, "table_name", "left_semi")
+        flights = lookup_join(flights, expected.select("folder"), ["folder"], "left_semi")
 
     def export(path: str) -> None:
-        write_quoted_csv(with_derived_columns(flights), path, LOADED_FLIGHT.names, F.col("table_name"))
+        write_quoted_csv(with_derived_columns(flights), path, LOADED_FLIGHT.names, table_name("folder"))
 
-    exported = VersionLog(spark, output_dir, "exports").publish(export, label)
+    exported = exports.publish(export, label, amends)
     log.info("Loading %s into the warehouse.", exported)
     rows = read_quoted_csv(spark, exported, LOADED_FLIGHT, verbatim=["folder"])
-    expected = flights.groupBy("table_name").agg(F.count("*").alias("rows_loaded"))
-    loaded = replace_tables(warehouse, rows.withColumn("table_name", table_name("folder")), expected, label)
-    return warehouse.read(loaded)
+    replace_tables(warehouse, rows.withColumn("table_name", table_name("folder")), expected, label)
+    return sizes
 
 
 def refresh_warehouse(
@@ -75,6 +81,7 @@ def refresh_warehouse(
 
     Writes `quarantine`, `combined_flights`, `merge_report`, `exports` and `warehouse`, in that order. A
     stage that fails stops the run, and a restart repeats no merge, export or load that was committed.
+    Folders whose offers are those of the last run are not merged, exported or loaded again.
     Returns each folder's row counts.
     """
     output_dir = output_folder(spark, output_dir)
@@ -88,11 +95,9 @@ def refresh_warehouse(
 
     batch, store = run_together(spark, clean, lambda: open_store(spark, data_dir, output_dir, for_merging=True))
     merge = merge_batch(store, batch)
-    folders = save_table(merge.report, output_dir, "merge_report")
-
-    loaded = reload_warehouse(store, merge, output_dir)
-    counts = loaded.groupBy("folder", "table_name").agg(F.count("*").alias("rows_loaded"))
-    return folders.join(counts, "folder").select("folder", "table_name", "stored_rows", "new_rows", "rows_loaded")
+    merge = replace(merge, report=save_table(merge.report, output_dir, "merge_report"))
+    counts = merge.report.join(reload_warehouse(store, merge, output_dir), "folder")
+    return counts.select("folder", "table_name", "stored_rows", "new_rows", "rows_loaded")
 
 
 def _load_label(store_version: Version) -> str:

@@ -6,50 +6,71 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.analysis import associations, distributions, levels
-from farelake.analysis.features import with_features
+from farelake.analysis.factors import ranked_prices
+from farelake.analysis.features import read_features
 from farelake.scratch import output_folder
 from farelake.session import run_together
 from farelake.sources import files
-from farelake.sources.tables import read_flights
 from farelake.sources.versioned import VersionLog
 
-REPORT_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
+Tables = dict[str, Callable[[DataFrame], DataFrame]]
+
+# These tables share one scan of the features: the count of each price under each factor.
+FROM_PRICE_COUNTS: Tables = {
     "overview": levels.price_overview,
     "carrier_statistics": levels.carrier_statistics,
-    "lead_time_curves": levels.lead_time_means,
-    "weekday_means": levels.weekday_means,
-    "correlations": associations.correlations,
     "box_statistics": distributions.box_statistics,
     "densities": distributions.density_curves,
     "hourly_histograms": distributions.hourly_histograms,
+}
+FROM_FEATURES: Tables = {
+    "lead_time_curves": levels.lead_time_means,
+    "weekday_means": levels.weekday_means,
+    "correlations": associations.correlations,
     "price_by_duration": distributions.duration_grid,
     "price_by_layover": distributions.layover_prices,
 }
+REPORT_TABLES = (*FROM_PRICE_COUNTS, *FROM_FEATURES)
 
 
 def read_report_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """One table of the latest report: 'features', or a key of `REPORT_TABLES`."""
+    """One table of the latest report: 'features', or one of `REPORT_TABLES`."""
     return spark.read.parquet(files.join(VersionLog(spark, output_dir, "price_report").location(), name))
 
 
-def price_analysis_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, destination: str | None = None
-) -> DataFrame:
-    """Build the flight features and write the tables behind all price charts; return the overview.
-
-    The tables form one version of `price_report`, so a rerun replaces all of them or none.
-    """
-    features = with_features(read_flights(spark, data_dir, destination))
+def publish_report(features: DataFrame, output_dir: str) -> None:
+    """Write the features and all `REPORT_TABLES` as one version of `price_report`: all of them or none."""
+    spark = features.sparkSession
 
     def write_report(path: str) -> None:
+        def write_tables(tables: Tables, source: DataFrame) -> None:
+            def write(name: str) -> None:
+                tables[name](source).write.parquet(files.join(path, name))
+
+            run_together(spark, *(partial(write, name) for name in tables))
+
         features.write.parquet(files.join(path, "features"))
         stored = spark.read.schema(features.schema).parquet(files.join(path, "features"))
+        run_together(
+            spark,
+            lambda: write_tables(FROM_PRICE_COUNTS, ranked_prices(stored, levels.OVERVIEW_FACTORS)),
+            lambda: write_tables(FROM_FEATURES, stored),
+        )
 
-        def write_table(name: str) -> None:
-            REPORT_TABLES[name](stored).write.parquet(files.join(path, name))
+    VersionLog(spark, output_dir, "price_report").publish(write_report)
 
-        run_together(spark, *(partial(write_table, name) for name in REPORT_TABLES))
 
+def price_analysis_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    destination: str | None = None,
+    csv_dir: str | None = None,
+) -> DataFrame:
+    """Build the flight features and write the tables behind all price charts; return the overview.
+
+    Reads the stored flights, or else the exports in `csv_dir`. A rerun replaces the whole `price_report`.
+    """
     output_dir = output_folder(spark, output_dir)
-    VersionLog(spark, output_dir, "price_report").publish(write_report)
+    publish_report(read_features(spark, data_dir, destination, csv_dir), output_dir)
     return read_report_table(spark, output_dir, "overview")

@@ -4,10 +4,13 @@ import posixpath
 import re
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_FOLDER_NAME_BYTES = 80
+# File systems hold names of 255 bytes, of which 'name=' takes five.
+MAX_FOLDER_NAME_BYTES = 250
+# The characters that Spark writes as three in the name of a partition folder.
+_ESCAPED = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 
 def join(folder: str, *names: str) -> str:
@@ -16,9 +19,9 @@ def join(folder: str, *names: str) -> str:
 
 
 def folder_name(text: Column) -> Column:
-    """A value to partition files by: the text, or its start and a digest if a path could not hold it."""
-    shortened = F.concat_ws("-", F.substring(text, 1, 20), F.sha1(text))
-    return F.when(F.octet_length(text) > MAX_FOLDER_NAME_BYTES, shortened).otherwise(text)
+    """A value to partition files by: the whole text, or its digest if no file system could hold such a name."""
+    length = F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))
+    return F.when(length > MAX_FOLDER_NAME_BYTES, F.sha2(text, 256)).otherwise(text)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,10 +53,33 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file was last written, in seconds since 1970."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() / 1000
+
+
+def listed_uris(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file that Spark has listed for a scan. The list stays inside the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark).toDF("uri")
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    system, location = _locate(spark, join(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder)), pattern))
+    return system.globStatus(location)
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the entries of `folder` that match the glob `pattern`."""
+    return [found.getPath().getName() for found in _glob(spark, folder, pattern) or ()]
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path of the entry of `folder` that sorts last among those matching the glob `pattern`."""
-    system, location = _locate(spark, join(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder)), pattern))
-    found = system.globStatus(location)
+    found = _glob(spark, folder, pattern)
     return found[len(found) - 1].getPath().toString() if found else None
 
 

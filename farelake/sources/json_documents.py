@@ -11,6 +11,8 @@ from farelake.schemas import DOCUMENT, TEXT, amended
 from farelake.sources import files
 
 ALL_DAYS = "all"
+# This file marks documents that hold cleaned values, which would be ruined by cleaning them again.
+CLEANED_MARK = "_CLEANED"
 
 
 def write_documents(documents: DataFrame, path: str, day_folders: bool = False) -> None:
@@ -54,8 +56,15 @@ def holds_documents(spark: SparkSession, path: str) -> bool:
     return files.last_match(spark, path, "to=*") is not None
 
 
+def mark_as_cleaned(spark: SparkSession, path: str) -> None:
+    """Keep the documents at `path` from being taken for landing files."""
+    files.create_text(spark, files.join(path, CLEANED_MARK), "These documents hold cleaned values, not page text.\n")
+
+
 def as_landing_files(spark: SparkSession, path: str) -> DataFrame:
     """Each document as if it had landed as a file of its own, so that the ingest jobs can read it."""
+    if files.exists(spark, files.join(path, CLEANED_MARK)):
+        raise ValueError(f"The documents in {path} are already cleaned, so they cannot be ingested as landing files.")
     lines = spark.read.text(path, recursiveFileLookup=True)
     return lines.select(
         F.xxhash64("value").alias("file_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.functions.csv_text import without_null_marker
+from farelake.operators.joins import lookup_join
 from farelake.sources import files
 
 DIALECT = {
@@ -22,18 +23,35 @@ DIALECT = {
 }
 
 # Line breaks inside fields keep readers from splitting a file, so files are kept small.
-MAX_RECORDS_PER_FILE = 500_000
+MAX_RECORDS_PER_FILE = 50_000
+LONG_NAMES = "_long_names"
 
 
 def write_quoted_csv(rows: DataFrame, path: str, columns: Sequence[str], name: Column) -> None:
     """Write `columns` to one folder `name=<value>` per value of `name`.
 
-    Small outputs get one file each; a large one is shared among many tasks.
+    Small outputs get one file each; a large one is shared among many tasks. A value too long for any file
+    system gets a folder named by its digest, and is reported in full in the table `LONG_NAMES` beside it.
     """
     fields = [_for_writing(rows.schema[column]).alias(column) for column in columns]
-    named = rows.select(*fields, files.folder_name(name).alias("name")).hint("rebalance", "name")
+    folder = files.folder_name(name).alias("name")
+    named = rows.select(*fields, folder).hint("rebalance", "name")
     writer = named.write.options(**DIALECT, quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
     writer.partitionBy("name").csv(path)
+    if files.last_match(rows.sparkSession, path, "name=" + "[0-9a-f]" * 64):
+        names = rows.select(folder, name.alias("full_name")).where(F.col("name") != F.col("full_name"))
+        names.distinct().write.parquet(files.join(path, LONG_NAMES))
+
+
+def with_export_name(rows: DataFrame, path: str, subfolder: Column) -> DataFrame:
+    """Add the `name` for which `write_quoted_csv` made a subfolder of `path`; null for any other subfolder."""
+    escaped = F.replace(F.substr(subfolder, F.lit(len("name=") + 1)), F.lit("+"), F.lit("%2B"))
+    named = rows.withColumn("name", F.when(subfolder.startswith("name="), F.try_url_decode(escaped)))
+    spark, long_names = rows.sparkSession, files.join(path, LONG_NAMES)
+    if not files.exists(spark, long_names):
+        return named
+    restored = lookup_join(named, spark.read.parquet(long_names), ["name"])
+    return restored.withColumn("name", F.coalesce("full_name", "name")).drop("full_name")
 
 
 def read_quoted_csv(

@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.frames import local_rows
 from farelake.schemas import INPUT_TABLES
 from farelake.session import apply_defaults
 from farelake.sources import files, json_documents
-from farelake.sources.versioned import VersionedTable
+from farelake.sources.trees import read_tree
+from farelake.sources.versioned import Layout, VersionedTable, VersionLog
+
+FLIGHT_BUCKETS = 32
+
+
+def flight_layout(buckets: int = FLIGHT_BUCKETS) -> Layout:
+    """How the flight store is filed: a destination lies in one bucket, and there in one stretch of each file."""
+    return Layout(f"pmod(xxhash64(destination), {buckets})", ("destination", "folder", "row_id"))
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -28,9 +37,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_flights(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """The stored flights, of all destinations or of one."""
-    flights = read_table(spark, data_dir, "combined_flights")
-    return flights if destination is None else flights.where(F.col("destination") == destination)
+    """The stored flights, of all destinations or of one. Of a flight store only that one's bucket is opened."""
+    if destination is None:
+        return read_table(spark, data_dir, "combined_flights")
+    store, is_wanted = VersionedTable(spark, data_dir, "combined_flights"), F.col("destination") == destination
+    if (layout := store.layout()) is None:
+        return read_flights(spark, data_dir).where(is_wanted)
+    apply_defaults(spark)
+    bucket = layout.partitions_of(local_rows(spark, [(destination,)], "destination string"))
+    return store.read(where=is_wanted, partitions=bucket)
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,37 +56,23 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The landing files: the table in `data_dir`, or else the files in `landing_dir`.
 
-    That is either a tree `<folder>/<file>` with one document per file, or the `snapshots` folder that
-    `collect_snapshots` writes.
+    That is either a tree `<folder>/<file>` with one document per file, or the documents that
+    `collect_snapshots` or `backfill_from_pages` wrote. No file of a tree is left out: one at the top has an
+    empty folder name, and a deeper one has its subfolders in its own name.
     """
     if landing_dir is None:
         return read_table(spark, data_dir, "landing_files")
     apply_defaults(spark)
+    if (log := VersionLog(spark, landing_dir)).current():
+        landing_dir = log.location()
     if json_documents.holds_documents(spark, landing_dir):
         return json_documents.as_landing_files(spark, landing_dir)
-    return _whole_files(spark, landing_dir, depth=2)
-
-
-def read_exports(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """The exported CSV files: the table in `data_dir`, or the files in `csv_dir`."""
-    if csv_dir is None:
-        return read_table(spark, data_dir, "csv_exports")
-    apply_defaults(spark)
-    found = _whole_files(spark, csv_dir, depth=1).drop("folder")
-    return found.withColumnsRenamed({"file_id": "export_id", "landed_at": "written_at"})
-
-
-def _whole_files(spark: SparkSession, root: str, depth: int) -> DataFrame:
-    """One row per non-empty file that lies `depth` levels below `root`.
-
-    A file keeps its id until it is rewritten. A body that is not UTF-8 is null.
-    """
-    found = spark.read.format("binaryFile").load(str(root), recursiveFileLookup=True)
-    parts = F.split(F.substr("path", F.lit(len(files.qualified(spark, root)) + 2)), "/")
-    return found.where(F.size(parts) == depth).select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        parts[0].alias("folder"),
-        parts[depth - 1].alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+    steps, has_folder = F.col("steps"), F.size("steps") > 1
+    within_folder = F.array_join(F.slice(steps, 2, F.size(steps)), "/")
+    return read_tree(spark, landing_dir).select(
+        "file_id",
+        F.when(has_folder, steps[0]).otherwise("").alias("folder"),
+        F.when(has_folder, within_folder).otherwise(steps[0]).alias("file_name"),
+        F.col("modified_at").alias("landed_at"),
+        "body",
     )

@@ -11,7 +11,7 @@ stream batches safe. Each output takes one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.frames import union_all
+from farelake.operators.frames import local_rows, union_all
 from farelake.operators.joins import join_on_keys
 from farelake.sources import files
 
@@ -44,6 +44,21 @@ class Version:
     undone: list[int]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Rows are filed under the whole number that the SQL `partition` gives, and sorted by `order` in each file.
+
+    It must have few values, such as buckets or calendar days, and never be null.
+    """
+
+    partition: str
+    order: tuple[str, ...]
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which these rows belong."""
+        return set(rows.agg(F.collect_set(F.expr(self.partition))).first()[0])
+
+
 class VersionLog:
     """The versions of one output, whatever the format of its files."""
 
@@ -77,13 +92,13 @@ class VersionLog:
         """The path of the newest folder of a version, by default of the current one."""
         return files.join(self.root, self._or_current(version).folders[-1])
 
-    def publish(self, write: Callable[[str], object], label: str | None = None) -> str:
-        """Let `write` fill a new folder, make it the whole output, and return its path."""
+    def publish(self, write: Callable[[str], object], label: str | None = None, amends: bool = False) -> str:
+        """Let `write` fill a new folder and return its path. It is the whole output, unless it `amends` the others."""
         if done := self.labelled(label):
             return self.location(done)
         base, folder = self.current(), _new_folder_name()
         write(files.join(self.root, folder))
-        return self.location(self._commit(base, [folder], label, {}))
+        return self.location(self._commit(base, [*base.folders, folder] if amends else [folder], label, {}))
 
     def restore(self, number: int) -> Version:
         """Make an earlier version current again, as a new version."""
@@ -127,15 +142,30 @@ class VersionedTable(VersionLog):
     """A Parquet table with versions.
 
     Each folder holds `rows`. A folder made by `replace_keys` also lists `keys`, whose rows in older
-    folders no longer count. A change therefore writes only what it changes.
+    folders no longer count. A change therefore writes only what it changes. A table that is read in parts is
+    written with `replace_partitions` instead: its readers open only the partitions they need, and no old rows.
 
     The writing methods take an optional `check`, which sees the written rows before anyone else does
     and prevents the commit by raising.
     """
 
-    def read(self, version: Version | None = None, where: Column | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. `where` may use the key columns only."""
+    def layout(self) -> Layout | None:
+        """The layout of the current version, if it has one."""
+        version = self.current()
+        stored = version and version.details.get("layout")
+        return Layout(stored[0], tuple(stored[1:])) if stored else None
+
+    def read(
+        self, version: Version | None = None, where: Column | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the current one. `where` may use the key columns only.
+
+        Of a table with a layout only the given `partitions` are read; any other table is read whole.
+        """
         version = self._or_current(version)
+        if "layout" in version.details:
+            rows = self._read_partitions(version, partitions)
+            return rows if where is None else rows.where(where)
         rows = self._scan(version, "rows", "_written_in", where)
         if not version.details["replacing"]:
             return rows.drop("_written_in")
@@ -151,6 +181,35 @@ class VersionedTable(VersionLog):
         details = {"schema": rows.schema.jsonValue(), "key": [], "replacing": []}
         return self._commit(base, [self._stage(rows, check)], label, details)
 
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        partitions: Collection[int] | None = None,
+        label: str | None = None,
+        check: Check | None = None,
+    ) -> Version:
+        """Put `rows` in place of what `read(partitions=partitions)` gives, by default the whole table."""
+        if done := self.labelled(label):
+            return done
+        base, folder, kept = self.current(), _new_folder_name(), {}
+        if partitions is not None and self.layout():
+            if self.layout() != layout:
+                raise ValueError(f"{self.root} has the layout {self.layout()}, not {layout}.")
+            kept = {name: home for name, home in base.details["partitions"].items() if int(name) not in partitions}
+
+        path = files.join(self.root, folder, "rows")
+        filed = rows.withColumn("part", F.expr(layout.partition)).hint("rebalance", "part")
+        filed.sortWithinPartitions("part", *layout.order).write.partitionBy("part").parquet(path)
+        written = {name.removeprefix("part="): folder for name in files.matching_names(self.spark, path, "part=*")}
+        if strays := written.keys() & kept.keys():
+            raise ValueError(f"Rows belong in the partitions {sorted(strays)}, which were not to be replaced.")
+        if check:
+            check(self._read_part(folder, "rows", rows.schema).select(*rows.columns))
+        filing = {"layout": [layout.partition, *layout.order], "partitions": kept | written}
+        folders = [*sorted(set(kept.values())), folder]
+        return self._commit(base, folders, label, {"schema": rows.schema.jsonValue()} | filing)
+
     def append(self, rows: DataFrame, label: str | None = None) -> Version:
         """Add `rows` to the table."""
         if done := self.labelled(label):
@@ -199,6 +258,15 @@ class VersionedTable(VersionLog):
     def _read_part(self, folder: str, part: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(files.join(self.root, folder, part))
 
+    def _read_partitions(self, version: Version, wanted: Collection[int] | None) -> DataFrame:
+        schema = StructType.fromJson(version.details["schema"])
+        paths = [
+            files.join(self.root, folder, "rows", f"part={name}")
+            for name, folder in version.details["partitions"].items()
+            if wanted is None or int(name) in wanted
+        ]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_rows(self.spark, [], schema.toDDL())
+
     def _scan(self, version: Version, part: str, position: str, where: Column | None = None) -> DataFrame:
         """The rows or keys of all folders that have them, each with the position of its folder."""
         schema, folders = StructType.fromJson(version.details["schema"]), version.folders
@@ -217,6 +285,8 @@ class VersionedTable(VersionLog):
         A folder is rewritten only once the later ones outweigh it, so a large table is not copied for
         the sake of a few small changes.
         """
+        if self.layout():
+            raise ValueError(f"{self.root} has a layout; change it with replace_partitions.")
         base = self.current()
         if base is None or len(base.folders) < MAX_FOLDERS:
             return base

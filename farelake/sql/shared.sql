@@ -81,6 +81,19 @@ offers AS (
         WHERE offer IS NOT NULL
     )
 ),
+-- The offers with their duration and their layover in minutes.
+timed_offers AS (
+    SELECT *, [
+        CASE WHEN regexp_full_match(t[1], '[+-]?\d+') AND regexp_full_match(coalesce(t[2], '0'), '[+-]?\d+')
+             THEN try_cast(60 * try_cast(t[1] AS DOUBLE) + try_cast(coalesce(t[2], '0') AS DOUBLE) AS INTEGER) END
+        FOR t IN texts
+    ] AS minutes
+    FROM (
+        SELECT *, [regexp_extract_all(replace(replace(lower(t), 'h', ' '), 'min', ''), '[^\s\pZ]+')
+                   FOR t IN [offer.duration, offer.layover_duration]] AS texts
+        FROM offers
+    )
+),
 cheapest_per_search AS (
     SELECT snapshot_id, origin, destination, flight_date, searched_at, min(price) AS price
     FROM offers

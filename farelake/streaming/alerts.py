@@ -13,15 +13,16 @@ from farelake.operators.frames import spread
 from farelake.operators.joins import Lookup
 from farelake.operators.ordering import with_previous
 from farelake.schemas import ROUTE, TRIP
-from farelake.scratch import materialize, materialize_measuring, output_folder
+from farelake.scratch import materialize, output_folder
 from farelake.sources.tables import read_flights
-from farelake.sources.versioned import VersionedTable, VersionLog
+from farelake.sources.versioned import Layout, VersionedTable, VersionLog
 from farelake.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
 
 # An offer is a bargain at or below this share of its predicted price.
 BARGAIN_SHARE = 0.7
 # The price model is trained again once its history has grown by this share.
 RETRAIN_GROWTH = 0.1
+BY_FLIGHT_WEEK = Layout("floor(unix_date(flight_date) / 7)", TRIP)
 
 
 def price_drops(searches: DataFrame) -> DataFrame:
@@ -44,17 +45,23 @@ def stream_price_drops(
 
     A late snapshot takes its place among the trip's searches and may add, change or withdraw alerts. The
     searches are therefore remembered in the table `trip_searches`, not in one state entry per trip that
-    would grow without bound, and each batch works out the alerts of its own trips again.
+    would grow without bound. Both tables are filed by week of flight; a batch opens only its own weeks, and
+    works out the alerts of its own trips again.
     """
     output_dir = output_folder(spark, output_dir)
     searches = VersionedTable(spark, output_dir, "trip_searches")
     alerts = VersionedTable(spark, output_dir, "price_drops")
 
     def update(snapshots: DataFrame, label: str) -> None:
-        arrived, days = materialize_measuring(cheapest_per_search(snapshots), F.collect_set("flight_date"))
-        known = searches.read(searches.append(arrived, label), where=F.col("flight_date").isin(list(days)))
+        arrived = materialize(cheapest_per_search(snapshots))
         trips = Lookup(arrived.select(*TRIP).distinct(), TRIP)
-        alerts.replace_keys(price_drops(trips.attach(known, "left_semi").distinct()), TRIP, trips.rows, label)
+        weeks = BY_FLIGHT_WEEK.partitions_of(trips.rows)
+        known = arrived.unionByName(searches.read(partitions=weeks)) if searches.current() else arrived
+        known = searches.read(searches.replace_partitions(known, BY_FLIGHT_WEEK, weeks, label), partitions=weeks)
+        drops = price_drops(trips.attach(known, "left_semi").distinct())
+        if alerts.current():
+            drops = drops.unionByName(trips.attach(alerts.read(partitions=weeks), "left_anti"))
+        alerts.replace_partitions(drops, BY_FLIGHT_WEEK, weeks, label)
 
     run_batches(read_stream(spark, data_dir, "fare_snapshots", pace), update, output_dir, "price_drops", pace)
     return alerts.read()

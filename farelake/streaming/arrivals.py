@@ -10,35 +10,35 @@ from farelake.ingest import landing, offers
 from farelake.operators.frames import spread
 from farelake.operators.ranking import last_per_group
 from farelake.schemas import FLIGHT_KEY
-from farelake.scratch import materialize, materialize_measuring, output_folder
+from farelake.scratch import materialize, output_folder
 from farelake.session import run_together
 from farelake.sources import files
-from farelake.sources.versioned import VersionedTable
-from farelake.streaming.runner import CATCH_UP, Pace, read_stream, run, run_batches
+from farelake.sources.versioned import Layout, VersionedTable
+from farelake.streaming.runner import CATCH_UP, Pace, follow_landing, read_stream, run, run_batches
 
 # Of two offers for the same flight, the one that is greater in these columns wins.
 PRECEDENCE = ("landed_at", "snapshot_id", "offer_no")
+BY_SEARCH_DAY = Layout("coalesce(unix_date(search_date), 0)", ("destination", "flight_date"))
 
 
 def upsert_flights(table: VersionedTable, snapshots: DataFrame, label: str | None = None) -> None:
     """Store the offers of `snapshots` that are later than the table's offer for the same flight.
 
-    Only the stored rows of the batch's search days are read, and only the winners are written.
+    The table is filed by search day, and only the batch's days are read and written.
     """
-    arrived = offers.clean_offers(spread(snapshots)).withColumns(flight_key_parts())
-    latest = last_per_group(arrived, FLIGHT_KEY, PRECEDENCE)
+    rivals = materialize(offers.clean_offers(spread(snapshots)).withColumns(flight_key_parts()))
+    days = BY_SEARCH_DAY.partitions_of(rivals)
     if table.current() is not None:
-        latest, days = materialize_measuring(latest, F.collect_set("search_date"))
-        stored = table.read(where=F.col("search_date").isin(list(days)) | F.col("search_date").isNull())
-        rivals = stored.select(*FLIGHT_KEY, *PRECEDENCE, F.lit(True).alias("is_stored"))
-        both = latest.unionByName(rivals, allowMissingColumns=True)
-        winners = last_per_group(both, FLIGHT_KEY, [*PRECEDENCE, "is_stored"])
-        latest = winners.where(F.col("is_stored").isNull()).drop("is_stored")
-    table.replace_keys(latest, FLIGHT_KEY, label=label)
+        rivals = rivals.unionByName(table.read(partitions=days))
+    table.replace_partitions(last_per_group(rivals, FLIGHT_KEY, PRECEDENCE), BY_SEARCH_DAY, days, label)
 
 
 def stream_ingest_landing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Append each offer of the arriving landing files, cleaned and exactly once, to `landed_offers`.
 
@@ -56,7 +56,7 @@ def stream_ingest_landing(
             lambda: quarantine.append(landing.rejects(parsed), label),
         )
 
-    run_batches(read_stream(spark, data_dir, "landing_files", pace), ingest, output_dir, "landed_offers", pace)
+    follow_landing(spark, data_dir, landing_dir, ingest, output_dir, "landed_offers", pace)
     return table.read().select("file_id", "offer_no", "folder", "landed_at", "destination", "flight_date", "price")
 
 

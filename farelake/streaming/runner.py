@@ -4,15 +4,23 @@ Every job keeps its progress and state under `<output_dir>/_progress/<name>`. Ru
 same output folder resumes it. No job sets a watermark: a row counts however late it comes.
 """
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from farelake.operators.frames import local_rows
+from farelake.operators.joins import Lookup
 from farelake.schemas import INPUT_TABLES
 from farelake.session import apply_defaults
 from farelake.sources import files
+from farelake.sources.tables import read_landing
+from farelake.sources.versioned import VersionedTable
+
+Apply = Callable[[DataFrame, str], object]
 
 
 @dataclass(frozen=True)
@@ -33,6 +41,11 @@ CATCH_UP = Pace()
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Follow `<data_dir>/<name>.parquet`, a file or a growing folder, under its declared schema."""
     apply_defaults(spark)
+    if VersionedTable(spark, data_dir, name).current():
+        raise ValueError(
+            f"{name} in {data_dir} is a versioned table, whose rows get replaced, and a stream can only follow"
+            f" rows that are added. Run a batch job on it, or follow a folder that holds only {name}.parquet."
+        )
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", pace.files_per_batch)
     # A plain path must be a folder; a glob may match a single file too.
     return reader.parquet(files.join(data_dir, f"{{{name}.parquet}}"))
@@ -49,9 +62,40 @@ def run(writer: DataStreamWriter, output_dir: str, name: str, pace: Pace) -> Non
         query.stop()
 
 
-def run_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], object], output_dir: str, name: str, pace: Pace
-) -> None:
-    """Call `apply` with each batch's new or changed rows, and with a label that a replay will have again."""
-    writer = stream.writeStream.outputMode("update")
+def run_batches(stream: DataFrame, apply: Apply, output_dir: str, name: str, pace: Pace) -> None:
+    """Call `apply` with each batch's new or changed rows, and with a label that a replay will have again.
+
+    If nothing has arrived yet it is called without rows, so that its tables exist.
+    """
+    spark, writer = stream.sparkSession, stream.writeStream.outputMode("update")
     run(writer.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}")), output_dir, name, pace)
+    if files.last_match(spark, files.join(output_dir, "_progress", name, "commits"), "[0-9]*") is None:
+        apply(local_rows(spark, [], stream.schema.toDDL()), "start")
+
+
+def follow_landing(
+    spark: SparkSession, data_dir: str, landing_dir: str | None, apply: Apply, output_dir: str, name: str, pace: Pace
+) -> None:
+    """`run_batches` over the landing files: the table in `data_dir`, or else the tree in `landing_dir`.
+
+    Spark's file source takes each path only once and skips empty files. A tree is therefore listed at every
+    turn, and the deliveries not seen before are copied to a table, whose every version is then one batch.
+    """
+    if landing_dir is None:
+        run_batches(read_stream(spark, data_dir, "landing_files", pace), apply, output_dir, name, pace)
+        return
+    seen, pending = (VersionedTable(spark, output_dir, "_progress", name, table) for table in ("seen", "pending"))
+    pause = pace.interval and spark.range(1).select(F.expr(f"INTERVAL '{pace.interval}'")).first()[0]
+    while True:
+        if (batch := pending.current()) and not seen.labelled(label := f"tree-{batch.number}"):
+            apply(pending.read(batch), label)
+            seen.append(pending.read(batch).select("file_id"), label)
+        landed = read_landing(spark, data_dir, landing_dir)
+        unseen = landed.select("file_id").subtract(seen.read()) if batch else landed.select("file_id")
+        taken = Lookup(unseen.limit(pace.files_per_batch), ["file_id"])
+        if not (batch and taken.is_empty):
+            pending.replace(taken.attach(landed, "left_semi"))
+        elif pause:
+            time.sleep(pause.total_seconds())
+        else:
+            return

@@ -11,7 +11,8 @@ from farelake.ingest.places import read_city_points
 from farelake.operators.joins import lookup_join
 from farelake.scratch import materialize, output_folder
 from farelake.sources.tables import has_table, read_flights
-from farelake.sources.versioned import save_table
+from farelake.sources.versioned import VersionedTable, save_table
+from farelake.warehouse.store import rewrite_store
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +79,8 @@ def correct_coordinates(spark: SparkSession, data_dir: str, output_dir: str | No
     moved, remeasured = cities.agg(F.count("*"), F.count_if("distance_changed")).first()
     log.info("Correcting the coordinates of %d cities and the distances of %d.", moved, remeasured)
 
-    corrected = save_table(apply_corrections(flights, corrections), output_dir, "combined_flights")
+    store = VersionedTable(spark, output_dir, "combined_flights")
+    corrected = store.read(rewrite_store(store, apply_corrections(flights, corrections)))
     return corrected.withColumn("point", parse_point("destination_coordinates")).select(
         "row_id",
         F.col("point.lat").alias("destination_lat"),

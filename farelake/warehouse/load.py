@@ -9,14 +9,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.text import is_blank
-from farelake.ingest.csv_exports import EXPORTED_FLIGHT, split_files, typed_records
+from farelake.ingest.csv_exports import EXPORTED_FLIGHT, describe_exports, records_of
 from farelake.operators.frames import conform, spread
-from farelake.operators.joins import lookup_join
 from farelake.operators.ranking import last_per_group
 from farelake.schemas import TEXT, TEXT_MAP, struct, types_of
 from farelake.scratch import materialize_measuring, output_folder
-from farelake.sources.tables import read_exports
+from farelake.sources.export_folders import read_exports
 from farelake.sources.versioned import Version, VersionedTable, save_table
 
 log = logging.getLogger(__name__)
@@ -56,21 +54,28 @@ def replace_tables(
     return warehouse.replace_keys(clustered, ["table_name"], expected, label, check_counts)
 
 
-def validate_files(exports: DataFrame) -> DataFrame:
-    """One row per '.csv' file: its `table_name`, `status`, `rows_loaded` and, if it failed, the `error`."""
-    status = (
-        F.when(is_blank(F.substring_index("body", "\n", 1)), "skipped")
-        .when(F.col("damage").isNotNull(), "failed")
-        .otherwise("loaded")
-    )
-    return split_files(exports).withColumn("status", status).select(
-        "export_id",
-        "written_at",
-        F.regexp_replace("file_name", r"\.csv\z", "").alias("table_name"),
-        "status",
-        F.when(F.col("status") == "loaded", F.col("record_count")).otherwise(0).alias("rows_loaded"),
-        F.when(F.col("status") == "failed", F.col("damage")).alias("error"),
-    )
+def load_exports(exports: DataFrame, described: DataFrame, output_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """Load the last sound export of each table, given their `describe_exports`. Writes and returns `load_report`."""
+    status = F.when(F.col("starts_blank"), "skipped").when(F.col("damage").isNotNull(), "failed").otherwise("loaded")
+    fates = {
+        "status": status,
+        "rows_loaded": F.when(status == "loaded", F.col("record_count")).otherwise(0),
+        "error": F.when(status == "failed", F.col("damage")),
+    }
+    checked = described.withColumns(fates).select("export_id", "written_at", "table_name", *fates, "parts")
+    checked, failed = materialize_measuring(checked, F.count("error"))
+    current = last_per_group(checked.where(F.col("status") == "loaded"), ["table_name"], ["written_at", "export_id"])
+    rows = records_of(exports, current, LOADED_FLIGHT, "table_name")
+    replace_tables(open_warehouse(exports.sparkSession, output_dir), rows, current)
+
+    report = checked.join(current.select("export_id", F.lit(True).alias("is_current")), "export_id", "left")
+    report = save_table(report.drop("parts").fillna({"is_current": False}), output_dir, "load_report")
+    if failed:
+        message = f"{failed} files could not be loaded; see load_report in {output_dir}."
+        if fail_on_error:
+            raise LoadError(message)
+        log.error(message)
+    return report
 
 
 def load_warehouse(
@@ -86,21 +91,6 @@ def load_warehouse(
     matters, so only that one is loaded. Every file's fate, with the error if it failed, is written to
     `load_report`. With `fail_on_error`, damaged files raise `LoadError` once the rest is loaded.
     """
-    output_dir = output_folder(spark, output_dir)
     exports = spread(read_exports(spark, data_dir, csv_dir))
-    checked, failed = materialize_measuring(validate_files(exports), F.count("error"))
-    loadable = checked.where(F.col("status") == "loaded")
-    current = last_per_group(loadable, ["table_name"], ["written_at", "export_id"])
-
-    current_files = lookup_join(exports, current.select("export_id", "table_name"), ["export_id"], "inner")
-    rows = typed_records(split_files(current_files), LOADED_FLIGHT, "table_name")
-    replace_tables(open_warehouse(spark, output_dir), rows, current)
-
-    report = checked.join(current.select("export_id", F.lit(True).alias("is_current")), "export_id", "left")
-    report = save_table(report.fillna({"is_current": False}), output_dir, "load_report")
-    if failed:
-        message = f"{failed} files could not be loaded; see load_report in {output_dir}."
-        if fail_on_error:
-            raise LoadError(message)
-        log.error(message)
+    report = load_exports(exports, describe_exports(exports), output_folder(spark, output_dir), fail_on_error)
     return report.select("export_id", "table_name", "status", "rows_loaded", "is_current")

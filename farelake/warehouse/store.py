@@ -1,12 +1,14 @@
 """The flight store: a versioned table that new offers are merged into.
 
+It is filed by destination, and a merge rewrites only the buckets that hold the folders it changes.
 Every change leaves the previous version in place as its backup; `VersionedTable.restore` brings it back.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.identity import KEY_DATES, KEY_TEXTS, flight_id, flight_key_parts
@@ -14,18 +16,19 @@ from farelake.functions.text import present
 from farelake.ingest.flight_rows import flight_rows
 from farelake.ingest.places import read_city_points
 from farelake.operators.frames import conform, named, spread
-from farelake.operators.joins import Lookup
+from farelake.operators.joins import Lookup, lookup_join
 from farelake.operators.ordering import with_row_number
 from farelake.operators.ranking import last_per_group
 from farelake.schemas import DOUBLE, INPUT_TABLES, LONG, TEXT, amended, types_of
-from farelake.scratch import materialize_measuring, output_folder
+from farelake.scratch import materialize, materialize_measuring, output_folder
 from farelake.session import run_together
-from farelake.sources.tables import read_flights, read_snapshots
-from farelake.sources.versioned import Version, VersionedTable, save_table
+from farelake.sources.tables import flight_layout, read_flights, read_snapshots
+from farelake.sources.versioned import Layout, Version, VersionedTable, save_table
 
 log = logging.getLogger(__name__)
 
-# The stored flights, widened to hold new rows: `batch` and `document_id` say where such a row came from.
+# The stored flights, widened to hold new rows: `document_id` says where such a row came from, and `batch` is
+# the fingerprint of all the offers that its folder got with it.
 STORED_FLIGHT = amended(
     INPUT_TABLES["combined_flights"],
     flight_id=TEXT,
@@ -40,19 +43,29 @@ ARRIVAL_ORDER = ("landed_at", "document_id", "offer_no")
 
 @dataclass(frozen=True)
 class Batch:
-    """New offers, cleaned and numbered from 1. The `label` is the same whenever the same offers arrive."""
+    """New offers, cleaned, and a summary of each of their `folders`.
+
+    The `label` is the same exactly when the same offers arrive with the same values.
+    """
 
     label: str
     rows: DataFrame
+    folders: DataFrame
 
 
 @dataclass(frozen=True)
 class Merge:
-    """A committed merge: the store's versions around it, and its row counts per folder."""
+    """A committed merge: the store's versions around it, its row counts per folder, and the `changed` folders."""
 
     backup: Version
     merged: Version
     report: DataFrame
+    changed: DataFrame
+
+
+def rewrite_store(store: VersionedTable, flights: DataFrame) -> Version:
+    """Make `flights` the whole store, in the layout that it has or else the usual one."""
+    return store.replace_partitions(flights, store.layout() or flight_layout())
 
 
 def open_store(spark: SparkSession, data_dir: str, output_dir: str, for_merging: bool = False) -> VersionedTable:
@@ -60,48 +73,80 @@ def open_store(spark: SparkSession, data_dir: str, output_dir: str, for_merging:
     store = VersionedTable(spark, output_dir, "combined_flights")
     is_new = store.current() is None
     flights = read_flights(spark, data_dir) if is_new else store.read()
-    if for_merging and not types_of(STORED_FLIGHT).items() <= types_of(flights.schema).items():
-        store.replace(conform(flights, STORED_FLIGHT))
+    if for_merging and not (store.layout() and types_of(STORED_FLIGHT).items() <= types_of(flights.schema).items()):
+        rewrite_store(store, conform(flights, STORED_FLIGHT))
     elif is_new:
         store.replace(flights)
     return store
 
 
 def prepare_batch(documents: DataFrame, points: DataFrame) -> Batch:
-    """Turn snapshots with a `document_id`, `folder` and `landed_at` into rows for the store."""
+    """Turn snapshots with a `document_id`, `folder` and `landed_at` into offers for the store."""
     offers = flight_rows(documents, points, ["document_id", "landed_at"])
-    offers = offers.select(*(name for name in offers.columns if name in (*STORED_FLIGHT.names, *ARRIVAL_ORDER)))
-    fingerprint = F.sum(F.xxhash64("folder", *ARRIVAL_ORDER, "flight_id", "price").cast("decimal(38, 0)"))
-    offers, checksum = materialize_measuring(offers, fingerprint)
-    label = f"batch-{int(checksum or 0) % 2**64:016x}"
-    numbered = with_row_number(offers, ARRIVAL_ORDER, "row_id").withColumn("batch", F.lit(label))
-    return Batch(label, numbered.select(*STORED_FLIGHT.names))
+    needed = {*STORED_FLIGHT.names, *ARRIVAL_ORDER}
+    offers = materialize(offers.select(*(name for name in offers.columns if name in needed)))
+    folders = offers.groupBy("folder").agg(
+        F.count("*").alias("new_rows"),
+        F.count_distinct("flight_id").alias("new_flights"),
+        _fingerprint(offers.columns).alias("batch"),
+    )
+    folders, fingerprint = materialize_measuring(folders, _fingerprint(["batch"]))
+    return Batch(f"batch-{fingerprint}", offers, folders)
 
 
 def merge_batch(store: VersionedTable, batch: Batch) -> Merge:
-    """Merge a batch into the store, unless that was done before. Folders without new rows are not rewritten."""
-    merged = store.labelled(batch.label)
-    backup = store.version(merged.number - 1) if merged else store.current()
-    stored = store.read(backup).select(*STORED_FLIGHT.names)
+    """Merge a batch into the store, unless that was done before.
 
-    sides = stored.withColumn("is_new", F.lit(False)).unionByName(batch.rows.withColumn("is_new", F.lit(True)))
-    folders = sides.groupBy("folder").agg(
-        F.count_if(~F.col("is_new")).alias("stored_rows"),
-        F.count_if("is_new").alias("new_rows"),
-        F.max(F.when(~F.col("is_new"), F.col("row_id"))).alias("last_row_id"),
-    )
-    folders, last_row_id = materialize_measuring(folders, F.max("last_row_id"))
+    A folder is left alone if it gets no offers, or the very offers of its last merge and holds each flight once.
+    """
+    merged, layout = store.labelled(batch.label), store.layout()
+    backup = store.version(merged.number - 1) if merged else store.current()
+    folders = _stored_folders(store.read(backup), layout).join(batch.folders, "folder", "full")
+    is_repeat = F.col("last.batch").eqNullSafe(F.col("batch")) & (F.col("last.rows") == F.col("new_flights"))
+    folders = folders.fillna(0, ["stored_rows", "new_rows"]).withColumn("changes", (F.col("new_rows") > 0) & ~is_repeat)
+    folders, last_row_id = materialize_measuring(folders, F.max("last.row_id"))
+    changed = Lookup(folders.where("changes").select("folder", "batch"), ["folder"])
+    new = changed.attach(batch.rows, "inner")
+    stored_buckets = folders.where("changes").select(F.explode("buckets")).distinct()
+    buckets = layout.partitions_of(new) | {bucket for (bucket,) in stored_buckets.collect()}
 
     if merged is None:
         log.info("Merging %s; version %d of %s is the backup.", batch.label, backup.number, store.root)
-        new = batch.rows.withColumn("row_id", F.col("row_id") + (last_row_id or 0))
-        touched = folders.where(F.col("new_rows") > 0)
-        rows = merge_rows(stored, new, touched.where(F.col("stored_rows") > 0).select("folder"))
-        merged = store.replace_keys(rows, ["folder"], touched, batch.label)
+        new = with_row_number(new, ARRIVAL_ORDER, "row_id", (last_row_id or 0) + 1).select(*STORED_FLIGHT.names)
+        stored = store.read(backup, partitions=buckets).select(*STORED_FLIGHT.names)
+        rows = merge_rows(stored, new, folders.where(F.col("changes") & (F.col("stored_rows") > 0)).select("folder"))
+        bystanders = changed.attach(stored, "left_anti")
+        merged = store.replace_partitions(rows.unionByName(bystanders), layout, buckets, batch.label)
+
+    after = store.read(merged, partitions=buckets).groupBy("folder").count()
+    report = folders.join(after, "folder", "left").select(
+        "folder",
+        "stored_rows",
+        "new_rows",
+        F.when(F.col("changes"), F.col("count")).otherwise(F.col("stored_rows")).alias("merged_rows"),
+        F.lit(backup.number).alias("backup_version"),
+    )
+    return Merge(backup, merged, report, changed.rows.select("folder"))
+
 
-    after = store.read(merged).groupBy("folder").agg(F.count("*").alias("merged_rows"))
-    report = folders.drop("last_row_id").join(after, "folder").withColumn("backup_version", F.lit(backup.number))
-    return Merge(backup, merged, report)
+def _fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: a text that depends on all values of these columns, and not on the order of the rows."""
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)")
+    return F.coalesce(F.abs(F.sum(hashes)), F.lit(0)).cast("string")
+
+
+def _stored_folders(stored: DataFrame, layout: Layout) -> DataFrame:
+    """Each folder's `stored_rows`, the `buckets` that hold them, and the `last` batch that it got."""
+    batches = stored.groupBy("folder", "batch").agg(
+        F.count("*").alias("rows"),
+        F.max("row_id").alias("row_id"),
+        F.collect_set(F.expr(layout.partition)).alias("buckets"),
+    )
+    return batches.groupBy("folder").agg(
+        F.sum("rows").alias("stored_rows"),
+        F.array_distinct(F.flatten(F.collect_set("buckets"))).alias("buckets"),
+        F.max(F.struct("row_id", "batch", "rows")).alias("last"),
+    )
 
 
 def merge_rows(stored: DataFrame, new: DataFrame, shared_folders: DataFrame) -> DataFrame:
@@ -143,8 +188,8 @@ def merge_into_combined(spark: SparkSession, data_dir: str, output_dir: str | No
     merge = merge_batch(store, batch)
     save_table(merge.report, output_dir, "merge_report")
 
-    is_new = F.col("batch").eqNullSafe(batch.label)
-    return store.read(merge.merged).select(
+    is_new = F.col("new_rows").isNotNull()
+    return lookup_join(store.read(merge.merged), batch.folders, ["folder", "batch"]).select(
         "folder",
         *KEY_DATES,
         *(present(name).alias(name) for name in KEY_TEXTS),
@@ -159,5 +204,5 @@ def dedupe_with_backup(spark: SparkSession, data_dir: str, output_dir: str | Non
     store = open_store(spark, data_dir, output_folder(spark, output_dir))
     backup = store.current()
     log.info("Version %d of %s, from %s, is the backup.", backup.number, store.root, backup.committed_at)
-    cleaned = store.replace(without_superseded(store.read(backup)))
+    cleaned = rewrite_store(store, without_superseded(store.read(backup)))
     return store.read(cleaned).select("row_id", "folder", "airlines", "price", "superseded")

@@ -1,8 +1,9 @@
-"""Stopping a job at the worst moment: its files are written, but not yet committed."""
+"""Failures on purpose: stopping a job just before a commit, and spoiling files that it should not read."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 from farelake.sources import files
@@ -24,3 +25,15 @@ def stopping_before_commit_to(output: str, after: int = 0) -> Iterator[None]:
 
     with patch.object(files, "create_text", create_or_stop):
         yield
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Corrupt the files for a while, so that whatever opens one fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

@@ -104,6 +104,21 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def deliver(data_dir: Path, table: str, rows: list[dict]) -> None:
+    """Add a file of rows to a table that is a growing folder."""
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def write_tree(root: Path, files: dict[str, dict | bytes]) -> str:
+    """Write documents or raw bytes under their relative paths."""
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(json.dumps(content, indent=4).encode() if isinstance(content, dict) else content)
+    return str(root)
+
+
 def load(data_dir: str, name: str) -> list[dict]:
     """The rows of an input table, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

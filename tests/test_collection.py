@@ -10,13 +10,15 @@ from farelake.collection import cards
 from farelake.collection.documents import drop_empty_offers, nest_snapshots
 from farelake.collection.frontier import crawl_frontier, planning_period
 from farelake.ingest.landing import read_landing_offers
+from farelake.plans.backfill import backfill_from_pages
 from farelake.plans.collect import collect_snapshots
+from farelake.plans.combine import combine_landing_folders
 from farelake.schemas import INPUT_TABLES
 from farelake.sources.json_documents import read_documents
 from farelake.sources.versioned import VersionedTable, VersionLog
 from tests.support.brute_force import grouped, read_cards
 from tests.support.compare import assert_same_rows, records
-from tests.support.tables import flight, landing_file, load, offer, snapshot, write_tables
+from tests.support.tables import flight, landing_file, load, offer, page, snapshot, write_tables
 
 
 @pytest.mark.parametrize("job", [cards.extract_flight_cards, cards.card_fares_and_baggage, cards.card_layovers])
@@ -42,7 +44,7 @@ def expected_documents(data_dir: str) -> tuple[list[dict], list[dict]]:
         for page in fetched:
             offers, text = read_cards(page["html"])[:25], (page["html"] or "").lower()
             if offers and "captcha" not in text and "verify you're a human" not in text:
-                unread = dict.fromkeys(("arrival_time", "flight_number", "equipment_type")) | {"origin_airport": "BOD"}
+                unread = dict.fromkeys(("flight_number", "equipment_type")) | {"origin_airport": "BOD"}
                 documents.append(
                     {
                         "search_date": f"{page['fetched_at']:%Y-%m-%d %H:%M:%S}",
@@ -99,6 +101,34 @@ def test_documents_can_be_found_by_destination_and_date(spark, tmp_path, output_
     found = read_documents(spark, path, destination="A/1", flight_date=days[1]).collect()
     assert [(row.destination, row.flight_date) for row in found] == [("A/1", "2024-12-21")]
     assert len(list(Path(path).glob("*/day=*"))) == (4 if day_folders else 2)
+    with pytest.raises(ValueError, match="already cleaned"):
+        read_landing_offers(spark, str(tmp_path), landing_dir=path)
+
+
+def test_a_backfill_keeps_every_usable_page_and_equals_ingesting_its_documents(spark, data_dir, tmp_path, output_dir):
+    line = '<div class="vmXl">{}</div>'.format
+    paragraph = f"<p>{line('1 escale')}<br><b>{line(' inner ')}</b>{line('b')}</p>"
+    nested = f'<div class="nrc6">{line("a")}{paragraph}{line("c")}</div>'
+    tables = {name: load(data_dir, name) for name in ("result_pages", "destinations", "city_countries", "geocodes")}
+    tables["result_pages"] += [page(-1, nested, destination="GONE"), page(-2, nested, destination="GONE")]
+    pages_dir = write_tables(tmp_path / "data", **tables)
+    result = backfill_from_pages(spark, pages_dir, output_dir)
+
+    refusals = ("captcha", "verify you're a human")
+    cards = [
+        {"page_id": fetched["page_id"], "card_no": number, "raw_arrival_time": card["arrival_time"]}
+        for fetched in tables["result_pages"]
+        if not any(phrase in (fetched["html"] or "").lower() for phrase in refusals)
+        for number, card in enumerate(read_cards(fetched["html"])[:25], 1)
+    ]
+    assert_same_rows(result.select(*cards[0]), cards)
+    assert result.where("page_id = -1").select("destination_city", "raw_arrival_time").collect() == [("N/A", "inner")]
+    left_out = {row.page_id for row in VersionedTable(spark, output_dir, "pages_left_out").read().collect()}
+    assert left_out == {fetched["page_id"] for fetched in tables["result_pages"]} - {card["page_id"] for card in cards}
+
+    cleaned = result.drop(*cards[0])
+    ingested = combine_landing_folders(spark, pages_dir, landing_dir=f"{output_dir}/backfilled_snapshots")
+    assert_same_rows(cleaned, ingested.select(*cleaned.columns))
 
 
 def test_pruned_snapshots_keep_their_schema(spark, tmp_path, output_dir):

@@ -1,7 +1,6 @@
 """From landing files and CSV exports to typed rows. The broken files are made up for these tests."""
 
 import csv
-import json
 import math
 import random
 import re
@@ -24,18 +23,11 @@ from farelake.sources.versioned import VersionedTable, VersionLog
 from farelake.sql_definitions import sql_definitions
 from tests.support.brute_force import ellipsoid_distance_km, grouped, read_csv
 from tests.support.compare import assert_same_rows, records, run_sql
-from tests.support.tables import as_snapshots, document, landing_file, load, offer, write_tables
+from tests.support.tables import as_snapshots, document, landing_file, load, offer, write_tables, write_tree
 
 NULL_TEXTS = (None, "", "N/A", "n/a", "NA", "<NA>", "NULL", "null", "NaN", "nan", "None")
 
 
-def write_tree(root: Path, files: dict[str, dict | bytes]) -> str:
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(json.dumps(content, indent=4).encode() if isinstance(content, dict) else content)
-    return str(root)
-
-
 def test_a_folder_tree_becomes_the_known_csv(spark, tmp_path, output_dir):
     def search(searched: str, day: str, *prices: int) -> dict:
         shown = {"departure_time": "15:25 – 16:25", "arrival_time": "direct", "destination_airport": "DUB"}
@@ -47,6 +39,7 @@ def test_a_folder_tree_becomes_the_known_csv(spark, tmp_path, output_dir):
         "DUB_19_11/second.json": search("2024-11-19 23:57:55", "2024-11-22", 183, 156),
         "DUB_19_11/cut.json": b'{"flights": [',
         "LIS/latin.json": b'{"flights": [{"price": "\xe9"}]}',
+        "LIS/crashed.json": b"",
         "2024/stray.json": document(offer()),
     }
     places = write_tables(
@@ -75,7 +68,7 @@ def test_a_folder_tree_becomes_the_known_csv(spark, tmp_path, output_dir):
     ]
     assert len({(fields[1], fields[-1]) for fields in csv.reader(lines)}) == 2
     quarantine = VersionedTable(spark, output_dir, "quarantine").read().select("file_name", "reason")
-    assert dict(quarantine.collect()) == {"cut.json": "invalid_json", "latin.json": "empty"}
+    assert dict(quarantine.collect()) == {"cut.json": "invalid_json", "latin.json": "empty", "crashed.json": "empty"}
 
 
 def test_the_whole_transform_agrees_with_its_single_steps(spark, any_dir, tmp_path):

@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,8 +12,8 @@ from farelake.sql_definitions import sql_definitions
 from farelake.streaming.alerts import stream_price_drops, stream_score_offers
 from farelake.streaming.runner import Pace
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.stops import stopping_before_commit_to
-from tests.support.tables import arrow_table, flight, load, offer, snapshot
+from tests.support.stops import stopping_before_commit_to, unreadable
+from tests.support.tables import deliver, flight, load, offer, snapshot
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -31,12 +30,6 @@ STREAMS = {
 }
 
 
-def deliver(data_dir: Path, table: str, rows: list[dict]) -> None:
-    folder = data_dir / f"{table}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
-
-
 def forget_last_batch(output_dir: str) -> None:
     """Leave the job as if it had stopped after writing its last batch but before recording that it had."""
     (commits,) = Path(output_dir).glob("_progress/*/commits")
@@ -103,3 +96,15 @@ def test_offers_are_scored_once_and_the_model_follows_its_history(spark, tmp_pat
     scored = scored_after(snapshot(5, offer(price="300 €"), destination="FAR"))
     assert (scored[5].model_version, scored[5].is_bargain) == (2, True)
     assert len(VersionLog(spark, output_dir, "fare_model").history()) == 2
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("stream_upsert_flights", "latest_flights"), ("stream_price_drops", "trip_searches")]
+)
+def test_a_batch_opens_only_the_files_of_its_own_dates(spark, tmp_path, output_dir, name, table):
+    deliver(tmp_path, "fare_snapshots", [snapshot(1, offer())])
+    JOBS[name](spark, str(tmp_path), output_dir)
+    deliver(tmp_path, "fare_snapshots", [snapshot(2, offer(), search_date="2024-11-05", flight_date="2025-03-01")])
+    with unreadable(Path(output_dir, table).rglob("*.parquet")):
+        JOBS[name](spark, str(tmp_path), output_dir)
+    assert VersionedTable(spark, output_dir, table).read().count() == 2

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.analysis.levels import describe_by_carrier
+from farelake.ingest.csv_exports import count_export_rows
 from farelake.operators.frames import local_rows
 from farelake.plans import refresh
 from farelake.plans.report import REPORT_TABLES, price_analysis_report, read_report_table
@@ -17,6 +18,7 @@ from farelake.sources.versioned import VersionedTable, VersionLog
 from farelake.sql_definitions import sql_definitions
 from farelake.warehouse import load as loading
 from farelake.warehouse import staging
+from farelake.warehouse.compaction import compact_flight_store
 from farelake.warehouse.coordinates import correct_coordinates
 from farelake.warehouse.store import dedupe_with_backup, merge_into_combined
 from tests.support.brute_force import ellipsoid_distance_km, grouped, read_csv
@@ -165,8 +167,45 @@ def test_a_refresh_survives_a_stop_at_every_stage_and_then_loads_only_changes(sp
     counts = refresh.refresh_warehouse(spark, later, output_dir).drop("table_name")
     assert sorted(counts.collect()) == [("AAA", 3, 1, 3), ("OLD", 2, 0, 2)]
     assert sorted(row.price for row in warehouse.read().collect()) == [5, 100, 100, 100, 100]
-    exported = Path(VersionLog(spark, output_dir, "exports").location())
-    assert [path.name for path in exported.glob("name=*")] == ["name=vols_aaa_combines"]
+    exported = count_export_rows(spark, later, csv_dir=f"{output_dir}/exports")
+    assert dict(exported.collect()) == {"vols_aaa_combines.csv": 3, "vols_old_combines.csv": 2, "TOTAL": 5}
+
+
+def test_a_refresh_rewrites_only_the_folders_whose_result_changes(spark, tmp_path, output_dir):
+    def refreshed(name: str, landed: list[dict]) -> tuple[list, list]:
+        data_dir = write_tables(tmp_path / name, combined_flights=STORED, landing_files=landed, **PLACES)
+        counts = refresh.refresh_warehouse(spark, data_dir, output_dir).drop("table_name").collect()
+        newest = Path(VersionLog(spark, output_dir, "exports").location())
+        return sorted(counts), sorted(path.name.split("_")[1] for path in newest.glob("name=*"))
+
+    kept = [landing_file(1, document(offer())), landing_file(2, document(offer(), offer()), folder="TWO")]
+    refreshed("first", [*kept, landing_file(3, document(offer()), folder="FIX")])
+    corrected = landing_file(3, document(offer(airlines=["Air Two"])), folder="FIX")
+    counts, rewritten = refreshed("second", [*kept, corrected, landing_file(4, document(offer()), folder="NEW")])
+
+    assert counts == [("AAA", 2, 1, 2), ("FIX", 1, 1, 1), ("NEW", 0, 1, 1), ("OLD", 2, 0, 2), ("TWO", 2, 2, 1)]
+    assert rewritten == ["fix", "new", "two"]
+    loaded = loading.open_warehouse(spark, output_dir).read()
+    assert dict(loaded.groupBy("folder").count().collect()) == {row.folder: row.rows_loaded for row in counts}
+    assert loaded.where("folder = 'FIX'").first().airlines == "Air Two"
+
+
+def test_reads_and_merges_leave_the_buckets_of_other_destinations_alone(spark, tmp_path, output_dir):
+    stored = [flight(1), flight(2, folder="OLD"), flight(3, folder="FAR", destination="FAR")]
+    stored.append(flight(4, destination=None))
+    data_dir = write_tables(tmp_path / "data", combined_flights=stored, fare_snapshots=[snapshot(1, offer())])
+    compact_flight_store(spark, data_dir, output_dir)
+    with stopping_before_commit_to("combined_flights"), pytest.raises(Stopped):
+        compact_flight_store(spark, data_dir, output_dir, buckets=2)
+    assert_same_rows(read_flights(spark, output_dir), load(data_dir, "combined_flights"))
+    one_destination = read_flights(spark, output_dir, "AAA")
+    assert (sorted(row.row_id for row in one_destination.collect()), len(one_destination.inputFiles())) == ([1, 2], 1)
+
+    merge_into_combined(spark, data_dir, output_dir)
+    store = VersionedTable(spark, output_dir, "combined_flights")
+    before, after = (set(store.read(version).inputFiles()) for version in store.history()[-2:])
+    assert before & after == set(read_flights(spark, output_dir, "FAR").inputFiles())
+    assert spark.read.parquet(*after).count() == store.read().count() == 4
 
 
 def test_bad_settings_are_reported_before_any_write(spark, tmp_path):
