@@ -149,9 +149,9 @@ class VersionedTable(VersionLog):
     and prevents the commit by raising.
     """
 
-    def layout(self) -> Layout | None:
-        """The layout of the current version, if it has one."""
-        version = self.current()
+    def layout(self, version: Version | None = None) -> Layout | None:
+        """The layout of a version, by default of the current one, if it has one."""
+        version = version or self.current()
         stored = version and version.details.get("layout")
         return Layout(stored[0], tuple(stored[1:])) if stored else None
 
@@ -193,9 +193,9 @@ class VersionedTable(VersionLog):
         if done := self.labelled(label):
             return done
         base, folder, kept = self.current(), _new_folder_name(), {}
-        if partitions is not None and self.layout():
-            if self.layout() != layout:
-                raise ValueError(f"{self.root} has the layout {self.layout()}, not {layout}.")
+        if partitions is not None and (in_use := self.layout(base)):
+            if in_use != layout:
+                raise ValueError(f"{self.root} has the layout {in_use}, not {layout}.")
             kept = {name: home for name, home in base.details["partitions"].items() if int(name) not in partitions}
 
         path = files.join(self.root, folder, "rows")
@@ -285,9 +285,9 @@ class VersionedTable(VersionLog):
         A folder is rewritten only once the later ones outweigh it, so a large table is not copied for
         the sake of a few small changes.
         """
-        if self.layout():
-            raise ValueError(f"{self.root} has a layout; change it with replace_partitions.")
         base = self.current()
+        if self.layout(base):
+            raise ValueError(f"{self.root} has a layout; change it with replace_partitions.")
         if base is None or len(base.folders) < MAX_FOLDERS:
             return base
         sizes = [files.size_in_bytes(self.spark, files.join(self.root, folder)) for folder in base.folders]

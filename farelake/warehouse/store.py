@@ -99,8 +99,9 @@ def merge_batch(store: VersionedTable, batch: Batch) -> Merge:
 
     A folder is left alone if it gets no offers, or the very offers of its last merge and holds each flight once.
     """
-    merged, layout = store.labelled(batch.label), store.layout()
+    merged = store.labelled(batch.label)
     backup = store.version(merged.number - 1) if merged else store.current()
+    layout = store.layout(backup)
     folders = _stored_folders(store.read(backup), layout).join(batch.folders, "folder", "full")
     is_repeat = F.col("last.batch").eqNullSafe(F.col("batch")) & (F.col("last.rows") == F.col("new_flights"))
     folders = folders.fillna(0, ["stored_rows", "new_rows"]).withColumn("changes", (F.col("new_rows") > 0) & ~is_repeat)
