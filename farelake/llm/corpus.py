@@ -9,12 +9,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.binding import ColumnOrName
+from farelake.functions.binding import ColumnOrName, let
 from farelake.operators.joins import lookup_join
 from farelake.session import apply_defaults
 from farelake.sources import files
 
 SPLIT_BYTES = 4 * 2**20
+WORD = r"[\p{L}\p{N}]+"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,8 +46,8 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def whole_text() -> Column:
-    """The `text` column, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The `text` column, with null read as empty and broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def text_hash() -> Column:
@@ -61,7 +62,16 @@ def texts(docs: DataFrame, *more: ColumnOrName) -> DataFrame:
 
 def plain_words(text: ColumnOrName) -> Column:
     """The runs of letters and digits in a text, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+
+
+def pair_hashes(words: Column) -> Column:
+    """A 64-bit hash of each pair of neighbouring words."""
+
+    def hashes(words: Column) -> Column:
+        return F.transform(F.slice(words, 2, F.size(words)), lambda word, index: F.xxhash64(words[index], word))
+
+    return let(words, hashes)
 
 
 def fold(folds: int) -> Column:

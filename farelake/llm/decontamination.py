@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.binding import let, with_column_once
-from farelake.llm.corpus import plain_words, texts, whole_text
+from farelake.llm.corpus import pair_hashes, plain_words, texts, whole_text
 from farelake.operators.frames import union_all
 from farelake.operators.joins import lookup_join
 from farelake.scratch import carry_over, materialize_measuring
@@ -125,13 +125,9 @@ def _fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 def _window_starts(rows: DataFrame, keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
     """One row per start. Each sees only a segment of its text's `features`, so rows stay small for any text."""
-
-    def pair_hashes(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, index: F.xxhash64(words[index], word))
-
     last_start = F.greatest(F.size("features") - min(sizes), F.lit(0))
     return (
-        with_column_once(rows, "features", let(F.col("words"), pair_hashes))
+        with_column_once(rows, "features", pair_hashes(F.col("words")))
         .withColumn("first", F.explode(F.sequence(F.lit(0), last_start, F.lit(SEGMENT_WINDOWS))))
         .select(*keys, "first", F.slice("features", F.col("first") + 1, SEGMENT_WINDOWS + max(sizes)).alias("features"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(last_start, F.lit(SEGMENT_WINDOWS - 1)))))

@@ -4,14 +4,14 @@ A licence may be a whole document, a paragraph or a line, so all three are compa
 punctuation, comment marks, the spelling 'licence' and copyright statements are normalised away first.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.binding import let, with_column_once
-from farelake.llm.corpus import texts
+from farelake.functions.binding import with_column_once
+from farelake.llm.corpus import WORD, pair_hashes, texts
 from farelake.llm.licence_templates import TEMPLATES
 from farelake.operators.frames import local_rows
 from farelake.operators.joins import join_on_keys
@@ -33,18 +33,20 @@ def match_licences(
     share an id count as one document.
     """
     wordings = local_rows(docs.sparkSession, templates, "licence string, text string")
-    wordings = wordings.select("licence", _bigrams(_normalised("text")).alias("wording")).where(F.size("wording") > 0)
-    known = sorted({bigram for row in wordings.collect() for bigram in row.wording})
+    wordings = wordings.select("licence", _words(_normalised("text")).alias("words"))
+    wordings = wordings.withColumn("wording", _bigrams(F.col("words"))).where(F.size("wording") > 0)
 
     # Dice >= t needs an overlap of t / (2 - t) of either set, which also bounds the ratio of their sizes.
-    ratio = min_dice / (2 - min_dice) - 1e-9
+    ratio, listed = min_dice / (2 - min_dice) - 1e-9, wordings.collect()
+    known = sorted({bigram for row in listed for bigram in row.wording})
+    anchors = sorted({word for row in listed for word in _anchors(row.words, ratio)})
     size, template_size = F.size("bigrams"), F.size("wording")
     low, high = F.ceil(template_size * ratio), F.floor(template_size / ratio)
     by_size = wordings.withColumn("size_class", F.explode(F.sequence(_size_class(low), _size_class(high))))
 
-    passages = with_column_once(_passages(docs), "bigrams", _bigrams(F.col("passage")))
+    passages = with_column_once(_passages(docs, anchors), "bigrams", _bigrams(_words(F.col("passage"))))
     known_bigrams = F.size(F.filter("bigrams", lambda bigram: bigram.isin(known)))
-    plausible = passages.where(size.between(1, math.floor(len(known) / ratio)) & (known_bigrams >= size * ratio))
+    plausible = passages.where((size > 0) & (known_bigrams >= size * ratio))
     pairs = plausible.withColumn("size_class", _size_class(size)).join(F.broadcast(by_size), "size_class")
     dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (size + template_size)
     close = pairs.where(size.between(low, high)).withColumn("dice", dice).where(F.col("dice") >= min_dice)
@@ -72,20 +74,31 @@ def _normalised(text: str) -> Column:
     return F.replace(F.regexp_replace(F.lower(text), COPYRIGHT, ""), F.lit("licenc"), F.lit("licens"))
 
 
-def _passages(docs: DataFrame) -> DataFrame:
-    def cut(text: Column) -> Column:
-        return F.array_distinct(F.concat(F.array(text), F.split(text, PARAGRAPH_BREAK), F.split(text, "\n")))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
-    return texts(docs).select("doc_id", F.explode(let(_normalised("text"), cut)).alias("passage"))
 
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(pair_hashes(words))
 
-def _bigrams(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words, as 64-bit hashes."""
 
-    def pairs(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, index: F.xxhash64(words[index], word))
+def _anchors(words: Sequence[str], ratio: float) -> Iterator[str]:
+    """The longest words of a template, so many that a passage with none of them has too few of its bigrams."""
+    bigrams = remaining = set(pairwise(words))
+    for word in sorted(set(words), key=lambda word: (-len(word), word)):
+        if len(remaining) < ratio * len(bigrams):
+            return
+        remaining = {bigram for bigram in remaining if word not in bigram}
+        yield word
 
-    return F.array_distinct(let(F.regexp_extract_all(passage, F.lit(r"[\p{L}\p{N}]+"), 0), pairs))
+
+def _passages(docs: DataFrame, anchors: Sequence[str]) -> DataFrame:
+    """The whole text, the paragraphs and the lines of every document that holds one of the anchors."""
+    text = F.col("normalised")
+    rows = with_column_once(texts(docs), "normalised", _normalised("text"))
+    passages = F.array_distinct(F.concat(F.array(text), F.split(text, PARAGRAPH_BREAK), F.split(text, "\n")))
+    anchored = rows.where(F.exists(_words(text), lambda word: word.isin(anchors)))
+    return anchored.select("doc_id", F.explode(passages).alias("passage"))
 
 
 def _size_class(size: Column) -> Column:

@@ -96,6 +96,9 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
         ids = library.encode(row.text, add_special_tokens=False).ids
         assert (row.n_tokens, np.frombuffer(row.token_ids, "<u4").tolist()) == (len(ids), ids)
     assert bpe.encode(documents(spark, []), tokenizer).collect() == []
+    # This text is corrupted on purpose.
+    broken = spark.sql("SELECT 1 AS doc_id, string(x'61ff') AS text")
+    assert bpe.decode(bpe.encode(broken, tokenizer), tokenizer).first().text == "a\N{REPLACEMENT CHARACTER}"
     assert bpe.decode(local_rows(spark, [("old", None)], "text string, token_ids binary"), tokenizer).first().text == ""
 
 
