@@ -9,7 +9,6 @@ Token ids are stored as training loaders map them: little-endian unsigned 32-bit
 
 import json
 import re
-import sys
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
@@ -29,6 +28,8 @@ from farelake.llm.tasks import WordMemo, broadcast_object, chunks
 WORD = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # A new word always starts at such a space, so the stretches between them can be remembered one by one.
 WORD_SPACE = re.compile(r" (?=\S)")
+# The planes of Unicode from here on hold no letters, numbers or spaces.
+SCRIPT_PLANES_END = 0x40000
 ID_BYTES = 4
 
 Merge = tuple[bytes, bytes]
@@ -179,7 +180,7 @@ class ByteBpe:
 
 def _ranges(character_class: str) -> str:
     """A character class spelled out by the Unicode tables of `tokenizers`, whose version differs from Python's."""
-    characters = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
+    characters = np.r_[:0xD800, 0xE000:SCRIPT_PLANES_END].astype("<u4").tobytes().decode("utf-32-le")
     runs = pre_tokenizers.Split(Regex(f"{character_class}+"), "removed", invert=True).pre_tokenize_str(characters)
     return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
 
