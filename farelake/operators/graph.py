@@ -44,15 +44,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with a `component` that names one node of its group.
 
     The graph is contracted until no edge is left: in a fresh random order, every node takes the name of the
-    first among itself and its neighbours. A pass removes a quarter of the linked nodes or more on average,
-    however long the chains are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    first node within two steps of it. Stars collapse at once, and the longest chains take logarithmically many
+    passes (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local contractions", 2018).
     """
     passes = []
     while True:
         edges, count = materialize_measuring(_undirected(edges), F.count("*"), carry_over)
         if not count:
             break
-        passes.append(_first_neighbours(edges, seed=len(passes)))
+        passes.append(_first_within_two_steps(edges, seed=len(passes)))
         edges = _renamed(_renamed(edges, "source", passes[-1]), "target", passes[-1])
     # The late passes are the small ones, so the names are put together from the end.
     names = passes.pop() if passes else None
@@ -66,10 +66,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> Lookup:
-    first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in edges.columns))
-    offers = edges.select(F.explode(F.array("source", "target")).alias("_old"), first.alias("first"))
-    return Lookup(offers.groupBy("_old").agg(F.min("first")["name"].alias("_new")), ["_old"])
+def _first_within_two_steps(edges: DataFrame, seed: int) -> Lookup:
+    def first_offered(offers: DataFrame) -> Lookup:
+        ends = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in edges.columns)
+        return Lookup(offers.groupBy("node").agg(F.min(F.least(*ends))["name"]).toDF("_old", "_new"), ["_old"])
+
+    incident = edges.withColumn("node", F.explode(F.array("source", "target")))
+    within_one_step = first_offered(incident)
+    return first_offered(_renamed(_renamed(incident, "source", within_one_step), "target", within_one_step))
 
 
 def _renamed(rows: DataFrame, column: str, names: Lookup) -> DataFrame:
