@@ -4,17 +4,19 @@ Two texts are linked if their occurrence-labelled word k-mers have a Jaccard sim
 and so is their edit similarity, 1 - word edits / words of the longer. Texts made of the same passages in
 another order are therefore not linked. A class is everything that chains of links reach.
 
-Copies are collapsed first. Texts that share a signature are then compared with a few pivots of their bucket,
-never all with all. After each round the pivots leave, and so does every text that can no longer link two
-classes. The rounds go on until the buckets are empty, so no candidate link between classes is skipped.
+Copies are collapsed first. Each text is then verified against the most central text of each of its buckets,
+which joins nearly all of a large class in linear time. The texts that are left outside become pivots, a
+bounded number per turn, until none can link two classes. Two exact bounds, on the k-mers that no other text has
+and on parity bits, keep hopeless pairs from being formed, so no candidate link between classes is skipped.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -26,8 +28,9 @@ from farelake.operators.joins import Lookup, lookup_join
 from farelake.operators.ranking import top_per_group
 from farelake.scratch import carry_over, materialize_measuring
 
-# Each round takes this many times the pivots of the one before.
-PIVOT_GROWTH = 30
+# A bucket has about this many pivots in the first turn, and twice as many in each further one.
+PIVOTS = 1024
+PARITY_WORDS = 32
 _ROUNDING = 1e-9
 
 
@@ -44,6 +47,11 @@ class Likeness:
     picks: int = 5
     tables: int = 32
 
+    @property
+    def unshared(self) -> float:
+        """The largest share of the k-mers of two linked texts that is not common to both."""
+        return (1 - self.similarity) / (1 + self.similarity) + _ROUNDING
+
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For each row: `doc_id`, the smallest id of its class as `class_id`, and the class's rows as `class_size`.
@@ -97,43 +105,47 @@ def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _class_names(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The `class` of every distinct text, or `node`, that shares a bucket with another."""
-    listed = nodes.select("node", F.explode("buckets").alias("bucket"))
+    listed = nodes.select("node", "doc_id", "text_hash", F.explode("buckets").alias("bucket"))
     shared = listed.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     members = carry_over(lookup_join(listed, shared, ["bucket"], "left_semi"))
-    suspects = nodes.select("node", "doc_id", "text_hash").join(members.select("node").distinct(), "node")
-    words = carry_over(_words(lookup_join(texts(docs, text_hash()), suspects, ["doc_id", "text_hash"], "inner")))
-
-    states = Lookup(_slack(words, likeness).withColumn("class", F.col("node")), ["node"])
-    pivot_count = 1
-    while True:
+    suspects = members.drop("bucket").distinct()
+    suspects = lookup_join(texts(docs, text_hash()), suspects, ["doc_id", "text_hash"], "inner")
+    words = carry_over(_words(suspects, likeness))
+
+    states = Lookup(_bounds(words, likeness).withColumn("class", F.col("node")), ["node"])
+    members = states.attach(members.select("bucket", "node"), "inner")
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("slack", "node"))["node"].alias("node"))
+    states = _after_meeting(members, pivots, states, words, likeness)
+    for turn in count():
         members = _still_open(states.attach(members.select("bucket", "node"), "inner"))
-        members, count = materialize_measuring(members, F.count("*"), carry_over)
-        if not count:
+        members, most_outsiders = materialize_measuring(members, F.max("outsiders"), carry_over)
+        wanted = PIVOTS * 2**turn
+        is_pivot = F.col("is_outsider") & (F.pmod(F.xxhash64("node", F.lit(turn)), "outsiders") < wanted)
+        if most_outsiders:
+            states = _after_meeting(states.attach(members, "inner"), members.where(is_pivot), states, words, likeness)
+        if (most_outsiders or 0) <= wanted:
             return states.rows.select("node", "class")
-        pivots = top_per_group(members, ["bucket"], [F.desc("slack"), "node"], pivot_count, "rank")
-        pivots = Lookup(pivots.select("bucket", F.struct("node", "class", "slack").alias("pivot")), ["bucket"])
-        merges = connected_components(_links(pivots.attach(members, "inner"), words, likeness))
-        merged = lookup_join(states.rows, merges.withColumnRenamed("node", "class"), ["class"])
-        states = Lookup(merged.select("node", "slack", F.coalesce("component", "class").alias("class")), ["node"])
-        members = members.join(pivots.rows.select("bucket", "pivot.node"), ["bucket", "node"], "left_anti")
-        pivot_count *= PIVOT_GROWTH
+        members = members.where(~is_pivot)
 
 
-def _words(rows: DataFrame) -> DataFrame:
+def _words(rows: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each `node`'s hashed `words`, and the `size` and the `parity` bits of its set of k-mers."""
+
     def hashed(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             words = order_minhash.hash_words(order_minhash.words_of(row["text"]))
-            yield {"node": row["node"], "words": words.tobytes()}
+            kmers = order_minhash.labelled_kmers(words, likeness.kmer_words)
+            parity = order_minhash.parity_bits(kmers, PARITY_WORDS)
+            yield {"node": row["node"], "words": words.tobytes(), "size": len(kmers), "parity": parity}
 
-    return map_rows(rows.select("node", "text"), hashed, "node bigint, words binary")
+    return map_rows(rows.select("node", "text"), hashed, "node bigint, words binary, size bigint, parity array<bigint>")
 
 
-def _slack(words: DataFrame, likeness: Likeness) -> DataFrame:
-    """A number per `node` such that two nodes can be linked only if theirs add up to 0 or more.
+def _bounds(words: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each `node`'s `size`, `parity` and `slack`. Two nodes can be linked only if their slack adds up to 0 or more.
 
-    At Jaccard similarity t, at most (1 - t) / (1 + t) of the k-mers of two texts are not shared, and a k-mer that
-    no other candidate has is never shared. So texts that only have a popular passage in common, and the far
-    fringe of a large class, are ruled out without a comparison.
+    A k-mer that no other candidate has is never shared, and uses up what a link may leave unshared. So texts that
+    only have a popular passage in common, and the far fringe of a large class, are ruled out without a comparison.
     """
 
     def kmers_of(rows: Iterator[dict]) -> Iterator[dict]:
@@ -141,32 +153,61 @@ def _slack(words: DataFrame, likeness: Likeness) -> DataFrame:
             kmers = order_minhash.labelled_kmers(np.frombuffer(row["words"], np.uint64), likeness.kmer_words)
             yield {"node": row["node"], "kmers": kmers.view(np.int64)}
 
-    kmers = map_rows(words, kmers_of, "node bigint, kmers array<bigint>").withColumn("kmer", F.explode("kmers"))
-    holders = kmers.groupBy("kmer").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    kmers = map_rows(words.select("node", "words"), kmers_of, "node bigint, kmers array<bigint>")
+    holders = kmers.withColumn("kmer", F.explode("kmers")).groupBy("kmer")
+    holders = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     private = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
-    size = F.greatest(F.octet_length("words") / 8 - likeness.kmer_words + 1, F.lit(1))
-    measured = words.select("node", size.alias("size")).join(private, "node", "left").fillna({"private": 0})
-    spare = (1 - likeness.similarity + _ROUNDING) * F.col("size")
-    slack = spare / (1 + likeness.similarity) - F.col("private")
-    return measured.where(F.col("private") <= spare).select("node", slack.alias("slack"))
+    measured = words.join(private, "node", "left").fillna({"private": 0})
+    hopeful = measured.where(F.col("private") <= (1 - likeness.similarity + _ROUNDING) * F.col("size"))
+    slack = likeness.unshared * F.col("size") - F.col("private")
+    return hopeful.select("node", "size", "parity", slack.alias("slack"))
 
 
 def _still_open(members: DataFrame) -> DataFrame:
-    """The members whose bucket holds a text of another class that their slack allows them to link with."""
-    classes = members.groupBy("bucket", "class").agg(F.max("slack").alias("slack"))
+    """The members whose bucket holds a text of another class that their slack allows them to link with.
+
+    The class with the most slack leads a bucket. Any further link has an end among the `outsiders`.
+    """
+    classes = members.groupBy("bucket", "class").agg(F.max("slack").alias("slack"), F.count("*").alias("members"))
     leaders = top_per_group(classes, ["bucket"], [F.desc("slack"), "class"], 2, "rank").groupBy("bucket")
     leaders = leaders.agg(
         F.min_by("class", "rank").alias("leader"),
+        F.min_by("members", "rank").alias("insiders"),
         F.max("slack").alias("best"),
         F.max(F.when(F.col("rank") == 2, F.col("slack"))).alias("second"),
     )
-    rival = F.when(F.col("class") == F.col("leader"), F.col("second")).otherwise(F.col("best"))
-    contested = lookup_join(members, leaders.where(F.col("best") + F.col("second") >= 0), ["bucket"], "inner")
-    return contested.where(F.col("slack") + rival >= 0).select(*members.columns)
+    contested = leaders.where(F.col("best") + F.col("second") >= 0).join(members.groupBy("bucket").count(), "bucket")
+    is_outsider, outsiders = F.col("class") != F.col("leader"), F.col("count") - F.col("insiders")
+    rival = F.when(is_outsider, F.col("best")).otherwise(F.col("second"))
+    hopeful = lookup_join(members, contested, ["bucket"], "inner").where(F.col("slack") + rival >= 0)
+    return hopeful.select("bucket", "node", is_outsider.alias("is_outsider"), outsiders.alias("outsiders"))
+
+
+def _after_meeting(
+    members: DataFrame, pivots: DataFrame, states: Lookup, words: DataFrame, likeness: Likeness
+) -> Lookup:
+    """The states once every member has been verified against those pivots of its bucket that it might link with."""
+    pivots = states.attach(pivots.select("bucket", "node"), "inner")
+    pivots = pivots.select("bucket", F.struct(*states.rows.columns).alias("pivot"))
+    meetings = lookup_join(members, pivots, ["bucket"], "inner").where(_might_link(likeness))
+    ends = F.struct("node", "class"), F.struct("pivot.node", "pivot.class")
+    pairs = meetings.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).select("one.*", "other.*")
+    merges = connected_components(_links(pairs.toDF("node", "source", "other", "target").distinct(), words, likeness))
+    merged = lookup_join(states.rows, merges.withColumnRenamed("node", "class"), ["class"])
+    return Lookup(merged.withColumn("class", F.coalesce("component", "class")).drop("component"), ["node"])
+
+
+def _might_link(likeness: Likeness) -> Column:
+    differing = " + ".join(f"bit_count(get(parity, {at}) ^ get(pivot.parity, {at}))" for at in range(PARITY_WORDS))
+    return (
+        (F.col("class") != F.col("pivot.class"))
+        & (F.col("slack") + F.col("pivot.slack") >= 0)
+        & (F.expr(differing) <= likeness.unshared * (F.col("size") + F.col("pivot.size")))
+    )
 
 
-def _links(meetings: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
-    """Verify members against their pivots. Returns the linked classes as `source` and `target`."""
+def _links(pairs: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
+    """The classes `source` and `target` of those pairs whose `node` and `other` node pass the exact tests."""
 
     def verify(pairs: Iterator[dict]) -> Iterator[dict]:
         for pair in pairs:
@@ -177,11 +218,7 @@ def _links(meetings: DataFrame, words: DataFrame, likeness: Likeness) -> DataFra
             if shares_kmers and order_minhash.banded_distance(*both, band) is not None:
                 yield pair
 
-    is_open = (F.col("class") != F.col("pivot.class")) & (F.col("slack") + F.col("pivot.slack") >= 0)
-    ends = F.struct("node", "class"), F.struct("pivot.node", "pivot.class")
-    pairs = meetings.where(is_open).select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
-    pairs = carry_over(pairs.select("one.*", "other.*").toDF("node", "source", "other", "target").distinct())
-    paired = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    needed = lookup_join(words, paired, ["node"], "left_semi")
-    pairs = pairs.join(needed, "node").join(needed.toDF("other", "other_words"), "other")
-    return map_rows(pairs, verify, "source bigint, target bigint")
+    # The centre of a large class is a hot key of these joins; adaptive execution splits it.
+    words = words.select("node", "words")
+    both = pairs.join(words, "node").join(words.toDF("other", "other_words"), "other")
+    return map_rows(both, verify, "source bigint, target bigint")

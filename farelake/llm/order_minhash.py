@@ -59,6 +59,12 @@ class Sketcher:
         return (picked * self._places[:, : picked.shape[1]]).sum(axis=1).view(np.int64)
 
 
+def parity_bits(kmers: np.ndarray, words: int) -> np.ndarray:
+    """64 × `words` bits, of which each k-mer flips one. Two sets differ in no more bits than k-mers."""
+    counts = np.bincount((kmers % np.uint64(64 * words)).view(np.int64), minlength=64 * words)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def jaccard(first: np.ndarray, second: np.ndarray) -> float:
     """The Jaccard similarity of two sets of labelled k-mers."""
     shared = len(np.intersect1d(first, second, assume_unique=True))

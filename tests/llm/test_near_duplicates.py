@@ -4,8 +4,9 @@ import itertools
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from farelake.llm import order_minhash
+from farelake.llm import near_duplicates, order_minhash
 from farelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import documents, edited, odd_rows, prose
 
@@ -51,7 +52,16 @@ def test_sketches_see_order_and_repeats(rng):
     assert np.mean(sketch(words[:50] * 2) == sketch(words[:50] * 8)) < 0.02
 
 
-def test_classes_equal_those_of_all_pairs(spark, rng):
+def test_parity_bits_never_overstate_a_difference(rng):
+    for size in (3, 300, 30_000):
+        first, second = ({rng.randrange(2 * size) * 7919 for _ in range(size)} for _ in "ab")
+        bits = [order_minhash.parity_bits(np.uint64(list(kmers)), 32).view(np.uint64) for kmers in (first, second)]
+        assert 0.8 * min(len(first ^ second), 900) <= np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(first ^ second)
+
+
+@pytest.mark.parametrize("pivots", [near_duplicates.PIVOTS, 2], ids=["one turn", "several turns"])
+def test_classes_equal_those_of_all_pairs(spark, rng, monkeypatch, pivots):
+    monkeypatch.setattr(near_duplicates, "PIVOTS", pivots)
     popular, crowded, chained, halves = prose(rng, 90), prose(rng, 150), [prose(rng, 200)], prose(rng, 300).split(" ")
     for _ in range(12):
         chained.append(edited(rng, chained[-1], 3))
