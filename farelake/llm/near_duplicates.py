@@ -106,15 +106,16 @@ def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _class_names(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The `class` of every distinct text, or `node`, that shares a bucket with another."""
     listed = nodes.select("node", "doc_id", "text_hash", F.explode("buckets").alias("bucket"))
-    shared = listed.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    members = carry_over(lookup_join(listed, shared, ["bucket"], "left_semi"))
-    suspects = members.drop("bucket").distinct()
+    shared = listed.groupBy("bucket").count().where(F.col("count") > 1)
+    members = carry_over(lookup_join(listed, shared, ["bucket"], "inner"))
+    # The fuller a text's buckets are, the more alike it is to the others in them.
+    suspects = members.groupBy("node", "doc_id", "text_hash").agg(F.sum("count").alias("centrality"))
     suspects = lookup_join(texts(docs, text_hash()), suspects, ["doc_id", "text_hash"], "inner")
     words = carry_over(_words(suspects, likeness))
 
     states = Lookup(_bounds(words, likeness).withColumn("class", F.col("node")), ["node"])
     members = states.attach(members.select("bucket", "node"), "inner")
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("slack", "node"))["node"].alias("node"))
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("node"))
     states = _after_meeting(members, pivots, states, words, likeness)
     for turn in count():
         members = _still_open(states.attach(members.select("bucket", "node"), "inner"))
@@ -133,12 +134,13 @@ def _words(rows: DataFrame, likeness: Likeness) -> DataFrame:
 
     def hashed(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            words = order_minhash.hash_words(order_minhash.words_of(row["text"]))
+            words = order_minhash.hash_words(order_minhash.words_of(row.pop("text")))
             kmers = order_minhash.labelled_kmers(words, likeness.kmer_words)
             parity = order_minhash.parity_bits(kmers, PARITY_WORDS)
-            yield {"node": row["node"], "words": words.tobytes(), "size": len(kmers), "parity": parity}
+            yield row | {"words": words.tobytes(), "size": len(kmers), "parity": parity}
 
-    return map_rows(rows.select("node", "text"), hashed, "node bigint, words binary, size bigint, parity array<bigint>")
+    schema = "node bigint, centrality bigint, words binary, size bigint, parity array<bigint>"
+    return map_rows(rows.select("node", "centrality", "text"), hashed, schema)
 
 
 def _bounds(words: DataFrame, likeness: Likeness) -> DataFrame:
@@ -160,7 +162,7 @@ def _bounds(words: DataFrame, likeness: Likeness) -> DataFrame:
     measured = words.join(private, "node", "left").fillna({"private": 0})
     hopeful = measured.where(F.col("private") <= (1 - likeness.similarity + _ROUNDING) * F.col("size"))
     slack = likeness.unshared * F.col("size") - F.col("private")
-    return hopeful.select("node", "size", "parity", slack.alias("slack"))
+    return hopeful.select("node", "centrality", "size", "parity", slack.alias("slack"))
 
 
 def _still_open(members: DataFrame) -> DataFrame:
