@@ -32,6 +32,8 @@ WORD_SPACE = re.compile(r" (?=\S)")
 SCRIPT_PLANES_END = 0x40000
 ID_BYTES = 4
 
+_ENCODED = "doc_id bigint, n_tokens bigint, token_ids binary"
+
 Merge = tuple[bytes, bytes]
 
 
@@ -205,25 +207,34 @@ def encode(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     A null or empty text has no tokens. Repeated rows stay repeated, and other columns are left out.
     """
     shared = broadcast_object(docs.sparkSession, tokenizer)
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            token_ids = [shared.value.encode(text) for text in chunk["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": pa.array(token_ids, pa.binary())})
-
-    encoded = texts(docs).mapInArrow(encode_batches, "doc_id bigint, token_ids binary")
-    n_tokens = (F.octet_length("token_ids") / ID_BYTES).cast("bigint")
-    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids")
+    return texts(docs).mapInArrow(lambda batches: _encoded(batches, shared.value), _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """The rows with the `text` that their `token_ids` spell, in place of any they had. Null ids spell ''."""
-    shared = broadcast_object(encoded.sparkSession, tokenizer)
+    shared, rows = broadcast_object(encoded.sparkSession, tokenizer), encoded.drop("text")
+    schema = rows.withColumn("text", F.lit(None).cast("string")).schema
+    return rows.mapInArrow(lambda batches: _decoded(batches, shared.value), schema)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    """`decode(encode(docs))` with one Python worker per task instead of two."""
+    shared = broadcast_object(docs.sparkSession, tokenizer)
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoded(_encoded(batches, shared.value), shared.value)
+
+    return texts(docs).mapInArrow(both_ways, f"{_ENCODED}, text string")
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: ByteBpe) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        token_ids = [tokenizer.encode(text) for text in chunk["text"].to_pylist()]
+        n_tokens = [len(each) // ID_BYTES for each in token_ids]
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": n_tokens, "token_ids": token_ids})
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "token_ids"):
-            decoded = [shared.value.decode(token_ids or b"") for token_ids in chunk["token_ids"].to_pylist()]
-            yield chunk.append_column("text", pa.array(decoded, pa.string()))
 
-    rows = encoded.drop("text")
-    return rows.mapInArrow(decode_batches, rows.withColumn("text", F.lit(None).cast("string")).schema)
+def _decoded(batches: Iterator[pa.RecordBatch], tokenizer: ByteBpe) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "token_ids"):
+        decoded = [tokenizer.decode(token_ids or b"") for token_ids in chunk["token_ids"].to_pylist()]
+        yield chunk.append_column("text", pa.array(decoded, pa.string()))

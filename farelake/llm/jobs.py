@@ -50,7 +50,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed `token_ids` of each document, with digests by which a reader can check them and their text."""
     tokenizer = bpe.ByteBpe.from_file(tokenizer_file(BPE_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.encode_and_decode(docs, tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
