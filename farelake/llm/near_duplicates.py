@@ -111,7 +111,8 @@ def _class_names(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
     # The fuller a text's buckets are, the more alike it is to the others in them.
     suspects = members.groupBy("node", "doc_id", "text_hash").agg(F.sum("count").alias("centrality"))
     suspects = lookup_join(texts(docs, text_hash()), suspects, ["doc_id", "text_hash"], "inner")
-    words = carry_over(_words(suspects, likeness))
+    once_each = top_per_group(suspects, ["node"], ["text_hash"], 1, "rank")
+    words = carry_over(_words(once_each, likeness))
 
     states = Lookup(_bounds(words, likeness).withColumn("class", F.col("node")), ["node"])
     members = states.attach(members.select("bucket", "node"), "inner")

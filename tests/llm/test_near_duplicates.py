@@ -94,5 +94,11 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark, rng):
     assert sorted(row.doc_id for row in kept.collect()) == [-7, -7, -5, -4, -3, 2, 3, 5, 6]
 
 
+def test_a_repeated_row_that_is_a_near_copy_is_not_multiplied(spark, rng):
+    text = prose(rng, 200)
+    found = near_duplicate_classes(documents(spark, [(2, text)] * 3 + [(1, edited(rng, text, 1))]))
+    assert sorted(found.collect()) == [(1, 1, 4)] + [(2, 1, 4)] * 3
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
