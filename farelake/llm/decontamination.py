@@ -3,7 +3,8 @@
 1. At every word of every document starts one window per item size, and each gets a 64-bit SimHash of its word
    pairs. Item sizes are rounded down to `WINDOW_SIZES`; an item is indexed by all its windows of that size.
 2. Multi-index hashing (Norouzi, Punjani and Fleet, 2012) finds every indexed fingerprint within the Hamming
-   radius: with radius // 2 + 1 blocks, two such fingerprints differ by at most one bit in some block.
+   radius: with radius // 2 + 1 blocks, two such fingerprints differ by at most one bit in some block. Edits
+   can move a fingerprint further, so an item is also indexed by stretches so short that one must stay intact.
 3. A hit lines the item up with a passage of its exact size. The passage is a match if it holds enough of the
    item's five-word shingles, each weighted by its rarity in the benchmark, so shared templates count for little.
 """
@@ -40,23 +41,25 @@ def find_benchmark_items(
 ) -> DataFrame:
     """One row per `doc_id` and `item_id` of `benchmark` that occurs in it, with the best passage's `similarity`.
 
-    Case and punctuation are ignored. A verbatim item is always found; an edited one is found if a fingerprint
-    stays within `radius`. Null texts, and texts or items shorter than a shingle, match nothing. Rows that share
-    an id count as one document or item, and other columns are left out.
+    Case and punctuation are ignored. A verbatim item is always found, and so is an edited one that keeps
+    `min_similarity` of its shingles, unless its intact stretches also occur in other items; then a fingerprint
+    must stay within `radius`. Null texts, and texts or items shorter than a shingle, match nothing. Rows that
+    share an id count as one document or item, and other columns are left out.
     """
     items = benchmark.select("item_id", plain_words(whole_text()).alias("words"))
     items = items.where(F.size("words") >= SHINGLE_WORDS).withColumns(
         {"item": F.xxhash64("words"), "item_size": _window_size(F.size("words") - 1), "length": F.size("words")}
     )
-    windows = F.sum(F.col("length") - F.col("item_size"))
-    items, (total, windows, sizes) = materialize_measuring(
-        items, F.struct(F.count("*"), windows, F.collect_set("item_size")), carry_over
+    length, blocks = F.col("length"), radius // 2 + 1
+    items = items.withColumn("stretch_size", _window_size(_intact_pairs(length, min_similarity)))
+    keys = F.sum((length - F.col("item_size")) * (64 + blocks) + length - F.col("stretch_size"))
+    items, (total, keys, item_sizes, stretch_sizes) = materialize_measuring(
+        items, F.struct(F.count("*"), keys, F.collect_set("item_size"), F.collect_set("stretch_size")), carry_over
     )
-    wordings, sizes = items.drop("item_id").distinct(), sorted(sizes) or WINDOW_SIZES[:1]
+    wordings, sizes = items.drop("item_id").distinct(), sorted({*item_sizes, *stretch_sizes}) or WINDOW_SIZES[:1]
 
-    blocks = radius // 2 + 1
     index = _index(wordings, sizes, blocks)
-    passes = max(1, math.ceil((windows or 0) * (64 + blocks) / index_rows))
+    passes = max(1, math.ceil((keys or 0) / index_rows))
     probes = _fingerprints(texts(docs).select("doc_id", plain_words("text").alias("words")), sizes)
     probes = probes.withColumn("key", F.explode(F.array(*_block_keys(blocks))))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius
@@ -73,6 +76,17 @@ def _window_size(pairs: Column) -> Column:
     return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= pairs))
 
 
+def _intact_pairs(words: Column, min_similarity: float) -> Column:
+    """How many word pairs in a row stay intact in an item of which edits leave `min_similarity` of the shingles.
+
+    An edit between two intact runs costs all shingles that span it, which bounds the number of runs.
+    """
+    shingles = words - SHINGLE_WORDS + 1
+    kept = F.least(F.ceil(shingles * min_similarity - 1e-9), shingles)
+    runs = F.floor((shingles - kept) / (SHINGLE_WORDS - 1)) + 1
+    return F.ceil(kept / runs) + SHINGLE_WORDS - 2
+
+
 def _block_bounds(blocks: int) -> list[tuple[int, int]]:
     return list(pairwise(64 * block // blocks for block in range(blocks + 1)))
 
@@ -86,15 +100,22 @@ def _block_keys(blocks: int) -> list[Column]:
 
 
 def _index(wordings: DataFrame, sizes: Sequence[int], blocks: int) -> DataFrame:
-    """Each window of each item under its block keys, and under all keys that are one bit away from those."""
-    windows = carry_over(_fingerprints(wordings, sizes).where(F.col("size") == F.col("item_size")))
+    """Each item-sized window under its block keys, and under all keys that are one bit away from those.
+
+    An intact stretch has an equal fingerprint, so one key finds it. One that several items share points to none.
+    """
+    is_item_sized, is_stretch = F.col("size") == F.col("item_size"), F.col("size") == F.col("stretch_size")
+    windows = carry_over(_fingerprints(wordings, sizes).where(is_item_sized | is_stretch))
+    holders = windows.groupBy("fingerprint").agg((F.min("item") == F.max("item")).alias("is_own"))
+    windows = windows.join(holders, "fingerprint").where(is_item_sized | F.col("is_own"))
 
     def variants(key: Column, bounds: tuple[int, int]) -> Column:
         bits = F.expr(f"transform(sequence(0, {bounds[1] - bounds[0] - 1}), bit -> 1L << bit)")
         flipped = F.transform(bits, key.bitwiseXOR)
         return F.array_append(flipped, key)
 
-    keys = F.concat(*map(variants, _block_keys(blocks), _block_bounds(blocks)))
+    nearby = F.concat(*map(variants, _block_keys(blocks), _block_bounds(blocks)))
+    keys = F.when(is_item_sized, nearby).otherwise(F.array(_block_keys(blocks)[0]))
     renamed = F.col("start").alias("offset"), F.col("fingerprint").alias("item_fingerprint")
     return windows.select(F.explode(keys).alias("key"), "item", "length", *renamed)
 

@@ -9,7 +9,7 @@ from farelake.llm import decontamination
 from farelake.llm.corpus import without_documents
 from farelake.llm.decontamination import WINDOW_SIZES, find_benchmark_items
 from farelake.operators.frames import local_rows
-from tests.llm.support import assert_native, documents, odd_rows, prose, with_clashes
+from tests.llm.support import assert_native, documents, edited, odd_rows, prose, with_clashes
 
 
 def items(spark, rows):
@@ -32,7 +32,7 @@ def test_every_window_gets_the_majority_of_its_features(spark, rng):
 
 def test_the_blocks_find_every_fingerprint_within_the_radius(spark, rng):
     item = local_rows(spark, [(1, 6, 5, list("abcdef"))], "item int, length int, item_size int, words array<string>")
-    index = decontamination._index(item, [5], blocks=4)
+    index = decontamination._index(item.withColumn("stretch_size", F.lit(5)), [5], blocks=4)
     masks = [sum(1 << bit for bit in rng.sample(range(64), 7)) for _ in range(2000)]
     probes = local_rows(spark, [((mask + 2**63) % 2**64 - 2**63, 5) for mask in masks], "mask bigint, size int")
     probes = probes.withColumn("fingerprint", F.col("mask").bitwiseXOR(index.first().item_fingerprint))
@@ -63,6 +63,21 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, rng, index_r
     assert sorted(row.doc_id for row in kept.collect()) == [-7, -7, -7, -5, -4, -3, -2, -1, 4, 5]
 
 
+def test_every_edited_item_that_is_similar_enough_is_found(spark, rng):
+    def shingles(text: str) -> set:
+        words = text.split()
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    originals = [" ".join(f"q{key}w{at}" for at in range(rng.randrange(9, 120))) for key in range(600)]
+    passages = [edited(rng, text, rng.randint(1, 1 + text.count(" ") // 20)) for text in originals]
+    kept = [len(shingles(one) & shingles(other)) / len(shingles(one)) for one, other in zip(originals, passages)]
+    expected = {(key, key): share for key, share in enumerate(kept) if share >= 0.8}
+    docs = documents(spark, [(key, f"{prose(rng, 30)} {text} {prose(rng, 30)}") for key, text in enumerate(passages)])
+    found = find_benchmark_items(docs, items(spark, enumerate(originals))).collect()
+    assert 200 < len(found) == len(expected) < len(originals)
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
+
+
 def test_a_template_that_all_items_share_counts_for_little(spark, rng):
     template, questions = prose(rng, 44), [" ".join(f"q{key}w{at}" for at in range(8)) for key in range(30)]
     benchmark = items(spark, [(key, f"{template} {question}") for key, question in enumerate(questions)])
