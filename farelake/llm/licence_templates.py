@@ -1,4 +1,4 @@
-"""The built-in licence templates: usual one-line notices, and the standard wording of short licences and headers."""
+"""The built-in licence templates: SPDX tags, usual notices, and the wording of short licences and headers."""
 
 # The names under which licences are usually cited, by SPDX identifier.
 NAMES = {
@@ -80,6 +80,7 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
 
 TEMPLATES = (
     *((licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES),
+    *((licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES),
     ("AGPL-3.0", _GNU_HEADER.format("program", "Affero General", "3")),
     ("Apache-2.0", _APACHE_GRANT),
     ("Apache-2.0", f"{_APACHE_GRANT} {_APACHE_TERMS}"),

@@ -1,7 +1,7 @@
 """Recognising licences by the Dice coefficient of word bigrams. Only Spark expressions are used.
 
-A licence may be a whole document, a paragraph or a line, so all three are compared with the templates. Case,
-punctuation, comment marks, the spelling 'licence' and copyright statements are normalised away first.
+A licence may be a whole document, a paragraph, a line or a sentence, so all four are compared with the templates.
+Case, punctuation, comment marks, the spelling 'licence' and copyright statements are normalised away first.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,6 +21,7 @@ MIN_DICE = 0.8
 # A dated copyright statement at the start of a line, up to the end of its sentence.
 COPYRIGHT = r"(?m)^[ \t#*/;-]*(?:copyright|\(c\)|©)(?: \(c\)| ©)? ?\d{4}[^.\n]*"
 PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*\n"
+SENTENCE_BREAK = r"[.!?]\s"
 
 
 def match_licences(
@@ -93,10 +94,11 @@ def _anchors(words: Sequence[str], ratio: float) -> Iterator[str]:
 
 
 def _passages(docs: DataFrame, anchors: Sequence[str]) -> DataFrame:
-    """The whole text, the paragraphs and the lines of every document that holds one of the anchors."""
+    """The whole text, the paragraphs, the lines and the sentences of every document that holds one of the anchors."""
     text = F.col("normalised")
     rows = with_column_once(texts(docs), "normalised", _normalised("text"))
-    passages = F.array_distinct(F.concat(F.array(text), F.split(text, PARAGRAPH_BREAK), F.split(text, "\n")))
+    parts = (F.split(text, pattern) for pattern in (PARAGRAPH_BREAK, "\n", SENTENCE_BREAK))
+    passages = F.array_distinct(F.concat(F.array(text), *parts))
     anchored = rows.where(F.exists(_words(text), lambda word: word.isin(anchors)))
     return anchored.select("doc_id", F.explode(passages).alias("passage"))
 

@@ -24,9 +24,11 @@ def test_the_bounds_prune_no_match(spark, rng, min_dice):
         for _, text in rng.choices(TEMPLATES, k=400)
     ]
     expected = {}
-    for key, own in enumerate(map(bigrams, lines)):
+    passages = ((key, part) for key, line in enumerate(lines) for part in [line, *re.split(r"[.!?] ", line)])
+    for key, own in ((key, bigrams(passage)) for key, passage in passages):
         loss, licence = min((-2 * len(own & other) / (len(own) + len(other)), licence) for licence, other in wordings)
-        expected |= {(key, licence): -loss} if -loss >= min_dice else {}
+        if -loss >= expected.get((key, licence), min_dice):
+            expected[key, licence] = -loss
     found = match_licences(documents(spark, enumerate(lines)), min_dice=min_dice).collect()
     assert len(expected) > 5
     assert {(row.doc_id, row.licence): row.dice for row in found} == pytest.approx(expected)
@@ -49,6 +51,16 @@ def test_files_headers_and_notices_are_recognised_among_odd_rows(spark, rng):
     assert_native(report)
 
 
+def test_tags_and_notices_within_a_line_are_recognised(spark):
+    stated = [
+        (1, "// SPDX-License-Identifier: GPL-2.0-only\nint main(void);"),
+        (2, "A small tool for maps. Licensed under the Apache License, Version 2.0. Patches are very welcome here!"),
+        (3, "# SPDX-License-Identifier: Unheard-Of"),
+    ]
+    found = match_licences(documents(spark, stated)).collect()
+    assert sorted(row[:2] for row in found) == [(1, "GPL-2.0"), (2, "Apache-2.0")]
+
+
 def test_no_documents_or_no_templates_match_nothing(spark):
     empty = documents(spark, [])
     assert licences_by_document(empty, match_licences(empty)).collect() == []
