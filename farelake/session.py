@@ -19,6 +19,8 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Several stages do much work on few bytes; keep them parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A batch on its way to Python is held several times outside the heap, and rows may be whole pages or texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # Streaming state grows with the ids seen, so on a cluster it is kept on disk rather than in the heap.

@@ -3,9 +3,11 @@
 import re
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake import scratch
 from farelake.analysis.distributions import duration_sample
@@ -102,3 +104,11 @@ def test_chosen_settings_are_left_alone(spark, settings):
     settings({key: "false"})
     apply_defaults(spark)
     assert (SQL_DEFAULTS[key], spark.conf.get(key)) == ("true", "false")
+
+
+def test_long_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    pages = spark.range(400, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("html"))
+    assert max(row.size for row in pages.mapInArrow(sizes, "size bigint").collect()) < 5 * 2**20
