@@ -1,16 +1,17 @@
 """Recognising licences by the Dice coefficient of word bigrams. Only Spark expressions are used.
 
-A licence may be a whole document, a paragraph, a line or a sentence, so all four are compared with the templates.
-Case, punctuation, comment marks, the spelling 'licence' and copyright statements are normalised away first.
+A licence may be a whole document, a run of paragraphs, one paragraph, a line or a sentence, so all of these are
+compared with the templates. Case, punctuation, comment marks, the spelling 'licence' and copyright statements are
+normalised away first.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.binding import with_column_once
+from farelake.functions.binding import let, with_column_once
 from farelake.llm.corpus import WORD, pair_hashes, texts
 from farelake.llm.licence_templates import TEMPLATES
 from farelake.operators.frames import local_rows
@@ -45,15 +46,15 @@ def match_licences(
     low, high = F.ceil(template_size * ratio), F.floor(template_size / ratio)
     by_size = wordings.withColumn("size_class", F.explode(F.sequence(_size_class(low), _size_class(high))))
 
-    passages = with_column_once(_passages(docs, anchors), "bigrams", _bigrams(_words(F.col("passage"))))
-    known_bigrams = F.size(F.filter("bigrams", lambda bigram: bigram.isin(known)))
-    plausible = passages.where((size > 0) & (known_bigrams >= size * ratio))
+    largest = max((len(row.wording) for row in listed), default=0) / ratio
+    passages = _passages(docs, anchors, lambda paragraphs: _runs(paragraphs, known, ratio, largest))
+    plausible = passages.where((size > 0) & (_foreign(F.col("bigrams"), known) <= size * (1 - ratio)))
     pairs = plausible.withColumn("size_class", _size_class(size)).join(F.broadcast(by_size), "size_class")
     dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (size + template_size)
     close = pairs.where(size.between(low, high)).withColumn("dice", dice).where(F.col("dice") >= min_dice)
 
     best = F.min_by("licence", F.struct(-F.col("dice"), "licence")).alias("licence")
-    by_passage = close.groupBy("doc_id", F.xxhash64("passage")).agg(best, F.max("dice").alias("dice"))
+    by_passage = close.groupBy("doc_id", F.xxhash64("bigrams")).agg(best, F.max("dice").alias("dice"))
     return by_passage.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"))
 
 
@@ -93,14 +94,52 @@ def _anchors(words: Sequence[str], ratio: float) -> Iterator[str]:
         yield word
 
 
-def _passages(docs: DataFrame, anchors: Sequence[str]) -> DataFrame:
-    """The whole text, the paragraphs, the lines and the sentences of every document that holds one of the anchors."""
+def _foreign(bigrams: Column, known: Sequence[int]) -> Column:
+    """How many of the bigrams are in no template."""
+    return F.size(F.filter(bigrams, lambda bigram: ~bigram.isin(known)))
+
+
+def _passages(docs: DataFrame, anchors: Sequence[str], runs_of: Callable[[Column], Column]) -> DataFrame:
+    """The `bigrams` of each passage of every document that holds one of the anchors."""
     text = F.col("normalised")
     rows = with_column_once(texts(docs), "normalised", _normalised("text"))
-    parts = (F.split(text, pattern) for pattern in (PARAGRAPH_BREAK, "\n", SENTENCE_BREAK))
-    passages = F.array_distinct(F.concat(F.array(text), *parts))
+    paragraphs, lines, sentences = (F.split(text, pattern) for pattern in (PARAGRAPH_BREAK, "\n", SENTENCE_BREAK))
+    parts = F.array_distinct(F.concat(F.array(text), paragraphs, lines, sentences))
+    # The only run of two paragraphs is the whole text.
+    runs = F.when(F.size(paragraphs) > 2, runs_of(paragraphs)).otherwise(F.array())
+    passages = F.concat(F.transform(parts, lambda part: _bigrams(_words(part))), runs)
     anchored = rows.where(F.exists(_words(text), lambda word: word.isin(anchors)))
-    return anchored.select("doc_id", F.explode(passages).alias("passage"))
+    return anchored.select("doc_id", F.explode(passages).alias("bigrams"))
+
+
+def _runs(paragraphs: Column, known: Sequence[int], ratio: float, largest: float) -> Column:
+    """The bigrams of every run of consecutive paragraphs that could match a template, found in one pass.
+
+    A run stays open until it has too many bigrams, or too many foreign ones, for any template. Each open run holds
+    the next, so two of one size are equal and one of them suffices, however often a text repeats itself.
+    """
+
+    def still_open(runs: Column) -> Column:
+        different = F.filter(runs, lambda run, at: ~F.size(run).eqNullSafe(F.size(F.get(runs, at + 1))))
+        small = F.filter(different, lambda run: F.size(run) <= largest)
+        return F.filter(small, lambda run: _foreign(run, known) <= largest * (1 - ratio))
+
+    def advance(state: Column, words: Column) -> Column:
+        def extended(added: Column) -> Column:
+            return F.transform(state["open"], lambda run: F.array_union(run, added))
+
+        def recorded(runs: Column) -> Column:
+            plausible = F.filter(runs, lambda run: _foreign(run, known) <= F.size(run) * (1 - ratio))
+            found = F.concat(state["found"], plausible)
+            return F.struct(F.slice(words, -1, 1).alias("last_word"), runs.alias("open"), found.alias("found"))
+
+        older = let(_bigrams(F.concat(state["last_word"], words)), extended)
+        return let(let(F.concat(older, F.array(_bigrams(words))), still_open), recorded)
+
+    no_words, no_runs = F.array().cast("array<string>"), F.array().cast("array<array<bigint>>")
+    start = F.struct(no_words.alias("last_word"), no_runs.alias("open"), no_runs.alias("found"))
+    worded = F.filter(F.transform(paragraphs, _words), lambda words: F.size(words) > 0)
+    return F.aggregate(worded, start, advance, lambda state: state["found"])
 
 
 def _size_class(size: Column) -> Column:

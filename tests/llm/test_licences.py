@@ -1,7 +1,7 @@
 """Licence matches against the Dice coefficient of every passage with every template."""
 
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -51,6 +51,35 @@ def test_files_headers_and_notices_are_recognised_among_odd_rows(spark, rng):
     assert_native(report)
 
 
+def test_a_header_of_several_paragraphs_is_recognised_in_a_long_text(spark, rng):
+    two, three = (FULL_TEXTS[f"BSD-{count}-Clause"].replace(". THIS ", ".\n\nTHIS ") for count in (2, 3))
+    headers = [
+        ("BSD-2-Clause", two),
+        ("BSD-3-Clause", "\n".join(f"# {line}" for line in three.splitlines())),
+        ("BSD-3-Clause", "\n\n\n\n".join(three.split())),
+        ("BSD-3-Clause", "this software\n\n" * 3000 + three),
+    ]
+    stated = [f"{prose(rng, 300)}\n\n{header}\n\n{prose(rng, 2000)}" for _, header in headers]
+    found = match_licences(documents(spark, enumerate(stated))).collect()
+    assert sorted(found) == [(key, licence, 1) for key, (licence, _) in enumerate(headers)]
+
+
+@pytest.mark.parametrize("min_dice", [0.5, 0.8])
+def test_the_bounds_prune_no_run_of_paragraphs(spark, rng, min_dice):
+    wordings, stated, expected = [(licence, bigrams(text)) for licence, text in TEMPLATES], [], {}
+    for key, text in enumerate([*FULL_TEXTS.values()] * 2):
+        words = re.findall(r"[^\W_]+", f"{prose(rng, 120)} {edited(rng, text, rng.randrange(4))} {prose(rng, 120)}")
+        cuts = [0, *sorted(rng.sample(range(1, len(words)), 16)), len(words)]
+        stated.append((key, "\n\n".join(" ".join(words[start:end]) for start, end in pairwise(cuts))))
+        for own in (bigrams(" ".join(words[start:end])) for start, end in combinations(cuts, 2)):
+            loss, licence = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in wordings)
+            if -loss >= expected.get((key, licence), min_dice):
+                expected[key, licence] = -loss
+    found = match_licences(documents(spark, stated), min_dice=min_dice).collect()
+    assert len(expected) > 5
+    assert {(row.doc_id, row.licence): row.dice for row in found} == pytest.approx(expected)
+
+
 def test_tags_and_notices_within_a_line_are_recognised(spark):
     stated = [
         (1, "// SPDX-License-Identifier: GPL-2.0-only\nint main(void);"),
