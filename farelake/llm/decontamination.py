@@ -5,8 +5,8 @@
 2. Multi-index hashing (Norouzi, Punjani and Fleet, 2012) finds every indexed fingerprint within the Hamming
    radius: with radius // 2 + 1 blocks, two such fingerprints differ by at most one bit in some block. Edits
    can move a fingerprint further, so an item is also indexed by stretches so short that one must stay intact.
-3. A hit lines the item up with a passage of its exact size. The passage is a match if it holds enough of the
-   item's five-word shingles, each weighted by its rarity in the benchmark, so shared templates count for little.
+3. A hit pairs a document with an item. They match if the text holds enough of the item's five-word shingles,
+   however far apart, each weighted by its rarity in the benchmark, so shared templates count for little.
 """
 
 import math
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.binding import let, with_column_once
-from farelake.llm.corpus import pair_hashes, plain_words, texts, whole_text
+from farelake.llm.corpus import pair_hashes, plain_words, text_hash, texts, whole_text
 from farelake.operators.frames import union_all
-from farelake.operators.joins import lookup_join
+from farelake.operators.joins import join_on_keys, lookup_join
 from farelake.scratch import carry_over, materialize_measuring
 
 SHINGLE_WORDS = 5
@@ -39,7 +39,7 @@ def find_benchmark_items(
     radius: int = RADIUS,
     index_rows: int = INDEX_ROWS,
 ) -> DataFrame:
-    """One row per `doc_id` and `item_id` of `benchmark` that occurs in it, with the best passage's `similarity`.
+    """One row per `doc_id` and `item_id` of `benchmark` that occurs in it, with their `similarity`.
 
     Case and punctuation are ignored. A verbatim item is always found, and so is an edited one that keeps
     `min_similarity` of its shingles, unless its intact stretches also occur in other items; then a fingerprint
@@ -63,11 +63,13 @@ def find_benchmark_items(
     probes = _fingerprints(texts(docs).select("doc_id", plain_words("text").alias("words")), sizes)
     probes = probes.withColumn("key", F.explode(F.array(*_block_keys(blocks))))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius
-    part = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
+    part = F.pmod(F.xxhash64("item", "item_fingerprint"), F.lit(passes))
     hits = union_all(probes.join(F.broadcast(index.where(part == each)), "key") for each in range(passes))
+    hits = carry_over(hits.where(is_near).select("doc_id", "item").distinct())
 
-    passages = _verified(docs, hits.where(is_near), _shingle_shares(wordings, total))
-    matches = passages.where(F.col("similarity") >= min_similarity)
+    shares = carry_over(_shingle_shares(wordings, total))
+    held = _held_shingles(docs, hits, shares)
+    matches = _verified(hits, held, shares).where(F.col("similarity") >= min_similarity)
     named = lookup_join(matches, items.select("item", "item_id").distinct(), ["item"], "inner")
     return named.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
@@ -116,8 +118,7 @@ def _index(wordings: DataFrame, sizes: Sequence[int], blocks: int) -> DataFrame:
 
     nearby = F.concat(*map(variants, _block_keys(blocks), _block_bounds(blocks)))
     keys = F.when(is_item_sized, nearby).otherwise(F.array(_block_keys(blocks)[0]))
-    renamed = F.col("start").alias("offset"), F.col("fingerprint").alias("item_fingerprint")
-    return windows.select(F.explode(keys).alias("key"), "item", "length", *renamed)
+    return windows.select(F.explode(keys).alias("key"), "item", F.col("fingerprint").alias("item_fingerprint"))
 
 
 def _fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -195,16 +196,15 @@ def _shingle_shares(wordings: DataFrame, items: int) -> DataFrame:
     return weighted.join(totals, "item").select("item", "shingle", (F.col("weight") / F.col("total")).alias("share"))
 
 
-def _verified(docs: DataFrame, hits: DataFrame, shares: DataFrame) -> DataFrame:
-    """The `similarity` of each passage that a hit points to. A margin of a tenth allows for inserted words."""
-    margin = F.ceil(F.col("length") / 10).cast("int")
-    first = F.greatest(F.col("start") - F.col("offset") - margin, F.lit(0))
-    passage = F.struct("item", first.alias("first"), (F.col("length") + 2 * margin).alias("length"))
-    suspects = hits.groupBy("doc_id").agg(F.collect_set(passage).alias("passages"))
-    rows = with_column_once(lookup_join(texts(docs), suspects, ["doc_id"], "inner"), "words", plain_words("text"))
-    rows = rows.select("doc_id", "words", F.inline("passages"))
-    rows = rows.select("doc_id", "item", F.slice("words", F.col("first") + 1, "length").alias("passage")).distinct()
-    shingles = rows.select("doc_id", "item", F.xxhash64("passage").alias("passage_hash"), "passage")
-    shingles = shingles.withColumn("shingle", F.explode(_shingles(F.col("passage")))).drop("passage")
-    shared = lookup_join(shingles, shares, ["item", "shingle"], "inner")
-    return shared.groupBy("doc_id", "item", "passage_hash").agg(F.round(F.sum("share"), 9).alias("similarity"))
+def _held_shingles(docs: DataFrame, hits: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each `shingle` of the benchmark that a text with a hit holds. Insertions can push one anywhere in the text."""
+    suspects = lookup_join(texts(docs), hits.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    rows = suspects.select("doc_id", text_hash(), "text")
+    shingles = rows.select("doc_id", "text_hash", F.explode(_shingles(plain_words("text"))).alias("shingle"))
+    return lookup_join(shingles, shares.select("shingle").distinct(), ["shingle"], "left_semi").distinct()
+
+
+def _verified(pairs: DataFrame, held: DataFrame, shares: DataFrame) -> DataFrame:
+    """For each pair of `doc_id` and `item`, the `similarity` of every text with that id to the item."""
+    shared = join_on_keys(lookup_join(pairs, shares, ["item"], "inner"), held, ["doc_id", "shingle"])
+    return shared.groupBy("doc_id", "item", "text_hash").agg(F.round(F.sum("share"), 9).alias("similarity"))

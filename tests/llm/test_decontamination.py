@@ -78,6 +78,15 @@ def test_every_edited_item_that_is_similar_enough_is_found(spark, rng):
     assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
 
 
+def test_an_insertion_of_any_length_does_not_hide_an_item(spark, rng):
+    words = [f"w{at}" for at in range(40)]
+    edits = [(20, 8), (20, 5000), (6, 300), (34, 300)]
+    planted = [" ".join([prose(rng, 30), *words[:at], prose(rng, added), *words[at:]]) for at, added in edits]
+    docs = documents(spark, enumerate([*planted, " ".join(words[:30] * 2)]))
+    found = find_benchmark_items(docs, items(spark, [(1, " ".join(words))])).collect()
+    assert {row.doc_id: row.similarity for row in found} == pytest.approx(dict.fromkeys(range(4), 32 / 36))
+
+
 def test_a_template_that_all_items_share_counts_for_little(spark, rng):
     template, questions = prose(rng, 44), [" ".join(f"q{key}w{at}" for at in range(8)) for key in range(30)]
     benchmark = items(spark, [(key, f"{template} {question}") for key, question in enumerate(questions)])
