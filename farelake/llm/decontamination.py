@@ -5,6 +5,7 @@
 2. Multi-index hashing (Norouzi, Punjani and Fleet, 2012) finds every indexed fingerprint within the Hamming
    radius: with radius // 2 + 1 blocks, two such fingerprints differ by at most one bit in some block. Edits
    can move a fingerprint further, so an item is also indexed by stretches so short that one must stay intact.
+   A stretch that items share is indexed once, and a hit on it is traced to the items by their rarest shingles.
 3. A hit pairs a document with an item. They match if the text holds enough of the item's five-word shingles,
    however far apart, each weighted by its rarity in the benchmark, so shared templates count for little.
 """
@@ -13,7 +14,7 @@ import math
 from collections.abc import Sequence
 from itertools import count, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.binding import let, with_column_once
@@ -42,9 +43,9 @@ def find_benchmark_items(
     """One row per `doc_id` and `item_id` of `benchmark` that occurs in it, with their `similarity`.
 
     Case and punctuation are ignored. A verbatim item is always found, and so is an edited one that keeps
-    `min_similarity` of its shingles, unless its intact stretches also occur in other items; then a fingerprint
-    must stay within `radius`. Null texts, and texts or items shorter than a shingle, match nothing. Rows that
-    share an id count as one document or item, and other columns are left out.
+    `min_similarity` of its shingles, by number and by weight, whatever is inserted and whatever it shares with other
+    items. Null texts, and texts or items shorter than a shingle, match nothing. Rows that share an id count as one
+    document or item, and other columns are left out.
     """
     items = benchmark.select("item_id", plain_words(whole_text()).alias("words"))
     items = items.where(F.size("words") >= SHINGLE_WORDS).withColumns(
@@ -68,8 +69,9 @@ def find_benchmark_items(
     hits = carry_over(hits.where(is_near).select("doc_id", "item").distinct())
 
     shares = carry_over(_shingle_shares(wordings, total))
-    held = _held_shingles(docs, hits, shares)
-    matches = _verified(hits, held, shares).where(F.col("similarity") >= min_similarity)
+    held = carry_over(_held_shingles(docs, hits, shares))
+    pairs = _candidates(hits, held, shares, min_similarity)
+    matches = _verified(pairs, held, shares).where(F.col("similarity") >= min_similarity)
     named = lookup_join(matches, items.select("item", "item_id").distinct(), ["item"], "inner")
     return named.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
@@ -104,12 +106,15 @@ def _block_keys(blocks: int) -> list[Column]:
 def _index(wordings: DataFrame, sizes: Sequence[int], blocks: int) -> DataFrame:
     """Each item-sized window under its block keys, and under all keys that are one bit away from those.
 
-    An intact stretch has an equal fingerprint, so one key finds it. One that several items share points to none.
+    An intact stretch has an equal fingerprint, so one key finds it. One that several items share gets a single
+    row, with a null `item`.
     """
     is_item_sized, is_stretch = F.col("size") == F.col("item_size"), F.col("size") == F.col("stretch_size")
     windows = carry_over(_fingerprints(wordings, sizes).where(is_item_sized | is_stretch))
     holders = windows.groupBy("fingerprint").agg((F.min("item") == F.max("item")).alias("is_own"))
-    windows = windows.join(holders, "fingerprint").where(is_item_sized | F.col("is_own"))
+    item = F.when(is_item_sized | F.col("is_own"), F.col("item")).alias("item")
+    windows = windows.join(holders, "fingerprint")
+    windows = windows.select(item, "size", "fingerprint", is_item_sized.alias("is_item_sized")).distinct()
 
     def variants(key: Column, bounds: tuple[int, int]) -> Column:
         bits = F.expr(f"transform(sequence(0, {bounds[1] - bounds[0] - 1}), bit -> 1L << bit)")
@@ -117,7 +122,7 @@ def _index(wordings: DataFrame, sizes: Sequence[int], blocks: int) -> DataFrame:
         return F.array_append(flipped, key)
 
     nearby = F.concat(*map(variants, _block_keys(blocks), _block_bounds(blocks)))
-    keys = F.when(is_item_sized, nearby).otherwise(F.array(_block_keys(blocks)[0]))
+    keys = F.when(F.col("is_item_sized"), nearby).otherwise(F.array(_block_keys(blocks)[0]))
     return windows.select(F.explode(keys).alias("key"), "item", F.col("fingerprint").alias("item_fingerprint"))
 
 
@@ -204,6 +209,20 @@ def _held_shingles(docs: DataFrame, hits: DataFrame, shares: DataFrame) -> DataF
     return lookup_join(shingles, shares.select("shingle").distinct(), ["shingle"], "left_semi").distinct()
 
 
+def _candidates(hits: DataFrame, held: DataFrame, shares: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of `doc_id` and `item` to verify. A hit on a shared stretch stands for every item it could match.
+
+    An item's commonest shingles make no match while they weigh less than `min_similarity` together, so a text must
+    hold one of the others. A text that only quotes a template is thus not paired with all the items that use it.
+    """
+    so_far = Window.partitionBy("item").orderBy("share", "shingle")
+    telling = shares.withColumn("reached", F.sum("share").over(so_far)).where(F.col("reached") >= min_similarity - 1e-9)
+    is_shared = F.col("item").isNull()
+    untraced = lookup_join(held, hits.where(is_shared).select("doc_id"), ["doc_id"], "left_semi")
+    traced = lookup_join(untraced, telling.select("shingle", "item"), ["shingle"], "inner")
+    return hits.where(~is_shared).union(traced.select("doc_id", "item")).distinct()
+
+
 def _verified(pairs: DataFrame, held: DataFrame, shares: DataFrame) -> DataFrame:
     """For each pair of `doc_id` and `item`, the `similarity` of every text with that id to the item."""
     shared = join_on_keys(lookup_join(pairs, shares, ["item"], "inner"), held, ["doc_id", "shingle"])

@@ -87,6 +87,17 @@ def test_an_insertion_of_any_length_does_not_hide_an_item(spark, rng):
     assert {row.doc_id: row.similarity for row in found} == pytest.approx(dict.fromkeys(range(4), 32 / 36))
 
 
+def test_edited_items_that_lie_inside_other_items_are_found(spark, rng):
+    inner = [[f"q{key}w{at}" for at in range(40)] for key in range(60)]
+    # Items of 40 and 60 words have stretches of one size, so an inner item has none of its own.
+    outer = [[prose(rng, 10), *words, prose(rng, 10)] for words in inner]
+    planted = [[prose(rng, 30), *words[:20], "changed", *words[21:], prose(rng, 30)] for words in inner]
+    docs = documents(spark, enumerate(map(" ".join, planted)))
+    found = find_benchmark_items(docs, items(spark, enumerate(map(" ".join, inner + outer)))).collect()
+    expected = {(key, key): 31 / 36 for key in range(60)}
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
+
+
 def test_a_template_that_all_items_share_counts_for_little(spark, rng):
     template, questions = prose(rng, 44), [" ".join(f"q{key}w{at}" for at in range(8)) for key in range(30)]
     benchmark = items(spark, [(key, f"{template} {question}") for key, question in enumerate(questions)])
