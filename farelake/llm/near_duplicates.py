@@ -31,6 +31,8 @@ from farelake.scratch import carry_over, materialize_measuring
 # A bucket has about this many pivots in the first turn, and twice as many in each further one.
 PIVOTS = 1024
 PARITY_WORDS = 32
+# A text with at most this many k-mers also gets buckets made from fewer picks.
+SHORT_KMERS = 64
 _ROUNDING = 1e-9
 
 
@@ -38,8 +40,10 @@ _ROUNDING = 1e-9
 class Likeness:
     """What counts as a link, and the sketch that finds it.
 
-    Texts of Jaccard similarity J whose k-mers keep their order meet with probability 1 - (1 - J^picks)^tables.
-    With the defaults, 3 in a million pairs at exactly 0.8 are missed.
+    Texts that share s of their u k-mers, in the same order, meet in a table with probability C(s, picks) /
+    C(u, picks). For long texts that is nearly J^picks at Jaccard similarity J, but for short ones it is far less,
+    so they get a second sketch with `short_picks`. With the defaults, 3 in a million long pairs at exactly 0.8 are
+    missed, and fewer than 6 in a million at any length.
     """
 
     similarity: float = 0.8
@@ -52,6 +56,20 @@ class Likeness:
         """The largest share of the k-mers of two linked texts that is not common to both."""
         return (1 - self.similarity) / (1 + self.similarity) + _ROUNDING
 
+    @property
+    def short_picks(self) -> int:
+        """The most picks with which linked short texts meet at least as often as long ones."""
+        overlaps = [(math.ceil(self.similarity * size - _ROUNDING), size) for size in range(1, 2 * SHORT_KMERS)]
+
+        def suffice(picks: int) -> bool:
+            return all(
+                shared >= picks and math.comb(shared, picks) / math.comb(size, picks) >= self.similarity**self.picks
+                for shared, size in overlaps
+                if shared < size
+            )
+
+        return max(filter(suffice, range(1, self.picks + 1)), default=1)
+
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For each row: `doc_id`, the smallest id of its class as `class_id`, and the class's rows as `class_size`.
@@ -94,10 +112,14 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
     def sketch(rows: Iterator[dict]) -> Iterator[dict]:
         sketcher = order_minhash.Sketcher(likeness.tables, likeness.picks)
+        short_sketcher = order_minhash.Sketcher(likeness.tables, likeness.short_picks)
         for row in rows:
             words = order_minhash.words_of(row.pop("text"))
             kmers = order_minhash.labelled_kmers(order_minhash.hash_words(words), likeness.kmer_words)
-            yield row | {"digest": xxh3_128_digest(b" ".join(words)), "buckets": sketcher.sketch(kmers)}
+            buckets = sketcher.sketch(kmers)
+            if len(kmers) <= SHORT_KMERS:
+                buckets = np.union1d(buckets, short_sketcher.sketch(kmers))
+            yield row | {"digest": xxh3_128_digest(b" ".join(words)), "buckets": buckets}
 
     schema = "doc_id bigint, text_hash bigint, digest binary, buckets array<bigint>"
     return map_rows(texts(docs, text_hash()), sketch, schema)

@@ -72,6 +72,8 @@ def test_classes_equal_those_of_all_pairs(spark, rng, monkeypatch, pivots):
         " ".join(halves),
         " ".join(halves[150:] + halves[:150]),
         *(prose(rng, 60) for _ in range(10)),
+        "one two three four five six seven eight",
+        "one two three four five six seven eight nine",
     ]
     rng.shuffle(texts)
     expected = all_pairs_classes(texts)
@@ -84,6 +86,14 @@ def test_classes_equal_those_of_all_pairs(spark, rng, monkeypatch, pivots):
     assert sizes[expected[texts.index(chained[0])]] == 13
 
 
+def test_short_texts_meet_their_copies_with_one_more_word(spark):
+    lengths = [7, 8, 10, 12] * 50 + [9] * 2000
+    texts = [" ".join(f"t{key}w{at}" for at in range(n + more)) for key, n in enumerate(lengths) for more in (0, 1)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts))).collect()
+    expected = {key: key if lengths[key // 2] == 7 else key - key % 2 for key in range(len(texts))}
+    assert {row.doc_id: row.class_id for row in found} == expected
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark, rng):
     rows = odd_rows()
     long, nameless = rows[4][1], rows[5][1]
