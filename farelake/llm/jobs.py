@@ -104,7 +104,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's secrets as `kind:start:end`, with counts and a digest of the base findings.
 
-    The `source` of a document is its owner, and each document is a repository of its own.
+    The `source` of a document is its owner, and each document is a repository of its own. A base span is a
+    whole match, so that of an assignment begins at its name.
     """
     docs = read_documents(spark, data_dir)
 
@@ -115,7 +116,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(written, ",")
 
-    return secret_scan.spans_by_document(docs, secret_scan.find_secrets(docs)).select(
+    return secret_scan.spans_by_document(docs, secret_scan.find_secrets(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS),
         F.sha2(listed(of_kinds(*secret_scan.BASE_KINDS)), 256).alias("base_sha256"),

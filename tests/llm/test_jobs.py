@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from farelake.llm import jobs
 from farelake.llm.corpus import tokenizer_file
+from farelake.operators.frames import local_rows
 from tests.llm.test_language_model import tokens
 from tests.llm.test_secret_scan import plain_spans
 from tests.support.compare import assert_same_rows
@@ -59,12 +60,22 @@ def test_the_secret_report_lists_and_digests_the_base_spans(spark, data_dir, cor
     report = jobs.secret_report(spark, data_dir).collect()
     assert len(report) == len(corpus)
     for row in report:
-        spans = [":".join(map(str, span)) for span in plain_spans(corpus[row.doc_id])]
+        spans = [":".join(map(str, span)) for span in plain_spans(corpus[row.doc_id], whole_matches=True)]
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert row.base_sha256 == sha256(",".join(spans).encode())
         assert [span for span in row.spans.split(",") if span and not span.startswith("live")] == spans
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    rows = [(1, "🙂 Token = '0123456789abcdef' passwd=too_short", "one"), (2, None, None)]
+    docs = local_rows(spark, rows, "doc_id bigint, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found, empty = sorted(jobs.secret_report(spark, str(tmp_path)).collect())
+    assert found[:6] == (1, 1, 0, 1, sha256(b"assign:2:27,hex:11:27"), "assign:2:27,hex:11:27,live:11:27")
+    assert empty[:6] == (2, 0, 0, 0, sha256(b""), "")
+
+
 def test_quality_is_predicted_for_held_out_documents(spark, data_dir):
     scores = {row.doc_id: row for row in jobs.quality_scores(spark, data_dir).collect()}
     for key, row in scores.items():
