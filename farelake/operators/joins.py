@@ -12,6 +12,9 @@ from farelake.scratch import materialize, materialize_measuring
 
 BROADCAST_SETTING = "spark.farelake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# A key filter has a 64-bit word for every few keys. Beyond its greatest size it lets more rows through.
+KEYS_PER_FILTER_WORD = 4
+MAX_FILTER_WORDS = 2**21
 
 
 def join_on_keys(
@@ -77,6 +80,23 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return joined.drop("_salt")
 
 
+def with_possible_match(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the flag `name`: true for every row whose keys are in `lookup`, and for a few others.
+
+    A Bloom filter of bounded size is broadcast, so `facts` is not shuffled. `lookup` is read twice, and its keys
+    must have the same types as those of `facts`.
+    """
+    words = min(lookup.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    positions = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), position) for position in positions)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), masks)
+    bloom = materialize(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    joined = facts.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    return joined.withColumn(name, F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits).drop("_word", "_bits")
+
+
 def _is_plain(kind: T.DataType) -> bool:
     return isinstance(kind, T.AtomicType) and not isinstance(kind, T.VariantType)
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import union_all
-from farelake.operators.joins import lookup_join
-from farelake.scratch import output_folder
+from farelake.operators.joins import salted_join, with_possible_match
+from farelake.scratch import carry_over, output_folder
 from farelake.sources.tables import read_flights
 from farelake.sources.versioned import save_table
 
@@ -85,11 +87,19 @@ def require_passing(rows: DataFrame, tests: Sequence[DataTest]) -> None:
 def failing_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """The rows that fail any test, with the tags of their `failed_tests`.
 
-    For each uniqueness test, `rows_with_<column>` counts the rows that share the row's value.
+    For each uniqueness test, `rows_with_<column>` counts the rows that share the row's value. The repeated
+    values grow with the table, so they are joined by a shuffle; rows that surely pass are dropped before it.
     """
-    for column in (test.column for test in tests if test.name == UNIQUE):
+    unique = [test.column for test in tests if test.name == UNIQUE]
+    repeats = {column: carry_over(_repeated(rows, column, f"rows_with_{column}")) for column in unique}
+    flags = {column: f"_may_repeat_{column}" for column in unique}
+    for column, repeated in repeats.items():
+        rows = with_possible_match(rows, repeated, [column], flags[column])
+    doubts = [*map(F.col, flags.values()), *(_fails(test) for test in tests if test.name != UNIQUE)]
+    rows = rows.where(reduce(or_, doubts, F.lit(False))).drop(*flags.values())
+    for column, repeated in repeats.items():
         count = f"rows_with_{column}"
-        rows = lookup_join(rows, _repeated(rows, column, count), [column])
+        rows = salted_join(rows, repeated, [column])
         rows = rows.withColumn(count, F.when(F.col(column).isNotNull(), F.coalesce(count, F.lit(1))))
     tags = F.array_compact(F.array(*(F.when(_fails(test), test.tag) for test in tests)))
     return rows.withColumn("failed_tests", tags).where(F.size("failed_tests") > 0)
