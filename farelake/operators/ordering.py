@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.binding import ColumnOrName
 from farelake.operators.frames import local_rows
 from farelake.operators.joins import join_on_keys
 from farelake.scratch import materialize
@@ -17,6 +18,19 @@ from farelake.scratch import materialize
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _POSITION_BITS = 33
 
+RANGE_ROWS_SETTING = "spark.farelake.rangeRows"
+DEFAULT_RANGE_ROWS = 250_000
+# Into more partitions than this, a shuffle sorts what it sends and may spill. Ranges grow fourfold before that.
+_UNSORTED_SHUFFLE_PARTITIONS = 200
+
+
+def in_key_ranges(rows: DataFrame, keys: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """Deal about `count` rows into evenly filled ranges of the keys, each small enough to be sorted in memory."""
+    spark = rows.sparkSession
+    wanted = count // int(spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS))) + 1
+    ranges = max(spark.sparkContext.defaultParallelism, min(wanted, _UNSORTED_SHUFFLE_PARTITIONS), wanted // 4)
+    return rows.repartitionByRange(ranges, *keys)
+
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `_slice` and `_position` within it. The bounds come from a sample, so the result is stored."""

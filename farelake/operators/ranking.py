@@ -2,10 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.binding import ColumnOrName
+from farelake.operators.joins import Lookup
+from farelake.operators.ordering import in_key_ranges
+from farelake.scratch import materialize_measuring
+
+# One row in so many is looked at to plan a shuffle. A group seen this often among them is crowded.
+SAMPLE_SPACING = 1000
+CROWDED_SIGHTINGS = 20
 
 
 def top_per_group(
@@ -23,3 +30,30 @@ def top_per_group(
 def last_per_group(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[str]) -> DataFrame:
     """The row of each group that has the greatest values of the `order` columns."""
     return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
+
+
+def last_per_group_in_ranges(rows: DataFrame, keys: Sequence[Column], order: str, size: str) -> DataFrame:
+    """The row of each group with the greatest `order`, with the `size` of its group.
+
+    Each partition holds one range of the keys, so the result can be filed by the leading keys without another
+    shuffle. Crowded groups are reduced beforehand, so that none fills a task. A sample only picks the way that
+    a group takes; the result is exact on both.
+    """
+    names = [f"_key{number}" for number in range(len(keys))]
+    keyed = rows.withColumns(dict(zip(names, keys, strict=True)))
+    seen = keyed.select(*names).sample(1 / SAMPLE_SPACING, seed=0).groupBy(*names).count()
+    seen, sampled = materialize_measuring(seen, F.sum("count"))
+    crowded = Lookup(seen.where(F.col("count") >= CROWDED_SIGHTINGS).drop("count"), names)
+
+    ordinary = rows if crowded.is_empty else crowded.attach(keyed, "left_anti")
+    thinned = ordinary.select(*rows.columns, F.lit(1).cast("bigint").alias(size))
+    if not crowded.is_empty:
+        last = F.max_by(F.struct(*rows.columns), F.struct(order)).alias("last")
+        reduced = crowded.attach(keyed, "left_semi").groupBy(*names).agg(last, F.count("*").alias(size))
+        thinned = thinned.unionByName(reduced.select("last.*", size))
+
+    group = Window.partitionBy(*keys).orderBy(F.desc(order))
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranged = in_key_ranges(thinned, keys, (sampled or 0) * SAMPLE_SPACING)
+    ranked = ranged.withColumns({size: F.sum(size).over(whole_group), "_rank": F.row_number().over(group)})
+    return ranked.where(F.col("_rank") == 1).drop("_rank")

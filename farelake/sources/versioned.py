@@ -58,6 +58,10 @@ class Layout:
         """The partitions in which these rows belong."""
         return set(rows.agg(F.collect_set(F.expr(self.partition))).first()[0])
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition together. A large one is shared among several tasks."""
+        return rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part").drop("part")
+
 
 class VersionLog:
     """The versions of one output, whatever the format of its files."""
@@ -188,8 +192,12 @@ class VersionedTable(VersionLog):
         partitions: Collection[int] | None = None,
         label: str | None = None,
         check: Check | None = None,
+        gathered: bool = False,
     ) -> Version:
-        """Put `rows` in place of what `read(partitions=partitions)` gives, by default the whole table."""
+        """Put `rows` in place of what `read(partitions=partitions)` gives, by default the whole table.
+
+        Rows that are already `gathered`, each task holding few partitions, are written without a shuffle.
+        """
         if done := self.labelled(label):
             return done
         base, folder, kept = self.current(), _new_folder_name(), {}
@@ -199,8 +207,9 @@ class VersionedTable(VersionLog):
             kept = {name: home for name, home in base.details["partitions"].items() if int(name) not in partitions}
 
         path = files.join(self.root, folder, "rows")
-        filed = rows.withColumn("part", F.expr(layout.partition)).hint("rebalance", "part")
-        filed.sortWithinPartitions("part", *layout.order).write.partitionBy("part").parquet(path)
+        filed = (rows if gathered else layout.gather(rows)).withColumn("part", F.expr(layout.partition))
+        writer = filed.sortWithinPartitions("part", *layout.order).write
+        writer.partitionBy("part").parquet(path, compression=self._codec())
         written = {name.removeprefix("part="): folder for name in files.matching_names(self.spark, path, "part=*")}
         if strays := written.keys() & kept.keys():
             raise ValueError(f"Rows belong in the partitions {sorted(strays)}, which were not to be replaced.")
@@ -253,7 +262,11 @@ class VersionedTable(VersionLog):
         return folder
 
     def _write_part(self, folder: str, part: str, rows: DataFrame) -> None:
-        rows.write.parquet(files.join(self.root, folder, part))
+        rows.write.parquet(files.join(self.root, folder, part), compression=self._codec())
+
+    def _codec(self) -> str:
+        """Every version is kept, so files are packed tightly unless the session has chosen otherwise."""
+        return self.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
 
     def _read_part(self, folder: str, part: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(files.join(self.root, folder, part))

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.identity import KEY_DATES, KEY_TEXTS, flight_id, flight_key_parts
-from farelake.functions.text import present
+from farelake.functions.text import is_present, present
 from farelake.ingest.flight_rows import flight_rows
 from farelake.ingest.places import read_city_points
 from farelake.operators.frames import conform, named, spread
 from farelake.operators.joins import Lookup, lookup_join
 from farelake.operators.ordering import with_row_number
-from farelake.operators.ranking import last_per_group
+from farelake.operators.ranking import last_per_group_in_ranges
 from farelake.schemas import DOUBLE, INPUT_TABLES, LONG, TEXT, amended, types_of
 from farelake.scratch import materialize, materialize_measuring, output_folder
 from farelake.session import run_together
@@ -69,13 +69,18 @@ def rewrite_store(store: VersionedTable, flights: DataFrame) -> Version:
 
 
 def open_store(spark: SparkSession, data_dir: str, output_dir: str, for_merging: bool = False) -> VersionedTable:
-    """The store `combined_flights` in `output_dir`, started from the flights in `data_dir` if it is new."""
+    """The store `combined_flights` in `output_dir`, started from the flights in `data_dir` if it is new.
+
+    A new store is a plain copy. Its first change moves the rows anyway, and files them by destination.
+    """
     store = VersionedTable(spark, output_dir, "combined_flights")
     is_new = store.current() is None
     flights = read_flights(spark, data_dir) if is_new else store.read()
-    if for_merging and not (store.layout() and types_of(STORED_FLIGHT).items() <= types_of(flights.schema).items()):
-        rewrite_store(store, conform(flights, STORED_FLIGHT))
-    elif is_new:
+    must_widen = for_merging and not types_of(STORED_FLIGHT).items() <= types_of(flights.schema).items()
+    flights = conform(flights, STORED_FLIGHT) if must_widen else flights
+    if must_widen and store.layout():
+        rewrite_store(store, flights)
+    elif must_widen or is_new:
         store.replace(flights)
     return store
 
@@ -101,7 +106,7 @@ def merge_batch(store: VersionedTable, batch: Batch) -> Merge:
     """
     merged = store.labelled(batch.label)
     backup = store.version(merged.number - 1) if merged else store.current()
-    layout = store.layout(backup)
+    layout = store.layout(backup) or flight_layout()
     folders = _stored_folders(store.read(backup), layout).join(batch.folders, "folder", "full")
     is_repeat = F.col("last.batch").eqNullSafe(F.col("batch")) & (F.col("last.rows") == F.col("new_flights"))
     folders = folders.fillna(0, ["stored_rows", "new_rows"]).withColumn("changes", (F.col("new_rows") > 0) & ~is_repeat)
@@ -113,11 +118,13 @@ def merge_batch(store: VersionedTable, batch: Batch) -> Merge:
 
     if merged is None:
         log.info("Merging %s; version %d of %s is the backup.", batch.label, backup.number, store.root)
-        new = with_row_number(new, ARRIVAL_ORDER, "row_id", (last_row_id or 0) + 1).select(*STORED_FLIGHT.names)
+        # The merge renews the ids, which do not compress, so they are not carried through the numbering.
+        numbered = with_row_number(new.drop("flight_id"), ARRIVAL_ORDER, "row_id", (last_row_id or 0) + 1)
         stored = store.read(backup, partitions=buckets).select(*STORED_FLIGHT.names)
-        rows = merge_rows(stored, new, folders.where(F.col("changes") & (F.col("stored_rows") > 0)).select("folder"))
-        bystanders = changed.attach(stored, "left_anti")
-        merged = store.replace_partitions(rows.unionByName(bystanders), layout, buckets, batch.label)
+        shared_folders = folders.where(F.col("changes") & (F.col("stored_rows") > 0)).select("folder")
+        rows = merge_rows(stored, conform(numbered, STORED_FLIGHT), shared_folders, layout)
+        bystanders = layout.gather(changed.attach(stored, "left_anti"))
+        merged = store.replace_partitions(rows.unionByName(bystanders), layout, buckets, batch.label, gathered=True)
 
     after = store.read(merged, partitions=buckets).groupBy("folder").count()
     report = folders.join(after, "folder", "left").select(
@@ -150,8 +157,8 @@ def _stored_folders(stored: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def merge_rows(stored: DataFrame, new: DataFrame, shared_folders: DataFrame) -> DataFrame:
-    """The new content of every folder that has new rows.
+def merge_rows(stored: DataFrame, new: DataFrame, shared_folders: DataFrame, layout: Layout) -> DataFrame:
+    """The new content of every folder that has new rows, gathered for the store's `layout`.
 
     In the `shared_folders`, which have rows on both sides, each flight keeps only its row with the
     greatest `row_id`, and gets a fresh `flight_id`. A folder's first load keeps all its rows.
@@ -159,8 +166,18 @@ def merge_rows(stored: DataFrame, new: DataFrame, shared_folders: DataFrame) ->
     shared = Lookup(shared_folders.withColumn("is_shared", F.lit(True)), ["folder"])
     rows = shared.attach(stored, "inner").unionByName(shared.attach(new))
     on_its_own = F.when(F.col("is_shared").isNull(), F.col("row_id"))
-    latest = last_per_group(rows, ["folder", *flight_key_parts().values(), on_its_own], ["row_id"])
-    return latest.withColumn("flight_id", flight_id()).drop("is_shared")
+    latest = last_per_group_in_ranges(rows, [*_filing_key(layout), on_its_own], "row_id", "rivals")
+    return latest.withColumn("flight_id", flight_id()).drop("is_shared", "rivals")
+
+
+def _filing_key(layout: Layout) -> list[Column]:
+    """What identifies a flight in its folder, led by the bucket, so that one shuffle both compares and files rows.
+
+    The spellings of a missing destination lie in different buckets and must still meet.
+    """
+    parts = flight_key_parts()
+    bucket = F.when(is_present("destination"), F.expr(layout.partition))
+    return [bucket, parts.pop("destination"), F.col("folder"), *parts.values()]
 
 
 def without_superseded(flights: DataFrame) -> DataFrame:
