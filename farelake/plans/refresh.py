@@ -44,7 +44,7 @@ def check_settings(spark: SparkSession, data_dir: str, output_dir: str, landing_
         raise SettingsError("; ".join(problems))
 
 
-def reload_warehouse(store: VersionedTable, merge: Merge, output_dir: str) -> DataFrame:
+def reload_warehouse(store: VersionedTable, merge: Merge, output_dir: str, uncompressed: bool = False) -> DataFrame:
     """Export the store's current version as CSV per folder and load the files. Returns each folder's `rows_loaded`.
 
     If the merge is all that the outputs lack, only the tables that it changed are exported and loaded. The new
@@ -65,24 +65,29 @@ def reload_warehouse(store: VersionedTable, merge: Merge, output_dir: str) -> Da
         flights = lookup_join(flights, expected.select("folder"), ["folder"], "left_semi")
 
     def export(path: str) -> None:
-        write_quoted_csv(with_derived_columns(flights), path, LOADED_FLIGHT.names, table_name("folder"))
+        options = {"compressed": not uncompressed, "gathered": store.layout(current) is not None}
+        write_quoted_csv(with_derived_columns(flights), path, LOADED_FLIGHT.names, table_name("folder"), **options)
 
     exported = exports.publish(export, label, amends)
     log.info("Loading %s into the warehouse.", exported)
     rows = read_quoted_csv(spark, exported, LOADED_FLIGHT, verbatim=["folder"])
-    replace_tables(warehouse, rows.withColumn("table_name", table_name("folder")), expected, label)
+    replace_tables(warehouse, rows.withColumn("table_name", table_name("folder")), expected, label, gathered=True)
     return sizes
 
 
 def refresh_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    uncompressed: bool = False,
 ) -> DataFrame:
     """Clean the landing files, merge them into the flight store, export CSV and reload the warehouse.
 
     Writes `quarantine`, `combined_flights`, `merge_report`, `exports` and `warehouse`, in that order. A
     stage that fails stops the run, and a restart repeats no merge, export or load that was committed.
     Folders whose offers are those of the last run are not merged, exported or loaded again.
-    Returns each folder's row counts.
+    The exports are gzip files, unless `uncompressed`. Returns each folder's row counts.
     """
     output_dir = output_folder(spark, output_dir)
     check_settings(spark, data_dir, output_dir, landing_dir)
@@ -96,7 +101,7 @@ def refresh_warehouse(
     batch, store = run_together(spark, clean, lambda: open_store(spark, data_dir, output_dir, for_merging=True))
     merge = merge_batch(store, batch)
     merge = replace(merge, report=save_table(merge.report, output_dir, "merge_report"))
-    counts = merge.report.join(reload_warehouse(store, merge, output_dir), "folder")
+    counts = merge.report.join(reload_warehouse(store, merge, output_dir, uncompressed), "folder")
     return counts.select("folder", "table_name", "stored_rows", "new_rows", "rows_loaded")
 
 

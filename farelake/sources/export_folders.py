@@ -2,6 +2,7 @@
 
 An export is a file directly in the folder, or a subfolder `name=<table>` of parts, as this library writes them.
 The folder may also be a versioned output, such as `combined` or `exports`; then its current exports are read.
+Parts may be compressed with gzip.
 """
 
 import logging
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from farelake.operators.frames import union_all
 from farelake.operators.joins import lookup_join
 from farelake.sources import files
-from farelake.sources.quoted_csv import with_export_name
+from farelake.sources.quoted_csv import COMPRESSED_PARTS, with_export_name
 from farelake.sources.tables import read_table
 from farelake.sources.trees import read_tree
 from farelake.sources.versioned import VersionLog
@@ -50,8 +51,9 @@ def read_export_folder(spark: SparkSession, csv_dir: str) -> tuple[DataFrame, Da
 
 
 def _named_files(spark: SparkSession, folder: str) -> DataFrame:
-    found = with_export_name(read_tree(spark, folder), folder, F.col("steps")[0])
+    found = with_export_name(read_tree(spark, folder, COMPRESSED_PARTS), folder, F.col("steps")[0])
     is_part = (F.size("steps") == 2) & F.col("name").isNotNull()
     file_name = F.when(is_part, F.concat("name", F.lit(".csv"))).otherwise(F.col("steps")[0])
-    reason = F.when(~F.col("path").endswith(".csv"), "not_csv").when(~is_part & (F.size("steps") > 1), "in_subfolder")
+    is_csv = F.col("path").endswith(".csv") | (is_part & F.get("steps", 1).like(COMPRESSED_PARTS.replace("*", "%")))
+    reason = F.when(~is_csv, "not_csv").when(~is_part & (F.size("steps") > 1), "in_subfolder")
     return found.withColumns({"file_name": file_name, "reason": reason})

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 MAX_FOLDER_NAME_BYTES = 250
 # The characters that Spark writes as three in the name of a partition folder.
 _ESCAPED = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+# Writer options for compressed CSV or JSON. Such text repeats so much that a quick level of gzip will do.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
 def join(folder: str, *names: str) -> str:

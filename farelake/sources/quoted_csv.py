@@ -1,6 +1,7 @@
 """The CSV dialect of the flight exports: UTF-8, a header, every field quoted, inner quotes doubled."""
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import types as T
 
 from farelake.functions.csv_text import without_null_marker
 from farelake.operators.joins import lookup_join
+from farelake.session import default_setting
 from farelake.sources import files
 
 DIALECT = {
@@ -25,19 +27,29 @@ DIALECT = {
 # Line breaks inside fields keep readers from splitting a file, so files are kept small.
 MAX_RECORDS_PER_FILE = 50_000
 LONG_NAMES = "_long_names"
+COMPRESSED_PARTS = "part-*.csv.gz"
+# A task that meets no more folders than this writes them side by side, and need not sort its rows.
+MAX_OPEN_FILES = 256
 
 
-def write_quoted_csv(rows: DataFrame, path: str, columns: Sequence[str], name: Column) -> None:
+def write_quoted_csv(
+    rows: DataFrame, path: str, columns: Sequence[str], name: Column, compressed: bool = False, gathered: bool = False
+) -> None:
     """Write `columns` to one folder `name=<value>` per value of `name`.
 
     Small outputs get one file each; a large one is shared among many tasks. A value too long for any file
     system gets a folder named by its digest, and is reported in full in the table `LONG_NAMES` beside it.
+    `compressed` files end in '.csv.gz'. Rows that are already `gathered`, each task holding few names, are
+    written without a shuffle.
     """
     fields = [_for_writing(rows.schema[column]).alias(column) for column in columns]
     folder = files.folder_name(name).alias("name")
-    named = rows.select(*fields, folder).hint("rebalance", "name")
-    writer = named.write.options(**DIALECT, quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.partitionBy("name").csv(path)
+    named = rows.select(*fields, folder)
+    writer = (named if gathered else named.hint("rebalance", "name")).write.options(**files.GZIP if compressed else {})
+    writer = writer.options(**DIALECT, quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    side_by_side = default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES))
+    with side_by_side if gathered else nullcontext():
+        writer.partitionBy("name").csv(path)
     if files.last_match(rows.sparkSession, path, "name=" + "[0-9a-f]" * 64):
         names = rows.select(folder, name.alias("full_name")).where(F.col("name") != F.col("full_name"))
         names.distinct().write.parquet(files.join(path, LONG_NAMES))

@@ -7,19 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import local_rows
+from farelake.operators.joins import Lookup
 from farelake.session import apply_defaults
 from farelake.sources import files
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_tree(spark: SparkSession, root: str, unpack: str | None = None) -> DataFrame:
     """One row per file: its `path`, its `steps` below `root`, a `file_id`, `modified_at` and its `body`.
 
     A file keeps its id until it is rewritten. A body that is not UTF-8 is null, and none is read unless it is
-    used. As everywhere in Spark, names that start with '_' or '.' are hidden.
+    used. As everywhere in Spark, names that start with '_' or '.' are hidden. Compressed files whose names match
+    the glob `unpack` give the text that they hold.
     """
     apply_defaults(spark)
     scan = spark.read.format("binaryFile").load(str(root), recursiveFileLookup=True)
-    found = scan.unionByName(_empty_files(scan))
+    found = (_unpacked(scan, root, unpack) if unpack else scan).unionByName(_empty_files(scan))
     below_root = F.substr("path", F.lit(len(files.qualified(spark, root)) + 2))
     return found.select(
         "path",
@@ -30,6 +32,21 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _unpacked(scan: DataFrame, root: str, pattern: str) -> DataFrame:
+    """The scan, with the matching files decompressed. Each is tried first; a damaged one stays as it is."""
+    reader = scan.sparkSession.read.option("ignoreCorruptFiles", True)
+    texts = reader.text(str(root), wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    uri = F.regexp_replace("_metadata.file_path", ":///", ":/")
+    unpacked = texts.select(
+        F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modificationTime"),
+        F.col("_metadata.file_size").alias("length"),
+        F.col("value").cast("binary").alias("content"),
+    )
+    sound = Lookup(unpacked.select("path"), ["path"])
+    return scan if sound.is_empty else sound.attach(scan, "left_anti").unionByName(unpacked)
+
+
 def _empty_files(scan: DataFrame) -> DataFrame:
     """Spark lists zero-byte files but gives them no row. They are what its listing has and its scan lacks."""
     spark = scan.sparkSession

@@ -39,9 +39,12 @@ def read_warehouse_table(spark: SparkSession, output_dir: str, table_name: str)
 
 
 def replace_tables(
-    warehouse: VersionedTable, rows: DataFrame, expected: DataFrame, label: str | None = None
+    warehouse: VersionedTable, rows: DataFrame, expected: DataFrame, label: str | None = None, gathered: bool = False
 ) -> Version:
-    """Replace the tables named in `expected`, unless what was written differs from their `rows_loaded`."""
+    """Replace the tables named in `expected`, unless what was written differs from their `rows_loaded`.
+
+    Rows that are already `gathered` in long runs of one table need no sorting.
+    """
 
     def check_counts(written: DataFrame) -> None:
         debits = written.select("table_name", F.lit(-1).cast("bigint").alias("rows_loaded"))
@@ -50,7 +53,8 @@ def replace_tables(
         if wrong := balances.where(F.col("missing") != 0).first():
             raise LoadError(f"{wrong.table_name} is off by {wrong.missing} rows; nothing was loaded.")
 
-    clustered = conform(rows, WAREHOUSE_ROW).sortWithinPartitions("table_name")
+    rows = conform(rows, WAREHOUSE_ROW)
+    clustered = rows if gathered else rows.sortWithinPartitions("table_name")
     return warehouse.replace_keys(clustered, ["table_name"], expected, label, check_counts)
 
 

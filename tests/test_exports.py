@@ -1,5 +1,6 @@
 """The library's own CSV exports can be counted, loaded and analysed. The broken files are made up for these tests."""
 
+import gzip
 import shutil
 from pathlib import Path
 from urllib.parse import unquote
@@ -11,13 +12,15 @@ from farelake.analysis.features import build_flight_features
 from farelake.ingest.csv_exports import count_export_rows, read_csv_exports
 from farelake.plans.analyse import analyse_exports, analyse_landed_exports
 from farelake.plans.combine import combine_landing_folders
+from farelake.plans.refresh import refresh_warehouse
 from farelake.plans.report import REPORT_TABLES, price_analysis_report, read_report_table
 from farelake.schemas import FLIGHT_TABLE
 from farelake.sources import quoted_csv
 from farelake.sources.versioned import VersionedTable, VersionLog
 from farelake.warehouse.load import load_warehouse
 from tests.support.compare import assert_same_rows
-from tests.support.tables import document, landing_file, offer, write_tables
+from tests.support.tables import document, flight, landing_file, offer, write_tables
+from tests.support.writes import shuffles_of, written_as
 
 OFFERS = {"AAA": 5, "aaa": 2, "BÉB+ 1%/x": 1, "L" * 100: 1, "M" * 300: 2}
 TABLES = {"vols_aaa_combines": 7} | {f"vols_{name.lower()}_combines": OFFERS[name] for name in list(OFFERS)[2:]}
@@ -62,6 +65,25 @@ def test_exports_in_parts_keep_their_names_and_rows(spark, combined_dir, empty_d
     assert sorted(read.collect()) == sorted(numbered)
 
 
+def test_a_refresh_exports_compressed_parts_without_a_shuffle(spark, tmp_path, output_dir):
+    stored = [flight(number, folder=name) for number, name in enumerate(["AAA", "AAA", "BÉB+ 1%/x", "CUT"])]
+    data_dir = write_tables(tmp_path / "data", combined_flights=stored)
+    with written_as("csv") as frames:
+        refresh_warehouse(spark, data_dir, output_dir)
+    assert shuffles_of("fare_class", frames) == 0
+    (part,) = Path(VersionLog(spark, output_dir, "exports").location()).glob("name=vols_cut_combines/*.csv.gz")
+    assert gzip.decompress(part.read_bytes()).startswith(b'"search_date","flight_date",')
+
+    # One part is cut off on purpose.
+    part.write_bytes(part.read_bytes()[:-20])
+    loads = load_warehouse(spark, data_dir, csv_dir=f"{output_dir}/exports")
+    assert sorted(loads.select("table_name", "rows_loaded", "is_current").collect()) == [
+        ("vols_aaa_combines", 2, True),
+        ("vols_béb+ 1%/x_combines", 1, True),
+        ("vols_cut_combines", 0, False),
+    ]
+
+
 def test_features_and_the_report_can_be_built_from_exports(spark, combined_dir, empty_dir, output_dir):
     features = build_flight_features(spark, empty_dir, output_dir, csv_dir=f"{combined_dir}/combined")
     assert dict(features.select("table_name", "route_frequency").collect()) == TABLES
