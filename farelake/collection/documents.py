@@ -10,8 +10,9 @@ from farelake.functions.binding import with_column_once
 from farelake.functions.numbers import finite
 from farelake.functions.text import NOT_FOUND, is_blank, is_present
 from farelake.operators.frames import spread
+from farelake.operators.ordering import in_key_ranges
 from farelake.operators.ranking import last_per_group
-from farelake.schemas import CLEAN_OFFER, OFFER, TEXT, TRIP
+from farelake.schemas import CLEAN_OFFER, OFFER, TEXT
 from farelake.scratch import output_folder
 from farelake.sources.json_documents import mark_as_cleaned, read_documents, write_documents
 from farelake.sources.tables import read_flights, read_snapshots
@@ -46,14 +47,17 @@ def without_empty_offers(snapshots: DataFrame) -> DataFrame:
 def nest_offers(flights: DataFrame) -> DataFrame:
     """One document per search, its `flights` in storage order; city and address are its first row's.
 
-    A group is the offers that one result page showed at one moment.
+    A group is the offers that one result page showed at one moment. Each partition of the result holds one
+    range of destinations and flight dates, ready to be filed.
     """
     dated = F.col("flight_date").isNotNull() & F.col("search_date_with_hour").isNotNull()
     rows = flights.where(is_present("origin") & is_present("destination") & dated)
     entry = F.struct("row_id", F.struct(*CLEAN_OFFER.names).alias("offer"))
+    search = ("destination", "flight_date", "origin", "search_date_with_hour")
     searches = (
-        rows.withColumn("price", finite("price"))
-        .groupBy(*TRIP, "search_date_with_hour")
+        in_key_ranges(rows, search, flights.count())
+        .withColumn("price", finite("price"))
+        .groupBy(*search)
         .agg(
             F.sort_array(F.collect_list(entry)).alias("entries"),
             F.min_by(F.struct("destination_city", "url"), "row_id").alias("first"),
@@ -82,17 +86,22 @@ def drop_empty_offers(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def nest_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, day_folders: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day_folders: bool = False,
+    uncompressed: bool = False,
 ) -> DataFrame:
     """Rebuild snapshot documents from the stored flights, write them as JSON, and summarise the files.
 
     They are the current version of `snapshots`; `json_documents.read_documents` finds those of one
     destination and flight date. Their values are cleaned, so the landing jobs refuse them.
+    The files are compressed with gzip, unless `uncompressed`.
     """
     documents = nest_offers(read_flights(spark, data_dir))
 
     def write(path: str) -> None:
-        write_documents(documents, path, day_folders)
+        write_documents(documents, path, day_folders, compressed=not uncompressed, gathered=True)
         mark_as_cleaned(spark, path)
 
     written = VersionLog(spark, output_folder(spark, output_dir), "snapshots").publish(write)

@@ -15,12 +15,16 @@ ALL_DAYS = "all"
 CLEANED_MARK = "_CLEANED"
 
 
-def write_documents(documents: DataFrame, path: str, day_folders: bool = False) -> None:
+def write_documents(
+    documents: DataFrame, path: str, day_folders: bool = False, compressed: bool = False, gathered: bool = False
+) -> None:
     """Add documents under `to=<destination>/day=<flight date>`.
 
     A folder per day pays only when it holds many documents, so by default a destination's documents
     share the folder `day=all`, in order of flight date. Each task publishes its own complete files as it
     ends: a stopped run keeps what it finished and leaves nothing for a later run to publish by mistake.
+    `compressed` files end in '.json.gz'. Documents that are already `gathered`, each task holding few folders,
+    are written without a shuffle.
     """
     filed = documents.withColumns(
         {
@@ -28,8 +32,10 @@ def write_documents(documents: DataFrame, path: str, day_folders: bool = False)
             "day": F.col("flight_date") if day_folders else F.lit(ALL_DAYS),
         }
     )
-    ordered = filed.hint("rebalance", "to", "day").sortWithinPartitions("to", "day", "flight_date")
+    placed = filed if gathered else filed.hint("rebalance", "to", "day")
+    ordered = placed.sortWithinPartitions("to", "day", "flight_date")
     writer = ordered.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer = writer.options(**files.GZIP if compressed else {})
     writer.partitionBy("to", "day").json(path, mode="append", encoding="UTF-8")
 
 

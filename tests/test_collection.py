@@ -1,5 +1,7 @@
 """Planning searches, reading result pages and writing snapshots."""
 
+import gzip
+import json
 from datetime import date
 from pathlib import Path
 
@@ -19,6 +21,7 @@ from farelake.sources.versioned import VersionedTable, VersionLog
 from tests.support.brute_force import grouped, read_cards
 from tests.support.compare import assert_same_rows, records
 from tests.support.tables import flight, landing_file, load, offer, page, snapshot, write_tables
+from tests.support.writes import shuffles_of, written_as
 
 
 @pytest.mark.parametrize("job", [cards.extract_flight_cards, cards.card_fares_and_baggage, cards.card_layovers])
@@ -105,6 +108,15 @@ def test_documents_can_be_found_by_destination_and_date(spark, tmp_path, output_
         read_landing_offers(spark, str(tmp_path), landing_dir=path)
 
 
+def test_nested_documents_are_shuffled_once_and_compressed(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, combined_flights=[flight(2, airlines="Aéro"), flight(1, airlines="One")])
+    with written_as("json") as frames:
+        nest_snapshots(spark, data_dir, output_dir)
+    assert shuffles_of("destination", frames) == 1
+    (part,) = Path(VersionLog(spark, output_dir, "snapshots").location()).glob("to=AAA/*/*.json.gz")
+    assert [each["airlines"] for each in json.loads(gzip.decompress(part.read_bytes()))["flights"]] == ["One", "Aéro"]
+
+
 def test_a_backfill_keeps_every_usable_page_and_equals_ingesting_its_documents(spark, data_dir, tmp_path, output_dir):
     line = '<div class="vmXl">{}</div>'.format
     paragraph = f"<p>{line('1 escale')}<br><b>{line(' inner ')}</b>{line('b')}</p>"
