@@ -15,7 +15,7 @@ from farelake.functions.identity import KEY_DATES, KEY_TEXTS, flight_id, flight_
 from farelake.functions.text import is_present, present
 from farelake.ingest.flight_rows import flight_rows
 from farelake.ingest.places import read_city_points
-from farelake.operators.frames import conform, named, spread
+from farelake.operators.frames import conform, spread
 from farelake.operators.joins import Lookup, lookup_join
 from farelake.operators.ordering import with_row_number
 from farelake.operators.ranking import last_per_group_in_ranges
@@ -180,13 +180,13 @@ def _filing_key(layout: Layout) -> list[Column]:
     return [bucket, parts.pop("destination"), F.col("folder"), *parts.values()]
 
 
-def without_superseded(flights: DataFrame) -> DataFrame:
-    """The last stored row of each flight in each folder, with the number of rows it has `superseded`."""
-    columns = flights.drop("superseded").columns
-    groups = flights.groupBy("folder", *named(flight_key_parts())).agg(
-        F.max_by(F.struct(*columns), "row_id").alias("last"), (F.count("*") - 1).alias("superseded")
-    )
-    return groups.select("last.*", "superseded")
+def without_superseded(flights: DataFrame, layout: Layout) -> DataFrame:
+    """The last stored row of each flight in each folder, with the number of rows it has `superseded`.
+
+    The rows come out gathered for the store's `layout`.
+    """
+    last = last_per_group_in_ranges(flights.drop("superseded"), _filing_key(layout), "row_id", "superseded")
+    return last.withColumn("superseded", F.col("superseded") - 1)
 
 
 def merge_into_combined(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -222,5 +222,6 @@ def dedupe_with_backup(spark: SparkSession, data_dir: str, output_dir: str | Non
     store = open_store(spark, data_dir, output_folder(spark, output_dir))
     backup = store.current()
     log.info("Version %d of %s, from %s, is the backup.", backup.number, store.root, backup.committed_at)
-    cleaned = rewrite_store(store, without_superseded(store.read(backup)))
+    layout = store.layout(backup) or flight_layout()
+    cleaned = store.replace_partitions(without_superseded(store.read(backup), layout), layout, gathered=True)
     return store.read(cleaned).select("row_id", "folder", "airlines", "price", "superseded")

@@ -34,3 +34,10 @@ def test_a_crowded_group_is_reduced_before_the_shuffle(spark, monkeypatch):
     last = ranking.last_per_group_in_ranges(rows, [F.col("key")], "id", "size")
     assert sorted(last.collect()) == [(1, 0, 2), (3, 1, 2), (99_999, None, 99_996)]
     assert shuffled == [5]
+
+
+def test_deduplication_shuffles_each_stored_row_once(spark, tmp_path, output_dir):
+    with written_as("parquet") as frames:
+        kept = store.dedupe_with_backup(spark, write_tables(tmp_path / "data", combined_flights=STORED), output_dir)
+    assert sorted(kept.select("row_id", "superseded").collect()) == [(2, 1), (3, 0), (6, 2)]
+    assert shuffles_of("fare_class", frames) == 1
