@@ -168,14 +168,20 @@ def count_export_rows(
     return row_counts(latest)
 
 
-def csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_roundtrip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, uncompressed: bool = False
+) -> DataFrame:
     """Export all stored flights as quoted CSV per folder, and read back the columns most easily damaged.
 
     Values return unchanged, except that missing-value markers and NaN become null and times lose their
-    fractions of a second. The files are the current version of `flights_csv`.
+    fractions of a second. The files are the current version of `flights_csv`, in gzip unless `uncompressed`.
     """
     flights = read_flights(spark, data_dir)
     log = VersionLog(spark, output_folder(spark, output_dir), "flights_csv")
-    written = log.publish(lambda path: write_quoted_csv(flights, path, flights.columns, F.col("folder")))
+
+    def export(path: str) -> None:
+        write_quoted_csv(flights, path, flights.columns, F.col("folder"), compressed=not uncompressed)
+
+    written = log.publish(export)
     restored = read_quoted_csv(spark, written, flights.schema, verbatim=["folder"])
     return restored.select("row_id", "folder", *FRAGILE_COLUMNS)

@@ -220,3 +220,13 @@ def test_csv_round_trip(spark, any_dir, tmp_path):
     flights = load(any_dir, "combined_flights")
     assert_same_rows(once, [{name: after_trip(name, row[name]) for name in once[0]} for row in flights])
     assert_same_rows(csv_exports.csv_roundtrip(spark, write_tables(tmp_path, combined_flights=once)), once)
+
+
+@pytest.mark.parametrize(("options", "suffix"), [({}, ".csv.gz"), ({"uncompressed": True}, ".csv")])
+def test_the_round_trip_is_compressed_unless_told_otherwise(spark, tmp_path, options, suffix):
+    rows = [{"row_id": 1, "folder": "AAA", "airlines": 'Aéro "Sud",\r\n& Co'}]
+    data_dir = write_tables(tmp_path / "data", combined_flights=rows)
+    restored = csv_exports.csv_roundtrip(spark, data_dir, str(tmp_path), **options)
+    assert records(restored.select(*rows[0])) == rows
+    (part,) = tmp_path.glob("flights_csv/*/name=AAA/part-*")
+    assert part.name.endswith(suffix)
