@@ -1,5 +1,7 @@
 """Reading offers out of the cards of result pages. No step shuffles or leaves the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ BAGGAGE = "ac27"
 CARRIER_LOGOS = "c5iUd-leg-carrier"
 LAYOVER = "c_cgF"
 AIRPORT = "jLhY-airport-info"
+CARD_PARTS = (SCHEDULE_LINE, DURATION, PRICE, FARE_NAME, BAGGAGE, CARRIER_LOGOS, LAYOVER, AIRPORT)
 
 # The word by which a schedule line announces a layover.
 STOP = "escale"
@@ -42,19 +45,43 @@ FARE_CLASSES = {
 }
 
 
-def cards_of(html: Column) -> Column:
-    """The cards that make up the page's snapshot, in page order."""
-    return F.slice(find_all(markup.number_tags(html), "div", CARD), 1, CARDS_PER_SNAPSHOT)
+def cards_of(shown: Column) -> Column:
+    """The cards that make up the snapshot of a page's `markup.visible` HTML, in page order, each as its elements."""
+    cards = F.slice(find_all(markup.number_visible_tags(shown), "div", CARD), 1, CARDS_PER_SNAPSHOT)
+    return F.transform(cards, _elements_of)
+
+
+def _elements_of(card: Column) -> Column:
+    """The elements that fields are read from. The card is searched once; each later search reads a small part."""
+
+    def elements(parts: Column) -> Column:
+        def search(method: Callable[..., Column], class_token: str, tag: str = "div") -> Column:
+            return method(markup.mentioning(parts, class_token), tag, class_token)
+
+        found = {
+            "markup": card,
+            "lines": search(find_all, SCHEDULE_LINE),
+            "duration": search(find, DURATION),
+            "price": search(find, PRICE),
+            "fare_name": search(find, FARE_NAME),
+            "allowances": markup.children(search(find, BAGGAGE), "div"),
+            "logos": search(markup.only, CARRIER_LOGOS),
+            "layovers": search(markup.only, LAYOVER),
+            "airports": search(find_all, AIRPORT, "span"),
+        }
+        return F.struct(*named(found))
+
+    return let(markup.outermost(card, ("div", "span"), CARD_PARTS), elements)
 
 
 def flight_fields(card: Column) -> dict[str, Column]:
     """Times, duration, price, arrival airport, stops and carriers of a card."""
-    last_airport = F.try_element_at(find_all(card, "span", AIRPORT), F.lit(-1))
-    logos = markup.attribute_values(markup.only(card, "div", CARRIER_LOGOS), "img", "alt")
+    last_airport = F.try_element_at(card["airports"], F.lit(-1))
+    logos = markup.attribute_values(card["logos"], "img", "alt")
     return {
-        "departure_time": or_not_found(text_of(find(card, "div", SCHEDULE_LINE))),
-        "duration": or_not_found(text_of(find(card, "div", DURATION))),
-        "price": or_not_found(text_of(find(card, "div", PRICE))),
+        "departure_time": or_not_found(text_of(F.get(card["lines"], 0))),
+        "duration": or_not_found(text_of(card["duration"])),
+        "price": or_not_found(text_of(card["price"])),
         "destination_airport": or_not_found(strip(text_of(find(last_airport, "span")))),
         "is_direct": ~_has_stop(card),
         "airlines": let(logos, lambda names: F.when(F.size(names) > 0, names).otherwise(F.lit([NOT_FOUND]))),
@@ -64,11 +91,11 @@ def flight_fields(card: Column) -> dict[str, Column]:
 def fare_fields(card: Column) -> dict[str, Column]:
     """The normalised fare class and the baggage allowance of a card."""
     spellings = F.create_map(*(F.lit(text) for pair in FARE_CLASSES.items() for text in pair))
-    shown = let(strip(text_of(find(card, "div", FARE_NAME))), mark_missing)
+    shown = let(strip(text_of(card["fare_name"])), mark_missing)
     fare_name = strip(F.replace(shown, F.lit("Tarif ")))
 
     def allowance(position: int) -> Column:
-        icon_and_count = markup.children(F.get(markup.children(find(card, "div", BAGGAGE), "div"), position), "div")
+        icon_and_count = markup.children(F.get(card["allowances"], position), "div")
         return let(strip(text_of(F.get(icon_and_count, 1))), mark_missing)
 
     return {
@@ -80,7 +107,7 @@ def fare_fields(card: Column) -> dict[str, Column]:
 
 def layover_fields(card: Column) -> dict[str, Column]:
     """Where and how long a connecting flight waits. The time is in a title: 'escale de 2h 10min à …'."""
-    stop = F.when(_has_stop(card), markup.find_child(markup.only(card, "div", LAYOVER), "span", "span"))
+    stop = F.when(_has_stop(card), markup.find_child(card["layovers"], "span", "span"))
     waiting_time = F.regexp_replace(markup.attribute_of(stop, "title"), r"(?s)^.*?escale de (.*?)(?: à.*)?\z", "$1")
     return {"layover_airport": let(text_of(stop), mark_missing), "layover_duration": let(waiting_time, mark_missing)}
 
@@ -94,18 +121,18 @@ def offer_of(card: Column) -> Column:
 
 def explode_cards(pages: DataFrame) -> DataFrame:
     """One row per `card` of each page, numbered from 1 in `card_no`."""
-    cards = spread(pages).select("page_id", F.posexplode(cards_of(F.col("html"))).alias("position", "card"))
+    cards = spread(pages).select("page_id", F.posexplode(cards_of(markup.visible("html"))).alias("position", "card"))
     return cards.select("page_id", (F.col("position") + 1).alias("card_no"), "card")
 
 
 def _raw_arrival(card: Column) -> Column:
     """What landing files hold as `arrival_time`: a later schedule line, which seldom is a time at all."""
-    last_line = strip(text_of(markup.find_last_sibling(card, "div", SCHEDULE_LINE)))
+    last_line = strip(text_of(markup.find_last_sibling(card["markup"], "div", SCHEDULE_LINE)))
     return let(_stops_line(card), lambda stops: or_not_found(F.when(stops.contains(STOP), last_line).otherwise(stops)))
 
 
 def _stops_line(card: Column) -> Column:
-    return text_of(F.get(find_all(card, "div", SCHEDULE_LINE), 1))
+    return text_of(F.get(card["lines"], 1))
 
 
 def _has_stop(card: Column) -> Column:

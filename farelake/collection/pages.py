@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.collection.cards import CARD
-from farelake.functions.binding import with_column_once
+from farelake.functions.binding import let, with_column_once
 from farelake.functions.markup import count_elements
 from farelake.operators.frames import spread
 from farelake.scratch import materialize
@@ -26,20 +26,24 @@ def has_no_content() -> Column:
 
 def is_blocked() -> Column:
     """Whether `html`, markup included, holds a refusal phrase."""
-    found = reduce(or_, (F.lower("html").contains(phrase) for phrase in REFUSAL_PHRASES))
+    found = let(F.lower("html"), lambda text: reduce(or_, (text.contains(phrase) for phrase in REFUSAL_PHRASES)))
     return F.coalesce(found, F.lit(False))
 
 
-def with_outcome(pages: DataFrame) -> DataFrame:
-    """Add the number of `cards` and the `outcome`: 'no_content', 'blocked', 'no_results' or 'ok'."""
-    counted = with_column_once(pages, "cards", F.coalesce(count_elements("html", "div", CARD), F.lit(0)))
-    outcome = (
+def outcome_of(has_cards: Column) -> Column:
+    """What became of the fetch that gave `html`."""
+    return (
         F.when(has_no_content(), "no_content")
         .when(is_blocked(), "blocked")
-        .when(F.col("cards") == 0, "no_results")
+        .when(~has_cards, "no_results")
         .otherwise("ok")
     )
-    return with_column_once(counted, "outcome", outcome)
+
+
+def with_outcome(pages: DataFrame) -> DataFrame:
+    """Add the number of `cards` and the `outcome`: 'no_content', 'blocked', 'no_results' or 'ok'."""
+    counted = with_column_once(pages, "cards", F.coalesce(count_elements("html", "div", CARD), F.lit(0)))
+    return with_column_once(counted, "outcome", outcome_of(F.col("cards") > 0))
 
 
 def with_retry(outcomes: DataFrame) -> DataFrame:

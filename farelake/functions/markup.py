@@ -9,6 +9,7 @@ An *element* below is its numbered markup from after the opening '<' up to its c
 """
 
 import re
+from collections.abc import Sequence
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
@@ -22,36 +23,49 @@ VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|trac
 NAMED_REFERENCES = ",".join(f"{name}:{number}" for name, number in (name2codepoint | {"apos": ord("'")}).items())
 
 _REFERENCE = r"^&(#\d{1,7}|#[xX]\p{XDigit}{1,6}|\w{2,8});"
-_TAG_REST = """(?:[^>"=]++|"[^"]*+"|=(?:'[^']*+')?+)*+>"""
+# Nothing backtracks into a possessive group, so the runs inside are left greedy, which Java matches faster.
+_TAG_REST = """(?:[^>"=]+|"[^"]*"|=(?:'[^']*+')?+)*+>"""
 _NAME_END = r"(?=[\s/>])"
 _OTHER_ATTRIBUTES = r"""(?:\s++[^\s=>]++(?:="[^"]*+"|='[^']*+')?+)*?"""
 _VALUE = """["']((?<=")[^"]++|(?<=')[^']++)"""
 _INVISIBLE = rf"(?s)<(?:!--.*?-->|(?i:(script|style){_NAME_END}.*?</\1\s*>))"
 _UNPAIRED_TAG = rf"</?(?i:{VOID_ELEMENTS}){_NAME_END}{_TAG_REST}|<[A-Za-z]{_TAG_REST}(?<=/>)"
-_PAIRED_TAG_AND_TEXT = rf"<(/?[A-Za-z]{_TAG_REST}(?:[^<]++|<(?!/?[A-Za-z])|{_UNPAIRED_TAG})*+)"
+_PAIRED_TAG_AND_TEXT = rf"<(/?[A-Za-z]{_TAG_REST}(?:[^<]+|<(?!/?[A-Za-z])|{_UNPAIRED_TAG})*+)"
 _DEPTH_RANGE = 1 << 32
 
 
-def _opening(tag: str, class_token: str | None = None) -> str:
+def _opening(tag: str, class_token: str | None = None, *other_tokens: str) -> str:
     name = rf"(?i:{tag}){_NAME_END}"
     if class_token is None:
         return name
-    quoted = "|".join(rf"{quote}(?:[^{quote}]*\s)?{re.escape(class_token)}[\s{quote}]" for quote in "\"'")
+    tokens = "|".join(map(re.escape, (class_token, *other_tokens)))
+    quoted = "|".join(rf"{quote}(?:[^{quote}]*\s)?(?:{tokens})[\s{quote}]" for quote in "\"'")
     return rf"{name}{_OTHER_ATTRIBUTES}\s++(?i:class)=(?:{quoted})"
 
 
-def _visible(html: ColumnOrName) -> Column:
+def visible(html: ColumnOrName) -> Column:
+    """The page without comments, scripts and styles."""
     return F.regexp_replace(html, _INVISIBLE, "")
 
 
+def has_element(shown: ColumnOrName, tag: str, class_token: str) -> Column:
+    """Whether `visible` HTML has an element with this tag and class token. The search ends at the first."""
+    return as_column(shown).rlike("<" + _opening(tag, class_token))
+
+
 def count_elements(html: ColumnOrName, tag: str, class_token: str) -> Column:
     """How many elements of raw, unnumbered HTML have this tag and class token."""
-    return F.regexp_count(_visible(html), F.lit("<" + _opening(tag, class_token)))
+    return F.regexp_count(visible(html), F.lit("<" + _opening(tag, class_token)))
 
 
 def number_tags(html: ColumnOrName) -> Column:
     """The page without comments, scripts and styles, and with the depth written into each paired tag."""
-    pieces = F.regexp_extract_all(F.concat(F.lit("<page>"), _visible(html)), F.lit(_PAIRED_TAG_AND_TEXT), 1)
+    return number_visible_tags(visible(html))
+
+
+def number_visible_tags(shown: ColumnOrName) -> Column:
+    """`number_tags` for HTML that `visible` has already cleared."""
+    pieces = F.regexp_extract_all(F.concat(F.lit("<page>"), shown), F.lit(_PAIRED_TAG_AND_TEXT), 1)
 
     def with_depth(piece: Column, depth: Column) -> Column:
         return F.concat(F.lit("<"), depth.cast("string"), F.lit(":"), piece)
@@ -79,7 +93,24 @@ def _depths(tags: Column) -> Column:
 
 def _element(tag: str, class_token: str | None) -> str:
     """Matches an element as group 1. It consumes only the '<', so nested matches are found too."""
-    return rf"<(?=((\d++):{_opening(tag, class_token)}(?:[^<]++|<(?!\2:/))*+))"
+    return rf"<(?=((\d++):{_opening(tag, class_token)}(?:[^<]+|<(?!\2:/))*+))"
+
+
+def _first(markup: ColumnOrName, pattern: str) -> Column:
+    """Group 1 of the first match, or null. The rest of the markup is not searched."""
+    return let(F.regexp_extract(markup, pattern, 1), lambda found: F.when(found != "", found))
+
+
+def outermost(markup: ColumnOrName, tags: Sequence[str], class_tokens: Sequence[str]) -> Column:
+    """The outermost elements with any of these tags and class tokens, each as markup with both its tags."""
+    opening = _opening("|".join(tags), *class_tokens)
+    pattern = rf"<(\d++):{opening}(?:[^<]+|<(?!\1:/))*+(?:<[^>]*>)?+"
+    return F.regexp_extract_all(markup, F.lit(pattern), 0)
+
+
+def mentioning(parts: Column, class_token: str) -> Column:
+    """The `outermost` parts that can hold an element with this class token, joined, as markup to search in."""
+    return F.array_join(F.filter(parts, lambda part: part.contains(class_token)), "")
 
 
 def find_all(markup: ColumnOrName, tag: str, class_token: str | None = None) -> Column:
@@ -89,15 +120,15 @@ def find_all(markup: ColumnOrName, tag: str, class_token: str | None = None) ->
 
 def find(markup: ColumnOrName, tag: str, class_token: str | None = None) -> Column:
     """The first matching element inside `markup`, or null."""
-    return F.get(find_all(markup, tag, class_token), 0)
+    return _first(markup, _element(tag, class_token))
 
 
 def find_last_sibling(markup: ColumnOrName, tag: str, class_token: str) -> Column:
     """The first matching element inside `markup` that has no later matching sibling, or null."""
-    opening, content = _opening(tag, class_token), r"(?:[^<]++|<(?!\2:/))*+"
-    other_siblings = rf"(?:[^<]++|<(?!\d++:)|<\2:(?!{opening}){content}<\2:/)*+"
+    opening, content = _opening(tag, class_token), r"(?:[^<]+|<(?!\2:/))*+"
+    other_siblings = rf"(?:[^<]+|<(?!\d++:)|<\2:(?!{opening}){content}<\2:/)*+"
     pattern = rf"<((\d++):{opening}{content})<\2:/(?!{other_siblings}<\2:{opening})"
-    return F.get(F.regexp_extract_all(markup, F.lit(pattern), 1), 0)
+    return _first(markup, pattern)
 
 
 def only(markup: ColumnOrName, tag: str, class_token: str) -> Column:
@@ -145,7 +176,8 @@ def _decode(text: ColumnOrName) -> Column:
         pieces = F.transform(F.split(text, "(?=&)"), _decode_leading_reference)
         return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
-    return let(as_column(text), decode_all)
+    # Most texts hold no other reference than this one, and then need not be cut up.
+    return let(F.replace(text, F.lit("&nbsp;"), F.lit("\N{NO-BREAK SPACE}")), decode_all)
 
 
 def _decode_leading_reference(piece: Column) -> Column:

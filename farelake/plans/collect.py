@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.collection.cards import cards_of, offer_of
+from farelake.collection.cards import CARD, cards_of, offer_of
 from farelake.collection.frontier import landed_searches, watched_places
-from farelake.collection.pages import SEARCH, with_outcome
+from farelake.collection.pages import SEARCH, outcome_of
+from farelake.functions.binding import with_column_once
+from farelake.functions.markup import has_element, visible
 from farelake.home import HOME_ORIGIN
 from farelake.operators.frames import spread
 from farelake.operators.joins import lookup_join
@@ -25,8 +27,10 @@ def pages_still_needed(pages: DataFrame, destinations: DataFrame, done: DataFram
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """In place of its `html`, each page's `outcome` and, if it is usable, its `flights`."""
-    offers = F.when(F.col("outcome") == "ok", F.transform(cards_of(F.col("html")), offer_of))
-    return with_outcome(pages).withColumn("flights", offers).drop("html")
+    shown = with_column_once(pages, "shown", visible("html"))
+    judged = with_column_once(shown, "outcome", outcome_of(has_element("shown", "div", CARD)))
+    offers = F.when(F.col("outcome") == "ok", F.transform(cards_of(F.col("shown")), offer_of))
+    return judged.withColumn("flights", offers).drop("html", "shown")
 
 
 def best_pages(pages: DataFrame) -> DataFrame:
