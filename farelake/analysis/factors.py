price_analysis_report: count and rank prices in small tasks

Symptom: The report's tasks need hundreds of MB each and grow with the flights, so large runs spill.
Evidence: On 2.9 million flights a scan task held 369 MB of partial price counts for eight factors, 12.9 million of which were shuffled, and a fixed 12 tasks ranked the counts in up to 152 MB each.
Fix: Share the offers by destination and price before they are multiplied by the factors, among a number of tasks that follows the row count, then rank the counts once in as many tasks and store them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1762 -> 1528 s, shuffle 3.58 -> 2.50 GB, spill 0.91 -> 0.00 GB, read 1.47 -> 1.39 GB, longest task 52 -> 28 s, peak JVM execution memory of a task 906 -> 436 MB; at 6 GB of input CPU 7143 -> 4800 s, shuffle 16.14 -> 11.87 GB, spill 5.51 -> 0.00 GB, read 8.88 -> 8.38 GB, longest task 58 -> 43 s, peak JVM execution memory of a task 885 -> 503 MB; with hot keys, at 1 GB of input CPU 1970 -> 1323 s, shuffle 3.58 -> 2.49 GB, spill 0.91 -> 0.00 GB, read 1.49 -> 1.40 GB, longest task 63 -> 29 s, peak JVM execution memory of a task 906 -> 436 MB.

@@ -31,18 +31,27 @@ CATEGORY = ("destination", "factor", "category")
 def by_factor(rows: DataFrame, factors: Sequence[str], keep: Sequence[str] = ("destination", "price")) -> DataFrame:
     """One row per input row and `factor` under which it has a `category`, so one scan serves them all."""
     categories = rows.select(*keep, *(FACTORS[name]().cast("string").alias(name) for name in factors))
-    stacked = categories.unpivot(list(keep), list(factors), "factor", "category")
+    pairs = (column for name in factors for column in (F.lit(name), F.col(name)))
+    # After `unpivot` Spark forgets how the rows are partitioned; after `stack` it does not.
+    stacked = categories.select(*keep, F.stack(F.lit(len(factors)), *pairs).alias("factor", "category"))
     return stacked.where(F.col("category").isNotNull())
 
 
-def price_counts(flights: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """How often each price occurs in each `CATEGORY`. This small table stands in for the offers in most charts."""
-    return value_counts(by_factor(routed(flights), factors), CATEGORY, "price")
+def price_counts(flights: DataFrame, factors: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """How often each price occurs in each `CATEGORY`. This table stands in for the offers in most charts.
 
+    Under many factors, a task that counts its own input holds several counts per offer. With `partitions`, the
+    offers are first shared among that many tasks by destination and price, and each count is held by one task only.
+    """
+    offers = routed(flights)
+    if partitions:
+        offers = offers.repartition(partitions, "destination", "price")
+    return value_counts(by_factor(offers, factors), CATEGORY, "price")
 
-def ranked_prices(flights: DataFrame, factors: Sequence[str]) -> DataFrame:
+
+def ranked_prices(flights: DataFrame, factors: Sequence[str], partitions: int | None = None) -> DataFrame:
     """`price_counts`, computed once and ranked within each category."""
-    return ranked_counts(price_counts(flights, factors), CATEGORY)
+    return ranked_counts(price_counts(flights, factors, partitions), CATEGORY, partitions)
 
 
 def prices_under(counts: DataFrame, factors: Sequence[str]) -> DataFrame:

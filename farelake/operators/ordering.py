@@ -7,7 +7,7 @@ corrected by a one-row summary of the slices before it.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.binding import ColumnOrName
@@ -24,12 +24,15 @@ DEFAULT_RANGE_ROWS = 250_000
 _UNSORTED_SHUFFLE_PARTITIONS = 200
 
 
+def partitions_for(spark: SparkSession, count: int) -> int:
+    """Among how many tasks to share `count` rows, so that each can hold its share in memory."""
+    wanted = count // int(spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS))) + 1
+    return max(spark.sparkContext.defaultParallelism, min(wanted, _UNSORTED_SHUFFLE_PARTITIONS), wanted // 4)
+
+
 def in_key_ranges(rows: DataFrame, keys: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Deal about `count` rows into evenly filled ranges of the keys, each small enough to be sorted in memory."""
-    spark = rows.sparkSession
-    wanted = count // int(spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS))) + 1
-    ranges = max(spark.sparkContext.defaultParallelism, min(wanted, _UNSORTED_SHUFFLE_PARTITIONS), wanted // 4)
-    return rows.repartitionByRange(ranges, *keys)
+    return rows.repartitionByRange(partitions_for(rows.sparkSession, count), *keys)
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -37,12 +37,16 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) ->
     return ranked_counts(value_counts(rows, keys, value), keys)
 
 
-def ranked_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`ranked_values` for a table that already has one `weight` per group and `value`."""
+def ranked_counts(counts: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """`ranked_values` for a table that already has one `weight` per group and `value`.
+
+    Groups that are ranked whole are shared among `partitions` tasks, by default the session's shuffle partitions.
+    """
     counts, distinct = materialize_measuring(counts, F.approx_count_distinct("value"))
     number, weight = F.col("value"), F.col("weight")
     if distinct <= int(counts.sparkSession.conf.get(WINDOW_VALUES_SETTING, str(DEFAULT_WINDOW_VALUES))):
-        return counts.select("*", *named(_running_totals(keys, "value", number * weight)))
+        groups = counts.repartition(partitions, *keys) if partitions else counts
+        return groups.select("*", *named(_running_totals(keys, "value", number * weight)))
 
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT)
     counts, in_band = counts.withColumn("_band", F.coalesce(band, F.lit(0))), [*keys, "_band"]

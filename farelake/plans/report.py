@@ -4,11 +4,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.analysis import associations, distributions, levels
 from farelake.analysis.factors import ranked_prices
 from farelake.analysis.features import read_features
-from farelake.scratch import output_folder
+from farelake.operators.ordering import partitions_for
+from farelake.scratch import materialize, materialize_measuring, output_folder
 from farelake.session import run_together
 from farelake.sources import files
 from farelake.sources.versioned import VersionLog
@@ -49,13 +51,19 @@ def publish_report(features: DataFrame, output_dir: str) -> None:
 
             run_together(spark, *(partial(write, name) for name in tables))
 
-        features.write.parquet(files.join(path, "features"))
-        stored = spark.read.schema(features.schema).parquet(files.join(path, "features"))
-        run_together(
-            spark,
-            lambda: write_tables(FROM_PRICE_COUNTS, ranked_prices(stored, levels.OVERVIEW_FACTORS)),
-            lambda: write_tables(FROM_FEATURES, stored),
-        )
+        def write_features(rows: DataFrame) -> DataFrame:
+            rows.write.parquet(files.join(path, "features"))
+            return spark.read.schema(rows.schema).parquet(files.join(path, "features"))
+
+        stored, offers = materialize_measuring(features, F.count("*"), write_features)
+
+        def write_price_tables() -> None:
+            partitions = partitions_for(spark, offers * len(levels.OVERVIEW_FACTORS))
+            # Stored as ranked, so that the tasks of every table meet few categories each.
+            ranked = materialize(ranked_prices(stored, levels.OVERVIEW_FACTORS, partitions))
+            write_tables(FROM_PRICE_COUNTS, ranked)
+
+        run_together(spark, write_price_tables, lambda: write_tables(FROM_FEATURES, stored))
 
     VersionLog(spark, output_dir, "price_report").publish(write_report)
 
