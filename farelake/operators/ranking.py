@@ -1,6 +1,7 @@
 """The first or last rows of each group."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,14 @@ SAMPLE_SPACING = 1000
 CROWDED_SIGHTINGS = 20
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """How many rows there are in `total`, and how many one group has `at_most`."""
+
+    total: int
+    at_most: int
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:
@@ -32,13 +41,29 @@ def last_per_group(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequenc
     return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
 
 
-def last_per_group_in_ranges(rows: DataFrame, keys: Sequence[Column], order: str, size: str) -> DataFrame:
+def last_per_group_in_ranges(
+    rows: DataFrame, keys: Sequence[Column], order: str, size: str, known: GroupSizes | None = None
+) -> DataFrame:
     """The row of each group with the greatest `order`, with the `size` of its group.
 
     Each partition holds one range of the keys, so the result can be filed by the leading keys without another
     shuffle. Crowded groups are reduced beforehand, so that none fills a task. A sample only picks the way that
-    a group takes; the result is exact on both.
+    a group takes; the result is exact on both. None is drawn if the `known` sizes rule out a crowded group.
     """
+    if known and known.at_most < CROWDED_SIGHTINGS * SAMPLE_SPACING:
+        thinned, count = rows.withColumn(size, F.lit(1).cast("bigint")), known.total
+    else:
+        thinned, count = _reduce_crowded(rows, keys, order, size)
+
+    group = Window.partitionBy(*keys).orderBy(F.desc(order))
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranged = in_key_ranges(thinned, keys, count)
+    ranked = ranged.withColumns({size: F.sum(size).over(whole_group), "_rank": F.row_number().over(group)})
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+def _reduce_crowded(rows: DataFrame, keys: Sequence[Column], order: str, size: str) -> tuple[DataFrame, int]:
+    """The rows with each crowded group cut to its last, which stands for `size` rows; and about how many there were."""
     names = [f"_key{number}" for number in range(len(keys))]
     keyed = rows.withColumns(dict(zip(names, keys, strict=True)))
     seen = keyed.select(*names).sample(1 / SAMPLE_SPACING, seed=0).groupBy(*names).count()
@@ -51,9 +76,4 @@ def last_per_group_in_ranges(rows: DataFrame, keys: Sequence[Column], order: str
         last = F.max_by(F.struct(*rows.columns), F.struct(order)).alias("last")
         reduced = crowded.attach(keyed, "left_semi").groupBy(*names).agg(last, F.count("*").alias(size))
         thinned = thinned.unionByName(reduced.select("last.*", size))
-
-    group = Window.partitionBy(*keys).orderBy(F.desc(order))
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranged = in_key_ranges(thinned, keys, (sampled or 0) * SAMPLE_SPACING)
-    ranked = ranged.withColumns({size: F.sum(size).over(whole_group), "_rank": F.row_number().over(group)})
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    return thinned, (sampled or 0) * SAMPLE_SPACING

@@ -18,7 +18,7 @@ from farelake.ingest.places import read_city_points
 from farelake.operators.frames import conform, spread
 from farelake.operators.joins import Lookup, lookup_join
 from farelake.operators.ordering import with_row_number
-from farelake.operators.ranking import last_per_group_in_ranges
+from farelake.operators.ranking import GroupSizes, last_per_group_in_ranges
 from farelake.schemas import DOUBLE, INPUT_TABLES, LONG, TEXT, amended, types_of
 from farelake.scratch import materialize, materialize_measuring, output_folder
 from farelake.session import run_together
@@ -107,14 +107,15 @@ def merge_batch(store: VersionedTable, batch: Batch) -> Merge:
     merged = store.labelled(batch.label)
     backup = store.version(merged.number - 1) if merged else store.current()
     layout = store.layout(backup) or flight_layout()
-    folders = _stored_folders(store.read(backup), layout).join(batch.folders, "folder", "full")
+    days = materialize(_search_days(store.read(backup), batch.rows))
+    folders = _stored_folders(days.where(~F.col("is_new")), layout).join(batch.folders, "folder", "full")
     is_repeat = F.col("last.batch").eqNullSafe(F.col("batch")) & (F.col("last.rows") == F.col("new_flights"))
     folders = folders.fillna(0, ["stored_rows", "new_rows"]).withColumn("changes", (F.col("new_rows") > 0) & ~is_repeat)
     folders, last_row_id = materialize_measuring(folders, F.max("last.row_id"))
     changed = Lookup(folders.where("changes").select("folder", "batch"), ["folder"])
-    new = changed.attach(batch.rows, "inner")
-    stored_buckets = folders.where("changes").select(F.explode("buckets")).distinct()
-    buckets = layout.partitions_of(new) | {bucket for (bucket,) in stored_buckets.collect()}
+    new, changed_days = changed.attach(batch.rows, "inner"), changed.attach(days, "left_semi")
+    held = folders.select(F.explode("buckets"), "changes").distinct().collect()
+    buckets = layout.partitions_of(changed_days.where("is_new")) | {bucket for bucket, changes in held if changes}
 
     if merged is None:
         log.info("Merging %s; version %d of %s is the backup.", batch.label, backup.number, store.root)
@@ -122,8 +123,9 @@ def merge_batch(store: VersionedTable, batch: Batch) -> Merge:
         numbered = with_row_number(new.drop("flight_id"), ARRIVAL_ORDER, "row_id", (last_row_id or 0) + 1)
         stored = store.read(backup, partitions=buckets).select(*STORED_FLIGHT.names)
         shared_folders = folders.where(F.col("changes") & (F.col("stored_rows") > 0)).select("folder")
-        rows = merge_rows(stored, conform(numbered, STORED_FLIGHT), shared_folders, layout)
-        bystanders = layout.gather(changed.attach(stored, "left_anti"))
+        rows = merge_rows(stored, conform(numbered, STORED_FLIGHT), shared_folders, layout, _flight_sizes(changed_days))
+        mixed = store.read(backup, partitions=buckets & {bucket for bucket, changes in held if not changes})
+        bystanders = layout.gather(changed.attach(mixed.select(*STORED_FLIGHT.names), "left_anti"))
         merged = store.replace_partitions(rows.unionByName(bystanders), layout, buckets, batch.label, gathered=True)
 
     after = store.read(merged, partitions=buckets).groupBy("folder").count()
@@ -143,10 +145,25 @@ def _fingerprint(columns: Sequence[str]) -> Column:
     return F.coalesce(F.abs(F.sum(hashes)), F.lit(0)).cast("string")
 
 
-def _stored_folders(stored: DataFrame, layout: Layout) -> DataFrame:
-    """Each folder's `stored_rows`, the `buckets` that hold them, and the `last` batch that it got."""
-    batches = stored.groupBy("folder", "batch").agg(
-        F.count("*").alias("rows"),
+def _search_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """How many `rows` each side has per folder, destination and search day. A merge is planned from these alone."""
+    day = ["folder", "destination", "search_date"]
+    stored = stored.select(*day, "batch", "row_id", F.lit(False).alias("is_new"))
+    both = stored.unionByName(new.select(*day, F.lit(True).alias("is_new")), allowMissingColumns=True)
+    return both.groupBy(*day, "batch", "is_new").agg(F.count("*").alias("rows"), F.max("row_id").alias("row_id"))
+
+
+def _flight_sizes(days: DataFrame) -> GroupSizes:
+    """From `_search_days`: the rows to be merged. No flight has more of them than its folder has on that day."""
+    sizes = days.groupBy("folder", "search_date").agg(F.sum("rows").alias("rows"))
+    total, at_most = sizes.agg(F.sum("rows"), F.max("rows")).first()
+    return GroupSizes(total or 0, at_most or 0)
+
+
+def _stored_folders(days: DataFrame, layout: Layout) -> DataFrame:
+    """From `_search_days`: each folder's `stored_rows`, the `buckets` that hold them, and its `last` batch."""
+    batches = days.groupBy("folder", "batch").agg(
+        F.sum("rows").alias("rows"),
         F.max("row_id").alias("row_id"),
         F.collect_set(F.expr(layout.partition)).alias("buckets"),
     )
@@ -157,7 +174,9 @@ def _stored_folders(stored: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def merge_rows(stored: DataFrame, new: DataFrame, shared_folders: DataFrame, layout: Layout) -> DataFrame:
+def merge_rows(
+    stored: DataFrame, new: DataFrame, shared_folders: DataFrame, layout: Layout, sizes: GroupSizes | None = None
+) -> DataFrame:
     """The new content of every folder that has new rows, gathered for the store's `layout`.
 
     In the `shared_folders`, which have rows on both sides, each flight keeps only its row with the
@@ -166,7 +185,7 @@ def merge_rows(stored: DataFrame, new: DataFrame, shared_folders: DataFrame, lay
     shared = Lookup(shared_folders.withColumn("is_shared", F.lit(True)), ["folder"])
     rows = shared.attach(stored, "inner").unionByName(shared.attach(new))
     on_its_own = F.when(F.col("is_shared").isNull(), F.col("row_id"))
-    latest = last_per_group_in_ranges(rows, [*_filing_key(layout), on_its_own], "row_id", "rivals")
+    latest = last_per_group_in_ranges(rows, [*_filing_key(layout), on_its_own], "row_id", "rivals", sizes)
     return latest.withColumn("flight_id", flight_id()).drop("is_shared", "rivals")
 
 

@@ -1,5 +1,6 @@
 """Watching the plans that a job runs."""
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from unittest.mock import patch
@@ -33,3 +34,8 @@ def plans_run() -> Iterator[list[str]]:
         for owner, name in ACTIONS:
             patches.enter_context(patch.object(owner, name, noting(getattr(owner, name))))
         yield plans
+
+
+def scans_of(column: str, plans: list[str]) -> int:
+    """How many file scans in these plans read the column."""
+    return len(re.findall(rf"ReadSchema: .*\b{column}:", "".join(plans)))

@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from farelake.operators import ranking
+from farelake.plans.refresh import refresh_warehouse
 from farelake.sources.tables import read_flights
 from farelake.warehouse import store
-from tests.support.tables import flight, offer, snapshot, write_tables
+from tests.support.plans import plans_run, scans_of
+from tests.support.tables import document, flight, landing_file, offer, snapshot, write_tables
 from tests.support.writes import shuffles_of, written_as
 
 STORED = [flight(1), flight(2), flight(3, folder="OLD", destination="OLD")]
@@ -22,6 +24,41 @@ def test_a_first_merge_shuffles_each_stored_row_once(spark, tmp_path, output_dir
     assert len(read_flights(spark, output_dir, "AAA").inputFiles()) == 1
 
 
+def test_a_merge_draws_no_sample_and_rereads_only_buckets_with_other_folders(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "data", combined_flights=STORED, fare_snapshots=[snapshot(9, offer())])
+    flights = store.open_store(spark, data_dir, output_dir, for_merging=True)
+    store.rewrite_store(flights, flights.read())
+    with plans_run() as plans:
+        merged = store.merge_into_combined(spark, data_dir, output_dir)
+    assert scans_of("arrival_time", [plan for plan in plans if "flights:array" not in plan]) == 1
+    assert sorted(merged.select("source_id", "is_new").collect()) == [(3, False), (6, False), (9, True)]
+
+
+def test_a_merge_still_reduces_a_flight_that_crowds_both_sides(spark, monkeypatch, tmp_path):
+    shuffled, in_key_ranges = [], ranking.in_key_ranges
+
+    def count_and_shuffle(rows, *arguments):
+        shuffled.append(rows.count())
+        return in_key_ranges(rows, *arguments)
+
+    monkeypatch.setattr(ranking, "in_key_ranges", count_and_shuffle)
+    monkeypatch.setattr(ranking, "SAMPLE_SPACING", 1)
+    half = ranking.CROWDED_SIGHTINGS // 2
+    stored = [flight(n, search_date=None, destination=(None, "")[n % 2]) for n in range(half)]
+    new = [snapshot(99, *[offer()] * half, search_date=None, destination=None)]
+    merged = store.merge_into_combined(spark, write_tables(tmp_path, combined_flights=stored, fare_snapshots=new))
+    assert merged.select("source_id").collect() == [(99,)]
+    assert shuffled == [1]
+
+
+def test_a_refresh_keeps_missing_keys_and_repeated_ids(spark, tmp_path):
+    stored = [*STORED, *STORED, flight(7, search_date=None), flight(8, search_date=None)]
+    landed = [landing_file(1, document(offer(), search_date=None)), landing_file(2, None)]
+    landed += [landing_file(3, document(offer(), offer()), folder="NEW")] * 2
+    counts = refresh_warehouse(spark, write_tables(tmp_path, combined_flights=stored, landing_files=landed))
+    assert sorted(counts.drop("table_name").collect()) == [("AAA", 12, 1, 3), ("NEW", 0, 4, 4), ("OLD", 2, 0, 2)]
+
+
 def test_a_crowded_group_is_reduced_before_the_shuffle(spark, monkeypatch):
     shuffled, in_key_ranges = [], ranking.in_key_ranges
 
