@@ -5,13 +5,18 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.analysis.factors import CATEGORY, price_counts, prices_under, ranked_prices
+from farelake.analysis.factors import (
+    CATEGORY,
+    price_counts,
+    price_statistics,
+    prices_under,
+    ranked_prices,
+    statistics_under,
+)
 from farelake.analysis.selection import priced
 from farelake.functions.numbers import bin_start
 from farelake.functions.text import mark_missing
-from farelake.operators.frames import named
 from farelake.operators.joins import lookup_join
-from farelake.operators.quantiles import quantile, sample_deviation
 from farelake.operators.ranking import top_per_group
 from farelake.sources.tables import read_flights
 
@@ -28,11 +33,11 @@ POINTS_PER_ROW = 20
 SAMPLE_SIZE = 200
 
 
-def box_statistics(ranked: DataFrame) -> DataFrame:
+def box_statistics(ranked: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """From `ranked_prices`: exact quartiles, whiskers and the number of outliers per destination and category."""
     ranked = prices_under(ranked, BOX_FACTORS)
-    box = {"q1": quantile(0.25), "median_price": quantile(0.5), "q3": quantile(0.75)}
-    quartiles = ranked.groupBy(*CATEGORY).agg(*named(box))
+    box = ("q1", "median_price", "q3")
+    quartiles = statistics_under(statistics or price_statistics(ranked), BOX_FACTORS).select(*CATEGORY, *box)
     price, reach = F.col("value"), WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = price.between(F.col("q1") - reach, F.col("q3") + reach)
     return (
@@ -48,21 +53,22 @@ def box_statistics(ranked: DataFrame) -> DataFrame:
     )
 
 
-def density_curves(ranked: DataFrame) -> DataFrame:
+def density_curves(ranked: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """From `ranked_prices`: a Gaussian kernel density, with Scott's bandwidth, per destination and category.
 
     Each distinct price is evaluated once and weighted by its count. A row serves a run of grid points,
     which keeps the aggregation from hashing its keys once per point.
     """
     categories = prices_under(ranked, DENSITY_FACTORS)
-    bandwidth = sample_deviation() * F.sum("weight") ** -0.2
-    span = F.max("value") - F.min("value") + 2 * GRID_MARGIN * bandwidth
+    bandwidth = F.col("std_price") * F.col("n") ** -0.2
+    span = F.col("max_price") - F.col("min_price") + 2 * GRID_MARGIN * bandwidth
     grids = (
-        categories.groupBy(*CATEGORY)
-        .agg(
-            F.sum("weight").alias("n"),
+        statistics_under(statistics or price_statistics(categories), DENSITY_FACTORS)
+        .select(
+            *CATEGORY,
+            "n",
             bandwidth.alias("bandwidth"),
-            (F.min("value") - GRID_MARGIN * bandwidth).alias("start"),
+            (F.col("min_price") - GRID_MARGIN * bandwidth).alias("start"),
             (span / (GRID_POINTS - 1)).alias("step"),
         )
         .where(F.col("bandwidth") > 0)

@@ -9,7 +9,7 @@ from farelake.analysis.selection import routed
 from farelake.functions.dates import lead_days, lead_week, weekday_name
 from farelake.functions.schedule import leading_hour
 from farelake.functions.text import present
-from farelake.operators.quantiles import ranked_counts, value_counts
+from farelake.operators.quantiles import describe_ranked, ranked_counts, value_counts
 
 # How to find a row's category under each factor; null where the row has none.
 FACTORS: dict[str, Callable[[], Column]] = {
@@ -54,6 +54,19 @@ def ranked_prices(flights: DataFrame, factors: Sequence[str], partitions: int |
     return ranked_counts(price_counts(flights, factors, partitions), CATEGORY, partitions)
 
 
+def price_statistics(ranked: DataFrame) -> DataFrame:
+    """From `ranked_prices`: the count `n`, mean, deviation, extremes and exact quartiles of each `CATEGORY`.
+
+    The tables that need them accept them as `statistics`, so that several tables can share one computation.
+    """
+    return describe_ranked(ranked, CATEGORY, "price")
+
+
+def statistics_under(statistics: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The `price_statistics` of some factors, without the categories that have no price."""
+    return statistics.where(F.col("factor").isin(*factors) & (F.col("n") > 0))
+
+
 def prices_under(counts: DataFrame, factors: Sequence[str]) -> DataFrame:
     """The counts of some factors, without the offers that have no price."""
     return counts.where(F.col("factor").isin(*factors) & F.col("value").isNotNull())

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.analysis.factors import CATEGORY, by_factor, prices_under, ranked_prices
+from farelake.analysis.factors import CATEGORY, by_factor, price_statistics, ranked_prices, statistics_under
 from farelake.analysis.selection import bookable, priced, routed
-from farelake.functions.dates import is_weekend, lead_days, season, weekday_name
+from farelake.functions.dates import WEEKDAYS, is_weekend, lead_days, season, weekday_name
 from farelake.functions.numbers import is_positive
 from farelake.functions.schedule import flight_type
 from farelake.functions.text import is_present, present
 from farelake.ingest.places import with_country
 from farelake.operators.bootstrap import bootstrap_means
-from farelake.operators.quantiles import describe_ranked
 from farelake.sources.tables import read_flights, read_table
 
 ALL = "(all)"
@@ -29,15 +28,15 @@ OVERVIEW_FACTORS = (
 )
 
 
-def price_overview(ranked: DataFrame) -> DataFrame:
+def price_overview(ranked: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """From `ranked_prices`: offers, mean and exact median for each destination under every overview factor."""
-    described = describe_ranked(prices_under(ranked, OVERVIEW_FACTORS), CATEGORY, "price")
+    described = statistics_under(statistics or price_statistics(ranked), OVERVIEW_FACTORS)
     return described.select(*CATEGORY, F.col("n").alias("offers"), "mean_price", "median_price")
 
 
-def carrier_statistics(ranked: DataFrame) -> DataFrame:
+def carrier_statistics(ranked: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """From `ranked_prices`: count, mean, deviation, extremes and exact quartiles per destination and carrier."""
-    described = describe_ranked(ranked.where(F.col("factor") == "airlines"), CATEGORY, "price")
+    described = (statistics or price_statistics(ranked)).where(F.col("factor") == "airlines")
     return described.drop("factor").withColumnRenamed("category", "airlines")
 
 
@@ -51,21 +50,30 @@ def lead_time_means(flights: DataFrame) -> DataFrame:
     )
 
 
-def weekday_means(flights: DataFrame) -> DataFrame:
-    """The mean price per destination and weekday of departure, Monday being 1, with a 95% interval."""
-    mean = F.avg("price")
-    margin = NORMAL_95 * F.stddev_samp("price") / F.sqrt(F.count("*"))
-    weekday = (F.weekday("flight_date") + 1).alias("weekday_no"), weekday_name("flight_date").alias("day_of_week")
+def weekday_means(flights: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
+    """The mean price per destination and weekday of departure, Monday being 1, with a 95% interval.
+
+    Given their `price_statistics` with the factor 'weekday', the flights are not read again.
+    """
+    days = statistics_under(statistics, ["weekday"]) if statistics else _weekday_statistics(flights)
+    mean, margin = F.col("mean_price"), NORMAL_95 * F.col("std_price") / F.sqrt("n")
+    return days.select(
+        "destination",
+        F.array_position(F.lit(list(WEEKDAYS)), F.col("category")).cast("int").alias("weekday_no"),
+        F.col("category").alias("day_of_week"),
+        F.col("n").alias("offers"),
+        mean,
+        (mean - margin).alias("ci_low"),
+        (mean + margin).alias("ci_high"),
+    )
+
+
+def _weekday_statistics(flights: DataFrame) -> DataFrame:
     return (
         priced(flights)
         .where(F.col("flight_date").isNotNull())
-        .groupBy("destination", *weekday)
-        .agg(
-            F.count("*").alias("offers"),
-            mean.alias("mean_price"),
-            (mean - margin).alias("ci_low"),
-            (mean + margin).alias("ci_high"),
-        )
+        .groupBy("destination", weekday_name("flight_date").alias("category"))
+        .agg(F.count("*").alias("n"), F.avg("price").alias("mean_price"), F.stddev_samp("price").alias("std_price"))
     )
 
 

@@ -8,7 +8,7 @@ from farelake.functions.text import mark_missing
 from farelake.ingest import landing
 from farelake.ingest.csv_exports import describe_exports, row_counts
 from farelake.operators.frames import spread
-from farelake.operators.joins import lookup_join
+from farelake.operators.joins import Lookup
 from farelake.plans.combine import export_flights, landed_flights
 from farelake.plans.report import publish_report, read_report_table
 from farelake.schemas import ROUTE
@@ -42,19 +42,20 @@ def analyse_exports(
         lambda: save_table(passed_over, output_dir, "passed_over_files"),
     )
 
-    tables = loads.where("is_current").select("table_name", F.concat("table_name", F.lit(".csv")).alias("file_name"))
-    flights = lookup_join(open_warehouse(spark, output_dir).read(), tables, ["table_name"], "left_semi")
-    sizes = materialize(
-        tables.join(counted, "file_name")
-        .select("table_name", F.col("row_count").alias("exported_rows"))
-        .join(flights.groupBy("table_name").agg(F.count("*").alias("loaded_rows")), "table_name", "left")
-        .fillna({"loaded_rows": 0})
-    )
-    if wrong := sizes.where(F.col("exported_rows") != F.col("loaded_rows")).first():
+    sizes = Lookup(_table_sizes(counted, loads), ["table_name"])
+    if wrong := sizes.rows.where(F.col("exported_rows") != F.col("loaded_rows")).first():
         raise LoadError(f"{wrong.table_name} has {wrong.exported_rows} exported and {wrong.loaded_rows} loaded rows.")
 
+    flights = sizes.attach(open_warehouse(spark, output_dir).read(), "left_semi")
     publish_report(with_features(flights, within=["table_name"]), output_dir)
-    return lookup_join(_carrier_means(read_report_table(spark, output_dir, "features")), sizes, ["table_name"])
+    return sizes.attach(_carrier_means(read_report_table(spark, output_dir, "features")))
+
+
+def _table_sizes(counted: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each loaded table's rows. A load commits only once it has counted its `rows_loaded` in the written files."""
+    tables = loads.where("is_current").withColumn("file_name", F.concat("table_name", F.lit(".csv")))
+    sizes = tables.join(counted, "file_name").select("table_name", "row_count", "rows_loaded")
+    return sizes.toDF("table_name", "exported_rows", "loaded_rows")
 
 
 def _carrier_means(features: DataFrame) -> DataFrame:

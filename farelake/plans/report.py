@@ -1,13 +1,14 @@
 """The whole price analysis in one run."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.analysis import associations, distributions, levels
-from farelake.analysis.factors import ranked_prices
+from farelake.analysis.factors import price_statistics, ranked_prices
 from farelake.analysis.features import read_features
 from farelake.operators.ordering import partitions_for
 from farelake.scratch import materialize, materialize_measuring, output_folder
@@ -15,19 +16,29 @@ from farelake.session import run_together
 from farelake.sources import files
 from farelake.sources.versioned import VersionLog
 
-Tables = dict[str, Callable[[DataFrame], DataFrame]]
+Tables = dict[str, Callable[..., DataFrame]]
 
-# These tables share one scan of the features: the count of each price under each factor.
+
+@dataclass(frozen=True)
+class Prices:
+    """The `features`, their `ranked_prices` under every factor, and the `price_statistics` of these."""
+
+    features: DataFrame
+    ranked: DataFrame
+    statistics: DataFrame
+
+
+# These tables share one scan of the features: the count of each price under each factor, and its statistics.
 FROM_PRICE_COUNTS: Tables = {
-    "overview": levels.price_overview,
-    "carrier_statistics": levels.carrier_statistics,
-    "box_statistics": distributions.box_statistics,
-    "densities": distributions.density_curves,
-    "hourly_histograms": distributions.hourly_histograms,
+    "overview": lambda prices: levels.price_overview(prices.ranked, prices.statistics),
+    "carrier_statistics": lambda prices: levels.carrier_statistics(prices.ranked, prices.statistics),
+    "box_statistics": lambda prices: distributions.box_statistics(prices.ranked, prices.statistics),
+    "densities": lambda prices: distributions.density_curves(prices.ranked, prices.statistics),
+    "hourly_histograms": lambda prices: distributions.hourly_histograms(prices.ranked),
+    "weekday_means": lambda prices: levels.weekday_means(prices.features, prices.statistics),
 }
 FROM_FEATURES: Tables = {
     "lead_time_curves": levels.lead_time_means,
-    "weekday_means": levels.weekday_means,
     "correlations": associations.correlations,
     "price_by_duration": distributions.duration_grid,
     "price_by_layover": distributions.layover_prices,
@@ -45,7 +56,7 @@ def publish_report(features: DataFrame, output_dir: str) -> None:
     spark = features.sparkSession
 
     def write_report(path: str) -> None:
-        def write_tables(tables: Tables, source: DataFrame) -> None:
+        def write_tables(tables: Tables, source: DataFrame | Prices) -> None:
             def write(name: str) -> None:
                 tables[name](source).write.parquet(files.join(path, name))
 
@@ -61,7 +72,7 @@ def publish_report(features: DataFrame, output_dir: str) -> None:
             partitions = partitions_for(spark, offers * len(levels.OVERVIEW_FACTORS))
             # Stored as ranked, so that the tasks of every table meet few categories each.
             ranked = materialize(ranked_prices(stored, levels.OVERVIEW_FACTORS, partitions))
-            write_tables(FROM_PRICE_COUNTS, ranked)
+            write_tables(FROM_PRICE_COUNTS, Prices(stored, ranked, materialize(price_statistics(ranked))))
 
         run_together(spark, write_price_tables, lambda: write_tables(FROM_FEATURES, stored))
 

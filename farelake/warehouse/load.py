@@ -13,7 +13,7 @@ from farelake.ingest.csv_exports import EXPORTED_FLIGHT, describe_exports, recor
 from farelake.operators.frames import conform, spread
 from farelake.operators.ranking import last_per_group
 from farelake.schemas import TEXT, TEXT_MAP, struct, types_of
-from farelake.scratch import materialize_measuring, output_folder
+from farelake.scratch import materialize, materialize_measuring, output_folder
 from farelake.sources.export_folders import read_exports
 from farelake.sources.versioned import Version, VersionedTable, save_table
 
@@ -68,7 +68,8 @@ def load_exports(exports: DataFrame, described: DataFrame, output_dir: str, fail
     }
     checked = described.withColumns(fates).select("export_id", "written_at", "table_name", *fates, "parts")
     checked, failed = materialize_measuring(checked, F.count("error"))
-    current = last_per_group(checked.where(F.col("status") == "loaded"), ["table_name"], ["written_at", "export_id"])
+    sound = checked.where(F.col("status") == "loaded")
+    current = materialize(last_per_group(sound, ["table_name"], ["written_at", "export_id"]))
     rows = records_of(exports, current, LOADED_FLIGHT, "table_name")
     replace_tables(open_warehouse(exports.sparkSession, output_dir), rows, current)
 

@@ -17,9 +17,11 @@ from farelake.plans.report import REPORT_TABLES, price_analysis_report, read_rep
 from farelake.schemas import FLIGHT_TABLE
 from farelake.sources import quoted_csv
 from farelake.sources.versioned import VersionedTable, VersionLog
-from farelake.warehouse.load import load_warehouse
+from farelake.warehouse import load
+from farelake.warehouse.load import LoadError, load_warehouse
 from tests.support.compare import assert_same_rows
-from tests.support.tables import document, flight, landing_file, offer, write_tables
+from tests.support.plans import plans_run, scans_of
+from tests.support.tables import document, flight, landing_file, offer, write_tables, write_tree
 from tests.support.writes import shuffles_of, written_as
 
 OFFERS = {"AAA": 5, "aaa": 2, "BÉB+ 1%/x": 1, "L" * 100: 1, "M" * 300: 2}
@@ -104,6 +106,29 @@ def test_one_table_can_be_analysed_and_other_files_are_reported(spark, combined_
     assert reasons == {"a.csv": "in_subfolder", "empty note.txt": "not_csv"}
 
 
+def test_the_analysis_counts_the_warehouse_and_describes_the_prices_once(spark, tmp_path, output_dir):
+    header = b"origin,destination,airlines,price\n"
+    odd = b"BOD,AAA,,10\nBOD,AAA,,10\nBOD,AAA,N/A,\n,AAA,Air One,5\n"
+    exports = {"a.csv": header + odd, "bare.csv": header, "empty.csv": b"", "cut.csv": header + b'"BOD'}
+    with plans_run() as plans:
+        result = analyse_exports(spark, write_tree(tmp_path / "csv", exports), output_dir)
+    found = result.select("table_name", "airlines", "offers", "mean_price", "exported_rows", "loaded_rows").collect()
+    assert found == [("a", "N/A", 3, 10.0, 4, 4)]
+    # Once to verify the load, once for the route statistics and once for the features.
+    assert scans_of("table_name", [plan for plan in plans if f"{output_dir}/warehouse/" in plan]) == 3
+    assert scans_of("price", [plan for plan in plans if f"{output_dir}/price_report/" in plan]) == 5
+    assert sum("max(CASE WHEN (below#" in plan for plan in plans) == 1
+    assert sum("row_number()" in plan for plan in plans) == 1
+
+
+def test_no_report_is_written_if_the_load_loses_rows(spark, combined_dir, output_dir, monkeypatch):
+    records_of = load.records_of
+    monkeypatch.setattr(load, "records_of", lambda *arguments: records_of(*arguments).where("record_no != 2"))
+    with pytest.raises(LoadError):
+        analyse_exports(spark, f"{combined_dir}/combined", output_dir)
+    assert VersionLog(spark, output_dir, "price_report").current() is None
+
+
 def test_the_whole_analysis_agrees_with_pandas_on_the_written_files(spark, any_dir, output_dir):
     result = analyse_landed_exports(spark, any_dir, output_dir)
     kinds = {"origin": str, "destination": str, "airlines": str, "price": float, "duration": float}

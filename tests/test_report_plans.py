@@ -20,6 +20,7 @@ DEFINED_BY = {
     "box_statistics": "price_box_stats",
     "densities": "price_density",
     "hourly_histograms": "price_histogram_by_hour",
+    "weekday_means": "weekday_mean_price",
 }
 
 
